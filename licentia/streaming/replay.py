@@ -1,0 +1,46 @@
+"""Replaying an archived table as a stream, to run a streaming job over past data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from licentia.operators.sequences import time_slices
+from licentia.sources.filesystem import Location, join_path
+from licentia.sources.scratch import scratch_path
+from licentia.streaming.job import StreamJob
+
+_WAVE = "wave"
+
+
+class Replay:
+    """Delivers a table's rows, unchanged, to a file ``stream`` in waves that follow the column ``arrival``."""
+
+    def __init__(self, table: DataFrame, arrival: str, waves: int = 3):
+        self._spark = table.sparkSession
+        folder = scratch_path(self._spark, "replay")
+        self._staging, self._inbox = join_path(folder, "staging"), join_path(folder, "inbox")
+
+        wave = F.coalesce(*(F.when(period, index) for index, period in enumerate(time_slices(table, arrival, waves))))
+        table.withColumn(_WAVE, wave).write.parquet(self._staging, partitionBy=_WAVE)
+        staged = Location(self._spark, self._staging).names()
+        self._pending = [index for index in range(waves) if f"{_WAVE}={index}" in staged]
+
+        Location(self._spark, self._inbox).make_folder()
+        self.stream = self._spark.readStream.schema(table.schema).parquet(self._inbox, recursiveFileLookup=True)
+
+    def deliver(self) -> bool:
+        """Let the next wave arrive. Returns False if there is none left."""
+        if not self._pending:
+            return False
+        index = self._pending.pop(0)
+        staged = Location(self._spark, self._staging, f"{_WAVE}={index}")
+        staged.move_to(Location(self._spark, self._inbox, str(index)))
+        return True
+
+
+def play(job: StreamJob, replays: Sequence[Replay]) -> DataFrame:
+    """Run a job on each wave of its inputs in turn, resuming from its checkpoint each time."""
+    while sum(replay.deliver() for replay in replays):
+        job.catch_up()
+    return job.result()

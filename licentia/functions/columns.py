@@ -1,7 +1,7 @@
 """Addressing and naming columns, and expressions over whole rows."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
+@lru_cache(maxsize=4096)
 def column(name: str) -> Column:
-    """The top-level column called exactly ``name``, even if that holds dots or backticks."""
+    """The top-level column called exactly ``name``, even if that holds dots or backticks.
+
+    Cached, because each new column costs a dozen calls into the JVM and wide tables need hundreds.
+    """
     return F.col("`" + name.replace("`", "``") + "`")
 
 

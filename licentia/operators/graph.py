@@ -3,13 +3,11 @@
 Both take a logarithmic number of steps, and store each step's result in the shared scratch folder.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from licentia.operators.joins import skew_join, stack
-from licentia.sources.scratch import materialize, materialize_counted
+from licentia.sources.scratch import materialize
 
 
 def star_edges(memberships: DataFrame, node: str) -> DataFrame:
@@ -31,14 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant share of the nodes goes in each step, and finished components cost nothing further.
     """
     renamings = []
-    edges, remaining = materialize_counted(_simple(edges), "edges")
-    while remaining:
+    edges = materialize(_simple(edges), "edges")
+    while not edges.isEmpty():
         renaming = materialize(_choose_names(edges, len(renamings)), "renaming")
         renamings.append(renaming)
         for end in ("source", "target"):
             renamed = skew_join(edges.withColumnRenamed(end, "node"), renaming, ["node"])
             edges = renamed.drop("node").withColumnRenamed("name", end)
-        edges, remaining = materialize_counted(_simple(edges), "edges")
+        edges = materialize(_simple(edges), "edges")
     if not renamings:
         return edges.toDF("node", "component")
 
@@ -56,19 +54,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     The known depth doubles in each step: a shortest path longer than d starts with one of exactly d.
     """
-    newest, found = materialize_counted(_without_loops(edges).distinct().withColumn("depth", F.lit(1)), "paths")
-    known = newest
-    for depth in (2**step for step in itertools.count()):
-        if not found:
-            break
-        heads = newest.where(F.col("depth") == depth).select("source", F.col("target").alias("middle"))
+    depth = 1
+    known = longest = materialize(_without_loops(edges).distinct().withColumn("depth", F.lit(depth)), "paths")
+    while not longest.isEmpty():
+        heads = longest.select("source", F.col("target").alias("middle"))
         longer = (
             _without_loops(skew_join(heads, known.withColumnRenamed("source", "middle"), ["middle"]))
             .groupBy("source", "target")
             .agg((F.min("depth") + depth).alias("depth"))
         )
-        newest, found = materialize_counted(longer.join(known, ["source", "target"], "anti"), "paths")
-        known = stack(known, newest)
+        found = materialize(longer.join(known, ["source", "target"], "anti"), "paths")
+        depth *= 2
+        known, longest = stack(known, found), found.where(F.col("depth") == depth)
     return known
 
 

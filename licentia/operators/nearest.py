@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from licentia.functions.geo import arc_of_chord, cartesian, chord_of_arc
 from licentia.operators.joins import skew_join, stack
-from licentia.sources.scratch import materialize, materialize_counted
+from licentia.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
 _SPOT = ("kind", "latitude", "longitude")
@@ -55,8 +55,8 @@ def _search(spots: DataFrame, reach: float, crowd: int) -> list[DataFrame]:
     while True:
         targets = targets.withColumn("cube", _cube(F.col("target.point"), edge))
         sizes = targets.groupBy(*_CUBE).count()
-        crowded, any_crowded = materialize_counted(sizes.where(F.col("count") > crowd).select(*_CUBE), "crowded")
-        if not any_crowded or edge < _SMALLEST_EDGE_M:
+        crowded = materialize(sizes.where(F.col("count") > crowd).select(*_CUBE), "crowded")
+        if crowded.isEmpty() or edge < _SMALLEST_EDGE_M:
             return [*found, _measure(searches, targets)]
         found.append(_measure(searches, skew_join(targets, crowded, _CUBE, "anti")))
         targets = materialize(skew_join(targets, crowded, _CUBE, "semi"), "targets")

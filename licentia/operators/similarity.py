@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from licentia.functions.text import trigrams
 from licentia.operators.joins import skew_join
-from licentia.sources.scratch import materialize, materialize_counted
+from licentia.sources.scratch import materialize
 
 _HASHES_PER_BAND = 6
 
@@ -52,8 +52,8 @@ def similar_by_trigrams(
 
     members = signed.select("id", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count()
-    crowded, any_crowded = materialize_counted(sizes.where(F.col("count") > crowd).select("bucket"), "crowded")
-    if any_crowded:
+    crowded = materialize(sizes.where(F.col("count") > crowd).select("bucket"), "crowded")
+    if not crowded.isEmpty():
         in_crowds = skew_join(members, crowded, ["bucket"], "semi").join(signed.select("id", "grams"), "id")
         members = skew_join(members, crowded, ["bucket"], "anti").unionByName(_split_by_rare_grams(in_crowds, threshold))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from licentia.model import ACCOUNT
 from licentia.plans.reports.places import PLACE, located
-from licentia.sources.scratch import materialize_counted
+from licentia.sources.scratch import materialize
 
 Centre = tuple[float, float]
 
@@ -24,11 +24,9 @@ def find_districts(licenses: DataFrame, districts: int = 20, tolerance: float =
     The centres are final once moving them to their places' means would lower the squared distances
     by less than the share ``tolerance``.
     """
-    places, count = materialize_counted(
-        located(licenses).groupBy(*PLACE).agg(F.count_distinct(ACCOUNT).alias("accounts")), "places"
-    )
+    places = materialize(located(licenses).groupBy(*PLACE).agg(F.count_distinct(ACCOUNT).alias("accounts")), "places")
     centres = [(0.0, 0.0)]
-    if count:
+    if not places.isEmpty():
         points = places.select(array_to_vector(F.array(*PLACE)).alias("features"))
         model = KMeans(k=districts, maxIter=8, seed=_SEED).fit(points)
         centres = _settle(places, [tuple(centre.tolist()) for centre in model.clusterCenters()], tolerance)

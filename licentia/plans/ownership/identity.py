@@ -22,7 +22,7 @@ from licentia.operators.graph import connected_components, star_edges
 from licentia.operators.joins import skew_join, stack
 from licentia.operators.similarity import one_edit_apart
 from licentia.session import concurrently
-from licentia.sources.scratch import materialize, materialize_counted
+from licentia.sources.scratch import materialize
 
 # How much likelier it is that another person has some name one slip away than exactly the same name.
 _VARIANT_PENALTY = 20.0
@@ -90,12 +90,13 @@ def _aliases(mentions: DataFrame) -> DataFrame:
     with many accounts doesn't make their own name look common. Each further middle initial seen
     with the name proves one more. A missing part fits everybody.
     """
-    names, total = materialize_counted(
+    names = materialize(
         mentions.groupBy("name", "last", "first").agg(
             F.count("*").alias("uses"), F.greatest(F.count_distinct("initial") - 1, F.lit(0)).alias("proven")
         ),
         "names",
     )
+    total = names.count() or 1
     rated, expected = names, F.lit(float(total))
     for part in ("last", "first"):
         rated = skew_join(rated, names.groupBy(part).agg(F.count("*").alias(f"with_{part}")), [part])

@@ -1,5 +1,7 @@
 """Licenses and owners from the portal's paged JSON endpoints."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from licentia.operators.joins import stack
 from licentia.plans.refresh.datasets import DATASET_RULES
 from licentia.plans.registry.cleaning import API_LICENSE_SPEC, OWNER_SPEC, attach_owners
 from licentia.session import concurrently
+from licentia.sources.endpoint import PageFetcher, pull_whole
 from licentia.sources.filesystem import join_path
 from licentia.sources.pages import PULL, Pulls
 from licentia.sources.parquet import write_dataset
@@ -39,6 +42,13 @@ def build_from_pulls(spark: SparkSession, pulls: Pulls, output_root: str) -> tup
     return manifest, audit_manifest(spark, manifest, DATASET_RULES)
 
 
+def build_from_endpoints(
+    spark: SparkSession, fetchers: Mapping[str, PageFetcher], output_root: str, lanes: int = 8
+) -> tuple[dict[str, str], Audit]:
+    """:func:`build_from_pulls` on live pulls of 'owners' and 'licenses'. If one fails, nothing is written."""
+    return build_from_pulls(spark, pull_whole(spark, fetchers, lanes), output_root)
+
+
 def pull_audit(pulls: Pulls) -> DataFrame:
     """Per pull: where and why it stopped, and how many records it got more than once."""
     repeated = F.col("records") - F.coalesce("distinct_records", F.lit(0))

@@ -2,7 +2,7 @@
 
 import itertools
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from licentia.errors import FailedPull
+from licentia.operators.joins import stack
+from licentia.session import concurrently
 from licentia.sources.pages import PAGE_SIZE, Pulls
 from licentia.sources.scratch import materialize
 
@@ -71,17 +73,20 @@ def record_pull(
     return materialize(pages.withColumns(labels), "answers")
 
 
+def pull_whole(
+    spark: SparkSession, fetchers: Mapping[str, PageFetcher], lanes: int = 8, page_size: int = PAGE_SIZE
+) -> Pulls:
+    """Pull each named endpoint once. One bad page raises :class:`FailedPull`; there is no partial result."""
+    answers = concurrently(spark, lambda name: record_pull(spark, name, fetchers[name], lanes, page_size), fetchers)
+    pulls = Pulls(stack(*answers), page_size)
+    failure = pulls.failures().first()
+    if failure:
+        raise FailedPull(f"{failure.endpoint}: {failure.status} at offset {failure.stop_offset}")
+    return pulls
+
+
 def read_endpoint(
-    spark: SparkSession,
-    endpoint: str,
-    fetch: PageFetcher,
-    fields: Sequence[str] | StructType,
-    lanes: int = 8,
-    page_size: int = PAGE_SIZE,
+    spark: SparkSession, endpoint: str, fetch: PageFetcher, fields: Sequence[str] | StructType, lanes: int = 8
 ) -> DataFrame:
-    """All records of an endpoint. One bad page raises :class:`FailedPull`; there is no partial result."""
-    pull = Pulls(record_pull(spark, endpoint, fetch, lanes, page_size), page_size)
-    failure = pull.failures().first()
-    if failure:
-        raise FailedPull(f"{endpoint}: {failure.status} at offset {failure.stop_offset}")
-    return pull.records(fields).drop("pull_id", "page_offset", "position")
+    """All records of one endpoint, with the given fields."""
+    return pull_whole(spark, {endpoint: fetch}, lanes).records(fields).drop("pull_id", "page_offset", "position")

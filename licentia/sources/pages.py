@@ -71,7 +71,7 @@ class Pulls:
 
     def _good_pages(self, condition: Column) -> DataFrame:
         wanted = self._steps.where(F.col("walked") & (F.col("records") > 0) & condition)
-        return self._answers.join(wanted.select("response_id"), "response_id", "semi")
+        return self._answers.join(wanted, ["endpoint", "response_id"], "semi")
 
 
 def record_count(body: Column) -> Column:

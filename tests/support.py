@@ -9,11 +9,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from licentia.model import LICENSE_COLUMNS, OWNER_COLUMNS
-from licentia.session import report_frame, start_session
+from licentia.session import start_session
 from licentia.streaming.feed import UPDATE_SCHEMA
 
 _LICENSES = ", ".join(f"{name} string" for name in LICENSE_COLUMNS)
@@ -45,10 +47,14 @@ def sample_tables(scale: str) -> str:
 
 def table(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFrame:
     """An input table from dicts; columns that a dict leaves out are null."""
-    names = StructType.fromDDL(TABLE_SCHEMAS[name]).names
-    records = list(records)
-    assert all(set(record) <= set(names) for record in records)
-    return report_frame(spark, ([record.get(column) for column in names] for record in records), TABLE_SCHEMAS[name])
+    return spark.createDataFrame(_arrow_table(name, records), TABLE_SCHEMAS[name])
+
+
+def write_tables(folder: Path, **records: Iterable[Mapping]) -> str:
+    """Fill a data folder with the given tables, and with empty ones for the rest."""
+    for name in TABLE_SCHEMAS:
+        pq.write_table(_arrow_table(name, records.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
@@ -93,6 +99,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    records = list(records)
+    assert all(set(record) <= set(schema.names) for record in records)
+    return pa.Table.from_pylist(records, schema)
+
+
 def _hashable(value):
     if isinstance(value, dict | list):
         return tuple(map(_hashable, value.values() if isinstance(value, dict) else value))

@@ -36,6 +36,11 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(and_, (column(name).isNotNull() for name in names), F.lit(True))
 
 
+def once(costly: Column) -> Column:
+    """A value that is computed once per row. A plain column is copied into each filter or lambda that uses it."""
+    return F.explode_outer(F.array(costly))
+
+
 def fingerprint(rows: DataFrame, names: Iterable[str] | None = None) -> Column:
     """A SHA-256 digest of the named columns (default: all), equal where ``distinct`` sees equal rows.
 

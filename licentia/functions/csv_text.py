@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column into records, fields and values.
+"""Splitting CSV text that is held in a column into records and values.
 
 Spark's CSV reader wants files that share one header. Archived downloads each have their own, and
 each must be judged on its own, so they are split with expressions. Every quantifier is possessive:
@@ -13,64 +13,49 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a CSV text is quoted, as regular expressions."""
+    """How a CSV text is quoted, as regular expressions. A quote opens a field only as its first character."""
 
     inside_quotes: str
-    outside_quotes: str
     escaped_quote: str
     line_end: str
     blank_line: str
 
-    @property
-    def _field(self) -> str:
-        return f'(?:"{self.inside_quotes}"?+)?+{self.outside_quotes}'
-
-    @property
-    def _record(self) -> str:
-        end = rf"(?:{self.line_end}|\z)"
-        skipped = rf"(?:{self.blank_line}(?:{self.line_end}))*+"
-        return rf"\G{skipped}(?!{self.blank_line}\z)({self._field}(?:,{self._field})*+){end}"
-
     def records(self, text: Column) -> Column:
         """The text of each record, the header first. Blank lines between records are skipped."""
-        return F.regexp_extract_all(text, F.lit(self._record), 1)
+        skipped = rf"(?:{self.blank_line}(?:{self.line_end}))*+(?!{self.blank_line}\z)"
+        rest_of_record = rf'(?:[^"\r\n]++|(?<=,){self._quoted}|(?!{self.line_end})["\r])*+'
+        record = rf"\G{skipped}((?:{self._quoted})?+{rest_of_record})(?:{self.line_end}|\z)"
+        return F.regexp_extract_all(text, F.lit(record), 1)
+
+    def values(self, record: Column) -> Column:
+        """The text of each of a record's fields, without enclosing quotes and escapes."""
+        fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{self._quoted})?+[^,]*+)"), 1)
+        return F.when(record.contains('"'), F.transform(fields, self._unquote)).otherwise(F.split(record, ","))
 
-    def fields(self, record: Column) -> Column:
-        """A record's fields, still in their quotes."""
-        quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({self._field})"), 1)
-        return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    def width(self, record: Column) -> Column:
+        """The number of a record's fields, found without splitting it."""
+        bare = F.when(record.contains('"'), F.regexp_replace(record, f"(?<![^,]){self._quoted}", "")).otherwise(record)
+        return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
-    def unquote(self, field: Column) -> Column:
-        """A field's text without its enclosing quotes and escapes."""
+    @property
+    def _quoted(self) -> str:
+        return f'"{self.inside_quotes}"?+'
+
+    def _unquote(self, field: Column) -> Column:
         inside = F.regexp_replace(field, rf'\A"({self.inside_quotes})"?+', "$1")
         return F.when(field.startswith('"'), F.regexp_replace(inside, self.escaped_quote, '"')).otherwise(field)
 
-    def value(self, field: Column) -> Column:
-        """A field's text, or null if it is empty, with or without quotes."""
-        return F.when(~field.isin("", '"', '""'), self.unquote(field))
-
 
 # Quoted fields may span lines and hold doubled quotes; one that isn't closed runs to the text's end.
-MULTILINE = Dialect(
-    inside_quotes=r'(?:[^"]++|"")*+',
-    outside_quotes=r"(?:[^,\r\n]++|\r(?!\n))*+",
-    escaped_quote='""',
-    line_end=r"\r?\n",
-    blank_line="",
-)
+MULTILINE = Dialect(inside_quotes=r'(?:[^"]++|"")*+', escaped_quote='""', line_end=r"\r?\n", blank_line="")
 
 # Every line is a record, even if it ends inside quotes; a backslash or a second quote escapes a quote.
 LINE_BY_LINE = Dialect(
-    inside_quotes=r'(?:[^"\\\r\n]++|\\"?+|"")*+',
-    outside_quotes=r"[^,\r\n]*+",
-    escaped_quote=r'[\\"]"',
-    line_end=r"\r\n?+|\n",
-    blank_line=" *+",
+    inside_quotes=r'(?:[^"\\\r\n]++|\\"?+|"")*+', escaped_quote=r'[\\"]"', line_end=r"\r\n?+|\n", blank_line=" *+"
 )
 
 
 def header_fields(text: Column) -> Column:
     """The untrimmed fields of the first non-empty line; an empty array if there is no such line."""
     line = F.regexp_extract(text, r"[^\r\n]++", 0)
-    fields = F.transform(MULTILINE.fields(line), MULTILINE.unquote)
-    return F.when(line != "", fields).otherwise(F.array().cast("array<string>"))
+    return F.when(line != "", MULTILINE.values(line)).otherwise(F.array().cast("array<string>"))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from licentia.operators.joins import skew_join
@@ -14,6 +14,11 @@ _SKETCH_ITEMS = _SKETCH_SLOTS * 3 // 4
 _SKETCH_MERGERS = 256
 
 
+def commonest(value: str, count: str) -> Column:
+    """An aggregate over counted values: the non-null one with the highest count, ties going to the lowest."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))[value]
+
+
 def count_union(links: DataFrame, members: DataFrame, via: str, member: str) -> DataFrame:
     """For each group, the number of different members in all the sets that it is linked to.
 

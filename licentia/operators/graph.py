@@ -6,7 +6,7 @@ Both take a logarithmic number of steps, and store each step's result in the sha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from licentia.operators.joins import skew_join, stack
+from licentia.operators.joins import fan_out_join, skew_join, stack
 from licentia.sources.scratch import materialize
 
 
@@ -59,7 +59,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not longest.isEmpty():
         heads = longest.select("source", F.col("target").alias("middle"))
         longer = (
-            _without_loops(skew_join(heads, known.withColumnRenamed("source", "middle"), ["middle"]))
+            _without_loops(fan_out_join(heads, known.withColumnRenamed("source", "middle"), ["middle"]))
             .groupBy("source", "target")
             .agg((F.min("depth") + depth).alias("depth"))
         )

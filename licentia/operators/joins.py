@@ -1,4 +1,9 @@
-"""Equi-joins that stay spread over the cluster when one key holds much of a table."""
+"""Equi-joins that stay spread over the cluster when one key holds much of a table.
+
+Use :func:`skew_join` where a row finds a few partners at most: its work follows its input, which
+adaptive execution can measure and split. Use :func:`fan_out_join` where both sides may repeat a key:
+its work is the product of the two, which adaptive execution doesn't see.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +12,17 @@ from pyspark.sql import functions as F
 
 from licentia.functions.columns import all_present, column
 
+# A key that gives more joined rows than this is cut into cells of about this size.
+ROWS_PER_CELL = 32_768
+# Cells are hashed to partitions, so it takes several per partition to load them evenly.
+_CELLS_PER_PARTITION = 16
+# Bounds the broadcast. Any further key is joined in one piece, and has under 0.01% of the work.
+_MOST_HOT_KEYS = 10_000
+
 _RIGHT = "__right_"
+_MATCHED = "__matched"
+_LEFT_PARTS, _RIGHT_PARTS = "__left_parts", "__right_parts"
+_LEFT_PART, _RIGHT_PART = "__left_part", "__right_part"
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,21 +39,44 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many left outer join, with the key columns first and once. Null keys match nothing.
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", distinct: bool = False
+) -> DataFrame:
+    """A many-to-many 'inner' or 'left' join in which hot keys are salted. Null keys match nothing.
+
+    A first job counts the rows per key, reading only the key columns. Each hot key is then laid out
+    as a grid: both sides are cut into parts by a hash of their rows, and every pair of parts meets
+    in a cell of its own. The hash makes a repeated task produce the same cells.
 
-    An outer join can't be split on its right side. So the right side gets one row of nulls for each
-    key that only the left side has, at the cost of scanning the left keys, and the join is an inner one.
+    With ``distinct``, each side's repeated rows are made one. That is cheaper than passing distinct
+    sides, which would be de-duplicated once for the count and once more for the join.
     """
-    key_columns = [column(key) for key in keys]
     right = right.where(all_present(keys))
-    unmatched = skew_join(left.select(key_columns).distinct(), right.select(key_columns).distinct(), keys, "anti")
-    joined = skew_join(left, right.unionByName(unmatched, allowMissingColumns=True), keys)
-    return joined.select(*key_columns, *(column(name) for name in joined.columns if name not in keys))
+    grids = _hot_key_grids(left, right, keys)
+    if distinct:
+        left, right = left.distinct(), right.distinct()
+    if grids is None:
+        return skew_join(left, right, keys, how)
+
+    left = _salted(left, grids, keys, (_LEFT_PARTS, _LEFT_PART), (_RIGHT_PARTS, _RIGHT_PART))
+    right = _salted(right, grids, keys, (_RIGHT_PARTS, _RIGHT_PART), (_LEFT_PARTS, _LEFT_PART))
+    right = right.drop(_LEFT_PARTS, _RIGHT_PARTS).withColumn(_MATCHED, F.lit(True))
+    # A key whose right side was cut does have partners, even if one of its cells has none.
+    return (
+        skew_join(left, right, [*keys, _LEFT_PART, _RIGHT_PART], how)
+        .where(F.col(_MATCHED) | (F.col(_RIGHT_PARTS) == 1))
+        .drop(_MATCHED, _LEFT_PARTS, _RIGHT_PARTS, _LEFT_PART, _RIGHT_PART)
+    )
+
+
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
+    """The left outer :func:`fan_out_join`, with the key columns first."""
+    joined = fan_out_join(left, right, keys, "left", distinct)
+    return joined.select(*map(column, keys), *(column(name) for name in joined.columns if name not in keys))
 
 
 def coalescing_merge(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], count_filled_as: str | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], distinct: bool = False, count_filled_as: str | None = None
 ) -> DataFrame:
     """:func:`left_join`, where a column that both sides have is the left value unless that is null.
 
@@ -48,7 +86,8 @@ def coalescing_merge(
     right_names = set(right.columns)
     shared = [name for name in left.columns if name in right_names and name not in keys]
     own = [name for name in (*left.columns, *right.columns) if name not in shared and name not in keys]
-    joined = left_join(left, right.withColumnsRenamed({name: _RIGHT + name for name in shared}), keys)
+    right = right.withColumnsRenamed({name: _RIGHT + name for name in shared})
+    joined = fan_out_join(left, right, keys, "left", distinct)
 
     sides = {name: (column(name), column(_RIGHT + name)) for name in shared}
     result = [*map(column, keys), *(F.coalesce(*pair).alias(name) for name, pair in sides.items()), *map(column, own)]
@@ -67,3 +106,45 @@ def stack(*parts: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
+
+
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with the most work, each with the number of parts for either side; None if no key is hot.
+
+    The parts are in proportion to the two sides' rows, which copies the fewest rows.
+    """
+    spark = left.sparkSession
+    key_columns = [column(key) for key in keys]
+    sides = stack(left.select(*key_columns, F.lit(1).alias(_LEFT_PART)), right.select(*key_columns))
+    ours, theirs = (F.greatest(rows, F.lit(1.0)) for rows in (F.count(_LEFT_PART), F.count("*") - F.count(_LEFT_PART)))
+    most_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = F.least(F.ceil(ours * theirs / ROWS_PER_CELL), F.lit(most_cells))
+    left_parts = F.least(F.ceil(F.sqrt(cells * ours / theirs)), cells)
+    grids = (
+        sides.groupBy(*key_columns)
+        .agg(
+            (ours * theirs).alias("__work"),
+            left_parts.cast("int").alias(_LEFT_PARTS),
+            F.ceil(cells / left_parts).cast("int").alias(_RIGHT_PARTS),
+        )
+        .where(F.col("__work") > ROWS_PER_CELL)
+        .orderBy(F.desc("__work"))
+        .limit(_MOST_HOT_KEYS)
+        .drop("__work")
+    )
+    found = grids.toArrow()
+    return spark.createDataFrame(found, grids.schema) if found.num_rows else None
+
+
+def _salted(
+    rows: DataFrame, grids: DataFrame, keys: Sequence[str], own: tuple[str, str], other: tuple[str, str]
+) -> DataFrame:
+    """Put each row into one of its own side's parts, and copy it for every part of the other side."""
+    (own_parts, own_part), (other_parts, other_part) = own, other
+    row_hash = F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind))
+    return (
+        skew_join(rows, F.broadcast(grids), keys, "left")
+        .fillna(1, [own_parts, other_parts])
+        .withColumn(own_part, F.when(F.col(own_parts) > 1, F.pmod(row_hash, F.col(own_parts))).otherwise(0).cast("int"))
+        .withColumn(other_part, F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)))
+    )

@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from licentia.functions.columns import once
 from licentia.functions.text import trigrams
-from licentia.operators.joins import skew_join
+from licentia.operators.joins import fan_out_join, skew_join
 from licentia.sources.scratch import materialize
 
 _HASHES_PER_BAND = 6
+# Keeps floating-point error from rejecting a pair that is exactly at the threshold.
+_SLACK = 1e-9
 
 
 def one_edit_apart(names: DataFrame) -> DataFrame:
@@ -30,9 +33,11 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     deletions = whole.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name)))).select(
         "id", "position", F.xxhash64(shortened).alias("rest")
     )
-    replaced = _bucket_pairs(deletions, ["rest", "position"])
-    inserted = deletions.hint("merge").join(whole.select(F.col("id").alias("rest")), "rest", "semi")
-    candidates = replaced.union(inserted.select("id", "rest"))
+    left, right = _both_sides(deletions, ["id"])
+    # Spark underrates exploded rows, so the hints rule out broadcasting them.
+    replaced = left.hint("merge").join(right, ["rest", "position"]).where(F.col("id_a") < F.col("id_b"))
+    inserted = left.hint("merge").join(whole.select(F.col("id").alias("rest")), "rest", "semi")
+    candidates = replaced.select("id_a", "id_b").union(inserted.select("id_a", "rest"))
     return _named_pairs(candidates, whole).where(F.levenshtein("name_a", "name_b", 1) == 1)
 
 
@@ -45,60 +50,82 @@ def similar_by_trigrams(
     ``miss_rate``, and closer pairs far less often. A bucket of more than ``crowd`` names, such as a
     common ending draws together, is split further in a way that loses no pair.
     """
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold, 0.999) ** _HASHES_PER_BAND))
-    identified = names.where(F.length("name") >= 3).withColumn("id", F.xxhash64("name"))
-    hashed = identified.withColumn("grams", F.transform(trigrams(F.col("name")), lambda gram: F.xxhash64(gram)))
-    signed = materialize(hashed.withColumn("buckets", _band_keys(F.col("grams"), bands)), "signatures")
-
-    members = signed.select("id", F.explode("buckets").alias("bucket"))
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-(min(threshold, 0.999) ** _HASHES_PER_BAND)))
+    names = materialize(names.where(F.length("name") >= 3).withColumn("id", F.xxhash64("name")), "names")
+    signed = materialize(_signatures(_grams(names.repartition("id")), bands), "signatures")
+    members = signed.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
     sizes = members.groupBy("bucket").count()
     crowded = materialize(sizes.where(F.col("count") > crowd).select("bucket"), "crowded")
+
+    facts = ["id", "grams", "bitmap"]
+    left, right = _both_sides(skew_join(members, crowded, ["bucket"], "anti"), facts)
+    candidates = left.hint("merge").join(right, "bucket")
     if not crowded.isEmpty():
-        in_crowds = skew_join(members, crowded, ["bucket"], "semi").join(signed.select("id", "grams"), "id")
-        members = skew_join(members, crowded, ["bucket"], "anti").unionByName(_split_by_rare_grams(in_crowds, threshold))
+        split = _split_by_rare_grams(skew_join(members, crowded, ["bucket"], "semi"), names, threshold)
+        in_crowds = fan_out_join(*_both_sides(materialize(split, "split"), facts), ["bucket"])
+        candidates = candidates.unionByName(in_crowds)
 
+    pairs = candidates.where((F.col("id_a") < F.col("id_b")) & _may_reach(threshold)).select("id_a", "id_b")
     grams_a, grams_b = trigrams(F.col("name_a")), trigrams(F.col("name_b"))
     similarity = F.size(F.array_intersect(grams_a, grams_b)) / F.size(F.array_union(grams_a, grams_b))
-    pairs = _named_pairs(_bucket_pairs(members, ["bucket"]), signed)
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    return _named_pairs(pairs, names).withColumn("similarity", once(similarity)).where(F.col("similarity") >= threshold)
+
 
+def _grams(names: DataFrame) -> DataFrame:
+    """The hash of each distinct trigram of each name."""
+    grams = names.select("id", F.explode_outer(trigrams(F.col("name"))).alias("gram"))
+    return grams.withColumn("gram", F.xxhash64("gram"))
 
-def _band_keys(grams: Column, bands: int) -> Column:
-    """One key per band, hashed from the band's own MinHash values."""
 
-    def band_key(band: Column) -> Column:
-        seeds = F.sequence(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND - 1)
-        return F.xxhash64(F.transform(seeds, lambda seed: F.array_min(F.transform(grams, lambda g: F.xxhash64(seed, g)))))
+def _signatures(grams: DataFrame, bands: int) -> DataFrame:
+    """Per name: its number of ``grams``, a ``bitmap`` with a bit set for each, and one bucket per band."""
 
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band_key)
+    def bucket(band: int) -> str:
+        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
+        return f"xxhash64({', '.join(f'min(xxhash64({seed}, gram))' for seed in seeds)})"
+
+    return grams.groupBy("id").agg(
+        F.count("*").alias("grams"),
+        F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bitmap"),
+        F.expr(f"array({', '.join(map(bucket, range(bands)))})").alias("buckets"),
+    )
+
+
+def _may_reach(threshold: float) -> Column:
+    """False only for pairs that are certainly less similar than ``threshold``, judged without their names.
+
+    Each bit in which two bitmaps differ stands for at least one gram that only one of the names has.
+    """
+    grams_a, grams_b = F.col("grams_a"), F.col("grams_b")
+    unshared = F.greatest(F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b"))), F.abs(grams_a - grams_b))
+    return unshared <= (grams_a + grams_b) * ((1 - threshold) / (1 + threshold)) + _SLACK
 
 
-def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
+def _split_by_rare_grams(members: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
     """Move each name to one smaller bucket for each of the grams that are rarest in its present bucket.
 
     Two sets can only be similar enough if the rarest ``1 - threshold`` of their grams, plus one,
     overlap. The grams that drew the crowd together are its commonest, so they are never used.
     """
-    spare = F.floor(F.size("grams") * (1 - threshold) + 1e-9)
-    grams = members.select("id", "bucket", spare.alias("spare"), F.explode("grams").alias("gram"))
+    grams = members.join(_grams(names.join(members, "id", "semi")).hint("merge"), "id")
     counted = skew_join(grams.hint("merge"), grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
     rarity = F.row_number().over(Window.partitionBy("id", "bucket").orderBy("count", "gram"))
     return (
         counted.withColumn("rarity", rarity)
-        .where((F.col("rarity") <= F.col("spare") + 1) & (F.col("count") > 1))
-        .select("id", F.xxhash64("bucket", "gram").alias("bucket"))
+        .where((F.col("rarity") <= F.col("grams") * (1 - threshold) + 1 + _SLACK) & (F.col("count") > 1))
+        .withColumn("bucket", F.xxhash64("bucket", "gram"))
+        .select(members.columns)
     )
 
 
-def _bucket_pairs(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """The pairs of ids that share a bucket. Spark underrates exploded rows, so broadcasting is ruled out."""
-    left, right = (members.withColumnRenamed("id", side) for side in ("id_a", "id_b"))
-    return left.hint("merge").join(right, list(bucket)).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b")
+def _both_sides(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a self-join, with ``_a`` and ``_b`` appended to the named columns."""
+    left, right = (rows.withColumnsRenamed({name: f"{name}_{side}" for name in names}) for side in "ab")
+    return left, right
 
 
 def _named_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """Each pair of ids once, as its two names in code point order."""
-    pairs = pairs.distinct()
-    for side in ("a", "b"):
-        pairs = skew_join(pairs, names.select(F.col("id").alias(f"id_{side}"), F.col("name").alias(side)), [f"id_{side}"])
-    return pairs.select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
+    names_a, names_b = _both_sides(names, ["id", "name"])
+    named = skew_join(skew_join(pairs.distinct(), names_a, ["id_a"]), names_b, ["id_b"])
+    return named.select(F.least("name_a", "name_b").alias("name_a"), F.greatest("name_a", "name_b").alias("name_b"))

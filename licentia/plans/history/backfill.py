@@ -2,41 +2,42 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from licentia.errors import NullKeys
 from licentia.functions.columns import all_present
-from licentia.model import EXPORT_DATE, LICENSE_KEYS
+from licentia.model import EXPORT_DATE, LICENSE_KEYS, MERGED_SCHEMA
 from licentia.operators.snapshots import export_dates, on_days
-from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC, attach_owners
+from licentia.plans.registry.cleaning import merge_exports
 from licentia.sources.filesystem import join_path
 from licentia.sources.parquet import write_dataset
 
 
-class Backfill:
-    """Builds the table at ``path`` from raw snapshots, merging each day's licenses with that day's owners."""
+class MergedByDay:
+    """The table at ``path``. It is built from raw snapshots, each day's licenses with that day's owners."""
 
-    def __init__(self, raw_licenses: DataFrame, raw_owners: DataFrame, path: str):
-        self._merged = attach_owners(LICENSE_SPEC.cleaned(raw_licenses), OWNER_SPEC.cleaned(raw_owners), [EXPORT_DATE])
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = path
 
-    def build_all(self) -> None:
+    def backfill(self, raw_licenses: DataFrame, raw_owners: DataFrame) -> None:
         """Replace the whole table, in one job for all days."""
-        writer = self._merged.write.option("partitionOverwriteMode", "static")
+        writer = merge_exports(raw_licenses, raw_owners, [EXPORT_DATE]).write.option("partitionOverwriteMode", "static")
         writer.parquet(self._path, mode="overwrite", partitionBy=EXPORT_DATE, compression="snappy")
         _validate_keys(self.read())
 
-    def redo(self, day: date) -> None:
+    def redo(self, day: date, raw_licenses: DataFrame, raw_owners: DataFrame) -> None:
         """Replace one day, reading only that day's exports. It is emptied if it has no licenses any more."""
-        folder = join_path(self._path, f"{EXPORT_DATE}={day.isoformat()}")
-        stored = write_dataset(on_days(self._merged, [day]).drop(EXPORT_DATE), folder)
+        exports = (on_days(snapshots, [day]).drop(EXPORT_DATE) for snapshots in (raw_licenses, raw_owners))
+        stored = write_dataset(merge_exports(*exports), join_path(self._path, f"{EXPORT_DATE}={day.isoformat()}"))
         _validate_keys(stored.withColumn(EXPORT_DATE, F.lit(day)))
 
     def read(self) -> DataFrame:
-        """The table as stored, with ``export_date`` first."""
-        schema = self._merged.schema.toNullable()
-        return self._merged.sparkSession.read.schema(schema).parquet(self._path).to(schema)
+        """The known columns of the table, with ``export_date`` first."""
+        schema = StructType.fromDDL(f"{EXPORT_DATE} date, {MERGED_SCHEMA}")
+        return self._spark.read.schema(schema).parquet(self._path).to(schema)
 
 
 def _validate_keys(stored: DataFrame) -> None:

@@ -47,12 +47,11 @@ def owners_as_of_status_change(raw_licenses: DataFrame, raw_owners: DataFrame) -
     """Each status change with the account's persons in the last owner export on or before its day."""
     event = ["license_id", ACCOUNT, "license_status", "license_status_change_date"]
     in_force = latest_on_or_before(export_dates(raw_owners), F.col("license_status_change_date"))
-    events = LICENSE_SPEC.accepted(raw_licenses).select(*event).dropna().distinct()
+    events = LICENSE_SPEC.accepted(raw_licenses).select(*event).dropna()
     persons = (
         OWNER_SPEC.tidied(raw_owners)
         .where(F.col("full_name") != "")
         .select(F.col(EXPORT_DATE).alias("owner_export_date"), ACCOUNT, "full_name")
-        .distinct()
     )
     dated = events.withColumn("owner_export_date", in_force).dropna()
-    return left_join(dated, persons, ["owner_export_date", ACCOUNT]).select(*dated.columns, "full_name")
+    return left_join(dated, persons, ["owner_export_date", ACCOUNT], distinct=True).select(*dated.columns, "full_name")

@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 from licentia.errors import MissingDataset
 from licentia.functions.columns import fingerprint
 from licentia.model import ACCOUNT, EXPORT_DATE, LICENSE_COLUMNS, LICENSE_SCHEMA, MERGED_SCHEMA, OWNER_COLUMNS
-from licentia.operators.joins import skew_join, stack
+from licentia.operators.joins import fan_out_join, stack
 from licentia.operators.snapshots import export_dates, on_days, running_counts, transitions, versions
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
-from licentia.session import concurrently
 from licentia.sources.batch_tables import BATCH, REMOVED, KeyedTable
-from licentia.sources.scratch import materialize
+from licentia.sources.scratch import materialize, materialize_all
 
 
 class _DailyTable:
@@ -115,16 +114,15 @@ def _merged_versions(raw_licenses: DataFrame, raw_owners: DataFrame, days: list[
     Versions are joined once, however many days they span. If the first day is already known, as
     ``since``, the pairs in which neither side changes are never formed.
     """
-    sides = {
-        "license_row": LICENSE_SPEC.accepted(raw_licenses).select(EXPORT_DATE, *LICENSE_COLUMNS),
-        "owner_row": OWNER_SPEC.tidied(raw_owners).select(EXPORT_DATE, *OWNER_COLUMNS, "full_name"),
-    }
 
-    def identified_versions(key: str) -> DataFrame:
-        runs = versions(on_days(sides[key], days), days)
-        return materialize(runs.withColumn(key, fingerprint(sides[key].drop(EXPORT_DATE))), key)
+    def identified_versions(rows: DataFrame, content: Sequence[str], key: str) -> DataFrame:
+        runs = versions(on_days(rows, days).select(EXPORT_DATE, *content), days)
+        return runs.withColumn(key, fingerprint(runs, content))
 
-    licenses, owners = concurrently(raw_licenses.sparkSession, identified_versions, sides)
+    licenses, owners = materialize_all(
+        licenses=identified_versions(LICENSE_SPEC.accepted(raw_licenses), LICENSE_COLUMNS, "license_row"),
+        owners=identified_versions(OWNER_SPEC.tidied(raw_owners), [*OWNER_COLUMNS, "full_name"], "owner_row"),
+    )
     owners = stack(owners, _ownerless_spells(licenses, owners, days[0]))
     if since is None:
         return _overlaps(licenses, owners)
@@ -149,7 +147,7 @@ def _overlaps(licenses: DataFrame, owners: DataFrame) -> DataFrame:
     combine = {"legal_name": F.coalesce, "valid_from": F.greatest, "valid_to": F.least}
     theirs = {name: f"owner_{name}" for name in combine}
     return (
-        skew_join(licenses, owners.withColumnsRenamed(theirs), [ACCOUNT])
+        fan_out_join(licenses, owners.withColumnsRenamed(theirs), [ACCOUNT])
         .withColumns({name: function(name, theirs[name]) for name, function in combine.items()})
         .where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
         .drop(*theirs.values())

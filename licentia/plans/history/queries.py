@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from licentia.operators.sequences import time_slices
 from licentia.operators.snapshots import export_dates, on_days
 from licentia.plans.history import changes
-from licentia.plans.history.backfill import Backfill
+from licentia.plans.history.backfill import MergedByDay
 from licentia.plans.history.daily_tables import LicenseHistory, MergedTable
 from licentia.plans.history.updates import LicenseTable
 from licentia.plans.registry.inputs import cleaned_licenses, raw_snapshots
@@ -69,8 +69,8 @@ def license_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 def snapshot_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the merged dataset of all kept days, redo the latest day alone, and return the table."""
     licenses, owners = raw_snapshots(spark, data_dir)
-    backfill = Backfill(licenses, owners, output or scratch_path(spark, "merged-by-day"))
-    backfill.build_all()
+    table = MergedByDay(spark, output or scratch_path(spark, "merged-by-day"))
+    table.backfill(licenses, owners)
     for day in export_dates(licenses)[-1:]:
-        backfill.redo(day)
-    return backfill.read()
+        table.redo(day, licenses, owners)
+    return table.read()

@@ -3,7 +3,7 @@
 ``files`` has one row per file: file_id, dataset, export_date, file_name and content.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from licentia.functions.csv_text import LINE_BY_LINE, MULTILINE
 from licentia.model import EXPORT_DATE, LICENSE_COLUMNS, LICENSES, OWNER_COLUMNS, OWNERS
 from licentia.operators.inference import infer_types
-from licentia.sources.csv_documents import is_finished, parse_files, select_cells, select_records
+from licentia.sources.csv_documents import is_finished, select_cells, select_records, split_files
 
 FILE = ("file_id", EXPORT_DATE)
+DIALECTS = {OWNERS: LINE_BY_LINE, LICENSES: MULTILINE}
 
 
 def finished_files(files: DataFrame, dataset: str) -> DataFrame:
@@ -21,44 +22,58 @@ def finished_files(files: DataFrame, dataset: str) -> DataFrame:
     return files.where((F.col("dataset") == dataset) & is_finished())
 
 
+def split_export(files: DataFrame, dataset: str) -> DataFrame:
+    """One dataset's finished files, split into records in that dataset's dialect."""
+    return split_files(finished_files(files, dataset), DIALECTS[dataset])
+
+
 def owner_records(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
     """Owner files read leniently: each line is a record, padded if short and cut if long."""
-    return select_records(parse_files(finished_files(files, OWNERS), LINE_BY_LINE), OWNER_COLUMNS, keep)
+    return select_records(split_export(files, OWNERS), DIALECTS[OWNERS], OWNER_COLUMNS, keep)
 
 
 def license_records(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
     """License files read strictly: one short or long record refuses its whole file."""
-    parsed = parse_files(finished_files(files, LICENSES), MULTILINE)
-    return select_records(parsed.where(~F.col("malformed")), LICENSE_COLUMNS, keep)
+    well_formed = split_export(files, LICENSES).where(~F.col("malformed"))
+    return select_records(well_formed, DIALECTS[LICENSES], LICENSE_COLUMNS, keep)
 
 
 def refused_license_files(files: DataFrame) -> DataFrame:
     """The :func:`file_damage` of each file that :func:`license_records` refuses."""
-    return file_damage(finished_files(files, LICENSES)).where(F.col("first_ragged_record").isNotNull())
+    return _damage(split_export(files, LICENSES).where("malformed"))
 
 
 def owner_column_types(files: DataFrame) -> DataFrame:
     """The type that inference gives each owner column on each day, from every one of its values."""
-    cells = select_cells(parse_files(finished_files(files, OWNERS), LINE_BY_LINE), keep=[EXPORT_DATE])
+    cells = select_cells(split_export(files, OWNERS), DIALECTS[OWNERS], keep=[EXPORT_DATE])
     return infer_types(cells, [EXPORT_DATE, "column_name"])
 
 
 def file_damage(files: DataFrame) -> DataFrame:
     """Per file: the ragged records that abort a strict read, and those that a lenient read would mangle."""
-    width = F.size("names")
+    return _damage(split_files(files, MULTILINE))
+
+
+def _damage(split: DataFrame) -> DataFrame:
+    header_width = F.size("names")
+
+    def how_many(items: str, condition: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(items, condition))
 
-    def records_with(pattern: str) -> Column:
-        return F.size(F.filter("records", lambda record: F.array_join(record, "").rlike(pattern)))
+    def holds_quote(record: Column) -> Column:
+        return record.contains('"') & F.array_join(MULTILINE.values(record), "").contains('"')
 
-    first_ragged = F.array_position(F.transform("records", lambda record: F.size(record) != width), True)
+    first_ragged = F.array_position(F.transform("widths", lambda width: width != header_width), True)
     counts = {
         "records": F.size("records"),
-        "short_records": F.size(F.filter("records", lambda record: F.size(record) < width)),
-        "long_records": F.size(F.filter("records", lambda record: F.size(record) > width)),
-        "multiline_records": records_with(r"[\r\n]"),
-        "quote_records": records_with('"'),
-        "first_ragged_record": F.when(F.col("malformed"), first_ragged),
+        "short_records": how_many("widths", lambda width: width < header_width),
+        "long_records": how_many("widths", lambda width: width > header_width),
+        "multiline_records": how_many("records", lambda record: record.contains("\n") | record.contains("\r")),
+        "quote_records": how_many("records", holds_quote),
+        "first_ragged_record": F.nullif(first_ragged, F.lit(0)),
     }
-    return parse_files(files, MULTILINE).select(
-        "file_id", is_finished().alias("finished"), *(count.cast("bigint").alias(name) for name, count in counts.items())
+    return split.withColumn("widths", F.transform("records", MULTILINE.width)).select(
+        "file_id",
+        is_finished().alias("finished"),
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from licentia.operators.counting import commonest
 from licentia.operators.joins import skew_join
 from licentia.plans.reports.places import PLACE, located
 from licentia.sources.scratch import materialize
@@ -25,7 +26,8 @@ def impute_wards(licenses: DataFrame) -> DataFrame:
     )
     places = materialize(
         votes.groupBy(*PLACE).agg(
-            _winner().alias("known_ward"), (F.min("license_id") % _HOLD_OUT_EVERY == 0).alias("held_out")
+            commonest("ward", "votes").alias("known_ward"),
+            (F.min("license_id") % _HOLD_OUT_EVERY == 0).alias("held_out"),
         ),
         "places",
     )
@@ -69,7 +71,7 @@ def predict_wards(training: DataFrame, places: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"))
         .where(F.col("votes") >= _FEWEST_VOTES)
         .groupBy("cell", "guess")
-        .agg(_winner().alias("verdict"))
+        .agg(commonest("ward", "votes").alias("verdict"))
     )
     finest = F.min_by("verdict", F.when(F.col("verdict").isNotNull(), F.col("cell.size")))
     return (
@@ -77,8 +79,3 @@ def predict_wards(training: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy(places.columns)
         .agg(F.coalesce(finest, F.min("guess")).alias("predicted_ward"))
     )
-
-
-def _winner() -> Column:
-    """An aggregate: the non-null ``ward`` with the most ``votes``, ties going to the lowest."""
-    return F.min(F.when(F.col("ward").isNotNull(), F.struct(-F.col("votes"), "ward")))["ward"]

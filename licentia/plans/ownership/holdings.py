@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from licentia.model import ACCOUNT, REPORT_DAY, TERM_END, TERM_START
 from licentia.operators.counting import count_union
-from licentia.operators.joins import skew_join, stack
+from licentia.operators.joins import fan_out_join, skew_join, stack
 from licentia.plans.registry.cleaning import has_status, people
+from licentia.sources.scratch import materialize_all
 
 _DAYS_PER_BIN = 32
 
@@ -103,12 +104,12 @@ def reopenings(licenses: DataFrame, owners: DataFrame, within_days: int = 365) -
     held = people(owners)
     old = skew_join(held, revocations, [ACCOUNT]).withColumnRenamed(ACCOUNT, "old_account")
     new = skew_join(held, openings, [ACCOUNT]).withColumnRenamed(ACCOUNT, "new_account")
+    binned = materialize_all(
+        revocations=old.withColumn("bin", F.explode(F.sequence(_bin(revoked_on), _bin(F.col("until"))))),
+        openings=new.withColumn("bin", _bin(opened_on)),
+    )
     return (
-        skew_join(
-            old.withColumn("bin", F.explode(F.sequence(_bin(revoked_on), _bin(F.col("until"))))),
-            new.withColumn("bin", _bin(opened_on)),
-            ["full_name", "bin"],
-        )
+        fan_out_join(*binned, ["full_name", "bin"])
         .where((opened_on > revoked_on) & (opened_on <= F.col("until")))
         .where(F.col("old_account") != F.col("new_account"))
         .withColumn("days_between", F.datediff(opened_on, revoked_on))

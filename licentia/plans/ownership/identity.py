@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 from licentia.functions.text import name_skeleton, without_accents
 from licentia.model import ACCOUNT, NAME_PARTS
 from licentia.operators.graph import connected_components, star_edges
-from licentia.operators.joins import skew_join, stack
+from licentia.operators.joins import fan_out_join, skew_join, stack
 from licentia.operators.similarity import one_edit_apart
 from licentia.session import concurrently
 from licentia.sources.scratch import materialize
 
 # How much likelier it is that another person has some name one slip away than exactly the same name.
 _VARIANT_PENALTY = 20.0
-# An account's addresses, persons and companies each enter as a MinHash sketch of this many values.
-_SKETCH_SIZE = 8
 
 
 def resolve_people(owners: DataFrame, licenses: DataFrame, max_chance: float = 0.05) -> DataFrame:
@@ -36,12 +34,13 @@ def resolve_people(owners: DataFrame, licenses: DataFrame, max_chance: float = 0
     ``person_name`` is the person's commonest spelling and ``person_accounts`` the number of their accounts.
     """
     mentions = materialize(_mentions(owners), "mentions")
-    clues = {"aliases": lambda: _aliases(mentions), "contexts": lambda: _contexts(mentions, owners, licenses)}
-    aliases, contexts = concurrently(owners.sparkSession, lambda label: materialize(clues[label](), label), clues)
+    steps = [lambda: _claims(mentions), lambda: _contexts(mentions, owners, licenses)]
+    claims, (contexts, accounts) = concurrently(owners.sparkSession, lambda step: step(), steps)
+    chance = (F.col("namesakes") * F.col("accounts") / accounts).alias("chance")
     sightings = materialize(
-        skew_join(skew_join(mentions, aliases, ["name"]), contexts, [ACCOUNT])
+        _sightings(claims, contexts, accounts, max_chance)
         .where(F.col("context") != F.concat(F.lit("person:"), "name"))
-        .select("mention", "alias", "context", "initial", (F.col("namesakes") * F.col("share")).alias("chance"))
+        .select("mention", "alias", "context", "initial", chance)
         .where(F.col("chance") <= max_chance),
         "sightings",
     )
@@ -83,8 +82,8 @@ def _mentions(owners: DataFrame) -> DataFrame:
     )
 
 
-def _aliases(mentions: DataFrame) -> DataFrame:
-    """The spellings under which each ``name`` may match, with the ``namesakes`` to be expected under each.
+def _claims(mentions: DataFrame) -> DataFrame:
+    """Each mention with each ``alias`` under which it may match, and the ``namesakes`` to be expected there.
 
     Namesakes are estimated from how many other names share the last and the first name, so a person
     with many accounts doesn't make their own name look common. Each further middle initial seen
@@ -116,13 +115,12 @@ def _aliases(mentions: DataFrame) -> DataFrame:
             (F.greatest("slip.namesakes", "meant.namesakes") * _VARIANT_PENALTY).alias("namesakes"),
         )
     )
-    return rated.select("name", F.col("name").alias("alias"), "namesakes").unionByName(variants)
+    aliases = rated.select("name", F.col("name").alias("alias"), "namesakes").unionByName(variants)
+    return materialize(skew_join(mentions.select(ACCOUNT, "mention", "name", "initial"), aliases, ["name"]), "claims")
 
 
-def _contexts(mentions: DataFrame, owners: DataFrame, licenses: DataFrame) -> DataFrame:
-    """The contexts of each account, each with the ``share`` of all accounts that it covers."""
-    accounts = mentions.select(ACCOUNT).distinct()
-    total = accounts.count() or 1
+def _contexts(mentions: DataFrame, owners: DataFrame, licenses: DataFrame) -> tuple[DataFrame, int]:
+    """Each account's shared addresses and owners with the ``accounts`` that each covers, and all accounts."""
 
     def traits(rows: DataFrame, kind: str, trait: Column) -> DataFrame:
         return rows.where(trait != "").select(ACCOUNT, F.concat(F.lit(f"{kind}:"), trait).alias("context"))
@@ -132,15 +130,30 @@ def _contexts(mentions: DataFrame, owners: DataFrame, licenses: DataFrame) -> Da
         traits(mentions, "person", F.col("name")),
         traits(owners, "company", F.upper("legal_entity_owner")),
     ).distinct()
-    shared = skew_join(known, known.groupBy("context").count().where(F.col("count") > 1), ["context"])
-    entry = F.struct("context", (F.col("count") / total).alias("share"))
-    sketch = F.array(*(F.min_by(entry, F.xxhash64(F.lit(seed), "context")) for seed in range(_SKETCH_SIZE)))
-    kind = F.substring_index("context", ":", 1)
-    return stack(
-        shared.groupBy(ACCOUNT, kind).agg(F.array_distinct(sketch).alias("sketch")).select(ACCOUNT, F.inline("sketch")),
-        accounts.withColumns({"context": F.concat(F.lit("account:"), ACCOUNT), "share": F.lit(1 / total)}),
-        accounts.withColumns({"context": F.lit("registry"), "share": F.lit(1.0)}),
+    shared = known.groupBy("context").agg(F.count("*").alias("accounts")).where(F.col("accounts") > 1)
+    return materialize(skew_join(known, shared, ["context"]), "contexts"), mentions.select(ACCOUNT).distinct().count()
+
+
+def _sightings(claims: DataFrame, contexts: DataFrame, accounts: int, max_chance: float) -> DataFrame:
+    """Each claim in every context where it could meet another claim to its alias.
+
+    An alias that is rare in the whole registry needs no other context. Of the rest, the account with
+    the most contexts is only asked for those that the alias's other accounts have, so a giant
+    account's contexts aren't copied for each of its owners.
+    """
+    everywhere = [(F.lit("registry"), accounts), (F.concat(F.lit("account:"), ACCOUNT), 1)]
+    own = (F.struct(context.alias("context"), F.lit(size).alias("accounts")) for context, size in everywhere)
+    sized = skew_join(claims, contexts.groupBy(ACCOUNT).count(), [ACCOUNT])
+    hubs = (
+        sized.groupBy("alias")
+        .agg(F.max(F.struct("count", ACCOUNT))[ACCOUNT].alias("hub"), F.max("namesakes").alias("most"))
+        .where(F.col("most") > max_chance)
     )
+    spokes = materialize(skew_join(claims, hubs, ["alias"]).where(F.col(ACCOUNT) != F.col("hub")), "spokes")
+    at_spokes = fan_out_join(spokes, contexts, [ACCOUNT])
+    asked = at_spokes.select(F.col("hub").alias(ACCOUNT), "alias", "context").distinct()
+    at_hubs = skew_join(skew_join(asked, contexts, [ACCOUNT, "context"]), claims, [ACCOUNT, "alias"])
+    return stack(claims.select("*", F.inline(F.array(*own))), at_spokes, at_hubs)
 
 
 def _with_adopted_initials(sightings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from licentia.model import ACCOUNT
 from licentia.operators.graph import connected_components, shortest_paths, star_edges
-from licentia.operators.joins import skew_join, stack
+from licentia.operators.joins import fan_out_join, skew_join, stack
 from licentia.sources.scratch import materialize
 
 
@@ -45,10 +45,10 @@ def holders(owners: DataFrame) -> DataFrame:
     owners = owners.where(F.col(ACCOUNT) != "")
 
     def accounts_by(name: str, role: str) -> DataFrame:
-        named = owners.where(F.col(name) != "")
-        return named.select(F.col(ACCOUNT).alias(role), F.upper(name).alias("name")).distinct()
+        return owners.where(F.col(name) != "").select(F.col(ACCOUNT).alias(role), F.upper(name).alias("name"))
 
-    held_by = skew_join(accounts_by("legal_entity_owner", "source"), accounts_by("legal_name", "target"), ["name"])
+    owned, named = accounts_by("legal_entity_owner", "source"), accounts_by("legal_name", "target")
+    held_by = fan_out_join(owned, named, ["name"], distinct=True)
     chains = shortest_paths(held_by.drop("name")).toDF(ACCOUNT, "holder_account", "depth")
 
     held = chains.where(F.col("depth") == 1).select(ACCOUNT, "depth")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from licentia.functions.text import loose_key, name_skeleton, numeric_key
 from licentia.model import ACCOUNT
 from licentia.operators.counting import count_union
-from licentia.operators.joins import skew_join, stack
+from licentia.operators.joins import fan_out_join, skew_join, stack
 from licentia.sources.scratch import materialize
 
 
@@ -80,14 +80,14 @@ def name_conflicts(licenses: DataFrame, owners: DataFrame) -> DataFrame:
     on_licenses = licenses.groupBy(ACCOUNT, F.col("legal_name").alias("license_name")).agg(
         F.count_distinct("license_id").alias("licenses")
     )
-    on_owners = owners.select(ACCOUNT, F.col("legal_name").alias("owner_name")).distinct()
+    on_owners = owners.select(ACCOUNT, F.col("legal_name").alias("owner_name"))
     kind = (
         F.when((license_name == "") | (owner_name == ""), "blank")
         .when(name_skeleton(license_name) == name_skeleton(owner_name), "cosmetic")
         .otherwise("different")
     )
     return (
-        skew_join(on_licenses, on_owners, [ACCOUNT])
+        fan_out_join(materialize(on_licenses, "license-names"), on_owners, [ACCOUNT], distinct=True)
         .where(license_name != owner_name)
         .select(ACCOUNT, license_name, owner_name, kind.alias("kind"), "licenses")
     )

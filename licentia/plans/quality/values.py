@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from licentia.functions.columns import once
 from licentia.functions.parsing import WHOLE_NUMBER, parse_as
 from licentia.model import ACCOUNT, CLEAN_LICENSES, LICENSE_TYPES, TERM_END, TERM_START
-from licentia.operators.joins import skew_join, stack
+from licentia.operators.cleaning import trim_strings
+from licentia.operators.counting import commonest
+from licentia.operators.joins import skew_join
 from licentia.plans.registry.cleaning import LICENSE_SPEC
-from licentia.session import concurrently, report_frame
+from licentia.session import concurrently
 from licentia.sources.filesystem import join_path
 from licentia.sources.parquet import write_dataset
 
@@ -40,37 +43,41 @@ def split_off_rejects(raw: DataFrame, output_root: str) -> tuple[DataFrame, Data
 
 
 def parse_losses(raw: DataFrame) -> DataFrame:
-    """Per typed column: how many values are null, blank, parsed or lost, and the commonest lost one."""
-    typed = {name: kind for name, kind in LICENSE_TYPES.items() if kind != "string" and name in raw.columns}
+    """Per typed column: how many values are null, blank, parsed or lost, and the commonest lost one.
 
-    def cell(name: str) -> Column:
-        value = F.trim(name)
-        fate = (
-            F.when(value.isNull(), "null")
-            .when(value == "", "blank")
-            .when(parse_as(value, typed[name]).isNotNull(), "parsed")
-            .otherwise("lost")
+    Only the few lost values are grouped by their text. The others are counted as the rows pass.
+    """
+    typed = {name: kind for name, kind in LICENSE_TYPES.items() if kind != "string" and name in raw.columns}
+    trimmed = trim_strings(raw.select(*typed))
+
+    def tally(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(typed[name]).alias("target_type"),
+            (F.count("*") - F.count(name)).alias("null_count"),
+            F.count_if(F.col(name) == "").alias("blank_count"),
+            F.count(name).alias("given"),
         )
-        return F.struct(F.lit(name).alias("column_name"), fate.alias("fate"), value.alias("value"))
 
-    def rows_that_are(fate: str) -> Column:
-        return F.sum(F.when(F.col("fate") == fate, F.col("count")).otherwise(0)).alias(f"{fate}_count")
+    def if_lost(name: str) -> Column:
+        return F.when(parse_as(F.col(name), typed[name]).isNull(), F.col(name))
 
-    lost = F.col("fate") == "lost"
-    tallies = (
-        raw.select(F.inline(F.array(*map(cell, typed))))
-        .groupBy("column_name", "fate", F.when(lost, F.col("value")).alias("value"))
+    columns = trimmed.agg(F.array(*map(tally, typed)).alias("tallies")).select(F.inline("tallies"))
+    losses = (
+        trimmed.select(once(F.array(*map(if_lost, typed))).alias("lost"))
+        .select(F.posexplode("lost").alias("position", "value"))
+        .where(F.col("value") != "")
+        .groupBy("position", "value")
         .count()
+        .groupBy(F.get(F.lit(list(typed)), "position").alias("column_name"))
+        .agg(F.sum("count").alias("lost"), commonest("value", "count").alias("top_lost_value"))
     )
-    columns = report_frame(raw.sparkSession, typed.items(), "column_name string, target_type string")
-    return (
-        stack(tallies, columns)
-        .groupBy("column_name")
-        .agg(
-            F.max("target_type").alias("target_type"),
-            *map(rows_that_are, ("null", "blank", "parsed", "lost")),
-            F.min(F.when(lost, F.struct(-F.col("count"), "value")))["value"].alias("top_lost_value"),
-        )
+    lost = F.zeroifnull("lost")
+    return columns.join(losses, "column_name", "left").select(
+        *columns.drop("given").columns,
+        (F.col("given") - F.col("blank_count") - lost).alias("parsed_count"),
+        lost.alias("lost_count"),
+        "top_lost_value",
     )
 
 

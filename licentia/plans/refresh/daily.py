@@ -12,16 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licentia.functions.csv_text import LINE_BY_LINE, MULTILINE
 from licentia.model import ACCOUNT, CLEAN_LICENSES, CLEAN_OWNERS, EXPORT_DATE, LICENSES, MERGED, OWNERS
 from licentia.operators.inference import SPARK_TYPES, infer_types
 from licentia.operators.joins import skew_join
 from licentia.operators.snapshots import export_dates, on_days
-from licentia.plans.intake.files import finished_files
+from licentia.plans.intake.files import DIALECTS, split_export
 from licentia.plans.intake.headers import header_names, required_column_check
 from licentia.plans.refresh.datasets import audit_datasets, write_datasets
 from licentia.session import concurrently, report_frame
-from licentia.sources.csv_documents import parse_files, select_records
+from licentia.sources.csv_documents import select_records
 from licentia.sources.filesystem import join_path
 
 OK = "ok"
@@ -86,17 +85,13 @@ def run_report(spark: SparkSession, runs: list[DayRun]) -> DataFrame:
     return report_frame(spark, runs, RUN_SCHEMA)
 
 
-def _parse(files: DataFrame, dataset: str) -> DataFrame:
-    return parse_files(finished_files(files, dataset), MULTILINE if dataset == LICENSES else LINE_BY_LINE)
-
-
 def _examine(files: DataFrame) -> dict[tuple[date, str], _Export]:
     """Sum up the files by day and dataset. What is collected is one row per day and column at most."""
-    owner_keys = select_records(_parse(files, OWNERS), [ACCOUNT], keep=[EXPORT_DATE])
+    owner_keys = select_records(split_export(files, OWNERS), DIALECTS[OWNERS], [ACCOUNT], keep=[EXPORT_DATE])
     summaries = [
         required_column_check(files).groupBy(EXPORT_DATE, "dataset").agg(F.bool_and("passed")),
         header_names(files).orderBy("position", "raw_header"),
-        _parse(files, LICENSES).groupBy(EXPORT_DATE).agg(F.bool_or("malformed")),
+        split_export(files, LICENSES).groupBy(EXPORT_DATE).agg(F.bool_or("malformed")),
         infer_types(owner_keys, [EXPORT_DATE], ACCOUNT).drop("value_count"),
     ]
     arrivals, headers, damage, key_types = concurrently(files.sparkSession, lambda rows: rows.collect(), summaries)
@@ -117,7 +112,7 @@ def _examine(files: DataFrame) -> dict[tuple[date, str], _Export]:
 
 def _load(files: DataFrame, dataset: str, export: _Export) -> DataFrame:
     """All records of an export under their raw headers, as text but for the key."""
-    records = select_records(_parse(files, dataset), list(export.headers))
+    records = select_records(split_export(files, dataset), DIALECTS[dataset], list(export.headers))
     typed = records.withColumn(ACCOUNT, F.col(ACCOUNT).try_cast(SPARK_TYPES[export.key_type]))
     return typed.toDF(*export.headers.values())
 

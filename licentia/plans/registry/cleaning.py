@@ -53,6 +53,12 @@ def attach_owners(licenses: DataFrame, owners: DataFrame, within: Sequence[str]
     return coalescing_merge(licenses, owners, [*within, ACCOUNT])
 
 
+def merge_exports(raw_licenses: DataFrame, raw_owners: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Clean two raw exports and :func:`attach_owners`, without storing the cleaned tables in between."""
+    licenses, owners = LICENSE_SPEC.accepted(raw_licenses), OWNER_SPEC.tidied(raw_owners)
+    return coalescing_merge(licenses, owners, [*within, ACCOUNT], distinct=True)
+
+
 def people(owners: DataFrame) -> DataFrame:
     """Each person, by ``full_name``, with each of their accounts once."""
     return owners.where(F.col(ACCOUNT).isNotNull() & (F.col("full_name") != "")).select("full_name", ACCOUNT).distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from licentia.model import CLEAN_LICENSES, CLEAN_OWNERS, EXPORT_DATE
 from licentia.operators import joins
 from licentia.operators.snapshots import export_dates, on_days
-from licentia.plans.registry.cleaning import LICENSE_SPEC, attach_owners
+from licentia.plans.registry.cleaning import LICENSE_SPEC, merge_exports
 from licentia.plans.registry.inputs import cleaned_licenses, cleaned_owners
 from licentia.sources.parquet import write_dataset
 from licentia.sources.scratch import scratch_path
@@ -24,7 +24,8 @@ def clean_owners(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def merge_license_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who owns the business behind each license, with account numbers compared as text."""
-    return attach_owners(cleaned_licenses(spark, data_dir), cleaned_owners(spark, data_dir))
+    licenses, owners = (read_table(spark, data_dir, name) for name in ("license_export", "owner_export"))
+    return merge_exports(licenses, owners)
 
 
 def coalescing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,6 @@ def coalescing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "license_snapshots")
     days = export_dates(snapshots)
     latest, previous = (
-        LICENSE_SPEC.cleaned(on_days(snapshots, day).drop(EXPORT_DATE)) for day in (days[-1:], days[-2:-1])
+        LICENSE_SPEC.accepted(on_days(snapshots, day).drop(EXPORT_DATE)) for day in (days[-1:], days[-2:-1])
     )
-    return joins.coalescing_merge(latest, previous, ["license_id"], count_filled_as="filled_columns")
+    return joins.coalescing_merge(latest, previous, ["license_id"], distinct=True, count_filled_as="filled_columns")

@@ -8,7 +8,7 @@ from licentia.model import ACCOUNT, LICENSE_ARCHIVE, LICENSE_KEYS, LICENSE_TYPES
 from licentia.operators import cleaning, joins
 from licentia.operators.caching import cached
 from licentia.plans.registry.cleaning import STRICT_NAME_OWNER_SPEC
-from licentia.plans.registry.inputs import cleaned_licenses, cleaned_owners, tidied_owners
+from licentia.plans.registry.inputs import accepted_licenses, tidied_owners
 from licentia.session import report_frame
 from licentia.sources.parquet import write_dataset
 from licentia.sources.scratch import scratch_path
@@ -64,8 +64,8 @@ def parse_doubles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses joined to their owners, before the two legal names are made one."""
-    owners = cleaned_owners(spark, data_dir).withColumnRenamed("legal_name", "owner_legal_name")
-    return joins.left_join(cleaned_licenses(spark, data_dir), owners, [ACCOUNT])
+    owners = tidied_owners(spark, data_dir).withColumnRenamed("legal_name", "owner_legal_name")
+    return joins.left_join(accepted_licenses(spark, data_dir), owners, [ACCOUNT], distinct=True)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

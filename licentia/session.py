@@ -19,9 +19,17 @@ Result = TypeVar("Result")
 
 logger = logging.getLogger(__name__)
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
+    # Where every partition of one side has turned out to be this small, wide rows are joined unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # The streams remember every key they have seen, which only a state store on disk can hold.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,7 +39,7 @@ CONCURRENT_JOBS = 8
 
 
 def start_session(name: str = "licentia", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on. Master and sizing are left to the deployment."""
+    """A session with the settings that the jobs run best with. Master and sizing are left to the deployment."""
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 

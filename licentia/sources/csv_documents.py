@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from licentia.functions.columns import normalized_name
+from licentia.functions.columns import normalized_name, once
 from licentia.functions.csv_text import Dialect
 from licentia.sources.csv_files import FINISHED_SUFFIX
 
@@ -18,52 +18,55 @@ def is_finished() -> Column:
     return F.col("file_name").endswith(FINISHED_SUFFIX)
 
 
-def parse_files(files: DataFrame, dialect: Dialect) -> DataFrame:
+def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     """One row per file, with three columns in place of ``content``.
 
-    ``names`` is the normalized header, ``records`` holds the values of each data record, and
+    ``names`` is the normalized header, ``records`` holds the text of each data record, and
     ``malformed`` tells whether any record has more or fewer fields than the header.
     """
-    lines = F.transform(
-        dialect.records(F.col("content")), lambda record: F.transform(dialect.fields(record), dialect.value)
-    )
-    header = F.coalesce(F.get("lines", 0), F.array().cast("array<string>"))
-    # A generator's output is computed once; a projection would be repeated in every filter on it.
+    header = F.coalesce(dialect.values(F.get("lines", 0)), F.array().cast("array<string>"))
     return (
-        files.withColumn("lines", F.explode_outer(F.array(lines)))
-        .withColumns(
-            {
-                "names": F.transform(header, lambda field: normalized_name(F.coalesce(field, F.lit("")))),
-                "records": F.slice("lines", 2, F.size("lines")),
-                "malformed": F.exists("lines", lambda line: F.size(line) != F.size(header)),
-            }
-        )
+        files.withColumn("lines", once(dialect.records(F.col("content"))))
+        .withColumn("names", once(F.transform(header, normalized_name)))
+        .withColumn("records", F.slice("lines", 2, F.size("lines")))
+        .withColumn("malformed", F.size(F.array_distinct(F.transform("lines", dialect.width))) > 1)
         .drop("content", "lines")
     )
 
 
-def select_records(parsed: DataFrame, names: Sequence[str], keep: Sequence[str] = (), outer: bool = False) -> DataFrame:
-    """One row per record of :func:`parse_files`: the file's ``keep`` columns, then the columns ``names``.
+def select_records(
+    split: DataFrame, dialect: Dialect, names: Sequence[str], keep: Sequence[str] = (), outer: bool = False
+) -> DataFrame:
+    """One row per record of :func:`split_files`: the file's ``keep`` columns, then the columns ``names``.
 
-    A name that a file repeats is read from its leftmost position, and one that it lacks is null.
-    With ``outer``, a file without records gives one row of nulls.
+    A name that a file repeats is read from its leftmost position. An empty field, or one that the
+    file or the record lacks, is null. With ``outer``, a file without records gives one row of nulls.
     """
     positions = F.transform(F.lit(list(names)), lambda name: (F.array_position("names", name) - 1).cast("int"))
     explode = F.explode_outer if outer else F.explode
-    records = parsed.select(*keep, positions.alias("positions"), "records").withColumn("record", explode("records"))
-    values = (F.get("record", F.get("positions", index)).alias(name) for index, name in enumerate(names))
-    return records.select(*keep, *values)
+    records = (
+        split.select(*keep, positions.alias("positions"), "records")
+        .withColumn("record", explode("records"))
+        .withColumn("values", once(dialect.values(F.col("record"))))
+        .select(*keep, once(F.transform("positions", _value)).alias("wanted"))
+    )
+    return records.select(*keep, *(F.get("wanted", index).alias(name) for index, name in enumerate(names)))
 
 
-def select_cells(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def select_cells(split: DataFrame, dialect: Dialect, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record and column of its file, as ``column_name`` and ``value``.
 
     Each column also gets one null value per file, so a file without records still shows its columns.
     """
-    no_values = F.array().cast("array<string>")
-    records = parsed.select(*keep, "names", F.explode(F.array_append("records", no_values)).alias("record"))
     return (
-        records.select("*", F.posexplode("names").alias("position", "column_name"))
+        split.select(*keep, "names", F.explode(F.array_append("records", "")).alias("record"))
+        .withColumn("values", once(dialect.values(F.col("record"))))
+        .select("*", F.posexplode("names").alias("position", "column_name"))
         .where(F.array_position("names", F.col("column_name")) == F.col("position") + 1)
-        .select(*keep, "column_name", F.get("record", F.col("position")).alias("value"))
+        .select(*keep, "column_name", _value(F.col("position")).alias("value"))
     )
+
+
+def _value(position: Column) -> Column:
+    text = F.get("values", position)
+    return F.when(text != "", text)

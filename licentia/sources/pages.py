@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
+from licentia.functions.columns import once
 from licentia.operators.joins import skew_join
 from licentia.sources.scratch import materialize
 
@@ -104,7 +105,7 @@ def _first_answers(answers: DataFrame, page_size: int) -> DataFrame:
         .when(F.col("first.records") < page_size, COMPLETE)
     )
     pages = (
-        answers.select(*PULL, "page_offset", F.explode_outer(F.array(verdict)).alias("verdict"))
+        answers.select(*PULL, "page_offset", once(verdict).alias("verdict"))
         .groupBy(*PULL, "page_offset")
         .agg(F.min("verdict").alias("first"), F.count("*").alias("answers"))
         .select(*PULL, "page_offset", "answers", "first.response_id", "first.records", ending.alias("ending"))

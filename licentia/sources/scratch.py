@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from licentia.session import concurrently
 from licentia.sources.filesystem import OwnFolder, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -45,3 +46,9 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent tables side by side, each labelled with its argument's name."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, lambda label: materialize(tables[label], label), tables)

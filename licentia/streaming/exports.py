@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from licentia.functions.columns import all_present, fingerprint
-from licentia.functions.csv_text import MULTILINE
+from licentia.functions.columns import all_present, fingerprint, once
 from licentia.model import (
     ACCOUNT,
     EXPORT_DATE,
@@ -18,11 +17,11 @@ from licentia.model import (
 )
 from licentia.operators.joins import skew_join, stack
 from licentia.operators.snapshots import export_dates, on_days
-from licentia.plans.intake.files import finished_files
+from licentia.plans.intake.files import DIALECTS, split_export
 from licentia.plans.intake.headers import missing_mandatory
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC, attach_owners
 from licentia.sources.batch_tables import BATCH, BatchLog, KeyedTable
-from licentia.sources.csv_documents import parse_files, select_records
+from licentia.sources.csv_documents import select_records
 from licentia.streaming.job import StreamJob, commit
 
 
@@ -36,11 +35,12 @@ class FileIngest(StreamJob):
         # A refused file travels through the stream as a single row that carries the reason.
         refused = F.col("reason").isNotNull()
         judged = (
-            parse_files(finished_files(files, LICENSES), MULTILINE)
-            .withColumn("reason", refusal)
+            split_export(files, LICENSES)
+            .withColumn("reason", once(refusal))
             .withColumn("records", F.when(~refused, F.col("records")))
         )
-        records = select_records(judged, LICENSE_COLUMNS, ["file_id", EXPORT_DATE, "reason"], outer=True)
+        of_file = ["file_id", EXPORT_DATE, "reason"]
+        records = select_records(judged, DIALECTS[LICENSES], LICENSE_COLUMNS, of_file, outer=True)
         rows = LICENSE_SPEC.typed(records).where(refused | all_present(LICENSE_KEYS))
         rows = rows.withColumn("file_id", F.when(refused, F.col("file_id")))
         super().__init__(rows.withColumn("digest", fingerprint(rows)).dropDuplicates(["digest"]), root)

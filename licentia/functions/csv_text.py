@@ -42,8 +42,9 @@ class Dialect:
         return f'"{self.inside_quotes}"?+'
 
     def _unquote(self, field: Column) -> Column:
-        inside = F.regexp_replace(field, rf'\A"({self.inside_quotes})"?+', "$1")
-        return F.when(field.startswith('"'), F.regexp_replace(inside, self.escaped_quote, '"')).otherwise(field)
+        inside, after = (F.regexp_extract(field, f'(?s)"({self.inside_quotes})"?+(.*+)', group) for group in (1, 2))
+        unquoted = F.concat(F.regexp_replace(inside, self.escaped_quote, '"'), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 # Quoted fields may span lines and hold doubled quotes; one that isn't closed runs to the text's end.

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from licentia.functions.columns import all_present, column
 
-# A key that gives more joined rows than this is cut into cells of about this size.
-ROWS_PER_CELL = 32_768
-# Cells are hashed to partitions, so it takes several per partition to load them evenly.
-_CELLS_PER_PARTITION = 16
+# A key is hot if it gives more joined rows than this.
+HOT_ROWS = 32_768
+# A hot key is cut into at least this many cells, and into more in proportion to its rows.
+_FEWEST_CELLS = 8
+# Cells are hashed to partitions. This many per partition load them evenly, so no key needs more.
+_CELLS_PER_PARTITION = 32
 # Bounds the broadcast. Any further key is joined in one piece, and has under 0.01% of the work.
 _MOST_HOT_KEYS = 10_000
 
@@ -111,23 +113,24 @@ def stack(*parts: DataFrame) -> DataFrame:
 def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with the most work, each with the number of parts for either side; None if no key is hot.
 
-    The parts are in proportion to the two sides' rows, which copies the fewest rows.
+    The parts are in proportion to the two sides' rows, which copies the fewest rows. A right side
+    with one row or none is never cut.
     """
     spark = left.sparkSession
     key_columns = [column(key) for key in keys]
     sides = stack(left.select(*key_columns, F.lit(1).alias(_LEFT_PART)), right.select(*key_columns))
     ours, theirs = (F.greatest(rows, F.lit(1.0)) for rows in (F.count(_LEFT_PART), F.count("*") - F.count(_LEFT_PART)))
     most_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = F.least(F.ceil(ours * theirs / ROWS_PER_CELL), F.lit(most_cells))
+    cells = F.least(F.ceil(ours * theirs / HOT_ROWS * _FEWEST_CELLS), F.lit(most_cells))
     left_parts = F.least(F.ceil(F.sqrt(cells * ours / theirs)), cells)
     grids = (
         sides.groupBy(*key_columns)
         .agg(
             (ours * theirs).alias("__work"),
             left_parts.cast("int").alias(_LEFT_PARTS),
-            F.ceil(cells / left_parts).cast("int").alias(_RIGHT_PARTS),
+            F.least(F.ceil(cells / left_parts), theirs).cast("int").alias(_RIGHT_PARTS),
         )
-        .where(F.col("__work") > ROWS_PER_CELL)
+        .where(F.col("__work") > HOT_ROWS)
         .orderBy(F.desc("__work"))
         .limit(_MOST_HOT_KEYS)
         .drop("__work")

@@ -23,3 +23,8 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -1,21 +1,27 @@
 """Helpers for building small tables and comparing results."""
 
+import io
+import itertools
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from licentia.model import LICENSE_COLUMNS, OWNER_COLUMNS
-from licentia.session import start_session
+from licentia.session import report_frame, start_session
+from licentia.sources.filesystem import Location
+from licentia.statements import statements
 from licentia.streaming.feed import UPDATE_SCHEMA
 
 _LICENSES = ", ".join(f"{name} string" for name in LICENSE_COLUMNS)
@@ -57,9 +63,27 @@ def write_tables(folder: Path, **records: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    """A table of the given rows."""
+    return report_frame(spark, rows, schema)
+
+
+def applied(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """What a column function makes of each text, in order."""
+    rows = frame(spark, "position int, text string", *enumerate(texts))
+    return [result for _, result in sorted(rows.select("position", function(F.col("text"))).collect())]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
-    """The rows, or some of their columns, as a multiset of tuples."""
-    return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
+    """The rows, or some of their columns, as a multiset of tuples. NaN is spelled out, to equal itself."""
+    return Counter(map(_hashable, (rows.select(*columns) if columns else rows).toArrow().to_pylist()))
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -71,6 +95,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement).arrow())
 
 
+def stated_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows that a named SQL statement gives on a folder's tables."""
+    return run_sql(data_dir, statements()[name]).to_pylist()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Doubles may differ in their last digits."""
     found = actual.toArrow()
@@ -83,6 +112,25 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
         assert all(map(_close, row, wanted)), f"{row} should be {wanted}"
 
 
+def assert_as_stated(actual: DataFrame, data_dir: str, name: str) -> None:
+    """:func:`assert_same_table` with what a named SQL statement gives."""
+    assert_same_table(actual, run_sql(data_dir, statements()[name]))
+
+
+@contextmanager
+def stops_before_commit(after: int = 0) -> Iterator[None]:
+    """Let ``after`` batches be committed, and stop the next when its rows are written but not yet committed."""
+    commits, touch = itertools.count(), Location.touch
+
+    def touch_or_stop(marker: Location) -> None:
+        if next(commits) >= after:
+            raise InterruptedError("stopped before the commit")
+        touch(marker)
+
+    with patch.object(Location, "touch", touch_or_stop):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,20 +1,26 @@
 """Every query that SQL can state, against that SQL in DuckDB."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
 from licentia.catalog import QUERIES
+from licentia.session import concurrently
 from licentia.statements import statements
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_as_stated, assert_same_table, plan_of
 
 STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_gives_what_its_statement_gives(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_same_table(QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name]))
+def test_query_gives_what_its_statement_gives(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(folder: str) -> None:
+        result = QUERIES[name](spark, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_as_stated(result, folder, name)
+
+    concurrently(spark, compare, [sample_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])

@@ -1,9 +1,10 @@
 """Run the registry's jobs. Each prints a JSON summary, and exits with 1 if its data is at fault."""
 
 import argparse
+import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,12 @@ from licentia.errors import DataError
 from licentia.model import LICENSES, OWNERS
 from licentia.plans.intake.api import build_from_endpoints
 from licentia.plans.refresh import datasets, jobs
+from licentia.plans.refresh.publication import Publication
 from licentia.session import start_session, with_retries
 from licentia.sources.endpoint import http_fetcher
-from licentia.sources.parquet import write_dataset
+from licentia.sources.filesystem import join_path
+from licentia.sources.tables import read_table
+from licentia.streaming.live import LIVE_JOBS, live_job
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -43,7 +47,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _standalone(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Count the two CSV exports, then build the five datasets with strict full names."""
-    manifest, records = jobs.standalone_build(spark, options.owners, options.licenses, options.output, options.text_keys)
+    exports = options.owners, options.licenses
+    manifest, records = jobs.standalone_build(spark, *exports, options.output, options.text_keys)
     return {"manifest": manifest, "records": records}
 
 
@@ -60,9 +65,33 @@ def _pull(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"manifest": manifest, **audit.enforce().summary()}
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Refresh from each archived day that is newer than the published one, and publish the latest good day."""
+    publication = Publication(spark, options.output)
+    runs = publication.refresh(read_table(spark, options.data, "export_files"))
+    release = publication.current()
+    return {"runs": [run._asdict() for run in runs], "published": release and release._asdict()}
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Run a streaming job on the files that have arrived since its last run, or keep it running."""
+    job = live_job(spark, options.name, options.data, options.output)
+    if options.every:
+        job.start(options.every, options.state_partitions).awaitTermination()
+    else:
+        job.catch_up(options.state_partitions)
+    return {"output": options.output, "rows": job.result().count()}
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Run a named query on a folder of input tables, and store its result."""
-    stored = write_dataset(QUERIES[options.name](spark, options.data), options.output)
+    query = QUERIES[options.name]
+    if options.store and "output" in inspect.signature(query).parameters:
+        result = query(spark, options.data, output=join_path(options.store, options.name))
+    else:
+        result = query(spark, options.data)
+    result.write.parquet(options.output, mode="overwrite" if options.replace else "errorifexists")
+    stored = spark.read.parquet(options.output)
     return {"output": options.output, "rows": stored.count(), "columns": dict(stored.dtypes)}
 
 
@@ -70,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="licentia", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], dict]) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         options.add_argument("--retries", type=int, default=0, help="times to start again after a failure")
@@ -95,8 +124,18 @@ def _parser() -> argparse.ArgumentParser:
     pull.add_argument("--order", metavar="FIELD", help="a unique field that gives the pages a stable order")
     pull.add_argument("--lanes", type=int, default=8, help="requests in flight per endpoint")
 
+    publish, stream = command("publish", _publish), command("stream", _stream)
+    stream.add_argument("name", choices=sorted(LIVE_JOBS), metavar="NAME", help="one of: %(choices)s")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch this often, such as '1 minute'")
+    stream.add_argument("--state-partitions", type=int, metavar="N", help="at most this many, for a small stream")
+    for job in (publish, stream):
+        job.add_argument("--data", required=True, metavar="FOLDER")
+        job.add_argument("--output", required=True, metavar="ROOT")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER")
     query.add_argument("--output", required=True, metavar="DATASET")
+    query.add_argument("--replace", action="store_true", help="replace the output if it exists")
+    query.add_argument("--store", metavar="ROOT", help="keep the tables that the query maintains here, for later runs")
     return parser

@@ -57,6 +57,26 @@ NAME_PARTS = ("owner_last_name", "owner_first_name", "owner_middle_initial")
 _MERGED_COLUMNS = dict.fromkeys([*OWNER_COLUMNS[:2], *LICENSE_COLUMNS, *OWNER_COLUMNS, "full_name"])
 MERGED_SCHEMA = ", ".join(f"{name} {LICENSE_TYPES.get(name, 'string')}" for name in _MERGED_COLUMNS)
 
+# The input tables of a data folder. Every column that comes from an export is raw text.
+_RAW_LICENSE = ", ".join(f"{name} string" for name in LICENSE_COLUMNS)
+_RAW_OWNER = ", ".join(f"{name} string" for name in OWNER_COLUMNS)
+TABLE_SCHEMAS = {
+    "license_export": _RAW_LICENSE,
+    "owner_export": _RAW_OWNER,
+    "license_snapshots": f"export_date date, {_RAW_LICENSE}",
+    "owner_snapshots": f"export_date date, {_RAW_OWNER}",
+    "license_updates": (
+        f"update_id bigint, updated_at timestamp_ntz, published_at timestamp_ntz, is_deleted boolean, {_RAW_LICENSE}"
+    ),
+    "export_files": (
+        "file_id bigint, dataset string, export_date date, file_name string, landed_at timestamp_ntz, content string"
+    ),
+    "api_pages": (
+        "response_id bigint, pull_id bigint, endpoint string, page_offset bigint, fetched_at timestamp_ntz,"
+        " http_status int, body string"
+    ),
+}
+
 # The two exports, as the portal names them, and the columns each can't be cleaned without.
 OWNERS = "owners"
 LICENSES = "licenses"

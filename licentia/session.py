@@ -1,9 +1,11 @@
 """Starting a Spark session, and small conveniences for working with one."""
 
 import logging
+import threading
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,12 +32,18 @@ SESSION_SETTINGS = {
     # The streams remember every key they have seen, which only a state store on disk can hold.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Days, batches and iteration steps repeat the same plans, so their compiled code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_settings_lock = threading.Lock()
 
 
 def start_session(name: str = "licentia", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +51,18 @@ def start_session(name: str = "licentia", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions to ``limit``, if given, for the length of a short block."""
+    with _settings_lock:
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one independent Spark job per item, side by side, and return their results in order.
 

@@ -29,6 +29,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names inside this folder; none if it doesn't exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

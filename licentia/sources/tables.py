@@ -2,12 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from licentia.model import TABLE_SCHEMAS
 from licentia.sources.filesystem import join_path
 
+FILES_PER_BATCH = 4096
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """The location of the table ``name`` in the folder ``data_dir``."""
+    return join_path(data_dir, f"{name}.parquet")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``data_dir``."""
-    return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A table that is a folder, as a stream with its declared schema: its present files, then each new one."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -15,10 +15,6 @@ from licentia.plans.registry.cleaning import LICENSE_SPEC, attach_owners
 from licentia.sources.batch_tables import BatchLog, KeyedTable
 from licentia.streaming.job import StreamJob, commit
 
-UPDATE_SCHEMA = "update_id bigint, updated_at timestamp_ntz, published_at timestamp_ntz, is_deleted boolean, " + (
-    ", ".join(f"{name} string" for name in LICENSE_COLUMNS)
-)
-
 
 class CleanUpdates(StreamJob):
     """Passes each change on once, cleaned, and keeps those without their keys, raw, in a quarantine."""

@@ -4,13 +4,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from licentia.session import at_most_partitions
 from licentia.sources.filesystem import join_path
 
 
 class StreamJob(ABC):
-    """Stores the micro-batches of the streaming DataFrame ``rows`` below the folder ``root``."""
+    """Stores the micro-batches of the streaming DataFrame ``rows`` below the folder ``root``.
+
+    The first run divides the job's state for good, into the session's number of shuffle partitions.
+    Every batch has to commit each of them, so a small stream should limit them by ``state_partitions``.
+    """
 
     output_mode = "append"
 
@@ -27,21 +32,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
         """Keep processing new input until the returned query is stopped."""
-        return self._writer().trigger(processingTime=every).start()
+        return self._start(state_partitions, processingTime=every)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process all input that has arrived since the last run, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(state_partitions, availableNow=True).awaitTermination()
 
     def path(self, name: str) -> str:
         """The location of one of the job's outputs."""
         return join_path(self._root, name)
 
-    def _writer(self) -> DataStreamWriter:
-        writer = self._rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store)
-        return writer.option("checkpointLocation", self.path("checkpoint"))
+    def _start(self, state_partitions: int | None, **trigger: str | bool) -> StreamingQuery:
+        writer = self._rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**trigger)
+        # A query copies the session's settings as it starts.
+        with at_most_partitions(self.spark, state_partitions):
+            return writer.start(checkpointLocation=self.path("checkpoint"))
 
 
 def commit(write: Callable[[int, DataFrame], bool], number: int, batch: DataFrame) -> None:

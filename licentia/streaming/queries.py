@@ -1,29 +1,29 @@
 """The streaming jobs, run to the end over the archived tables of a folder.
 
-The tables are replayed in waves, and each job stops after a wave and resumes for the next.
+Each table is replayed over several batches. :mod:`licentia.streaming.live` runs the same jobs on new data.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from licentia.model import EXPORT_DATE
-from licentia.plans.registry.inputs import cleaned_owners, raw_snapshots
+from licentia.plans.registry.inputs import cleaned_owners
 from licentia.session import concurrently
 from licentia.sources.scratch import materialize, scratch_path
-from licentia.sources.tables import read_table
 from licentia.streaming import exports, feed
-from licentia.streaming.replay import Replay, play
+from licentia.streaming.replay import Backlog, Replay, play, replay_table
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export date's cleaned licenses, taken from its CSV files as they land."""
-    files = Replay(read_table(spark, data_dir, "export_files"), "landed_at")
+    files = replay_table(spark, data_dir, "export_files", "landed_at")
     return play(exports.FileIngest(files.stream, scratch_path(spark, "file-ingest")), [files])
 
 
 def stream_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's licenses with that day's owners, from two independent streams."""
-    licenses, owners = concurrently(spark, lambda table: Replay(table, EXPORT_DATE), raw_snapshots(spark, data_dir))
+    licenses, owners = concurrently(
+        spark, lambda name: replay_table(spark, data_dir, name, EXPORT_DATE), ["license_snapshots", "owner_snapshots"]
+    )
     job = exports.DailyMerge(licenses.stream, owners.stream, scratch_path(spark, "daily-merge"))
     return play(job, [licenses, owners]).select(
         EXPORT_DATE, "account_number", "license_id", "legal_name", "license_status", "date_issued", "title", "full_name"
@@ -60,6 +60,5 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return play(feed.StatusChanges(updates.stream, scratch_path(spark, "status-changes")), [updates])
 
 
-def _updates(spark: SparkSession, data_dir: str) -> Replay:
-    updates = read_table(spark, data_dir, "license_updates").to(StructType.fromDDL(feed.UPDATE_SCHEMA))
-    return Replay(updates, "published_at")
+def _updates(spark: SparkSession, data_dir: str) -> Replay | Backlog:
+    return replay_table(spark, data_dir, "license_updates", "published_at")

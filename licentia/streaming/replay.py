@@ -1,33 +1,41 @@
-"""Replaying an archived table as a stream, to run a streaming job over past data."""
+"""Replaying an archived table as a stream, to run a streaming job over past data. No row is changed."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from licentia.model import TABLE_SCHEMAS
 from licentia.operators.sequences import time_slices
 from licentia.sources.filesystem import Location, join_path
 from licentia.sources.scratch import scratch_path
+from licentia.sources.tables import FILES_PER_BATCH, follow_table, table_path
 from licentia.streaming.job import StreamJob
 
+WAVES = 3
+
 _WAVE = "wave"
+_LEAST_BYTES_PER_PARTITION = 1 << 20
 
 
 class Replay:
-    """Delivers a table's rows, unchanged, to a file ``stream`` in waves that follow the column ``arrival``."""
+    """Copies a table's rows to a file ``stream`` in waves that follow the column ``arrival``."""
 
-    def __init__(self, table: DataFrame, arrival: str, waves: int = 3):
+    def __init__(self, table: DataFrame, arrival: str, waves: int = WAVES):
         self._spark = table.sparkSession
         folder = scratch_path(self._spark, "replay")
         self._staging, self._inbox = join_path(folder, "staging"), join_path(folder, "inbox")
 
         wave = F.coalesce(*(F.when(period, index) for index, period in enumerate(time_slices(table, arrival, waves))))
         table.withColumn(_WAVE, wave).write.parquet(self._staging, partitionBy=_WAVE)
-        staged = Location(self._spark, self._staging).names()
-        self._pending = [index for index in range(waves) if f"{_WAVE}={index}" in staged]
+        staged = Location(self._spark, self._staging)
+        self._pending = [index for index in range(waves) if f"{_WAVE}={index}" in staged.names()]
+        self.size = staged.size()
 
         Location(self._spark, self._inbox).make_folder()
-        self.stream = self._spark.readStream.schema(table.schema).parquet(self._inbox, recursiveFileLookup=True)
+        reader = self._spark.readStream.schema(table.schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
 
     def deliver(self) -> bool:
         """Let the next wave arrive. Returns False if there is none left."""
@@ -39,8 +47,33 @@ class Replay:
         return True
 
 
-def play(job: StreamJob, replays: Sequence[Replay]) -> DataFrame:
+class Backlog:
+    """A ``stream`` over files that have all arrived already, ``size`` bytes in total."""
+
+    def __init__(self, stream: DataFrame, size: int):
+        self.stream = stream
+        self.size = size
+        self._pending = True
+
+    def deliver(self) -> bool:
+        """True the first time, as everything comes in one wave."""
+        pending, self._pending = self._pending, False
+        return pending
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, arrival: str) -> Replay | Backlog:
+    """An input table as a stream of several batches. One that has enough files for that is read where it lies."""
+    path = table_path(data_dir, name)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    files_per_batch = min(len(table.inputFiles()) // WAVES, FILES_PER_BATCH)
+    if not files_per_batch:
+        return Replay(table, arrival)
+    return Backlog(follow_table(spark, data_dir, name, files_per_batch), Location(spark, path).size())
+
+
+def play(job: StreamJob, replays: Sequence[Replay | Backlog]) -> DataFrame:
     """Run a job on each wave of its inputs in turn, resuming from its checkpoint each time."""
+    state_partitions = 1 + math.ceil(sum(replay.size for replay in replays) / _LEAST_BYTES_PER_PARTITION)
     while sum(replay.deliver() for replay in replays):
-        job.catch_up()
+        job.catch_up(state_partitions)
     return job.result()

@@ -18,25 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from licentia.model import LICENSE_COLUMNS, OWNER_COLUMNS
+from licentia.model import TABLE_SCHEMAS
 from licentia.session import report_frame, start_session
 from licentia.sources.filesystem import Location
 from licentia.statements import statements
-from licentia.streaming.feed import UPDATE_SCHEMA
-
-_LICENSES = ", ".join(f"{name} string" for name in LICENSE_COLUMNS)
-_OWNERS = ", ".join(f"{name} string" for name in OWNER_COLUMNS)
-TABLE_SCHEMAS = {
-    "license_export": _LICENSES,
-    "owner_export": _OWNERS,
-    "license_snapshots": f"export_date date, {_LICENSES}",
-    "owner_snapshots": f"export_date date, {_OWNERS}",
-    "license_updates": UPDATE_SCHEMA,
-    "export_files": "file_id bigint, dataset string, export_date date, file_name string, landed_at timestamp_ntz,"
-    " content string",
-    "api_pages": "response_id bigint, pull_id bigint, endpoint string, page_offset bigint, fetched_at timestamp_ntz,"
-    " http_status int, body string",
-}
 
 
 def local_session() -> SparkSession:

@@ -197,3 +197,14 @@ def test_command_line_exits_with_one_if_the_data_is_at_fault(spark, root, capsys
 def test_command_line_stores_the_result_of_a_named_query(spark, awkward_dir, root, capsys):
     assert main(["query", "cast_loss_report", "--data", awkward_dir, "--output", root], spark) == 0
     assert json.loads(capsys.readouterr().out)["rows"] == spark.read.parquet(root).count() == 17
+
+
+def test_a_query_builds_on_its_store_and_replaces_its_output_only_if_told_to(spark, awkward_dir, empty_dir, tmp_path):
+    output = str(tmp_path / "result")
+    command = ["query", "approx_daily_distinct", "--output", output, "--store", str(tmp_path / "store"), "--data"]
+    assert main([*command, awkward_dir], spark) == 0
+    first = bag(spark.read.parquet(output))
+    with pytest.raises(SPARK_FAILURES, match="PATH_ALREADY_EXISTS"):
+        main([*command, empty_dir], spark)
+    assert main([*command, empty_dir, "--replace"], spark) == 0
+    assert first and bag(spark.read.parquet(output)) == first

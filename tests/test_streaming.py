@@ -4,16 +4,20 @@ from collections import Counter
 from contextlib import suppress
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from licentia.model import LICENSES
+from licentia.cli import main
+from licentia.model import EXPORT_DATE, LICENSES
 from licentia.plans.registry.inputs import cleaned_owners, raw_snapshots
-from licentia.session import concurrently
-from licentia.sources.tables import read_table
+from licentia.session import SHUFFLE_PARTITIONS, concurrently
+from licentia.sources.tables import read_table, table_path
 from licentia.streaming import exports, feed
-from licentia.streaming.replay import Replay, play
+from licentia.streaming.live import live_job
+from licentia.streaming.queries import stream_daily_merge
+from licentia.streaming.replay import Backlog, Replay, play, replay_table
 from tests.support import assert_as_stated, bag, run_sql, stated_rows, stops_before_commit, table
 
 JOBS = {
@@ -113,3 +117,25 @@ def test_a_running_job_records_refused_files_with_their_reason(spark, tmp_path):
     running.stop()
     assert bag(job.result(), "license_id") == {(1,): 1}
     assert bag(job.refused_files(), "file_id", "reason") == Counter([(1, "malformed_csv"), (2, "missing_key_column")])
+
+
+def test_tables_of_many_files_are_streamed_where_they_lie(spark, awkward_dir, tmp_path):
+    for name in ("license_snapshots", "owner_snapshots"):
+        read_table(spark, awkward_dir, name).write.parquet(table_path(tmp_path, name), partitionBy=EXPORT_DATE)
+        assert isinstance(replay_table(spark, str(tmp_path), name, EXPORT_DATE), Backlog)
+    assert_as_stated(stream_daily_merge(spark, str(tmp_path)), awkward_dir, "stream_daily_merge")
+
+
+def test_command_line_catches_up_on_the_files_that_came_since_its_last_run(spark, awkward_dir, tmp_path):
+    updates, root = pq.read_table(table_path(awkward_dir, "license_updates")), tmp_path / "job"
+    pq.write_table(pq.read_table(table_path(awkward_dir, "owner_export")), table_path(tmp_path, "owner_export"))
+    command = ["stream", "owner-enrichment", "--data", str(tmp_path), "--output", str(root), "--state-partitions", "3"]
+    usual_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+    for delivery in (updates[:200], updates[100:]):
+        pq.write_to_dataset(delivery, table_path(tmp_path, "license_updates"))
+        assert main(command, spark) == 0
+
+    stored = live_job(spark, "owner-enrichment", str(tmp_path), str(root)).result()
+    assert_as_stated(stored, awkward_dir, "stream_owner_enrichment")
+    assert len(list(root.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == usual_partitions

@@ -58,5 +58,5 @@ LINE_BY_LINE = Dialect(
 
 def header_fields(text: Column) -> Column:
     """The untrimmed fields of the first non-empty line; an empty array if there is no such line."""
-    line = F.regexp_extract(text, r"[^\r\n]++", 0)
+    line = F.substring_index(F.substring_index(F.ltrim(text, F.lit("\r\n")), "\n", 1), "\r", 1)
     return F.when(line != "", MULTILINE.values(line)).otherwise(F.array().cast("array<string>"))

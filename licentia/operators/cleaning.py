@@ -54,6 +54,24 @@ def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return require_columns(rows, keys).where(all_present(keys))
 
 
+def condensed(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, and two 64-bit hashes in place of all the others.
+
+    Condensed rows are equal where the whole rows are. So a report that needs a few columns of the
+    distinct rows can remove repeats without sending the remaining columns over the network.
+    """
+    others = [column(name) for name in rows.columns if name not in keep]
+    # The hash skips nulls, so it has to be told where they are.
+    content = [*others, *(other.isNull() for other in others)]
+    hashes = (F.xxhash64(F.lit(seed), *content).alias(f"__rest_{seed}") for seed in (1, 2))
+    return rows.select(*map(column, keep), *hashes)
+
+
+def of_distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """What ``rows.distinct().select(keep)`` gives, with the shuffle of :func:`condensed` rows."""
+    return condensed(rows, keep).distinct().select(*map(column, keep))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """How a table of raw text is cleaned, in three stages that each include the one before."""

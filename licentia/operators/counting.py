@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from licentia.operators.joins import skew_join
+from licentia.sources.scratch import materialize_all
 
 # A frequent-items sketch with this many slots overcounts by at most 3.5 / slots of the rows.
 _SKETCH_SLOTS = 4096
@@ -32,10 +33,10 @@ def count_union(links: DataFrame, members: DataFrame, via: str, member: str) ->
     """
     scope = [name for name in members.columns if name not in (via, member)]
     group = [*(name for name in links.columns if name != via), *scope]
-    members = members.distinct()
+    links, members = materialize_all(links=links.distinct(), members=members.distinct())
 
     sizes = members.groupBy(via, *scope).agg(F.count("*").alias("members"), F.min(member).alias("example"))
-    linked = skew_join(links.distinct(), sizes, [via])
+    linked = skew_join(links, sizes, [via])
     largest = linked.groupBy(*group).agg(F.max(F.struct("members", via, "example")).alias("largest"))
 
     smaller = skew_join(linked.select(*group, via), largest, group).where(F.col(via) != F.col("largest")[via])

@@ -3,6 +3,9 @@
 Both take a logarithmic number of steps, and store each step's result in the shared scratch folder.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +24,25 @@ def star_edges(memberships: DataFrame, node: str) -> DataFrame:
     return spokes.select(F.col(node).alias("source"), "target")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remnant_edges: int = 250_000) -> DataFrame:
     """Each ``node`` that is connected to another, with the smallest node of its group as ``component``.
 
-    The graph is contracted until no edge is left. In each step every node takes the name of one of
-    its neighbours, or keeps its own, by a fresh random ranking; equal names become one node. A
+    The graph is contracted step by step. In each step every node takes the name of one of its
+    neighbours, or keeps its own, by a fresh random ranking; equal names become one node. A
     constant share of the nodes goes in each step, and finished components cost nothing further.
+    Once a step leaves at most ``remnant_edges``, one task joins those up, which saves the last steps.
     """
     renamings = []
     edges = materialize(_simple(edges), "edges")
-    while not edges.isEmpty():
+    while not renamings or edges.count() > remnant_edges:
         renaming = materialize(_choose_names(edges, len(renamings)), "renaming")
         renamings.append(renaming)
         for end in ("source", "target"):
             renamed = skew_join(edges.withColumnRenamed(end, "node"), renaming, ["node"])
             edges = renamed.drop("node").withColumnRenamed("name", end)
         edges = materialize(_simple(edges), "edges")
-    if not renamings:
-        return edges.toDF("node", "component")
 
-    names = renamings.pop()
+    names = materialize(_name_remnant(edges), "remnant")
     for earlier in reversed(renamings):
         followed = skew_join(earlier, names.toDF("name", "final"), ["name"], "left")
         names = followed.select("node", F.coalesce("final", "name").alias("name"))
@@ -91,3 +93,25 @@ def _choose_names(edges: DataFrame, step: int) -> DataFrame:
     choices = F.array(*(F.struct(F.col(node).alias("node"), F.col(name).alias("name")) for node, name in offers))
     ranked = F.struct(F.xxhash64(F.lit(step), "name"), "name")
     return edges.select(F.inline(choices)).groupBy("node").agg(F.min(ranked)["name"].alias("name"))
+
+
+def _name_remnant(edges: DataFrame) -> DataFrame:
+    """Give the connected ``node`` values of a small graph one common ``name``, by union-find."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            kind = batch["source"].type
+            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist(), strict=True):
+                parents[root(source)] = root(target)
+        if nodes := list(parents):
+            yield pa.record_batch({"node": pa.array(nodes, kind), "name": pa.array(map(root, nodes), kind)})
+
+    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "name").schema)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from licentia.functions.columns import all_present, column
+from licentia.session import SHUFFLE_PARTITIONS
 
 # A key is hot if it gives more joined rows than this.
 HOT_ROWS = 32_768
@@ -51,24 +52,20 @@ def fan_out_join(
     in a cell of its own. The hash makes a repeated task produce the same cells.
 
     With ``distinct``, each side's repeated rows are made one. That is cheaper than passing distinct
-    sides, which would be de-duplicated once for the count and once more for the join.
+    sides: the keys that the count has shown to be small are de-duplicated and joined in one shuffle.
     """
     right = right.where(all_present(keys))
     grids = _hot_key_grids(left, right, keys)
-    if distinct:
-        left, right = left.distinct(), right.distinct()
+    if not distinct:
+        return skew_join(left, right, keys, how) if grids is None else _join_on_grids(left, right, keys, how, grids)
     if grids is None:
-        return skew_join(left, right, keys, how)
+        return _join_distinct(left, right, keys, how)
 
-    left = _salted(left, grids, keys, (_LEFT_PARTS, _LEFT_PART), (_RIGHT_PARTS, _RIGHT_PART))
-    right = _salted(right, grids, keys, (_RIGHT_PARTS, _RIGHT_PART), (_LEFT_PARTS, _LEFT_PART))
-    right = right.drop(_LEFT_PARTS, _RIGHT_PARTS).withColumn(_MATCHED, F.lit(True))
-    # A key whose right side was cut does have partners, even if one of its cells has none.
-    return (
-        skew_join(left, right, [*keys, _LEFT_PART, _RIGHT_PART], how)
-        .where(F.col(_MATCHED) | (F.col(_RIGHT_PARTS) == 1))
-        .drop(_MATCHED, _LEFT_PARTS, _RIGHT_PARTS, _LEFT_PART, _RIGHT_PART)
+    hot, small = (
+        [skew_join(side, F.broadcast(grids), keys, kind) for side in (left, right)] for kind in ("semi", "anti")
     )
+    of_hot_keys = _join_on_grids(*(side.distinct() for side in hot), keys, how, grids)
+    return _join_distinct(*small, keys, how).union(of_hot_keys)
 
 
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
@@ -120,7 +117,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     key_columns = [column(key) for key in keys]
     sides = stack(left.select(*key_columns, F.lit(1).alias(_LEFT_PART)), right.select(*key_columns))
     ours, theirs = (F.greatest(rows, F.lit(1.0)) for rows in (F.count(_LEFT_PART), F.count("*") - F.count(_LEFT_PART)))
-    most_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_cells = _CELLS_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS))
     cells = F.least(F.ceil(ours * theirs / HOT_ROWS * _FEWEST_CELLS), F.lit(most_cells))
     left_parts = F.least(F.ceil(F.sqrt(cells * ours / theirs)), cells)
     grids = (
@@ -139,6 +136,27 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return spark.createDataFrame(found, grids.schema) if found.num_rows else None
 
 
+def _join_distinct(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join the distinct rows of two sides without hot keys. Both steps use one partitioning by key."""
+    left, right = (side.repartition(*map(column, keys)).distinct() for side in (left, right))
+    renamed = {key: _RIGHT + key for key in keys}
+    matches = [column(key) == column(other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _join_on_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame) -> DataFrame:
+    """Join cell by cell. A key without a grid is a single cell."""
+    left = _salted(left, grids, keys, (_LEFT_PARTS, _LEFT_PART), (_RIGHT_PARTS, _RIGHT_PART))
+    right = _salted(right, grids, keys, (_RIGHT_PARTS, _RIGHT_PART), (_LEFT_PARTS, _LEFT_PART))
+    right = right.drop(_LEFT_PARTS, _RIGHT_PARTS).withColumn(_MATCHED, F.lit(True))
+    # A key whose right side was cut does have partners, even if one of its cells has none.
+    return (
+        skew_join(left, right, [*keys, _LEFT_PART, _RIGHT_PART], how)
+        .where(F.col(_MATCHED) | (F.col(_RIGHT_PARTS) == 1))
+        .drop(_MATCHED, _LEFT_PARTS, _RIGHT_PARTS, _LEFT_PART, _RIGHT_PART)
+    )
+
+
 def _salted(
     rows: DataFrame, grids: DataFrame, keys: Sequence[str], own: tuple[str, str], other: tuple[str, str]
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from licentia.functions.columns import column
 from licentia.model import EXPORT_DATE
 from licentia.operators.joins import stack
 
+_DAYS_PER_WORD = 64
+
 
 def export_dates(*snapshots: DataFrame) -> list[date]:
     """The dates on which all of the given tables have rows, in rising order."""
@@ -47,7 +49,7 @@ def versions(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     content = [column(name) for name in rows.columns if name != EXPORT_DATE]
     index = F.greatest(F.array_position(calendar, F.col(EXPORT_DATE)).cast("int") - 1, F.lit(0))
     seen = rows.groupBy(*content).agg(
-        F.sort_array(F.collect_set(index)).alias("seen_on"), F.min(EXPORT_DATE).alias("first_seen")
+        _index_set(index, len(days)).alias("seen_on"), F.min(EXPORT_DATE).alias("first_seen")
     )
     days_after = F.transform("seen_on", lambda day: day + 1)
     runs = F.zip_with(
@@ -58,7 +60,7 @@ def versions(rows: DataFrame, days: Sequence[date]) -> DataFrame:
             F.get(calendar, end).alias("valid_to"),
         ),
     )
-    return seen.select(*content, F.inline(runs))
+    return seen.select(*content, F.inline_outer(runs))
 
 
 def transitions(runs: DataFrame) -> DataFrame:
@@ -78,3 +80,17 @@ def running_counts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.sum("delta").alias("net"))
         .select(EXPORT_DATE, *keys, (after - F.col("net")).alias("rows_before"), after.alias("rows_after"))
     )
+
+
+def _index_set(index: Column, size: int) -> Column:
+    """An aggregate: the different values of an ``index`` below ``size``, in rising order.
+
+    They are gathered as bits. A state of fixed width lets Spark group by hash instead of sorting wide rows.
+    """
+    word, bit = F.floor(index / _DAYS_PER_WORD), F.call_function("shiftleft", F.lit(1).cast("bigint"), index)
+    words = F.array(*(F.bit_or(F.when(word == number, bit)) for number in range(size // _DAYS_PER_WORD + 1)))
+
+    def is_set(value: Column) -> Column:
+        return F.getbit(F.get(words, (value / _DAYS_PER_WORD).cast("int")), value % _DAYS_PER_WORD) == 1
+
+    return F.filter(F.sequence(F.lit(0), F.lit(size)), is_set)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from licentia.model import ACCOUNT, EXPORT_DATE
+from licentia.operators.cleaning import condensed
 from licentia.operators.joins import left_join, skew_join
 from licentia.operators.snapshots import export_dates, latest_on_or_before, running_counts, transitions, versions
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
@@ -12,7 +13,8 @@ from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
 def license_changes(raw_licenses: DataFrame) -> DataFrame:
     """The licenses whose cleaned rows were 'added', 'removed' or 'changed' since the export before."""
     days = export_dates(raw_licenses)
-    counts = running_counts(transitions(versions(LICENSE_SPEC.accepted(raw_licenses), days)), ["license_id"])
+    rows = condensed(LICENSE_SPEC.accepted(raw_licenses), [EXPORT_DATE, "license_id"])
+    counts = running_counts(transitions(versions(rows, days)), ["license_id"])
     previous = latest_on_or_before(days, F.date_sub(EXPORT_DATE, 1))
     change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
     return counts.select(

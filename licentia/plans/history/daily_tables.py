@@ -18,7 +18,7 @@ from licentia.operators.joins import fan_out_join, stack
 from licentia.operators.snapshots import export_dates, on_days, running_counts, transitions, versions
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
 from licentia.sources.batch_tables import BATCH, REMOVED, KeyedTable
-from licentia.sources.scratch import materialize, materialize_all
+from licentia.sources.scratch import materialize_all
 
 
 class _DailyTable:
@@ -32,9 +32,6 @@ class _DailyTable:
         batch = self._table.last_batch()
         return None if batch is None else date.fromisoformat(f"{batch:08d}")
 
-    def _commit(self, day: date, rows: DataFrame) -> None:
-        self._table.upsert(day.year * 10_000 + day.month * 100 + day.day, rows)
-
 
 class LicenseHistory(_DailyTable):
     """Every version of every license, with the export dates from which and until which it was valid."""
@@ -55,7 +52,8 @@ class LicenseHistory(_DailyTable):
         else:
             current = self.read().where("is_current").select(F.col("valid_from").alias(EXPORT_DATE), *LICENSE_COLUMNS)
             changed = versions(stack(current, rows), [last, *new_days]).where(_changes_after(last))
-        self._commit(new_days[-1], changed.withColumn("version", fingerprint(changed, LICENSE_COLUMNS)))
+        identified = changed.withColumn("version", fingerprint(changed, LICENSE_COLUMNS))
+        self._table.upsert(_batch_of(new_days[-1]), identified)
         return new_days
 
     def read(self) -> DataFrame:
@@ -83,9 +81,9 @@ class MergedTable(_DailyTable):
         if last is not None and last not in days:
             raise MissingDataset(f"the exports of {last} are needed to tell what has changed since")
         events = transitions(_merged_versions(raw_licenses, raw_owners, days, last))
-        events = materialize(on_days(events, new_days), "merge-changes", partition_by=[EXPORT_DATE])
-        for day in new_days:
-            self._commit(day, on_days(events, [day]).withColumn(REMOVED, F.col("delta") < 0))
+        batch = F.year(EXPORT_DATE) * 10_000 + F.month(EXPORT_DATE) * 100 + F.day(EXPORT_DATE)
+        changes = events.withColumns({BATCH: batch, REMOVED: F.col("delta") < 0})
+        self._table.upsert_each([_batch_of(day) for day in new_days], changes)
         return new_days
 
     def read(self) -> DataFrame:
@@ -97,12 +95,17 @@ class MergedTable(_DailyTable):
         day = F.to_date(F.format_string("%08d", BATCH), "yyyyMMdd")
         return (
             self._table.changes()
-            .groupBy(day.alias(EXPORT_DATE), *columns)
+            .groupBy(BATCH, *columns)
             .agg(F.sum(F.when(F.col(REMOVED), -1).otherwise(1)).alias("delta"))
             .where(F.col("delta") != 0)
+            .select(day.alias(EXPORT_DATE), *columns, "delta")
         )
 
 
+def _batch_of(day: date) -> int:
+    return day.year * 10_000 + day.month * 100 + day.day
+
+
 def _changes_after(day: date) -> Column:
     """True for versions that begin or end after ``day``, the first of the dates they were found from."""
     return (F.col("valid_from") > day) | F.col("valid_to").isNotNull()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from licentia.model import CLEAN_LICENSES, CLEAN_OWNERS, LICENSE_COLUMNS, LICENSES, MERGED, OWNER_COLUMNS, OWNERS
 from licentia.operators.checks import Audit, audit_manifest
+from licentia.operators.cleaning import condensed
 from licentia.operators.joins import stack
 from licentia.plans.refresh.datasets import DATASET_RULES
 from licentia.plans.registry.cleaning import API_LICENSE_SPEC, OWNER_SPEC, attach_owners
@@ -65,7 +66,9 @@ def reconcile(pulled: DataFrame, exported: DataFrame) -> DataFrame:
     One grouping removes the repeats of both sides and compares them, so rows are never paired up.
     """
     sides = stack(pulled.withColumn("pulled", F.lit(True)), exported.withColumn("exported", F.lit(True)))
-    rows = sides.groupBy(*LICENSE_COLUMNS).agg(F.max("pulled").alias("pulled"), F.max("exported").alias("exported"))
+    flags = ("pulled", "exported")
+    sides = condensed(sides.select(*LICENSE_COLUMNS, *flags), ["license_id", *flags])
+    rows = sides.groupBy(sides.drop(*flags).columns).agg(*(F.max(flag).alias(flag) for flag in flags))
     counts = rows.groupBy("license_id").agg(
         F.count("pulled").alias("api_rows"),
         F.count("exported").alias("export_rows"),

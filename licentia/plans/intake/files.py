@@ -3,7 +3,7 @@
 ``files`` has one row per file: file_id, dataset, export_date, file_name and content.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from licentia.functions.csv_text import LINE_BY_LINE, MULTILINE
 from licentia.model import EXPORT_DATE, LICENSE_COLUMNS, LICENSES, OWNER_COLUMNS, OWNERS
 from licentia.operators.inference import infer_types
+from licentia.operators.joins import stack
 from licentia.sources.csv_documents import is_finished, select_cells, select_records, split_files
 
 FILE = ("file_id", EXPORT_DATE)
@@ -27,15 +28,15 @@ def split_export(files: DataFrame, dataset: str) -> DataFrame:
     return split_files(finished_files(files, dataset), DIALECTS[dataset])
 
 
-def owner_records(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
+def owner_records(files: DataFrame) -> DataFrame:
     """Owner files read leniently: each line is a record, padded if short and cut if long."""
-    return select_records(split_export(files, OWNERS), DIALECTS[OWNERS], OWNER_COLUMNS, keep)
+    return select_records(split_export(files, OWNERS), DIALECTS[OWNERS], OWNER_COLUMNS, FILE)
 
 
-def license_records(files: DataFrame, keep: Sequence[str] = FILE) -> DataFrame:
+def license_records(files: DataFrame) -> DataFrame:
     """License files read strictly: one short or long record refuses its whole file."""
     well_formed = split_export(files, LICENSES).where(~F.col("malformed"))
-    return select_records(well_formed, DIALECTS[LICENSES], LICENSE_COLUMNS, keep)
+    return select_records(well_formed, DIALECTS[LICENSES], LICENSE_COLUMNS, FILE)
 
 
 def refused_license_files(files: DataFrame) -> DataFrame:
@@ -43,6 +44,14 @@ def refused_license_files(files: DataFrame) -> DataFrame:
     return _damage(split_export(files, LICENSES).where("malformed"))
 
 
+def exports_with_records(files: DataFrame) -> DataFrame:
+    """Per dataset and day, whether the files that its reader accepts are ``not_empty``."""
+    export = ("dataset", EXPORT_DATE)
+    readable = stack(split_export(files, OWNERS), split_export(files, LICENSES).where(~F.col("malformed")))
+    found = stack(files.select(*export), readable.select(*export, F.size("records").alias("records")))
+    return found.groupBy(*export).agg((F.count_if(F.col("records") > 0) > 0).alias("not_empty"))
+
+
 def owner_column_types(files: DataFrame) -> DataFrame:
     """The type that inference gives each owner column on each day, from every one of its values."""
     cells = select_cells(split_export(files, OWNERS), DIALECTS[OWNERS], keep=[EXPORT_DATE])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from licentia.functions.columns import normalized_name
+from licentia.functions.columns import normalized_name, once
 from licentia.functions.csv_text import header_fields
 from licentia.model import EXPORT_DATE, MANDATORY_COLUMNS
 from licentia.sources.csv_documents import is_finished
@@ -59,5 +59,5 @@ def column_drift(files: DataFrame) -> DataFrame:
 
 def _headers(files: DataFrame) -> DataFrame:
     """The finished files, each with its ``raw_headers`` and their normalized ``names``."""
-    headers = files.where(is_finished()).withColumn("raw_headers", header_fields(F.col("content"))).drop("content")
-    return headers.withColumn("names", F.transform("raw_headers", normalized_name))
+    headers = files.where(is_finished()).withColumn("raw_headers", once(header_fields(F.col("content"))))
+    return headers.drop("content").withColumn("names", F.transform("raw_headers", normalized_name))

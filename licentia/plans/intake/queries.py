@@ -1,4 +1,4 @@
-"""Scans and audits of the downloaded files and recorded pages in a folder of input tables."""
+"""Scans and audits of the downloaded files, recorded pages and update feed in a folder of input tables."""
 
 import logging
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licentia.model import LICENSES, MERGED, OWNER_COLUMNS, OWNERS
-from licentia.plans.intake import api, files, headers
-from licentia.plans.registry.cleaning import LICENSE_SPEC
+from licentia.plans.intake import api, arrivals, files, headers
+from licentia.plans.registry.inputs import accepted_licenses
 from licentia.sources.pages import Pulls
 from licentia.sources.parquet import write_dataset
 from licentia.sources.scratch import scratch_path
@@ -55,6 +55,16 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.column_drift(_downloads(spark, data_dir))
 
 
+def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports with late files, or with pieces whose download never finished."""
+    return arrivals.download_outcomes(_downloads(spark, data_dir))
+
+
+def update_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the portal took to send each day's license changes."""
+    return arrivals.feed_delays(read_table(spark, data_dir, "license_updates"))
+
+
 def paged_owner_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the uncleaned owner records of all complete pulls, and return them."""
     records = _pulls(spark, data_dir, OWNERS).records(OWNER_COLUMNS)
@@ -84,8 +94,7 @@ def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the endpoint and the CSV export agree on each pulled license."""
-    exported = LICENSE_SPEC.accepted(spread(read_table(spark, data_dir, "license_export")))
-    return api.reconcile(api.pulled_licenses(_pulls(spark, data_dir, LICENSES)), exported)
+    return api.reconcile(api.pulled_licenses(_pulls(spark, data_dir, LICENSES)), accepted_licenses(spark, data_dir))
 
 
 def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:

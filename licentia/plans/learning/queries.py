@@ -6,12 +6,12 @@ from licentia.plans.learning.delays import predict_delays
 from licentia.plans.learning.districts import find_districts
 from licentia.plans.learning.renewals import predict_renewals
 from licentia.plans.learning.wards import impute_wards
-from licentia.plans.registry.inputs import accepted_licenses, cleaned_licenses
+from licentia.plans.registry.inputs import accepted_licenses
 
 
 def ward_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ward of every place as learned from positions, to fill in those that are missing."""
-    return impute_wards(cleaned_licenses(spark, data_dir))
+    return impute_wards(accepted_licenses(spark, data_dir))
 
 
 def renewal_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

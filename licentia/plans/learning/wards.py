@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from licentia.operators.cleaning import of_distinct_rows
 from licentia.operators.counting import commonest
 from licentia.operators.joins import skew_join
 from licentia.plans.reports.places import PLACE, located
@@ -20,7 +21,7 @@ def impute_wards(licenses: DataFrame) -> DataFrame:
     A fifth of the places is ``held_out`` of training, so that the accuracy can be measured.
     """
     votes = (
-        located(licenses)
+        of_distinct_rows(located(licenses), [*PLACE, "ward", "license_id"])
         .groupBy(*PLACE, F.when(F.col("ward") > 0, F.col("ward")).alias("ward"))
         .agg(F.count("*").alias("votes"), F.min("license_id").alias("license_id"))
     )

@@ -1,7 +1,7 @@
 """Where licenses and owners fail to meet, or disagree when they do.
 
 Both sides are reduced to their accounts or names before they are compared, so a large account
-weighs no more than a small one.
+weighs no more than a small one. Repeated license rows count once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from licentia.functions.text import loose_key, name_skeleton, numeric_key
 from licentia.model import ACCOUNT
+from licentia.operators.cleaning import of_distinct_rows
 from licentia.operators.counting import count_union
 from licentia.operators.joins import fan_out_join, skew_join, stack
 from licentia.sources.scratch import materialize
@@ -18,7 +19,7 @@ def account_coverage(licenses: DataFrame, owners: DataFrame) -> DataFrame:
     """Per account: its cleaned rows on each side, and the rows and share of the merge that it gives."""
     license_rows, owner_rows = F.col("license_rows"), F.col("owner_rows")
     status = F.when(owner_rows == 0, "no_owner").when(license_rows == 0, "no_license").otherwise("matched")
-    accounts = _count_per_account(license_rows=licenses, owner_rows=owners).withColumns(
+    accounts = _count_per_account(license_rows=of_distinct_rows(licenses, [ACCOUNT]), owner_rows=owners).withColumns(
         {"status": status, "merged_rows": license_rows * F.greatest(owner_rows, F.lit(1))}
     )
     total = accounts.agg(F.sum("merged_rows")).scalar()
@@ -27,6 +28,7 @@ def account_coverage(licenses: DataFrame, owners: DataFrame) -> DataFrame:
 
 def inference_damage(licenses: DataFrame, owners: DataFrame) -> DataFrame:
     """The licensed accounts that lose or gain cleaned owner rows if owner keys are read as numbers."""
+    licenses = of_distinct_rows(licenses, [ACCOUNT])
     as_numbers = owners.withColumn(ACCOUNT, numeric_key(F.col(ACCOUNT)))
     by_text, by_number = F.col("text_owners"), F.col("numeric_owners")
     return (

@@ -13,19 +13,24 @@ from licentia.plans.registry.inputs import (
     tidied_owners,
 )
 from licentia.sources.scratch import scratch_path
-from licentia.sources.tables import read_table, spread
+from licentia.sources.tables import read_table
 
 
 def license_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the accepted and the rejected license rows, and return the rejected ones with their reason."""
-    raw = spread(read_table(spark, data_dir, "license_export"))
+    raw = read_table(spark, data_dir, "license_export")
     _, rejected = values.split_off_rejects(raw, output or scratch_path(spark, "quarantine"))
     return rejected
 
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each typed license column loses when it is parsed."""
-    return values.parse_losses(spread(read_table(spark, data_dir, "license_export")))
+    return values.parse_losses(read_table(spark, data_dir, "license_export"))
+
+
+def license_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date or number that parsing loses, with the value that was probably meant."""
+    return values.proposed_repairs(read_table(spark, data_dir, "license_export"))
 
 
 def license_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +64,15 @@ def daily_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.volume_changes({LICENSES: licenses, OWNERS: owners})
 
 
+def daily_gap_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that are suddenly emptier or fuller than in the export before, although the row count is normal."""
+    licenses, owners = raw_snapshots(spark, data_dir)
+    return volumes.gap_changes({LICENSES: licenses, OWNERS: owners})
+
+
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each account's licenses and owners meet, and how far the merge multiplies its rows."""
-    return matching.account_coverage(cleaned_licenses(spark, data_dir), cleaned_owners(spark, data_dir))
+    return matching.account_coverage(accepted_licenses(spark, data_dir), cleaned_owners(spark, data_dir))
 
 
 def owners_without_license(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +83,7 @@ def owners_without_license(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_inference_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose licenses lose or gain owners when the owner key is read as a number."""
-    return matching.inference_damage(cleaned_licenses(spark, data_dir), cleaned_owners(spark, data_dir))
+    return matching.inference_damage(accepted_licenses(spark, data_dir), cleaned_owners(spark, data_dir))
 
 
 def recover_unmatched_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

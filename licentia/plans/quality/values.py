@@ -8,14 +8,26 @@ from licentia.functions.parsing import WHOLE_NUMBER, parse_as
 from licentia.model import ACCOUNT, CLEAN_LICENSES, LICENSE_TYPES, TERM_END, TERM_START
 from licentia.operators.cleaning import trim_strings
 from licentia.operators.counting import commonest
-from licentia.operators.joins import skew_join
+from licentia.operators.joins import skew_join, stack
 from licentia.plans.registry.cleaning import LICENSE_SPEC
-from licentia.session import concurrently
+from licentia.session import concurrently, report_frame
 from licentia.sources.filesystem import join_path
 from licentia.sources.parquet import write_dataset
 
 QUARANTINE = "license_quarantine"
 
+# Other ways of writing a value: the type each applies to, and the rewrite that gives the export's own form.
+_REPAIRS = {
+    "time_of_day": ("date", r"\A(\d\d/\d\d/\d{4}) \d\d:\d\d:\d\d( [AP]M)?\z", "$1"),
+    "year_first": ("date", r"\A(\d{4})-(\d\d)-(\d\d)\z", "$2/$3/$1"),
+    "day_first": ("date", r"\A(\d\d)/(\d\d)/(\d{4})\z", "$2/$1/$3"),
+    "short_year": ("date", r"\A(\d\d/\d\d)/(\d\d)\z", "$1/20$2"),
+    "unpadded": ("date", r"\b(\d)/", "0$1/"),
+    "zero_fraction": ("int", r"\A([+-]?\d+)\.0+\z", "$1"),
+    "thousands": ("int", r"\A([+-]?\d{1,3}),(\d{3})(?:,(\d{3}))?(?:,(\d{3}))?\z", "$1$2$3$4"),
+    "decimal_comma": ("double", r"\A([+-]?\d+),(\d+)\z", "$1.$2"),
+}
+
 
 def rejection_reason(needs_account: Column | bool = True) -> Column:
     """Why cleaning drops a raw license row; null if it doesn't."""
@@ -43,42 +55,37 @@ def split_off_rejects(raw: DataFrame, output_root: str) -> tuple[DataFrame, Data
 
 
 def parse_losses(raw: DataFrame) -> DataFrame:
-    """Per typed column: how many values are null, blank, parsed or lost, and the commonest lost one.
+    """Per typed column: how many values are null, blank, parsed or lost, and the commonest lost one."""
+    declared = report_frame(raw.sparkSession, _typed_columns(raw).items(), "column_name string, target_type string")
+    counts = (
+        F.sum(F.when(F.col("fate") == fate, F.col("row_count")).otherwise(0)).alias(f"{fate}_count")
+        for fate in ("null", "blank", "parsed", "lost")
+    )
+    top_lost_value = commonest("value", "row_count").alias("top_lost_value")
+    return (
+        stack(_value_fates(raw), declared)
+        .groupBy("column_name")
+        .agg(F.max("target_type").alias("target_type"), *counts, top_lost_value)
+    )
+
+
+def proposed_repairs(raw: DataFrame) -> DataFrame:
+    """Each value that parsing loses, with its rows and the text that was probably meant, for a person to review.
 
-    Only the few lost values are grouped by their text. The others are counted as the rows pass.
+    ``fault`` names how the value departs from the export's form. Both it and ``repaired`` are null
+    if no rewrite makes the value parse, as for 30 February.
     """
-    typed = {name: kind for name, kind in LICENSE_TYPES.items() if kind != "string" and name in raw.columns}
-    trimmed = trim_strings(raw.select(*typed))
-
-    def tally(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(typed[name]).alias("target_type"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_if(F.col(name) == "").alias("blank_count"),
-            F.count(name).alias("given"),
-        )
+    value = F.col("value")
 
-    def if_lost(name: str) -> Column:
-        return F.when(parse_as(F.col(name), typed[name]).isNull(), F.col(name))
-
-    columns = trimmed.agg(F.array(*map(tally, typed)).alias("tallies")).select(F.inline("tallies"))
-    losses = (
-        trimmed.select(once(F.array(*map(if_lost, typed))).alias("lost"))
-        .select(F.posexplode("lost").alias("position", "value"))
-        .where(F.col("value") != "")
-        .groupBy("position", "value")
-        .count()
-        .groupBy(F.get(F.lit(list(typed)), "position").alias("column_name"))
-        .agg(F.sum("count").alias("lost"), commonest("value", "count").alias("top_lost_value"))
-    )
-    lost = F.zeroifnull("lost")
-    return columns.join(losses, "column_name", "left").select(
-        *columns.drop("given").columns,
-        (F.col("given") - F.col("blank_count") - lost).alias("parsed_count"),
-        lost.alias("lost_count"),
-        "top_lost_value",
-    )
+    def attempt(fault: str) -> Column:
+        kind, pattern, replacement = _REPAIRS[fault]
+        applies = F.col("column_name").isin([name for name in LICENSE_TYPES if LICENSE_TYPES[name] == kind])
+        repaired = F.regexp_replace(value, pattern, replacement)
+        proposal = F.struct(F.lit(fault).alias("fault"), repaired.alias("repaired"))
+        return F.when(applies & value.rlike(pattern) & parse_as(repaired, kind).isNotNull(), proposal)
+
+    lost = _value_fates(raw).where(F.col("fate") == "lost").drop("fate")
+    return lost.withColumn("proposal", F.coalesce(*map(attempt, _REPAIRS))).select(*lost.columns, "proposal.*")
 
 
 def id_conflicts(licenses: DataFrame) -> DataFrame:
@@ -124,3 +131,34 @@ def rule_violations(licenses: DataFrame) -> DataFrame:
         .groupBy("license_id", "rule")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def _typed_columns(raw: DataFrame) -> dict[str, str]:
+    return {name: kind for name, kind in LICENSE_TYPES.items() if kind != "string" and name in raw.columns}
+
+
+def _value_fates(raw: DataFrame) -> DataFrame:
+    """Per typed ``column_name``, the ``row_count`` of each ``fate``: 'null', 'blank', 'parsed' or 'lost'.
+
+    Only the few lost values are told apart by their trimmed ``value``, so one scan leaves little to shuffle.
+    """
+    typed = _typed_columns(raw)
+    # No trimmed value is a single space, which can therefore stand for all that parse.
+    parsed = " "
+    texts = (
+        F.when(parse_as(F.col(name), kind).isNull(), F.col(name)).otherwise(parsed) for name, kind in typed.items()
+    )
+    text = F.col("text")
+    fate = F.when(text.isNull(), "null").when(text == "", "blank").when(text == parsed, "parsed").otherwise("lost")
+    return (
+        trim_strings(raw)
+        .select(F.posexplode_outer(F.array(*texts)).alias("position", "text"))
+        .groupBy("position", "text")
+        .agg(F.count("*").alias("row_count"))
+        .select(
+            F.get(F.lit(list(typed)), "position").alias("column_name"),
+            F.when(fate == "lost", text).alias("value"),
+            "row_count",
+            fate.alias("fate"),
+        )
+    )

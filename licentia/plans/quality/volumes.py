@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from licentia.functions.columns import all_present
+from licentia.functions.columns import all_present, column
 from licentia.model import ACCOUNT, EXPORT_DATE, LICENSE_KEYS
+from licentia.operators.cleaning import condensed
 from licentia.operators.joins import stack
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
 
@@ -101,13 +102,50 @@ def volume_changes(exports: Mapping[str, DataFrame], tolerance_percent: int = 10
     )
 
 
+def gap_changes(exports: Mapping[str, DataFrame], factor: float = 1.5, deviations: float = 3.0) -> DataFrame:
+    """Per dataset, export date and column: its null or blank values, against those of the export before.
+
+    ``expected_gaps`` is the earlier share applied to this date's rows. The status is 'emptier' or
+    'fuller' if the gaps differ from that both by more than ``factor`` and by more standard
+    ``deviations`` than chance explains. Otherwise it is 'first' or 'ok'.
+    """
+
+    def tally(name: str) -> Column:
+        is_gap = F.coalesce(F.trim(column(name)) == "", F.lit(True))
+        return F.struct(F.lit(name).alias("column_name"), F.count_if(is_gap).alias("gaps"))
+
+    def per_day(dataset: str) -> DataFrame:
+        rows = exports[dataset]
+        tallies = F.array(*map(tally, rows.drop(EXPORT_DATE).columns))
+        days = rows.groupBy(EXPORT_DATE).agg(F.count("*").alias("row_count"), tallies.alias("tallies"))
+        return days.select(F.lit(dataset).alias("dataset"), EXPORT_DATE, "row_count", F.inline("tallies"))
+
+    gaps, expected = F.col("gaps"), F.col("expected_gaps")
+    in_order = Window.partitionBy("dataset", "column_name").orderBy(EXPORT_DATE)
+    earlier_share = F.lag(gaps / F.col("row_count")).over(in_order)
+    unlikely = F.abs(gaps - expected) > F.sqrt(gaps + expected) * deviations
+    status = (
+        F.when(expected.isNull(), "first")
+        .when(unlikely & (gaps > expected * factor), "emptier")
+        .when(unlikely & (gaps * factor < expected), "fuller")
+        .otherwise("ok")
+    )
+    return (
+        stack(*map(per_day, exports))
+        .select("dataset", EXPORT_DATE, "column_name", "row_count", "gaps")
+        .withColumn("expected_gaps", earlier_share * F.col("row_count"))
+        .withColumn("status", status)
+    )
+
+
 def _total(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
 def _rows_per_account(raw_licenses: DataFrame, raw_owners: DataFrame) -> DataFrame:
     """Per date and account: the rows read, rejected and kept on each side, and the merged rows they give."""
-    typed, tidied = LICENSE_SPEC.typed(raw_licenses), OWNER_SPEC.tidied(raw_owners)
+    typed = condensed(LICENSE_SPEC.typed(raw_licenses), [EXPORT_DATE, *LICENSE_KEYS])
+    tidied = condensed(OWNER_SPEC.tidied(raw_owners), [EXPORT_DATE, ACCOUNT])
     kept, copies = all_present(LICENSE_KEYS), F.col("count")
     licenses = {
         "licenses_read": copies,

@@ -88,9 +88,14 @@ def run_report(spark: SparkSession, runs: list[DayRun]) -> DataFrame:
 def _examine(files: DataFrame) -> dict[tuple[date, str], _Export]:
     """Sum up the files by day and dataset. What is collected is one row per day and column at most."""
     owner_keys = select_records(split_export(files, OWNERS), DIALECTS[OWNERS], [ACCOUNT], keep=[EXPORT_DATE])
+    columns = (
+        header_names(files)
+        .groupBy(EXPORT_DATE, "dataset", "column_name")
+        .agg(F.min(F.struct("position", "raw_header")).alias("leftmost"), F.bool_or("collides").alias("collides"))
+    )
     summaries = [
         required_column_check(files).groupBy(EXPORT_DATE, "dataset").agg(F.bool_and("passed")),
-        header_names(files).orderBy("position", "raw_header"),
+        columns,
         split_export(files, LICENSES).groupBy(EXPORT_DATE).agg(F.bool_or("malformed")),
         infer_types(owner_keys, [EXPORT_DATE], ACCOUNT).drop("value_count"),
     ]
@@ -99,9 +104,9 @@ def _examine(files: DataFrame) -> dict[tuple[date, str], _Export]:
     exports = defaultdict(_Export)
     for day, dataset, complete in arrivals:
         exports[day, dataset] = _Export(arrived=True, bad_header=not complete)
-    for header in headers:
+    for header in sorted(headers, key=lambda header: header.leftmost):
         export = exports[header.export_date, header.dataset]
-        export.headers.setdefault(header.column_name, header.raw_header)
+        export.headers[header.column_name] = header.leftmost.raw_header
         export.bad_header |= header.collides
     for day, malformed in damage:
         exports[day, LICENSES].malformed = malformed

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licentia.model import CLEAN_LICENSES, EXPORT_DATE, LICENSE_ARCHIVE, LICENSE_KEYS, MERGED
+from licentia.model import ACCOUNT, CLEAN_LICENSES, EXPORT_DATE, LICENSE_ARCHIVE, LICENSE_KEYS, MERGED
 from licentia.operators.checks import Audit, Rules, check_frame
+from licentia.operators.cleaning import of_distinct_rows
 from licentia.operators.joins import stack
-from licentia.plans.intake.files import license_records, owner_records
+from licentia.plans.intake.files import exports_with_records
 from licentia.plans.refresh.daily import refresh_days, run_report
 from licentia.plans.refresh.publication import Publication
 from licentia.plans.registry.cleaning import attach_owners
-from licentia.plans.registry.inputs import cleaned_licenses, cleaned_owners
+from licentia.plans.registry.inputs import accepted_licenses, tidied_owners
 from licentia.session import concurrently, report_frame
-from licentia.sources.scratch import materialize, scratch_path
+from licentia.sources.scratch import materialize_all, scratch_path
 from licentia.sources.tables import read_table
 
 _PUBLISHED_VIEW = (
@@ -41,20 +42,19 @@ def last_good_publish(spark: SparkSession, data_dir: str, output: str | None = N
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day's two downloads, whether the files that can be read hold any record at all."""
-    files = read_table(spark, data_dir, "export_files")
-    export = ["dataset", EXPORT_DATE]
-    records = (read(files, keep=export).select(*export) for read in (owner_records, license_records))
-    found = stack(files.select(*export), stack(*records).withColumn("record", F.lit(True)))
-    return found.groupBy(*export).agg((F.count("record") > 0).alias("not_empty"))
+    return exports_with_records(read_table(spark, data_dir, "export_files"))
 
 
 def check_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the raw, the cleaned and the merged licenses to the rule that neither key is null."""
-    keys = materialize(cleaned_licenses(spark, data_dir).select(*LICENSE_KEYS), "license-keys")
+    licenses, owners = materialize_all(
+        licenses=of_distinct_rows(accepted_licenses(spark, data_dir), LICENSE_KEYS),
+        owners=of_distinct_rows(tidied_owners(spark, data_dir), [ACCOUNT, "full_name"]),
+    )
     stages = {
         LICENSE_ARCHIVE: read_table(spark, data_dir, "license_export"),
-        CLEAN_LICENSES: keys,
-        MERGED: attach_owners(keys, cleaned_owners(spark, data_dir)),
+        CLEAN_LICENSES: licenses,
+        MERGED: attach_owners(licenses, owners),
     }
     findings = concurrently(spark, lambda name: check_frame(name, stages[name], Rules(not_null=LICENSE_KEYS)), stages)
     return Audit(findings).report(spark).select("dataset", "row_count", "null_key_rows", "failure")

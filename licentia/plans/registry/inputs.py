@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
-from licentia.sources.tables import read_table, spread
+from licentia.sources.tables import read_table
 
 
 def cleaned_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct typed license rows that have both keys."""
-    return LICENSE_SPEC.cleaned(spread(read_table(spark, data_dir, "license_export")))
+    return LICENSE_SPEC.cleaned(read_table(spark, data_dir, "license_export"))
 
 
 def accepted_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How many licenses are issued and how long that takes. The licenses given must be free of repeats."""
+"""How many licenses are issued and how long that takes. Repeated license rows count once."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from licentia.model import ACCOUNT
+from licentia.operators.cleaning import of_distinct_rows
 from licentia.operators.counting import describe_whole_numbers
 from licentia.operators.joins import skew_join, stack
 
@@ -29,7 +30,8 @@ def issuance_totals(licenses: DataFrame, owners: DataFrame) -> DataFrame:
     includes the counted column, so even the grand total is spread over all tasks.
     """
     dimensions = ["issue_year", "license_description", "ward"]
-    rows = licenses.withColumn("issue_year", F.year("date_issued")).select(*dimensions, "license_id", ACCOUNT)
+    dated = licenses.withColumn("issue_year", F.year("date_issued"))
+    rows = of_distinct_rows(dated, [*dimensions, "license_id", ACCOUNT])
     flagged = skew_join(rows, owners.select(ACCOUNT).distinct().withColumn("owned", F.lit(True)), [ACCOUNT], "left")
     level = (len(dimensions) - sum(F.grouping(name) for name in dimensions)).alias("level")
 
@@ -52,8 +54,9 @@ def issuance_totals(licenses: DataFrame, owners: DataFrame) -> DataFrame:
 
 def waits_by_kind(licenses: DataFrame) -> DataFrame:
     """The exact mean, median, 90th percentile and maximum of the days from application to issue."""
-    waits = licenses.withColumn("wait", F.datediff("date_issued", "application_created_date")).where(F.col("wait") >= 0)
     kind = ["license_description", "application_type"]
+    timed = licenses.withColumn("wait", F.datediff("date_issued", "application_created_date"))
+    waits = of_distinct_rows(timed.where(F.col("wait") >= 0), [*kind, "wait"])
     summary = describe_whole_numbers(waits, kind, "wait", {"median_days": 50, "p90_days": 90})
     return summary.withColumnsRenamed({"count": "applications", "mean": "mean_days", "max": "max_days"})
 
@@ -66,7 +69,8 @@ def stage_quantiles(licenses: DataFrame, percentiles: Sequence[int] = (50, 90, 9
     )
     estimates = F.approx_percentile("wait", [percentile / 100 for percentile in percentiles], _RANK_ACCURACY)
     return (
-        licenses.select(F.year("date_issued").alias("issue_year"), F.inline(F.array(*stages)))
+        of_distinct_rows(licenses, _MILESTONES)
+        .select(F.year("date_issued").alias("issue_year"), F.inline(F.array(*stages)))
         .where(F.col("issue_year").isNotNull() & (F.col("wait") >= 0))
         .groupBy("issue_year", "stage")
         .agg(F.count("*").alias("waits"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from licentia.plans.registry.inputs import accepted_licenses, cleaned_licenses, tidied_owners
+from licentia.plans.registry.inputs import accepted_licenses, tidied_owners
 from licentia.plans.reports import issuance, places, sketches, terms
 from licentia.sources.scratch import scratch_path
 from licentia.sources.tables import read_table
@@ -10,17 +10,17 @@ from licentia.sources.tables import read_table
 
 def issuance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued licenses, and those with known owners, by year, license type and ward, with subtotals."""
-    return issuance.issuance_totals(cleaned_licenses(spark, data_dir), tidied_owners(spark, data_dir))
+    return issuance.issuance_totals(accepted_licenses(spark, data_dir), tidied_owners(spark, data_dir))
 
 
 def processing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long applications take to become licenses, by license type and kind of application."""
-    return issuance.waits_by_kind(cleaned_licenses(spark, data_dir))
+    return issuance.waits_by_kind(accepted_licenses(spark, data_dir))
 
 
 def approx_stage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of waiting times at each stage of an application, by year of issue."""
-    return issuance.stage_quantiles(cleaned_licenses(spark, data_dir))
+    return issuance.stage_quantiles(accepted_licenses(spark, data_dir))
 
 
 def licenses_in_term_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

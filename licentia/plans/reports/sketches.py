@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from licentia.functions.columns import all_present
 from licentia.model import EXPORT_DATE, LICENSE_KEYS
+from licentia.operators.cleaning import of_distinct_rows
 from licentia.operators.counting import frequent_values
 from licentia.operators.snapshots import export_dates
 from licentia.plans.registry.cleaning import LICENSE_SPEC
@@ -35,11 +36,12 @@ class DistinctCounter:
 
     def add(self, raw_licenses: DataFrame) -> None:
         """Sum up the cleaned rows of each export date that isn't stored yet."""
-        rows = LICENSE_SPEC.typed(raw_licenses.where(~F.col(EXPORT_DATE).isin(self.days()))).distinct()
+        typed = LICENSE_SPEC.typed(raw_licenses.where(~F.col(EXPORT_DATE).isin(self.days())))
+        judged = typed.withColumn("kept", all_present(LICENSE_KEYS))
+        rows = of_distinct_rows(judged, [EXPORT_DATE, "kept", *self._columns])
         # Rejected rows stay as nulls, so their date is recorded. The sketch would skip '' without a prefix.
         values = {
-            name: F.when(all_present(LICENSE_KEYS), F.concat(F.lit("="), F.col(name).cast("string")))
-            for name in self._columns
+            name: F.when(F.col("kept"), F.concat(F.lit("="), F.col(name).cast("string"))) for name in self._columns
         }
         sketches = (
             rows.withColumns(values)

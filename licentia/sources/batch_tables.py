@@ -25,6 +25,7 @@ class BatchLog:
         self._spark = spark
         self._path = path
         self._schema = schema.toNullable()
+        self._numbered_schema = StructType([*self._schema, StructField(BATCH, LongType())])
 
     def batches(self) -> list[int]:
         """The committed batch numbers, in rising order."""
@@ -32,13 +33,25 @@ class BatchLog:
 
     def append(self, batch: int, rows: DataFrame) -> bool:
         """Commit ``rows`` as ``batch``. Returns False, without computing them, if it is already there."""
-        marker = Location(self._spark, self._path, "_commits", str(batch))
-        if marker.exists():
+        if self._marker(batch).exists():
             return False
-        rows.to(self._schema).write.parquet(self._folder(batch), mode="overwrite")
-        marker.touch()
+        self._write(batch, rows)
+        self._marker(batch).touch()
         return True
 
+    def append_each(self, batches: Sequence[int], rows: DataFrame) -> None:
+        """:meth:`append` several batches in order, all written by one job. ``rows`` has a ``batch`` column."""
+        new = sorted(set(batches) - set(self.batches()))
+        for batch in new:
+            folder = Location(self._spark, self._folder(batch))
+            if folder.names():
+                self._write(batch, self.read([]))
+            folder.make_folder()
+        pending = rows.where(F.col(BATCH).isin(new)).to(self._numbered_schema)
+        pending.write.parquet(self._path, mode="append", partitionBy=BATCH)
+        for batch in new:
+            self._marker(batch).touch()
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches (default: all committed ones)."""
         return self.read_numbered(batches).drop(BATCH)
@@ -46,9 +59,16 @@ class BatchLog:
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
         """:meth:`read`, with each row's number in a ``batch`` column."""
         folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
-        reader = self._spark.read.schema(StructType([*self._schema, StructField(BATCH, LongType())]))
+        reader = self._spark.read.schema(self._numbered_schema)
         return reader.option("basePath", self._path).parquet(*folders) if folders else reader.parquet().limit(0)
 
+    def _write(self, batch: int, rows: DataFrame) -> None:
+        """Fill an uncommitted batch's folder, in place of whatever a stopped job left there."""
+        rows.to(self._schema).write.parquet(self._folder(batch), mode="overwrite")
+
+    def _marker(self, batch: int) -> Location:
+        return Location(self._spark, self._path, "_commits", str(batch))
+
     def _folder(self, batch: int) -> str:
         return join_path(self._path, f"{BATCH}={batch}")
 
@@ -85,10 +105,14 @@ class KeyedTable:
         if not self._is_new(batch):
             return False
         self._changes.append(batch, rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)))
-        if len(self._layers()[1]) >= self._compact_after:
-            self.compact()
+        self._compact_if_due()
         return True
 
+    def upsert_each(self, batches: Sequence[int], rows: DataFrame) -> None:
+        """:meth:`upsert` several batches in order. ``rows`` has the columns ``batch`` and ``removed``."""
+        self._changes.append_each([batch for batch in batches if self._is_new(batch)], rows)
+        self._compact_if_due()
+
     def read(self) -> DataFrame:
         """The table as of its latest committed batch."""
         snapshot, later = self._layers()
@@ -111,6 +135,10 @@ class KeyedTable:
         if later:
             self._snapshots.append(later[-1], self.read())
 
+    def _compact_if_due(self) -> None:
+        if len(self._layers()[1]) >= self._compact_after:
+            self.compact()
+
     def _is_new(self, batch: int) -> bool:
         last = self.last_batch()
         return last is None or batch > last

@@ -2,7 +2,6 @@
 
 import tempfile
 import threading
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +36,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return join_path(_application_folders[application].path, f"{label}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     The result has no lineage to replay when an executor is lost, and its true size is known to the
     optimizer, which broadcasts it only if it is small.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,13 +1,15 @@
 """Cleaning whole tables."""
 
+import math
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 
 from licentia.errors import CollidingColumns, MissingColumns
 from licentia.model import LICENSE_TYPES
-from licentia.operators.cleaning import normalize_column_names, require_keys, trim_strings
+from licentia.operators.cleaning import normalize_column_names, of_distinct_rows, require_keys, trim_strings
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
 from licentia.plans.registry.inputs import accepted_licenses
 from licentia.sources.tables import read_table
@@ -40,6 +42,13 @@ def test_blank_and_nan_keys_are_not_null(spark):
     assert bag(require_keys(rows, ["a", "b"])) == Counter([("", "NaN")])
 
 
+def test_hashes_tell_rows_apart_exactly_as_their_values_do(spark):
+    texts, numbers = [None, "", "a", "aa", "A"], [None, 0.0, -0.0, math.nan, -math.nan, 1.0]
+    values = list(product([None, 1], texts, texts, numbers))
+    rows = frame(spark, "key int, `a.1` string, b string, x double", *values, *values)
+    assert bag(of_distinct_rows(rows, ["key"])) == bag(rows.distinct(), "key") == {(None,): 100, (1,): 100}
+
+
 def test_licenses_are_typed_then_filtered_then_made_distinct(spark):
     rows = frame(
         spark,

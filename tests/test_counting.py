@@ -92,6 +92,12 @@ def test_a_row_that_returns_starts_a_new_version(spark):
     )
 
 
+def test_versions_span_any_number_of_days(spark):
+    days = [day(number) for number in range(130)]
+    rows = frame(spark, "export_date date, name string", *((on, "a") for on in days if on not in (day(63), day(100))))
+    assert bag(versions(rows, days)) == Counter([("a", day(0), day(63)), ("a", day(64), day(100)), ("a", day(101), None)])
+
+
 def test_profiles_tell_null_blank_and_nan_apart(spark):
     rows = frame(spark, "a string, x double", (None, math.nan), ("", math.nan), ("🍜🍜", -0.0), ("", 0.0), (None, None))
     assert set(bag(profile({"some": rows, "none": rows.limit(0)}))) == {

@@ -1,5 +1,6 @@
 """Daily runs over archived downloads, and publishing the good ones. All files and faults are made up."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
@@ -7,13 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from licentia.cli import main
 from licentia.model import DATASETS, EXPORT_DATE, LICENSES, MERGED, OWNERS
 from licentia.plans.refresh import jobs, queries
 from licentia.plans.refresh.daily import day_root
 from licentia.plans.refresh.datasets import default_manifest, validate_datasets
 from licentia.plans.refresh.publication import Publication
 from licentia.sources.tables import read_table
-from tests.support import bag, stops_before_commit, write_tables
+from tests.support import assert_as_stated, bag, stops_before_commit, write_tables
 
 OWNER_HEADER = "Account Number,Owner First Name,Owner Middle Initial,Owner Last Name\n"
 LICENSE_HEADER = "LICENSE ID,ACCOUNT NUMBER\n"
@@ -58,6 +60,7 @@ def downloads_dir(spark, tmp_path_factory) -> str:
 def test_each_day_ends_with_its_first_fault_and_stops_no_other(spark, downloads_dir, tmp_path):
     runs = queries.daily_refresh_runs(spark, downloads_dir, str(tmp_path))
     assert bag(runs) == Counter((july(day), *ending) for day, (*_, ending) in DAYS.items())
+    assert_as_stated(runs, downloads_dir, "daily_refresh_runs")
     assert sorted(folder.name for folder in tmp_path.iterdir()) == [str(july(day)) for day in (1, 2, 3, 8, 9)]
     assert sorted(folder.name for folder in (tmp_path / str(july(8))).iterdir()) == sorted(DATASETS)
 
@@ -69,6 +72,20 @@ def test_readers_get_the_latest_good_day_with_nulls_for_the_columns_it_lacks(spa
     }
 
 
+def test_command_line_reports_the_runs_and_the_release(spark, tmp_path, capsys):
+    contents = [(1, OWNERS, GOOD_OWNERS), (1, LICENSES, GOOD_LICENSES), (2, OWNERS, GOOD_OWNERS)]
+    files = (
+        {"file_id": number, "dataset": dataset, EXPORT_DATE: july(day), "file_name": "a.csv", "content": content}
+        for number, (day, dataset, content) in enumerate(contents)
+    )
+    data_dir = write_tables(tmp_path, export_files=files)
+    assert main(["publish", "--data", data_dir, "--output", str(tmp_path / "published")], spark) == 0
+    summary = json.loads(capsys.readouterr().out)
+    assert [run["outcome"] for run in summary["runs"]] == ["ok", "missing_input"]
+    assert summary["published"]["export_date"] == str(july(1))
+    assert spark.read.parquet(summary["published"]["manifest"][MERGED]).count() == 3
+
+
 def test_failed_and_stopped_runs_leave_the_release_as_it_was(spark, downloads_dir, tmp_path):
     files, publication = read_table(spark, downloads_dir, "export_files"), Publication(spark, str(tmp_path))
 

@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
+import pytest
+
 from licentia.operators.graph import connected_components, shortest_paths, star_edges
 from tests.support import bag, frame
 
@@ -32,12 +34,14 @@ def odd_edges() -> list[tuple[str, str]]:
     return [*chain, *hub, *tangle, ("alone", "alone"), ("a", "b"), ("a", "b")]
 
 
-def test_components_are_named_after_their_smallest_node(spark):
+@pytest.mark.parametrize("remnant_edges", [0, 100, 10_000])
+def test_components_are_named_after_their_smallest_node(spark, remnant_edges):
     edges = odd_edges()
     smallest = {}
     for node, other in depths(edges + [edge[::-1] for edge in edges]):
         smallest[node] = min(smallest.get(node, node), other)
-    assert bag(connected_components(frame(spark, "source string, target string", *edges))) == Counter(smallest.items())
+    found = connected_components(frame(spark, "source string, target string", *edges), remnant_edges)
+    assert bag(found) == Counter(smallest.items())
 
 
 def test_shortest_paths_have_no_depth_limit_and_end_in_rings(spark):

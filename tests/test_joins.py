@@ -44,11 +44,12 @@ def test_salting_changes_no_row_whichever_side_is_hot(spark, tiny_cells, how, di
     assert bag(joined) == nested_loops(*(set(rows) if distinct else rows for rows in (left, right)), how)
 
 
-def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(spark, tiny_cells, monkeypatch):
+@pytest.mark.parametrize("distinct", [False, True])
+def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(spark, tiny_cells, monkeypatch, distinct):
     monkeypatch.setattr(joins, "_MOST_HOT_KEYS", 2)
     rows = [(str(key), n) for key in range(6) for n in range(key + 3)]
-    joined = left_join(frame(spark, "key string, a int", *rows), frame(spark, "key string, b int", *rows), ["key"])
-    assert bag(joined) == nested_loops(rows, rows, "left")
+    sides = frame(spark, "key string, a int", *rows), frame(spark, "key string, b int", *rows)
+    assert bag(left_join(*sides, ["key"], distinct)) == nested_loops(rows, rows, "left")
 
 
 @examples(max_examples=10, deadline=None)
@@ -75,6 +76,14 @@ def test_a_join_without_hot_keys_is_a_plain_one(spark):
     assert "Generate" not in plan
 
 
+def test_small_keys_are_made_distinct_and_joined_with_one_shuffle_of_each_side(spark):
+    left, right = (spark.range(200).select((F.col("id") % 50).alias("key"), (F.col("id") % 4).alias(n)) for n in "ab")
+    with settings(spark, NO_BROADCAST):
+        joined = left_join(left, right, ["key"], distinct=True)
+        assert plan_of(joined).count(") Exchange") == 2
+        assert joined.count() == 50 * 2 * 2
+
+
 def test_adaptive_execution_can_split_a_lookup_that_follows_an_aggregation(spark):
     facts = spark.range(0, 60_000, 1, 8).select(F.greatest("id", F.lit(30_000)).alias("key"), F.xxhash64("id").alias("x"))
     sensitive = {

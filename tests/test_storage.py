@@ -36,6 +36,16 @@ def test_a_log_shows_committed_batches_only_and_takes_each_once(spark, tmp_path)
     assert bag(log.read_numbered()) == Counter([("a", 1, 0), ("b", 2, 1)])
 
 
+def test_batches_that_are_written_together_are_committed_one_by_one(spark, tmp_path):
+    log, numbered = BatchLog(spark, str(tmp_path), StructType.fromDDL(SCHEMA)), f"{SCHEMA}, batch int"
+    with stops_before_commit(after=1), pytest.raises(InterruptedError):
+        log.append_each([1, 2, 3], frame(spark, numbered, ("a", 1, 1), ("lost", 1, 2), ("lost", 1, 3)))
+    assert bag(log.read()) == {("a", 1): 1}
+    log.append_each([1, 2, 3, 4], frame(spark, numbered, ("again", 1, 1), ("b", 2, 2), ("unasked", 1, 5)))
+    assert log.batches() == [1, 2, 3, 4]
+    assert bag(log.read_numbered()) == Counter([("a", 1, 1), ("b", 2, 2)])
+
+
 @pytest.mark.parametrize("compact_after", [2, 16])
 def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], compact_after)

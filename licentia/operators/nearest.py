@@ -3,9 +3,11 @@
 Positions are sorted into a grid of cubes. A search measures the spots of a sparse cube directly.
 A crowded cube is cut into smaller ones, and the search enters only those that could still hold
 something nearer than it has already seen. No search ever meets a crowd spot by spot.
+
+Until the end, every distance is the square of a straight line through the Earth.
 """
 
-import itertools
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +17,10 @@ from licentia.operators.joins import skew_join, stack
 from licentia.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
-_SPOT = ("kind", "latitude", "longitude")
-_CUBE = ("kind", "cube")
+_POSITION = ("latitude", "longitude")
+_SEARCH = ("spot", "kind", "owner", *_AXES, "bound")
+_TARGET = ("target_owner", "target_x", "target_y", "target_z")
+_CUBE = ("kind", "cube_x", "cube_y", "cube_z")
 _CUTS_PER_EDGE = 4
 _SMALLEST_EDGE_M = 1e-6
 
@@ -27,33 +31,33 @@ def nearest_rival(sites: DataFrame, kind: str, owner: str, within_m: float, crow
     Sites need a valid ``latitude`` and ``longitude`` and a non-null owner. The distance is 0 if a rival
     has the same position, and null if none lies ``within_m`` metres.
     """
-    point = F.struct(*(axis.alias(name) for name, axis in cartesian(F.col("latitude"), F.col("longitude")).items()))
+    # A spot that several owners share has no owner of its own, which makes it everybody's rival.
     spots = materialize(
-        sites.groupBy(F.col(kind).alias("kind"), "latitude", "longitude")
+        sites.groupBy(F.col(kind).alias("kind"), *_POSITION)
         .agg(F.when(F.min(owner) == F.max(owner), F.min(owner)).alias("owner"))
-        .withColumn("point", point),
+        .withColumns({"spot": F.monotonically_increasing_id(), **cartesian(*map(F.col, _POSITION))}),
         "spots",
     )
-    # A spot that several owners share has no owner of its own, which makes it everybody's rival.
-    shared = spots.where(F.col("owner").isNull()).select(*_SPOT, F.lit(0.0).alias("chord"))
-    nearest = (
-        stack(shared, *_search(spots, chord_of_arc(within_m), crowd))
-        .groupBy(*_SPOT)
-        .agg(arc_of_chord(F.min("chord")).alias("distance_m"))
+    found = stack(*_search(spots, chord_of_arc(within_m), crowd))
+    nearest = found.groupBy("spot").agg(arc_of_chord(F.sqrt(F.min("distance"))).alias("metres"))
+    distance = F.when(F.col("owner").isNull(), 0.0).otherwise(F.col("metres"))
+    measured = spots.join(nearest, "spot", "left").select(
+        F.col("kind").alias(kind), *_POSITION, distance.alias("distance_m")
     )
-    return skew_join(sites, nearest.withColumnRenamed("kind", kind), [kind, "latitude", "longitude"], "left")
+    return skew_join(sites, measured, [kind, *_POSITION], "left")
 
 
 def _search(spots: DataFrame, reach: float, crowd: int) -> list[DataFrame]:
-    """For each size of cube, the ``chord`` from each spot to the rivals in the sparse cubes that it entered."""
+    """For each size of cube, the ``distance`` from each spot to the rivals in the sparse cubes that it entered."""
     edge = 2 * reach
-    searches = spots.where(F.col("owner").isNotNull()).withColumns(
-        {"bound": F.lit(reach), "cube": F.explode(_cubes_around(F.col("point"), edge))}
-    )
-    targets = spots.select("kind", F.struct("owner", "point").alias("target"))
+    searches = spots.where(F.col("owner").isNotNull()).withColumn("bound", F.lit(reach**2)).select(*_SEARCH)
+    for axis in _AXES:
+        lower = F.floor(F.col(axis) / edge - 0.5)
+        searches = searches.withColumn(f"cube_{axis}", F.explode(F.array(lower, lower + 1)))
+    targets = spots.select("kind", "owner", *_AXES).toDF("kind", *_TARGET)
     found = []
     while True:
-        targets = targets.withColumn("cube", _cube(F.col("target.point"), edge))
+        targets = targets.withColumns(_grid("cube", edge))
         sizes = targets.groupBy(*_CUBE).count()
         crowded = materialize(sizes.where(F.col("count") > crowd).select(*_CUBE), "crowded")
         if crowded.isEmpty() or edge < _SMALLEST_EDGE_M:
@@ -65,8 +69,8 @@ def _search(spots: DataFrame, reach: float, crowd: int) -> list[DataFrame]:
 
 
 def _measure(searches: DataFrame, targets: DataFrame) -> DataFrame:
-    met = skew_join(searches, targets, _CUBE).withColumn("chord", _chord_to_rival(F.col("target")))
-    return met.where(F.col("chord") <= F.col("bound")).select(*_SPOT, "chord")
+    met = skew_join(searches, targets, _CUBE).withColumn("distance", _to_rival(*map(F.col, _TARGET)))
+    return met.where(F.col("distance") <= F.col("bound")).select("spot", "distance")
 
 
 def _descend(searches: DataFrame, targets: DataFrame, edge: float) -> DataFrame:
@@ -75,44 +79,50 @@ def _descend(searches: DataFrame, targets: DataFrame, edge: float) -> DataFrame:
     Of a part's spots with the lowest and the highest owner, one is a rival if the part has any. The
     distance to it tightens the search's bound; a part whose box lies beyond the bound is left out.
     """
-    target = F.col("target.point")
-    parts = targets.groupBy(*_CUBE, _cube(target, edge).alias("part")).agg(
-        F.min("target").alias("lowest"),
-        F.max("target").alias("highest"),
-        F.struct(*(F.min(target[axis]).alias(axis) for axis in _AXES)).alias("box_start"),
-        F.struct(*(F.max(target[axis]).alias(axis) for axis in _AXES)).alias("box_end"),
+    part = _grid("part", edge)
+    parts = (
+        targets.withColumns(part)
+        .groupBy(*_CUBE, *part)
+        .agg(
+            F.min(F.struct(*_TARGET)).alias("lowest"),
+            F.max(F.struct(*_TARGET)).alias("highest"),
+            *(F.min(f"target_{axis}").alias(f"start_{axis}") for axis in _AXES),
+            *(F.max(f"target_{axis}").alias(f"end_{axis}") for axis in _AXES),
+        )
+    )
+    has_rival = _is_rival(F.col("lowest.target_owner")) | _is_rival(F.col("highest.target_owner"))
+    to_sample = F.least(*(_to_rival(*(F.col(sample)[name] for name in _TARGET)) for sample in ("lowest", "highest")))
+    to_box = _squared_length(
+        F.greatest(F.col(f"start_{axis}") - F.col(axis), F.col(axis) - F.col(f"end_{axis}"), F.lit(0.0))
+        for axis in _AXES
     )
-    point, start, end = F.col("point"), F.col("box_start"), F.col("box_end")
-    to_box = _length([F.greatest(start[axis] - point[axis], point[axis] - end[axis], F.lit(0.0)) for axis in _AXES])
-    to_sample = F.least(_chord_to_rival(F.col("lowest")), _chord_to_rival(F.col("highest")))
     within_bound = F.col("to_box") <= F.col("bound")
     return (
         skew_join(searches, parts, _CUBE)
-        .select(*_SPOT, "owner", "point", "bound", "part", to_box.alias("to_box"), to_sample.alias("to_sample"))
-        .where(F.col("to_sample").isNotNull() & within_bound)
-        .withColumn("bound", F.least("bound", F.min("to_sample").over(Window.partitionBy(*_SPOT))))
+        .where(has_rival)
+        .select(*_SEARCH, *part, to_box.alias("to_box"), to_sample.alias("to_sample"))
+        .where(within_bound)
+        .withColumn("bound", F.least("bound", F.min("to_sample").over(Window.partitionBy("spot"))))
         .where(within_bound)
-        .select(*_SPOT, "owner", "point", "bound", F.col("part").alias("cube"))
+        .select(*_SEARCH, *(F.col(f"part_{axis}").alias(f"cube_{axis}") for axis in _AXES))
     )
 
 
-def _cube(point: Column, edge: float) -> Column:
-    return F.struct(*(F.floor(point[axis] / edge).alias(axis) for axis in _AXES))
+def _grid(prefix: str, edge: float) -> dict[str, Column]:
+    """The three indexes of the cube that a target lies in."""
+    return {f"{prefix}_{axis}": F.floor(F.col(f"target_{axis}") / edge) for axis in _AXES}
 
 
-def _cubes_around(point: Column, edge: float) -> Column:
-    """The eight cubes that together hold everything within half an edge of a point."""
-    lower = [F.floor(point[axis] / edge - 0.5) for axis in _AXES]
-    corners = itertools.product(*((index.alias(axis), (index + 1).alias(axis)) for axis, index in zip(_AXES, lower)))
-    return F.array(*(F.struct(*corner) for corner in corners))
+def _is_rival(owner: Column) -> Column:
+    return ~owner.eqNullSafe(F.col("owner"))
 
 
-def _chord_to_rival(target: Column) -> Column:
-    """The straight distance from the searching spot to ``target``; null if both have the same owner."""
-    chord = _length([target.point[axis] - F.col("point")[axis] for axis in _AXES])
-    return F.when(~target.owner.eqNullSafe(F.col("owner")), chord)
+def _to_rival(owner: Column, *point: Column) -> Column:
+    """The distance from the searching spot to another; null if both have the same owner."""
+    sides = (theirs - F.col(axis) for theirs, axis in zip(point, _AXES, strict=True))
+    return F.when(_is_rival(owner), _squared_length(sides))
 
 
-def _length(sides: list[Column]) -> Column:
-    x, y, z = sides
-    return F.sqrt(x * x + y * y + z * z)
+def _squared_length(sides: Iterable[Column]) -> Column:
+    x, y, z = (F.pow(side, 2) for side in sides)
+    return x + y + z

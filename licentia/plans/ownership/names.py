@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from licentia.functions.text import name_skeleton
 from licentia.model import ACCOUNT
-from licentia.operators.joins import skew_join
+from licentia.operators.joins import skew_join, stack
 from licentia.operators.similarity import one_edit_apart, similar_by_trigrams
 from licentia.plans.registry.cleaning import people
-from licentia.sources.scratch import materialize
+from licentia.sources.scratch import materialize, materialize_all
 
 
 def person_name_variants(owners: DataFrame) -> DataFrame:
@@ -28,12 +28,10 @@ def person_name_variants(owners: DataFrame) -> DataFrame:
 
     both = F.array("name_a", "name_b")
     rarer_first = F.when(F.col("accounts_a") <= F.col("accounts_b"), both).otherwise(F.reverse(both))
-    held = people(owners)
-    of_rarer = skew_join(pairs.withColumn("full_name", rarer_first[0]), held, ["full_name"], "left")
-    checked = skew_join(
-        of_rarer.withColumn("full_name", rarer_first[1]), held.withColumn("shared", F.lit(True)), held.columns, "left"
-    )
-    return checked.groupBy(pairs.columns).agg(F.count("shared").alias("shared_accounts"))
+    pairs, held = materialize_all(pairs=pairs, people=people(owners))
+    of_rarer = skew_join(pairs.withColumn("full_name", rarer_first[0]), held, ["full_name"])
+    of_both = skew_join(of_rarer.withColumn("full_name", rarer_first[1]), held, held.columns, "semi")
+    return stack(pairs, of_both).groupBy(pairs.columns).agg(F.count(ACCOUNT).alias("shared_accounts"))
 
 
 def business_name_variants(licenses: DataFrame, owners: DataFrame, threshold: float = 0.8) -> DataFrame:

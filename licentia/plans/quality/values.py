@@ -77,15 +77,23 @@ def proposed_repairs(raw: DataFrame) -> DataFrame:
     """
     value = F.col("value")
 
-    def attempt(fault: str) -> Column:
+    def has_type(kind: str) -> Column:
+        return F.col("column_name").isin([name for name in LICENSE_TYPES if LICENSE_TYPES[name] == kind])
+
+    def rewritten(fault: str) -> Column:
         kind, pattern, replacement = _REPAIRS[fault]
-        applies = F.col("column_name").isin([name for name in LICENSE_TYPES if LICENSE_TYPES[name] == kind])
-        repaired = F.regexp_replace(value, pattern, replacement)
-        proposal = F.struct(F.lit(fault).alias("fault"), repaired.alias("repaired"))
-        return F.when(applies & value.rlike(pattern) & parse_as(repaired, kind).isNotNull(), proposal)
+        attempt = F.struct(F.lit(fault).alias("fault"), F.regexp_replace(value, pattern, replacement).alias("repaired"))
+        return F.when(has_type(kind) & value.rlike(pattern), attempt)
+
+    def if_it_parses(kind: str) -> Column:
+        return F.when(has_type(kind) & parse_as(F.col("attempt.repaired"), kind).isNotNull(), F.col("attempt"))
 
     lost = _value_fates(raw).where(F.col("fate") == "lost").drop("fate")
-    return lost.withColumn("proposal", F.coalesce(*map(attempt, _REPAIRS))).select(*lost.columns, "proposal.*")
+    return (
+        lost.withColumn("attempt", F.coalesce(*map(rewritten, _REPAIRS)))
+        .withColumn("proposal", F.coalesce(*map(if_it_parses, ("date", "int", "double"))))
+        .select(*lost.columns, "proposal.*")
+    )
 
 
 def id_conflicts(licenses: DataFrame) -> DataFrame:

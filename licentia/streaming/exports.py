@@ -23,6 +23,7 @@ from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC, attach_ow
 from licentia.sources.batch_tables import BATCH, BatchLog, KeyedTable
 from licentia.sources.csv_documents import select_records
 from licentia.streaming.job import StreamJob, commit
+from licentia.streaming.repeats import each_once
 
 
 class FileIngest(StreamJob):
@@ -43,7 +44,7 @@ class FileIngest(StreamJob):
         records = select_records(judged, DIALECTS[LICENSES], LICENSE_COLUMNS, of_file, outer=True)
         rows = LICENSE_SPEC.typed(records).where(refused | all_present(LICENSE_KEYS))
         rows = rows.withColumn("file_id", F.when(refused, F.col("file_id")))
-        super().__init__(rows.withColumn("digest", fingerprint(rows)).dropDuplicates(["digest"]), root)
+        super().__init__(each_once(rows.withColumn("digest", fingerprint(rows)), "digest"), root)
 
         license_schema = StructType.fromDDL(f"export_date date, {LICENSE_SCHEMA}")
         refusal_schema = StructType.fromDDL("file_id bigint, export_date date, reason string")
@@ -81,7 +82,7 @@ class DailyMerge(StreamJob):
             LICENSE_SPEC.accepted(licenses).select(*self._license_columns, F.lit(True).alias("is_license")),
             OWNER_SPEC.tidied(owners).select(*self._owner_columns, F.lit(False).alias("is_license")),
         )
-        arrivals = both.withColumn("digest", fingerprint(both)).dropDuplicates(["digest"])
+        arrivals = each_once(both.withColumn("digest", fingerprint(both)), "digest")
         super().__init__(arrivals, root)
         self._arrivals = BatchLog(self.spark, self.path("arrivals"), arrivals.schema)
         schema = StructType.fromDDL(f"export_date date, {MERGED_SCHEMA}, digest binary")

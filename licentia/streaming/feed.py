@@ -14,13 +14,14 @@ from licentia.plans.quality.values import rejection_reason
 from licentia.plans.registry.cleaning import LICENSE_SPEC, attach_owners
 from licentia.sources.batch_tables import BatchLog, KeyedTable
 from licentia.streaming.job import StreamJob, commit
+from licentia.streaming.repeats import each_once
 
 
 class CleanUpdates(StreamJob):
     """Passes each change on once, cleaned, and keeps those without their keys, raw, in a quarantine."""
 
     def __init__(self, updates: DataFrame, root: str):
-        judged = _each_once(updates).withColumn("reason", _rejection())
+        judged = each_once(updates, "update_id").withColumn("reason", _rejection())
         super().__init__(judged, root)
         self._accepted = BatchLog(self.spark, self.path("accepted"), self._cleaned(judged).schema)
         self._rejected = BatchLog(self.spark, self.path("quarantine"), judged.schema)
@@ -56,7 +57,7 @@ class OwnerEnrichment(StreamJob):
     def __init__(self, updates: DataFrame, owners: DataFrame, root: str):
         changes = LICENSE_SPEC.accepted(updates.where(~F.col("is_deleted")))
         changes = changes.select("update_id", "license_id", ACCOUNT, "legal_name", "license_status")
-        super().__init__(_each_once(changes), root)
+        super().__init__(each_once(changes, "update_id"), root)
         self._owners = owners.select(ACCOUNT, "legal_name", "legal_entity_owner", "title", "full_name")
         enriched = StructType([*changes.schema, *self._owners.drop(*changes.columns).schema])
         self._changes = BatchLog(self.spark, self.path("changes"), changes.schema)
@@ -93,7 +94,7 @@ class LicenseState(_RunningTotals):
         shown = ["is_deleted", ACCOUNT, "license_status", TERM_END]
         usable = LICENSE_SPEC.typed(updates).where(is_usable_update()).select("license_id", *UPDATE_ORDER, *shown)
         states = (
-            _each_once(usable)
+            each_once(usable, "update_id")
             .groupBy("license_id")
             .agg(latest(UPDATE_ORDER, shown).alias("newest"), F.count("*").alias("updates"))
             .select("license_id", *(f"newest.{name}" for name in ("update_id", "updated_at", *shown)), "updates")
@@ -115,7 +116,7 @@ class QualityWindows(_RunningTotals):
         }
         hourly = updates.withColumn("window_start", hour_start(F.col("updated_at")))
         deliveries = hourly.select("window_start", F.lit(True).alias("deliveries"))
-        first_deliveries = _each_once(hourly.withColumns(flags).select("update_id", "window_start", *flags))
+        first_deliveries = each_once(hourly.withColumns(flags).select("update_id", "window_start", *flags), "update_id")
         report = (
             stack(deliveries, first_deliveries)
             .groupBy("window_start")
@@ -140,7 +141,7 @@ class StatusChanges(StreamJob):
             .select("update_id", "license_id", "updated_at", status.alias("status"))
             .where(F.col("license_id").isNotNull() & (F.col("status") != ""))
         )
-        super().__init__(_each_once(statuses), root)
+        super().__init__(each_once(statuses, "update_id"), root)
         self._statuses = BatchLog(self.spark, self.path("statuses"), statuses.schema)
         schema = StructType.fromDDL(
             "update_id bigint, license_id int, updated_at timestamp_ntz, previous_update_id bigint,"
@@ -174,10 +175,5 @@ def status_transitions(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _each_once(updates: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, however much later they come. The state holds nothing but the ids."""
-    return updates.dropDuplicates(["update_id"])
-
-
 def _rejection() -> Column:
     return rejection_reason(needs_account=~F.col("is_deleted"))

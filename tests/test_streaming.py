@@ -17,6 +17,7 @@ from licentia.sources.tables import read_table, table_path
 from licentia.streaming import exports, feed
 from licentia.streaming.live import live_job
 from licentia.streaming.queries import stream_daily_merge
+from licentia.streaming.repeats import without_nearby_copies
 from licentia.streaming.replay import Backlog, Replay, play, replay_table
 from tests.support import assert_as_stated, bag, run_sql, stated_rows, stops_before_commit, table
 
@@ -119,6 +120,13 @@ def test_a_running_job_records_refused_files_with_their_reason(spark, tmp_path):
     assert bag(job.refused_files(), "file_id", "reason") == Counter([(1, "malformed_csv"), (2, "missing_key_column")])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    thinned = bag(without_nearby_copies(spark.range(0, 30_000, 1, 4).select(key.alias("key")), "key"))
+    assert thinned.pop((None,)) == 4
+    assert thinned == Counter((number,) for number in range(30_000) if number % 3)
+
+
 def test_tables_of_many_files_are_streamed_where_they_lie(spark, awkward_dir, tmp_path):
     for name in ("license_snapshots", "owner_snapshots"):
         read_table(spark, awkward_dir, name).write.parquet(table_path(tmp_path, name), partitionBy=EXPORT_DATE)

@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Build the five datasets from the two CSV exports, validate them, and retire the downloads."""
     run = jobs.validated_refresh(spark, options.owners, options.licenses, options.output, options.text_keys)
-    return {"manifest": run.manifest, **run.audit.summary(), "inputs_retired": run.inputs_retired}
+    return {"manifest": run.manifest, **run.audit.summary(), "removed": run.removed}
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> dict:

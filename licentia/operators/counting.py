@@ -81,12 +81,14 @@ def frequent_values(cells: DataFrame, key: str, value: str, share: float) -> Dat
     merged in two steps, so that no task receives one from every partition.
     """
     items = F.lit(_SKETCH_ITEMS)
+    accumulated = F.call_function("approx_top_k_accumulate", F.col(value), items)
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), items)
     sketches = (
         cells.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy(key, "merger")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(value), items).alias("sketch"), F.count("*").alias("rows"))
+        .agg(accumulated.alias("sketch"), F.count("*").alias("rows"))
         .groupBy(key)
-        .agg(F.call_function("approx_top_k_combine", F.col("sketch"), items).alias("sketch"), F.sum("rows").alias("rows"))
+        .agg(combined.alias("sketch"), F.sum("rows").alias("rows"))
     )
     most_that_can_qualify = min(math.ceil(2 / share), _SKETCH_ITEMS)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_that_can_qualify))

@@ -13,5 +13,6 @@ chains(account_number, holder_account, depth) USING KEY (account_number, holder_
     WHERE holder <> c.account_number
 )
 SELECT *, holder_account NOT IN (SELECT company FROM held) AS is_ultimate,
-    (SELECT count(DISTINCT nullif(full_name, '')) FROM owners o WHERE o.account_number = holder_account) AS holder_persons
+    (SELECT count(DISTINCT nullif(full_name, '')) FROM owners o WHERE o.account_number = holder_account)
+        AS holder_persons
 FROM chains

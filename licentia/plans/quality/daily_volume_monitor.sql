@@ -3,7 +3,10 @@ WITH counts AS (
     UNION ALL
     SELECT 'owners', export_date, count(*) FROM owner_snapshots GROUP BY 2
 ),
-days AS (SELECT unnest(generate_series(min(export_date), max(export_date), INTERVAL 1 DAY))::DATE AS export_date FROM counts),
+days AS (
+    SELECT unnest(generate_series(min(export_date), max(export_date), INTERVAL 1 DAY))::DATE AS export_date
+    FROM counts
+),
 volumes AS (
     SELECT dataset, export_date, coalesce(n, 0) AS row_count,
         (SELECT arg_max(p.n, p.export_date) FROM counts p WHERE p.dataset = d.dataset AND p.export_date < d.export_date)

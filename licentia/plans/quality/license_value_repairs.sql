@@ -32,7 +32,8 @@ read AS (
             WHEN 'short_year' THEN strftime(try_strptime(value[:6] || '20' || value[7:], '%m/%d/%Y'), '%m/%d/%Y')
             WHEN 'unpadded' THEN strftime(try_strptime(value, '%m/%d/%Y'), '%m/%d/%Y')
             WHEN 'zero_fraction' THEN if(try_cast(value AS INTEGER) IS NULL, NULL, split_part(value, '.', 1))
-            WHEN 'thousands' THEN if(try_cast(replace(value, ',', '') AS INTEGER) IS NULL, NULL, replace(value, ',', ''))
+            WHEN 'thousands'
+                THEN if(try_cast(replace(value, ',', '') AS INTEGER) IS NULL, NULL, replace(value, ',', ''))
             WHEN 'decimal_comma' THEN replace(value, ',', '.')
         END AS repaired
     FROM lost

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from licentia.functions.columns import once
 from licentia.functions.parsing import WHOLE_NUMBER, parse_as
 from licentia.model import ACCOUNT, CLEAN_LICENSES, LICENSE_TYPES, TERM_END, TERM_START
 from licentia.operators.cleaning import trim_strings

@@ -42,7 +42,8 @@ day_outcomes AS (
                 OR export_date NOT IN (SELECT export_date FROM day_files WHERE dataset = 'licenses')
                 THEN 'missing_input'
             WHEN export_date IN (SELECT export_date FROM day_files WHERE NOT passed)
-                OR export_date IN (SELECT export_date FROM day_headers WHERE collides AND dataset IN ('owners', 'licenses'))
+                OR export_date IN (
+                    SELECT export_date FROM day_headers WHERE collides AND dataset IN ('owners', 'licenses'))
                 THEN 'bad_header'
             WHEN export_date IN (SELECT export_date FROM license_records WHERE malformed) THEN 'malformed_csv'
             WHEN export_date NOT IN (SELECT export_date FROM day_owners INTERSECT SELECT export_date FROM day_licenses)

@@ -16,7 +16,7 @@ from licentia.model import (
 )
 from licentia.operators.checks import Audit, Rules, audit_manifest
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC, OwnerSpec, attach_owners
-from licentia.session import concurrently
+from licentia.session import concurrently, with_retries
 from licentia.sources.filesystem import join_path
 from licentia.sources.parquet import write_dataset
 
@@ -73,3 +73,16 @@ def audit_datasets(spark: SparkSession, manifest: Manifest | str) -> Audit:
 def validate_datasets(spark: SparkSession, manifest: Manifest | str) -> Audit:
     """:func:`audit_datasets`, raising the failure that stops the run."""
     return audit_datasets(spark, manifest).enforce()
+
+
+def refresh_from_tables(
+    owners: DataFrame,
+    licenses: DataFrame,
+    output_root: str,
+    retries: int = 3,
+    pause_seconds: float = 60.0,
+    sink: Sink = write_dataset,
+) -> tuple[dict[str, str], Audit]:
+    """:func:`write_datasets`, started again from the beginning if it stops, and then the audit of what is stored."""
+    manifest = with_retries(lambda: write_datasets(owners, licenses, output_root, sink=sink), retries, pause_seconds)
+    return manifest, audit_datasets(owners.sparkSession, manifest)

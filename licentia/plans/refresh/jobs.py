@@ -17,11 +17,12 @@ from licentia.sources.parquet import write_dataset
 
 @dataclass(frozen=True)
 class Refresh:
-    """How a validated refresh ended."""
+    """How a validated refresh ended. ``removed`` lists the folders of landed files that it retired."""
 
     manifest: Manifest
     audit: Audit
     inputs_retired: bool
+    removed: list[str]
 
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per stored dataset, with the verdict on the whole run."""
@@ -81,14 +82,13 @@ def validated_refresh(
     validated; see :mod:`licentia.plans.refresh.publication` for readers who must never see a bad run.
     """
     landing = landing or Landing(spark, output_root)
-    exports = landing.readable(OWNERS, owners_csv), landing.readable(LICENSES, licenses_csv)
+    exports = landing.readable({OWNERS: owners_csv, LICENSES: licenses_csv})
     manifest = build_datasets(spark, *exports, output_root, text_keys)
     audit = audit_datasets(spark, manifest)
-    if audit.passed:
-        landing.retire()
-    elif enforce:
+    if enforce:
         audit.enforce()
-    return Refresh(manifest, audit, landing.retired)
+    removed = landing.retire() if audit.passed else []
+    return Refresh(manifest, audit, landing.retired, removed)
 
 
 def standalone_build(
@@ -105,7 +105,7 @@ def standalone_build(
     retired after the writes.
     """
     landing = landing or Landing(spark, output_root)
-    exports = landing.readable(OWNERS, owners_csv), landing.readable(LICENSES, licenses_csv)
+    exports = landing.readable({OWNERS: owners_csv, LICENSES: licenses_csv})
     owners, licenses = read_exports(spark, *exports, text_keys)
     with cached({OWNERS: owners, LICENSES: licenses}) as records:
         manifest = write_datasets(owners, licenses, output_root, STRICT_NAME_OWNER_SPEC)

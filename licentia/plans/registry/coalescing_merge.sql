@@ -1,4 +1,6 @@
-WITH days AS (SELECT export_date, row_number() OVER (ORDER BY export_date DESC) AS age FROM license_snapshots GROUP BY 1),
+WITH days AS (
+    SELECT export_date, row_number() OVER (ORDER BY export_date DESC) AS age FROM license_snapshots GROUP BY 1
+),
 licenses AS (SELECT * EXCLUDE (export_date) FROM (${clean_license_snapshots}) JOIN days USING (export_date))
 SELECT l.license_id, ${filled_license_columns}
 FROM licenses l

@@ -12,7 +12,8 @@ openings AS (
             AND t.first_day - 1 BETWEEN o.first_day AND o.last_day)
 ),
 spells AS (
-    SELECT t.account_number, t.license_number, spell_start, max(last_day) AS spell_end, count(DISTINCT license_id) AS terms
+    SELECT t.account_number, t.license_number, spell_start, max(last_day) AS spell_end,
+        count(DISTINCT license_id) AS terms
     FROM terms t ASOF JOIN openings o
         ON o.account_number = t.account_number AND o.license_number = t.license_number AND first_day >= spell_start
     GROUP BY 1, 2, 3

@@ -1,4 +1,5 @@
-SELECT month_start, license_description, count(DISTINCT license_id) AS licenses, count(DISTINCT account_number) AS accounts
+SELECT month_start, license_description, count(DISTINCT license_id) AS licenses,
+    count(DISTINCT account_number) AS accounts
 FROM (
     SELECT *, unnest(generate_series(
         date_trunc('month', license_term_start_date),

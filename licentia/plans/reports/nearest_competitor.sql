@@ -7,7 +7,8 @@ WITH sites AS (
 pairs AS (
     SELECT a.*, 2 * 6371000 * asin(sqrt(
         sin(radians(b.latitude - a.latitude) / 2) ^ 2
-        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ^ 2)) AS metres
+        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ^ 2))
+        AS metres
     FROM sites a
     LEFT JOIN sites b ON a.license_description = b.license_description AND a.account_number <> b.account_number
 )

@@ -17,6 +17,8 @@ from licentia.sources.filesystem import Location, join_path
 BATCH = "batch"
 REMOVED = "removed"
 
+_CHANGED_SHARE_TO_COMPACT = 0.25
+
 
 class BatchLog:
     """A table that only grows."""
@@ -62,6 +64,10 @@ class BatchLog:
         reader = self._spark.read.schema(self._numbered_schema)
         return reader.option("basePath", self._path).parquet(*folders) if folders else reader.parquet().limit(0)
 
+    def size(self, batches: Sequence[int]) -> int:
+        """The stored bytes of the given batches."""
+        return sum(Location(self._spark, self._folder(batch)).size() for batch in batches)
+
     def _write(self, batch: int, rows: DataFrame) -> None:
         """Fill an uncommitted batch's folder, in place of whatever a stopped job left there."""
         rows.to(self._schema).write.parquet(self._folder(batch), mode="overwrite")
@@ -77,7 +83,8 @@ class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it mentions.
 
     A batch costs what it changes, not what the table holds: it is stored beside a full snapshot and
-    laid over it on reading. After ``compact_after`` batches, a new snapshot is written.
+    laid over it on reading. Every ``compact_after`` batches, a new snapshot is written if the changes
+    have grown to a quarter of the old one, so a trickle of changes never rewrites a large table.
     """
 
     def __init__(
@@ -105,13 +112,14 @@ class KeyedTable:
         if not self._is_new(batch):
             return False
         self._changes.append(batch, rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)))
-        self._compact_if_due()
+        self._compact_if_due(new_batches=1)
         return True
 
     def upsert_each(self, batches: Sequence[int], rows: DataFrame) -> None:
         """:meth:`upsert` several batches in order. ``rows`` has the columns ``batch`` and ``removed``."""
-        self._changes.append_each([batch for batch in batches if self._is_new(batch)], rows)
-        self._compact_if_due()
+        new = [batch for batch in batches if self._is_new(batch)]
+        self._changes.append_each(new, rows)
+        self._compact_if_due(len(new))
 
     def read(self) -> DataFrame:
         """The table as of its latest committed batch."""
@@ -135,8 +143,11 @@ class KeyedTable:
         if later:
             self._snapshots.append(later[-1], self.read())
 
-    def _compact_if_due(self) -> None:
-        if len(self._layers()[1]) >= self._compact_after:
+    def _compact_if_due(self, new_batches: int) -> None:
+        snapshot, later = self._layers()
+        if len(later) % self._compact_after >= new_batches:
+            return
+        if self._changes.size(later) >= self._snapshots.size(snapshot) * _CHANGED_SHARE_TO_COMPACT:
             self.compact()
 
     def _is_new(self, batch: int) -> bool:

@@ -8,7 +8,8 @@ from licentia.sources.filesystem import Location
 FINISHED_SUFFIX = ".csv"
 
 # Quoted fields may span lines and hold doubled quotes; a short or long record aborts the read.
-_STRICT_OPTIONS = {"mode": "FAILFAST", "multiLine": True, "escape": '"'}
+# Without the last option, a NUL character inside quotes would be taken for an escape and dropped.
+_STRICT_OPTIONS = {"mode": "FAILFAST", "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

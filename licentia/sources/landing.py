@@ -2,16 +2,18 @@
 
 import shutil
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from http.client import HTTPException
 from urllib.request import urlopen
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Row, SparkSession
 
+from licentia.session import concurrently
 from licentia.sources.csv_files import FINISHED_SUFFIX
 from licentia.sources.filesystem import Location, OwnFolder, join_path
 
+WEB_SCHEMES = ("http://", "https://")
 UNFINISHED_SUFFIX = ".part"
 CHUNK_BYTES = 8 << 20
 TIMEOUT_SECONDS = 600
@@ -31,9 +33,14 @@ class Landing:
         """The folder for the files of one export."""
         return join_path(self._folder.path, export)
 
-    def readable(self, export: str, location: str) -> str:
-        """Where Spark can read an export: a web address is downloaded, anything else is read in place."""
-        return self.download(export, [location]) if location.startswith(("http://", "https://")) else location
+    def readable(self, locations: Mapping[str, str]) -> list[str]:
+        """Where Spark can read each export. Web addresses are downloaded side by side; the rest is read in place."""
+
+        def fetch(export: str) -> str:
+            location = locations[export]
+            return self.download(export, [location]) if location.startswith(WEB_SCHEMES) else location
+
+        return concurrently(self._spark, fetch, locations)
 
     def download(self, export: str, urls: Sequence[str], attempts: int = 3, pause_seconds: float = 5.0) -> str:
         """Stream the files of an export into its folder, one task for each, and return the folder.
@@ -66,9 +73,11 @@ class Landing:
         self._spark.range(len(urls), numPartitions=len(urls)).foreach(transfer_patiently)
         return folder.path
 
-    def retire(self) -> None:
-        """Remove the landed files, unfinished ones included."""
+    def retire(self) -> list[str]:
+        """Remove the landed files, unfinished ones included, and return the folders that held them."""
+        exports = [self.path(export) for export in self._folder.names()]
         self._folder.remove()
+        return exports
 
     @property
     def retired(self) -> bool:

@@ -8,6 +8,8 @@ from licentia.errors import MissingDataset, NotAFolder, UnreadableDataset
 from licentia.sources.filesystem import Location
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
+# A scan can split a file only between row groups, so small ones let many tasks share what one task wrote.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
@@ -16,7 +18,7 @@ def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     Missing parent folders are created. Steps that build on the returned scan don't compute ``rows``
     again.
     """
-    rows.write.parquet(path, mode="overwrite", compression="snappy")
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, mode="overwrite", compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -16,7 +16,8 @@ from tests.support import write_tables
 
 ACCOUNTS = ["417"] * 12 + [None, "", "  ", "7", "007", " 7 ", "+7", "\t7", "7 ", "0", "-0", "A1", "a1"]
 ACCOUNTS += [str(number) for number in range(20, 36)]
-COMPANIES = [None, "", " ", "ACME LLC", "Acme, llc", " ACME LLC", 'THE "B" CO', "C\\D INC", "ÉTOILE 小店 🍜", "E\nF", "G CO"]
+COMPANIES = [None, "", " ", "ACME LLC", "Acme, llc", " ACME LLC", 'THE "B" CO', "C\\D INC"]
+COMPANIES += ["ÉTOILE 小店 🍜", "E\nF", "G CO"]
 FIRST_NAMES = [None, "", "ANN", " ann ", "ANNA", "JOSÉ", "JOSE", "MARY ANN", "NAN"]
 LAST_NAMES = [None, " ", "VO", "VOX", "O'VAX-LUND", "O'VAX-LUNT", "ØST", "OST", "VO\t"]
 INTEGERS = [None, "", "1", "1", "2", "3", " 02 ", "+3", "-4", "0", "7.0", "1e3", "n/a", "2147483648", "\t5\n"]
@@ -149,7 +150,8 @@ def api_pages(random: Random) -> list[dict]:
         for pull_id, answers in enumerate(pulls):
             for offset, answer in answers:
                 if isinstance(answer, int):
-                    records = [dict(random.sample(list(row.items()), len(row))) for row in random.choices(pool, k=answer)]
+                    chosen = random.choices(pool, k=answer)
+                    records = [dict(random.sample(list(row.items()), len(row))) for row in chosen]
                     answer = (200, json.dumps(records, ensure_ascii=random.random() < 0.5))
                 page = {"response_id": next(numbers), "pull_id": pull_id, "endpoint": endpoint, "page_offset": offset}
                 pages.append(page | {"fetched_at": datetime(2026, 7, 1), "http_status": answer[0], "body": answer[1]})

@@ -67,7 +67,8 @@ def test_licenses_are_typed_then_filtered_then_made_distinct(spark):
 
 
 def test_absent_columns_are_skipped_and_unknown_ones_count_for_distinctness(spark):
-    rows = frame(spark, "`Zip.Code` string, license_id string, account_number string", (" a", "1", "7"), ("b", "1", "7"))
+    schema = "`Zip.Code` string, license_id string, account_number string"
+    rows = frame(spark, schema, (" a", "1", "7"), ("b", "1", "7"))
     cleaned = LICENSE_SPEC.cleaned(rows)
     assert cleaned.dtypes == [("zip.code", "string"), ("license_id", "int"), ("account_number", "string")]
     assert bag(cleaned) == Counter([("a", 1, "7"), ("b", 1, "7")])

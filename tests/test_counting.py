@@ -35,7 +35,8 @@ def test_a_union_counts_shared_members_once(spark):
 
 def test_percentiles_are_values_at_exact_positions(spark):
     random = Random(2)
-    groups = {key: sorted(random.choices(range(30), k=size)) for key, size in {None: 1, "": 2, "a": 10, "b": 501}.items()}
+    sizes = {None: 1, "": 2, "a": 10, "b": 501}
+    groups = {key: sorted(random.choices(range(30), k=size)) for key, size in sizes.items()}
     rows = frame(spark, "key string, value int", *((key, value) for key in groups for value in groups[key]))
     assert bag(describe_whole_numbers(rows, ["key"], "value", {"median": 50, "high": 90})) == Counter(
         (key, n, sum(values) / n, values[math.ceil(n / 2) - 1], values[math.ceil(9 * n / 10) - 1], values[-1])
@@ -57,7 +58,7 @@ def test_intervals_that_touch_overlap_or_nest_form_one_spell(spark):
 def test_each_step_counts_the_different_values_that_cover_it(spark):
     random = Random(3)
     starts = random.choices(range(-20, 200), k=60)
-    rows = [(random.choice([None, "a"]), random.randrange(5), start, start + random.randint(-1, 15)) for start in starts]
+    rows = [(random.choice([None, "a"]), random.randrange(5), at, at + random.randint(-1, 15)) for at in starts]
     covering = defaultdict(set)
     for key, value, first, last in rows:
         for step in range(first, last + 1):
@@ -95,7 +96,9 @@ def test_a_row_that_returns_starts_a_new_version(spark):
 def test_versions_span_any_number_of_days(spark):
     days = [day(number) for number in range(130)]
     rows = frame(spark, "export_date date, name string", *((on, "a") for on in days if on not in (day(63), day(100))))
-    assert bag(versions(rows, days)) == Counter([("a", day(0), day(63)), ("a", day(64), day(100)), ("a", day(101), None)])
+    assert bag(versions(rows, days)) == Counter(
+        [("a", day(0), day(63)), ("a", day(64), day(100)), ("a", day(101), None)]
+    )
 
 
 def test_profiles_tell_null_blank_and_nan_apart(spark):

@@ -13,6 +13,7 @@ from licentia.operators.inference import infer_types
 from licentia.plans.intake import files
 from licentia.sources.csv_files import read_inferred, read_permissive, read_strict
 from licentia.sources.parquet import SPARK_FAILURES
+from tests.awkward import csv_text
 from tests.support import applied, bag, frame, table
 
 RAGGED = "a,b\n1,x\n2\n3,y,z\n"
@@ -42,10 +43,17 @@ def test_strict_reader_keeps_quotes_line_breaks_and_padding(spark, tmp_path):
     assert bag(read_strict(spark, path)) == Counter([("007", 'x "y", \\z\nw'), (None, "  ")])
 
 
+def test_strict_reader_reads_back_every_short_value_that_the_standard_library_writes(spark, tmp_path):
+    values = ["".join(letters) for size in (1, 2, 3) for letters in itertools.product('a ",\\\r\n\0', repeat=size)]
+    records = list(zip(values, reversed(values), strict=True))
+    assert bag(read_strict(spark, written(tmp_path, csv_text(["a", "b"], records)))) == Counter(records)
+
+
 def test_inference_changes_keys_unless_they_are_read_as_text(spark, tmp_path):
     path = written(tmp_path, "key\n007\n8\n")
     assert bag(read_inferred(spark, path)) == Counter([(7,), (8,)])
-    assert bag(read_permissive(spark, path)) == bag(read_inferred(spark, path, "key string")) == Counter([("007",), ("8",)])
+    as_text = Counter([("007",), ("8",)])
+    assert bag(read_permissive(spark, path)) == bag(read_inferred(spark, path, "key string")) == as_text
     assert read_inferred(spark, written(tmp_path, "key\n 7 \n8\n", "padded.csv")).dtypes == [("key", "double")]
 
 
@@ -63,7 +71,8 @@ def test_files_whose_headers_disagree_are_refused_rather_than_mixed_up(spark, tm
 
 
 def test_every_short_text_splits_as_the_standard_library_splits_it(spark):
-    texts = ["".join(parts) for size in range(7) for parts in itertools.product(["a", ",", '"', "\n", "\r\n"], repeat=size)]
+    pieces = ["a", ",", '"', "\n", "\r\n"]
+    texts = ["".join(parts) for size in range(7) for parts in itertools.product(pieces, repeat=size)]
     expected = [[record for record in csv.reader(io.StringIO(text, newline="")) if record] for text in texts]
     assert parsed(spark, MULTILINE, texts) == expected
     widths = applied(spark, lambda text: F.transform(MULTILINE.records(text), MULTILINE.width), texts)
@@ -89,9 +98,12 @@ def test_one_ragged_record_refuses_its_file_and_no_other(spark):
     downloads = table(
         spark,
         "export_files",
-        ({"file_id": n, "dataset": "licenses", "file_name": "a.csv", "content": text} for n, text in enumerate(contents)),
+        (
+            {"file_id": number, "dataset": "licenses", "file_name": "a.csv", "content": text}
+            for number, text in enumerate(contents)
+        ),
     )
-    assert bag(files.license_records(downloads), "file_id", "license_id", "ward", "ssa") == Counter([(0, "10", "1", None)])
+    assert bag(files.license_records(downloads), "file_id", "license_id", "ward", "ssa") == {(0, "10", "1", None): 1}
     assert bag(files.refused_license_files(downloads)) == Counter([(1, True, 3, 1, 1, 0, 0, 2)])
 
 
@@ -110,5 +122,6 @@ def test_a_column_gets_the_first_type_that_fits_all_of_its_values(spark):
         ("7", "true"): "string",
         (None,): "string",
     }
-    cells = frame(spark, "column int, value string", *((n, value) for n, values in enumerate(columns) for value in values))
+    numbered = ((number, value) for number, values in enumerate(columns) for value in values)
+    cells = frame(spark, "column int, value string", *numbered)
     assert bag(infer_types(cells, ["column"]), "column", "inferred_type") == Counter(enumerate(columns.values()))

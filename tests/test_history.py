@@ -33,7 +33,8 @@ def test_merged_table_equals_a_rebuild_after_each_day(spark, awkward_dir, tmp_pa
     days, table = export_dates(*exports), MergedTable(spark, str(tmp_path))
     for count, day in enumerate(days, start=1):
         assert table.apply(*(on_days(export, days[:count][-2:]) for export in exports)) == [day]
-        assert bag(table.read()) == bag(merge_exports(*(on_days(export, [day]).drop(EXPORT_DATE) for export in exports)))
+        rebuilt = merge_exports(*(on_days(export, [day]).drop(EXPORT_DATE) for export in exports))
+        assert bag(table.read()) == bag(rebuilt)
     assert table.apply(*exports) == []
 
 

@@ -27,7 +27,10 @@ CASES = {
     + [("rare", "3", "zelia ", "M", "Quist")],
     "a typing slip in a rare name": [("slip", account, "HORATIO", None, "XENAKIS") for account in ("4", "5")]
     + [("slip", "6", "HORATIO", None, "XENAKYS")],
-    "different initials are different people": [("J", "7", "OSWIN", "J", "YARDLEY"), ("K", "8", "OSWIN", "K", "YARDLEY")],
+    "different initials are different people": [
+        ("J", "7", "OSWIN", "J", "YARDLEY"),
+        ("K", "8", "OSWIN", "K", "YARDLEY"),
+    ],
     "namesakes with nothing in common": [(f"namesake {n}", n, "ANN", None, "VO") for n in ("9", "10")],
     "a common name at one address": [("neighbour", account, "ANN", None, "VO") for account in ("11", "12")],
     "a common name with one partner": [("partnered", account, "ANN", None, "VO") for account in ("13", "14")]

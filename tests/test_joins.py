@@ -35,8 +35,8 @@ def tiny_cells(monkeypatch):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("distinct", [False, True])
 def test_salting_changes_no_row_whichever_side_is_hot(spark, tiny_cells, how, distinct):
-    sizes = {"both": (40, 30), "left": (200, 1), "right": (1, 200), "lonely": (90, 0), "unused": (0, 90), None: (50, 50)}
-    sizes |= {"cold": (1, 2), "": (1, 0)}
+    sizes = {"both": (40, 30), "left": (200, 1), "right": (1, 200), "lonely": (90, 0), "unused": (0, 90)}
+    sizes |= {None: (50, 50), "cold": (1, 2), "": (1, 0)}
     left, right = ([(key, n % 35) for key, size in sizes.items() for n in range(size[side])] for side in (0, 1))
     sides = frame(spark, "`k.ey` string, a int", *left), frame(spark, "`k.ey` string, b int", *right)
     joined = fan_out_join(*sides, ["k.ey"], how, distinct)
@@ -85,7 +85,8 @@ def test_small_keys_are_made_distinct_and_joined_with_one_shuffle_of_each_side(s
 
 
 def test_adaptive_execution_can_split_a_lookup_that_follows_an_aggregation(spark):
-    facts = spark.range(0, 60_000, 1, 8).select(F.greatest("id", F.lit(30_000)).alias("key"), F.xxhash64("id").alias("x"))
+    key = F.greatest("id", F.lit(30_000))
+    facts = spark.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("x"))
     sensitive = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
@@ -107,7 +108,9 @@ def test_merge_fills_only_nulls_and_orders_its_columns(spark):
     right = frame(spark, "other int, key int, name string", (9, 1, "theirs"), (8, 3, "unused"))
     merged = coalescing_merge(left, right, ["key"], count_filled_as="filled")
     assert merged.columns == ["key", "name", "own", "other", "filled"]
-    assert bag(merged) == Counter([(1, "theirs", 1, 9, 1), (1, "", 2, 9, 0), (1, "ours", 3, 9, 0), (2, None, 4, None, 0)])
+    assert bag(merged) == Counter(
+        [(1, "theirs", 1, 9, 1), (1, "", 2, 9, 0), (1, "ours", 3, 9, 0), (2, None, 4, None, 0)]
+    )
 
 
 def test_stacking_matches_columns_by_name(spark):

@@ -146,7 +146,8 @@ def test_a_delay_prediction_ignores_the_real_date_of_issue(spark, awkward_dir):
     licenses = cleaned_licenses(spark, awkward_dir).where("date_issued >= application_created_date")
     later = F.when(F.col("date_issued") >= TRAINING_ENDS, F.date_add("date_issued", 30)).otherwise(F.col("date_issued"))
     shown = ("license_id", "application_created_date", "predicted_days")
-    assert bag(predict_delays(licenses.withColumn("date_issued", later)), *shown) == bag(predict_delays(licenses), *shown)
+    postponed = licenses.withColumn("date_issued", later)
+    assert bag(predict_delays(postponed), *shown) == bag(predict_delays(licenses), *shown)
 
 
 def test_every_place_is_in_the_district_of_its_nearest_centre(spark, data_dir):
@@ -163,7 +164,8 @@ def test_districts_are_tight_and_settled(spark, sample_dir):
     result = np.array(queries.business_district_clusters(spark, sample_dir).collect())
     places, clusters, centres = result[:, :2], result[:, 3], result[:, 4:]
     cost = np.sum((places - centres) ** 2)
-    at_means = sum(np.var(places[clusters == number], axis=0).sum() * size for number, size in Counter(clusters).items())
+    sizes = Counter(clusters)
+    at_means = sum(np.var(places[clusters == number], axis=0).sum() * size for number, size in sizes.items())
     assert cost <= 0.08 * np.sum((places - places.mean(axis=0)) ** 2)
     assert at_means > 0.97 * cost
 

@@ -58,7 +58,8 @@ def test_records_are_decoded_under_a_declared_schema(spark):
 
 def test_only_a_json_array_of_objects_is_a_page(spark):
     sound = {"[]": 0, ' [{}, {"a": [1, {"b": null}]}] ': 2}
-    unsound = [None, "", "{}", "null", "[1]", "[null]", "[[]]", "[{}", "[{}] x", "[{}][{}]", "[{'a': 1}]", '[{"a": NaN}]']
+    unsound = [None, "", "{}", "null", "[1]", "[null]", "[[]]", "[{}", "[{}] x", "[{}][{}]"]
+    unsound += ["[{'a': 1}]", '[{"a": NaN}]']
     expected = sound | dict.fromkeys(unsound)
     assert applied(spark, record_count, expected) == list(expected.values())
 

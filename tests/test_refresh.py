@@ -10,9 +10,18 @@ import pytest
 
 from licentia.cli import main
 from licentia.errors import EmptyDataset, MissingColumns
-from licentia.model import CLEAN_LICENSES, CLEAN_OWNERS, DATASETS, LICENSE_ARCHIVE, LICENSES, MERGED, OWNER_ARCHIVE, OWNERS
+from licentia.model import (
+    CLEAN_LICENSES,
+    CLEAN_OWNERS,
+    DATASETS,
+    LICENSE_ARCHIVE,
+    LICENSES,
+    MERGED,
+    OWNER_ARCHIVE,
+    OWNERS,
+)
 from licentia.plans.refresh import jobs
-from licentia.plans.refresh.datasets import validate_datasets, write_datasets
+from licentia.plans.refresh.datasets import refresh_from_tables
 from licentia.session import with_retries
 from licentia.sources.landing import Landing
 from licentia.sources.parquet import SPARK_FAILURES, write_dataset
@@ -119,6 +128,7 @@ def test_a_refresh_retires_its_landed_files_once_validation_has_passed(spark, ro
     (folder / "owners.csv.part").write_text("Account Nu")
     run = jobs.validated_refresh(spark, *exports, root, landing=landing)
     assert run.inputs_retired and sorted(path.name for path in Path(root).iterdir()) == sorted(DATASETS)
+    assert run.removed == [str(folder)]
     assert bag(run.report(spark), "dataset", "row_count", "validated") == Counter(
         (name, rows, True) for name, rows in ROW_COUNTS.items()
     )
@@ -133,7 +143,8 @@ def test_a_failed_validation_is_raised_and_keeps_the_landed_files(spark, root):
 
 
 def test_exports_that_a_refresh_did_not_land_are_left_alone(spark, exports, root):
-    assert jobs.validated_refresh(spark, *exports, root).audit.passed
+    run = jobs.validated_refresh(spark, *exports, root)
+    assert run.audit.passed and run.removed == []
     assert all(Path(export).exists() for export in exports)
 
 
@@ -154,9 +165,9 @@ def test_a_run_that_stops_at_any_write_is_repaired_by_its_retry(spark, exports,
         return write_dataset(rows, path)
 
     raw = jobs.read_exports(spark, *exports)
-    manifest = with_retries(lambda: write_datasets(*raw, root, sink=sink), pause_seconds=0)
+    _, audit = refresh_from_tables(*raw, root, pause_seconds=0, sink=sink)
     assert not stops
-    assert {found.dataset: found.row_count for found in validate_datasets(spark, manifest).findings} == ROW_COUNTS
+    assert {found.dataset: found.row_count for found in audit.enforce().findings} == ROW_COUNTS
 
 
 @pytest.mark.parametrize(("error", "attempts"), [(OSError, 4), (MissingColumns, 1)])
@@ -181,6 +192,14 @@ def test_downloads_get_their_final_name_only_when_they_are_whole(spark, exports,
     assert not list(Path(landing.path(LICENSES)).glob("*.csv"))
 
 
+def test_a_refresh_downloads_addresses_and_retires_only_its_copies(spark, exports, root, monkeypatch):
+    monkeypatch.setattr("licentia.sources.landing.WEB_SCHEMES", ("file://",))
+    run = jobs.validated_refresh(spark, *(Path(export).as_uri() for export in exports), root)
+    assert bag(spark.read.parquet(run.manifest[MERGED])) == MERGED_ROWS
+    assert {Path(folder).name: Path(folder).exists() for folder in run.removed} == {OWNERS: False, LICENSES: False}
+    assert all(Path(export).exists() for export in exports)
+
+
 @pytest.mark.parametrize("command", ["refresh", "build", "standalone"])
 def test_command_line_builds_and_then_validates(spark, exports, root, capsys, command):
     assert main([command, "--owners", exports[0], "--licenses", exports[1], "--output", root], spark) == 0

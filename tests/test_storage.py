@@ -59,6 +59,18 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, compact_after):
     assert earlier.count() == 5
 
 
+def test_a_table_is_rewritten_only_once_its_changes_are_large(spark, tmp_path):
+    def rows(count: int, value: int):
+        return spark.range(count).select(F.col("id").cast("string").alias("key"), F.lit(value).alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], compact_after=2)
+    table.replace(0, rows(50_000, 0))
+    for batch, count in enumerate([1, 1, 30_000, 1], start=1):
+        table.upsert(batch, rows(count, batch))
+    assert sorted(folder.name for folder in tmp_path.glob("snapshots/batch=*")) == ["batch=0", "batch=4"]
+    assert bag(table.read(), "value") == {(0,): 20_000, (3,): 29_999, (4,): 1}
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_have_no_lineage(spark):
     stored = materialize(spark.range(10).withColumn("noise", F.expr("uuid()")), "noise")
     assert all(str(Path(shared_folder(spark))) in file for file in stored.inputFiles())

@@ -90,7 +90,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
         result = query(spark, options.data, output=join_path(options.store, options.name))
     else:
         result = query(spark, options.data)
-    result.write.parquet(options.output, mode="overwrite" if options.replace else "errorifexists")
+    result.write.parquet(options.output)
     stored = spark.read.parquet(options.output)
     return {"output": options.output, "rows": stored.count(), "columns": dict(stored.dtypes)}
 
@@ -135,7 +135,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER")
-    query.add_argument("--output", required=True, metavar="DATASET")
-    query.add_argument("--replace", action="store_true", help="replace the output if it exists")
+    query.add_argument("--output", required=True, metavar="DATASET", help="a location that doesn't exist yet")
     query.add_argument("--store", metavar="ROOT", help="keep the tables that the query maintains here, for later runs")
     return parser

@@ -1,15 +1,16 @@
 """Parquet tables that change in numbered batches, for one writer at a time.
 
-A batch is written to a folder of its own and then marked as committed. Readers see committed
-batches only, so a stopped job leaves the table as it was, and a committed number is never written
-again, so replaying a batch changes nothing.
+Each attempt at a batch writes to a new folder, and then commits it with an empty marker file.
+Readers see committed folders only, so a stopped job leaves the table as it was, and a committed
+number is never written again, so replaying a batch changes nothing. No file is ever replaced.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from licentia.operators.joins import skew_join
 from licentia.sources.filesystem import Location, join_path
@@ -17,6 +18,7 @@ from licentia.sources.filesystem import Location, join_path
 BATCH = "batch"
 REMOVED = "removed"
 
+_WRITE = "write_id"
 _CHANGED_SHARE_TO_COMPACT = 0.25
 
 
@@ -31,52 +33,55 @@ class BatchLog:
 
     def batches(self) -> list[int]:
         """The committed batch numbers, in rising order."""
-        return sorted(int(name) for name in Location(self._spark, self._path, "_commits").names())
+        return sorted(self._commits())
 
     def append(self, batch: int, rows: DataFrame) -> bool:
         """Commit ``rows`` as ``batch``. Returns False, without computing them, if it is already there."""
-        if self._marker(batch).exists():
+        if batch in self._commits():
             return False
-        self._write(batch, rows)
-        self._marker(batch).touch()
+        write_id = uuid4().hex
+        rows.to(self._schema).write.parquet(self._folder(batch, write_id))
+        self._commit(batch, write_id)
         return True
 
     def append_each(self, batches: Sequence[int], rows: DataFrame) -> None:
         """:meth:`append` several batches in order, all written by one job. ``rows`` has a ``batch`` column."""
-        new = sorted(set(batches) - set(self.batches()))
-        for batch in new:
-            folder = Location(self._spark, self._folder(batch))
-            if folder.names():
-                self._write(batch, self.read([]))
-            folder.make_folder()
+        new, write_id = sorted(set(batches) - set(self._commits())), uuid4().hex
         pending = rows.where(F.col(BATCH).isin(new)).to(self._numbered_schema)
-        pending.write.parquet(self._path, mode="append", partitionBy=BATCH)
+        pending.write.parquet(join_path(self._path, f"{_WRITE}={write_id}"), partitionBy=BATCH)
         for batch in new:
-            self._marker(batch).touch()
+            Location(self._spark, self._folder(batch, write_id)).make_folder()
+            self._commit(batch, write_id)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches (default: all committed ones)."""
+        """The rows of the given committed batches (default: all)."""
         return self.read_numbered(batches).drop(BATCH)
 
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
         """:meth:`read`, with each row's number in a ``batch`` column."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
-        reader = self._spark.read.schema(self._numbered_schema)
-        return reader.option("basePath", self._path).parquet(*folders) if folders else reader.parquet().limit(0)
+        folders = self._folders(batches)
+        reader = self._spark.read.schema(StructType([*self._numbered_schema, StructField(_WRITE, StringType())]))
+        rows = reader.option("basePath", self._path).parquet(*folders) if folders else reader.parquet().limit(0)
+        return rows.drop(_WRITE)
 
     def size(self, batches: Sequence[int]) -> int:
-        """The stored bytes of the given batches."""
-        return sum(Location(self._spark, self._folder(batch)).size() for batch in batches)
+        """The stored bytes of the given committed batches."""
+        return sum(Location(self._spark, folder).size() for folder in self._folders(batches))
+
+    def _commit(self, batch: int, write_id: str) -> None:
+        Location(self._spark, self._path, "_commits", f"{batch}-{write_id}").touch()
 
-    def _write(self, batch: int, rows: DataFrame) -> None:
-        """Fill an uncommitted batch's folder, in place of whatever a stopped job left there."""
-        rows.to(self._schema).write.parquet(self._folder(batch), mode="overwrite")
+    def _commits(self) -> dict[int, str]:
+        """The write that each committed batch came from."""
+        markers = (name.split("-") for name in Location(self._spark, self._path, "_commits").names())
+        return {int(batch): write_id for batch, write_id in markers}
 
-    def _marker(self, batch: int) -> Location:
-        return Location(self._spark, self._path, "_commits", str(batch))
+    def _folders(self, batches: Sequence[int] | None) -> list[str]:
+        commits = self._commits()
+        return [self._folder(batch, commits[batch]) for batch in (commits if batches is None else batches)]
 
-    def _folder(self, batch: int) -> str:
-        return join_path(self._path, f"{BATCH}={batch}")
+    def _folder(self, batch: int, write_id: str) -> str:
+        return join_path(self._path, f"{_WRITE}={write_id}", f"{BATCH}={batch}")
 
 
 class KeyedTable:

@@ -12,7 +12,7 @@ from licentia.operators.sequences import latest, with_previous
 from licentia.plans.history.updates import UPDATE_ORDER, is_usable_update
 from licentia.plans.quality.values import rejection_reason
 from licentia.plans.registry.cleaning import LICENSE_SPEC, attach_owners
-from licentia.sources.batch_tables import BatchLog, KeyedTable
+from licentia.sources.batch_tables import REMOVED, BatchLog, KeyedTable
 from licentia.streaming.job import StreamJob, commit
 from licentia.streaming.repeats import each_once
 
@@ -128,10 +128,9 @@ class QualityWindows(_RunningTotals):
 class StatusChanges(StreamJob):
     """The status transitions of every license, in the order in which they really happened.
 
-    A late update can create, alter or cancel transitions, so each batch replaces those of the
-    licenses that it touches, working from a stored log of their statuses. (A license that has had
-    two statuses always keeps some transition.) No history is held in stream state, so it may be of
-    any length.
+    A late update can create, alter or cancel the transitions after it. So each batch judges a
+    license's updates again from its earliest new one on, working from a stored log of statuses. No
+    history is held in stream state, so it may be of any length.
     """
 
     def __init__(self, updates: DataFrame, root: str):
@@ -147,25 +146,36 @@ class StatusChanges(StreamJob):
             "update_id bigint, license_id int, updated_at timestamp_ntz, previous_update_id bigint,"
             " old_status string, new_status string"
         )
-        self._transitions = KeyedTable(self.spark, self.path("transitions"), schema, ["license_id"])
+        self._transitions = KeyedTable(self.spark, self.path("transitions"), schema, ["update_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         commit(self._statuses.append, number, batch)
-        touched = self._statuses.read([number]).select("license_id").distinct()
-        found = status_transitions(skew_join(self._statuses.read(), touched, ["license_id"], "semi"))
-        self._transitions.upsert(number, found)
+        steps = _status_steps(_affected_statuses(self._statuses.read(), self._statuses.read([number])))
+        self._transitions.upsert(number, steps.withColumn(REMOVED, F.col("old_status") == F.col("new_status")))
 
     def result(self) -> DataFrame:
         return self._transitions.read()
 
 
-def status_transitions(statuses: DataFrame) -> DataFrame:
-    """The updates whose ``status`` differs from that of their license's update before."""
+def _affected_statuses(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Each license's ``known`` statuses from its earliest ``new`` one on, and the last one before those."""
+    moment = F.struct(*UPDATE_ORDER)
+    touched = new.groupBy("license_id").agg(F.min(moment).alias("since"))
+    return (
+        skew_join(known, touched, ["license_id"])
+        .groupBy("license_id", F.when(moment >= F.col("since"), F.col("update_id")))
+        .agg(latest(UPDATE_ORDER, ["status"]).alias("last"))
+        .select("license_id", "last.*")
+    )
+
+
+def _status_steps(statuses: DataFrame) -> DataFrame:
+    """Each update but a license's first, with its ``new_status`` and the ``old_status`` of the update before."""
     hour = hour_start(F.col("updated_at"))
     # Many updates carry the stroke of midnight, so ties on the hour are cut further by id.
     id_range = F.when(F.col("updated_at") == hour, F.shiftright("update_id", 16)).otherwise(2**62)
     ordered = with_previous(statuses, ["license_id"], UPDATE_ORDER, ["status"], block=F.struct(hour, id_range))
-    return ordered.where(F.col("status") != F.col("previous.status")).select(
+    return ordered.where(F.col("previous").isNotNull()).select(
         "update_id",
         "license_id",
         "updated_at",

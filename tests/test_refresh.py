@@ -218,12 +218,13 @@ def test_command_line_stores_the_result_of_a_named_query(spark, awkward_dir, roo
     assert json.loads(capsys.readouterr().out)["rows"] == spark.read.parquet(root).count() == 17
 
 
-def test_a_query_builds_on_its_store_and_replaces_its_output_only_if_told_to(spark, awkward_dir, empty_dir, tmp_path):
-    output = str(tmp_path / "result")
-    command = ["query", "approx_daily_distinct", "--output", output, "--store", str(tmp_path / "store"), "--data"]
-    assert main([*command, awkward_dir], spark) == 0
-    first = bag(spark.read.parquet(output))
+def test_a_query_builds_on_its_store_and_never_replaces_an_output(spark, awkward_dir, empty_dir, tmp_path):
+    def run(data_dir: str, name: str) -> Counter:
+        locations = ["--data", data_dir, "--output", str(tmp_path / name), "--store", str(tmp_path / "store")]
+        assert main(["query", "approx_daily_distinct", *locations], spark) == 0
+        return bag(spark.read.parquet(str(tmp_path / name)))
+
+    first = run(awkward_dir, "first")
+    assert first and run(empty_dir, "second") == first
     with pytest.raises(SPARK_FAILURES, match="PATH_ALREADY_EXISTS"):
-        main([*command, empty_dir], spark)
-    assert main([*command, empty_dir, "--replace"], spark) == 0
-    assert first and bag(spark.read.parquet(output)) == first
+        run(empty_dir, "first")

@@ -67,7 +67,7 @@ def test_a_table_is_rewritten_only_once_its_changes_are_large(spark, tmp_path):
     table.replace(0, rows(50_000, 0))
     for batch, count in enumerate([1, 1, 30_000, 1], start=1):
         table.upsert(batch, rows(count, batch))
-    assert sorted(folder.name for folder in tmp_path.glob("snapshots/batch=*")) == ["batch=0", "batch=4"]
+    assert sorted(folder.name for folder in tmp_path.glob("snapshots/*/batch=*")) == ["batch=0", "batch=4"]
     assert bag(table.read(), "value") == {(0,): 20_000, (3,): 29_999, (4,): 1}
 
 

@@ -56,7 +56,12 @@ LINE_BY_LINE = Dialect(
 )
 
 
+def first_line(text: Column) -> Column:
+    """The first non-empty line, or '' if there is none."""
+    return F.substring_index(F.substring_index(F.ltrim(text, F.lit("\r\n")), "\n", 1), "\r", 1)
+
+
 def header_fields(text: Column) -> Column:
     """The untrimmed fields of the first non-empty line; an empty array if there is no such line."""
-    line = F.substring_index(F.substring_index(F.ltrim(text, F.lit("\r\n")), "\n", 1), "\r", 1)
+    line = first_line(text)
     return F.when(line != "", MULTILINE.values(line)).otherwise(F.array().cast("array<string>"))

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from licentia.functions.csv_text import first_line
 from licentia.model import ACCOUNT, CLEAN_LICENSES, CLEAN_OWNERS, EXPORT_DATE, LICENSES, MERGED, OWNERS
 from licentia.operators.inference import SPARK_TYPES, infer_types
 from licentia.operators.joins import skew_join
@@ -22,6 +23,7 @@ from licentia.plans.refresh.datasets import audit_datasets, write_datasets
 from licentia.session import concurrently, report_frame
 from licentia.sources.csv_documents import select_records
 from licentia.sources.filesystem import join_path
+from licentia.sources.scratch import materialize
 
 OK = "ok"
 RUN_SCHEMA = (
@@ -88,13 +90,14 @@ def run_report(spark: SparkSession, runs: list[DayRun]) -> DataFrame:
 def _examine(files: DataFrame) -> dict[tuple[date, str], _Export]:
     """Sum up the files by day and dataset. What is collected is one row per day and column at most."""
     owner_keys = select_records(split_export(files, OWNERS), DIALECTS[OWNERS], [ACCOUNT], keep=[EXPORT_DATE])
+    header_lines = materialize(files.withColumn("content", first_line(F.col("content"))), "header-lines")
     columns = (
-        header_names(files)
+        header_names(header_lines)
         .groupBy(EXPORT_DATE, "dataset", "column_name")
         .agg(F.min(F.struct("position", "raw_header")).alias("leftmost"), F.bool_or("collides").alias("collides"))
     )
     summaries = [
-        required_column_check(files).groupBy(EXPORT_DATE, "dataset").agg(F.bool_and("passed")),
+        required_column_check(header_lines).groupBy(EXPORT_DATE, "dataset").agg(F.bool_and("passed")),
         columns,
         split_export(files, LICENSES).groupBy(EXPORT_DATE).agg(F.bool_or("malformed")),
         infer_types(owner_keys, [EXPORT_DATE], ACCOUNT).drop("value_count"),

@@ -30,7 +30,8 @@ class Replay:
         wave = F.coalesce(*(F.when(period, index) for index, period in enumerate(time_slices(table, arrival, waves))))
         table.withColumn(_WAVE, wave).write.parquet(self._staging, partitionBy=_WAVE)
         staged = Location(self._spark, self._staging)
-        self._pending = [index for index in range(waves) if f"{_WAVE}={index}" in staged.names()]
+        filled = staged.names()
+        self._pending = [index for index in range(waves) if f"{_WAVE}={index}" in filled]
         self.size = staged.size()
 
         Location(self._spark, self._inbox).make_folder()

@@ -72,6 +72,16 @@ def test_readers_get_the_latest_good_day_with_nulls_for_the_columns_it_lacks(spa
     }
 
 
+def test_columns_with_empty_or_punctuated_headers_pass_through(spark, tmp_path):
+    contents = {OWNERS: GOOD_OWNERS, LICENSES: "LICENSE ID,ACCOUNT NUMBER,No. (old),`x`,\n1,7,a,b,c\n1,7,a,b,d\n"}
+    files = (
+        {"file_id": number, "dataset": dataset, EXPORT_DATE: july(1), "file_name": "a.csv", "content": content}
+        for number, (dataset, content) in enumerate(contents.items())
+    )
+    runs = queries.daily_refresh_runs(spark, write_tables(tmp_path, export_files=files))
+    assert bag(runs) == {(july(1), "ok", 3, 2, 4, 0, 9): 1}
+
+
 def test_command_line_reports_the_runs_and_the_release(spark, tmp_path, capsys):
     contents = [(1, OWNERS, GOOD_OWNERS), (1, LICENSES, GOOD_LICENSES), (2, OWNERS, GOOD_OWNERS)]
     files = (

@@ -5,9 +5,11 @@ adaptive execution can measure and split. Use :func:`fan_out_join` where both si
 its work is the product of the two, which adaptive execution doesn't see.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import eq
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from licentia.functions.columns import all_present, column
@@ -21,6 +23,8 @@ _FEWEST_CELLS = 8
 _CELLS_PER_PARTITION = 32
 # Bounds the broadcast. Any further key is joined in one piece, and has under 0.01% of the work.
 _MOST_HOT_KEYS = 10_000
+# With more rows than this on both sides, a key's input no longer tells Spark how much work it is.
+_FEW_PARTNERS = 8
 
 _RIGHT = "__right_"
 _MATCHED = "__matched"
@@ -28,6 +32,13 @@ _LEFT_PARTS, _RIGHT_PARTS = "__left_parts", "__right_parts"
 _LEFT_PART, _RIGHT_PART = "__left_part", "__right_part"
 
 
+class _Grids(NamedTuple):
+    """The hot keys with their numbers of parts, and whether any has many rows on both sides."""
+
+    by_key: DataFrame
+    multiplying: bool
+
+
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` as a grouping compares them, null equal to null, keeping the left key columns.
 
@@ -37,9 +48,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     qualifies. An inner join is split on both sides; 'left', 'semi' and 'anti' only on the left, so
     give those a right side with few rows per key.
     """
-    renamed = {key: _RIGHT + key for key in keys}
-    matches = [column(key).eqNullSafe(column(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return _join(left, right, keys, how, lambda ours, theirs: ours.eqNullSafe(theirs))
 
 
 def fan_out_join(
@@ -61,9 +70,7 @@ def fan_out_join(
     if grids is None:
         return _join_distinct(left, right, keys, how)
 
-    hot, small = (
-        [skew_join(side, F.broadcast(grids), keys, kind) for side in (left, right)] for kind in ("semi", "anti")
-    )
+    hot, small = ([skew_join(side, grids.by_key, keys, kind) for side in (left, right)] for kind in ("semi", "anti"))
     of_hot_keys = _join_on_grids(*(side.distinct() for side in hot), keys, how, grids)
     return _join_distinct(*small, keys, how).union(of_hot_keys)
 
@@ -107,54 +114,70 @@ def stack(*parts: DataFrame) -> DataFrame:
     return first
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equal: Callable[[Column, Column], Column] = eq
+) -> DataFrame:
+    """Join on ``keys``, keeping the left ones. With plain equality, a partitioning by those keys is reused."""
+    renamed = {key: _RIGHT + key for key in keys}
+    matches = [equal(column(key), column(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> _Grids | None:
     """The keys with the most work, each with the number of parts for either side; None if no key is hot.
 
     The parts are in proportion to the two sides' rows, which copies the fewest rows. A right side
     with one row or none is never cut.
     """
-    spark = left.sparkSession
     key_columns = [column(key) for key in keys]
     sides = stack(left.select(*key_columns, F.lit(1).alias(_LEFT_PART)), right.select(*key_columns))
     ours, theirs = (F.greatest(rows, F.lit(1.0)) for rows in (F.count(_LEFT_PART), F.count("*") - F.count(_LEFT_PART)))
-    most_cells = _CELLS_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS))
+    most_cells = _CELLS_PER_PARTITION * _shuffle_partitions(left)
     cells = F.least(F.ceil(ours * theirs / HOT_ROWS * _FEWEST_CELLS), F.lit(most_cells))
     left_parts = F.least(F.ceil(F.sqrt(cells * ours / theirs)), cells)
     grids = (
         sides.groupBy(*key_columns)
         .agg(
             (ours * theirs).alias("__work"),
+            (F.least(ours, theirs) > _FEW_PARTNERS).alias("__multiplying"),
             left_parts.cast("int").alias(_LEFT_PARTS),
             F.least(F.ceil(cells / left_parts), theirs).cast("int").alias(_RIGHT_PARTS),
         )
         .where(F.col("__work") > HOT_ROWS)
         .orderBy(F.desc("__work"))
         .limit(_MOST_HOT_KEYS)
-        .drop("__work")
     )
     found = grids.toArrow()
-    return spark.createDataFrame(found, grids.schema) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    by_key = left.sparkSession.createDataFrame(found, grids.schema).drop("__work", "__multiplying")
+    return _Grids(F.broadcast(by_key), any(found["__multiplying"].to_pylist()))
 
 
 def _join_distinct(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join the distinct rows of two sides without hot keys. Both steps use one partitioning by key."""
-    left, right = (side.repartition(*map(column, keys)).distinct() for side in (left, right))
-    renamed = {key: _RIGHT + key for key in keys}
-    matches = [column(key) == column(other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return _join(*(side.repartition(*map(column, keys)).distinct() for side in (left, right)), keys, how)
 
 
-def _join_on_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame) -> DataFrame:
+def _join_on_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: _Grids) -> DataFrame:
     """Join cell by cell. A key without a grid is a single cell."""
-    left = _salted(left, grids, keys, (_LEFT_PARTS, _LEFT_PART), (_RIGHT_PARTS, _RIGHT_PART))
-    right = _salted(right, grids, keys, (_RIGHT_PARTS, _RIGHT_PART), (_LEFT_PARTS, _LEFT_PART))
+    left = _salted(left, grids.by_key, keys, (_LEFT_PARTS, _LEFT_PART), (_RIGHT_PARTS, _RIGHT_PART))
+    right = _salted(right, grids.by_key, keys, (_RIGHT_PARTS, _RIGHT_PART), (_LEFT_PARTS, _LEFT_PART))
     right = right.drop(_LEFT_PARTS, _RIGHT_PARTS).withColumn(_MATCHED, F.lit(True))
+    cell = [*keys, _LEFT_PART, _RIGHT_PART]
+    if grids.multiplying:
+        # Left to itself, Spark would broadcast a small input or merge its partitions, and so undo the salting.
+        sides = (side.repartition(_shuffle_partitions(left), *map(column, cell)) for side in (left, right))
+        joined = _join(*sides, cell, how)
+    else:
+        joined = skew_join(left, right, cell, how)
     # A key whose right side was cut does have partners, even if one of its cells has none.
-    return (
-        skew_join(left, right, [*keys, _LEFT_PART, _RIGHT_PART], how)
-        .where(F.col(_MATCHED) | (F.col(_RIGHT_PARTS) == 1))
-        .drop(_MATCHED, _LEFT_PARTS, _RIGHT_PARTS, _LEFT_PART, _RIGHT_PART)
-    )
+    wanted = joined.where(F.col(_MATCHED) | (F.col(_RIGHT_PARTS) == 1))
+    return wanted.drop(_MATCHED, _LEFT_PARTS, _RIGHT_PARTS, _LEFT_PART, _RIGHT_PART)
 
 
 def _salted(

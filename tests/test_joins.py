@@ -60,11 +60,13 @@ def test_each_left_row_appears_once_per_partner_and_at_least_once(spark, left, r
 
 
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(30_000, 60), (60, 30_000), (1_400, 1_400)])
-def test_no_task_gets_much_of_a_key_that_gives_nearly_all_rows(spark, left_rows, right_rows):
+@pytest.mark.parametrize("session_settings", [NO_BROADCAST, {}], ids=["shuffled", "as Spark chooses"])
+def test_no_task_gets_much_of_a_key_that_gives_nearly_all_rows(spark, left_rows, right_rows, session_settings):
     def side(hot_rows: int, name: str):
-        return spark.range(1 - hot_rows, 1 + 2 * hot_rows).toDF(name).withColumn("key", F.greatest(name, F.lit(0)))
+        rows = spark.range(1 - hot_rows, 1 + 2 * hot_rows, numPartitions=1).toDF(name)
+        return rows.withColumn("key", F.greatest(name, F.lit(0)))
 
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, session_settings):
         joined = left_join(side(left_rows, "a"), side(right_rows, "b"), ["key"])
         rows_per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == left_rows * right_rows + 2 * left_rows

@@ -3,15 +3,14 @@
 Both take a logarithmic number of steps, and store each step's result in the shared scratch folder.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from licentia.operators.joins import fan_out_join, skew_join, stack
 from licentia.sources.scratch import materialize
 
+_ENDS = (("source", "target"), ("target", "source"))
+
 
 def star_edges(memberships: DataFrame, node: str) -> DataFrame:
     """Edges that connect all nodes which agree in the other columns, without listing their pairs.
@@ -24,17 +23,16 @@ def star_edges(memberships: DataFrame, node: str) -> DataFrame:
     return spokes.select(F.col(node).alias("source"), "target")
 
 
-def connected_components(edges: DataFrame, remnant_edges: int = 250_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is connected to another, with the smallest node of its group as ``component``.
 
-    The graph is contracted step by step. In each step every node takes the name of one of its
-    neighbours, or keeps its own, by a fresh random ranking; equal names become one node. A
+    The graph is contracted step by step until no edge is left. In each step every node takes the name
+    of a node near it, or keeps its own, by a fresh random ranking; equal names become one node. A
     constant share of the nodes goes in each step, and finished components cost nothing further.
-    Once a step leaves at most ``remnant_edges``, one task joins those up, which saves the last steps.
     """
     renamings = []
     edges = materialize(_simple(edges), "edges")
-    while not renamings or edges.count() > remnant_edges:
+    while not renamings or not edges.isEmpty():
         renaming = materialize(_choose_names(edges, len(renamings)), "renaming")
         renamings.append(renaming)
         for end in ("source", "target"):
@@ -42,10 +40,9 @@ def connected_components(edges: DataFrame, remnant_edges: int = 250_000) -> Data
             edges = renamed.drop("node").withColumnRenamed("name", end)
         edges = materialize(_simple(edges), "edges")
 
-    names = materialize(_name_remnant(edges), "remnant")
+    names = renamings.pop()
     for earlier in reversed(renamings):
-        followed = skew_join(earlier, names.toDF("name", "final"), ["name"], "left")
-        names = followed.select("node", F.coalesce("final", "name").alias("name"))
+        names = _followed(earlier, names)
     names = materialize(names, "components")
     smallest = names.groupBy("name").agg(F.min("node").alias("component"))
     return skew_join(names, smallest, ["name"]).select("node", "component")
@@ -82,36 +79,21 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_names(edges: DataFrame, step: int) -> DataFrame:
-    """Give each ``node`` the ``name`` of its top-ranked neighbour, counting itself in every second step.
+    """Let each ``node`` choose the top-ranked of itself and its neighbours. Its ``name`` is that one's choice.
 
-    Without itself, all the leaves around a hub merge at once. With itself, two nodes can't go on
-    swapping names forever.
+    Nodes with more neighbours rank higher, by powers of four, so that all leaves around a hub merge
+    at once. Among the rest a hash decides, so that no numbering of a chain makes it slow.
     """
-    offers = [("source", "target"), ("target", "source")]
-    if step % 2:
-        offers += [("source", "source"), ("target", "target")]
-    choices = F.array(*(F.struct(F.col(node).alias("node"), F.col(name).alias("name")) for node, name in offers))
-    ranked = F.struct(F.xxhash64(F.lit(step), "name"), "name")
-    return edges.select(F.inline(choices)).groupBy("node").agg(F.min(ranked)["name"].alias("name"))
-
-
-def _name_remnant(edges: DataFrame) -> DataFrame:
-    """Give the connected ``node`` values of a small graph one common ``name``, by union-find."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            kind = batch["source"].type
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist(), strict=True):
-                parents[root(source)] = root(target)
-        if nodes := list(parents):
-            yield pa.record_batch({"node": pa.array(nodes, kind), "name": pa.array(map(root, nodes), kind)})
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "name").schema)
+    both_ways = F.array(*(F.struct(F.col(one).alias("node"), F.col(other).alias("name")) for one, other in _ENDS))
+    offers = edges.select(F.inline(both_ways))
+    rank = F.struct(-F.floor(F.log(4.0, F.col("count") * 2)), F.xxhash64(F.lit(step), "name"), "name").alias("rank")
+    ranks = offers.groupBy("name").count().select("name", rank)
+    choices = stack(skew_join(offers, ranks, ["name"]), ranks.withColumn("node", F.col("name")))
+    chosen = choices.groupBy("node").agg(F.min("rank")["name"].alias("name"))
+    return _followed(chosen, chosen)
+
+
+def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two renamings in a row. A ``name`` that the second doesn't list as a ``node`` stays."""
+    followed = skew_join(first, second.toDF("name", "final"), ["name"], "left")
+    return followed.select("node", F.coalesce("final", "name").alias("name"))

@@ -3,9 +3,9 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
-import pytest
-
+from licentia.operators import graph
 from licentia.operators.graph import connected_components, shortest_paths, star_edges
 from tests.support import bag, frame
 
@@ -34,16 +34,22 @@ def odd_edges() -> list[tuple[str, str]]:
     return [*chain, *hub, *tangle, ("alone", "alone"), ("a", "b"), ("a", "b")]
 
 
-@pytest.mark.parametrize("remnant_edges", [0, 100, 10_000])
-def test_components_are_named_after_their_smallest_node(spark, remnant_edges):
+def test_components_are_named_after_their_smallest_node(spark):
     edges = odd_edges()
     smallest = {}
     for node, other in depths(edges + [edge[::-1] for edge in edges]):
         smallest[node] = min(smallest.get(node, node), other)
-    found = connected_components(frame(spark, "source string, target string", *edges), remnant_edges)
+    found = connected_components(frame(spark, "source string, target string", *edges))
     assert bag(found) == Counter(smallest.items())
 
 
+def test_a_hub_and_its_leaves_are_joined_in_one_step(spark):
+    edges = spark.range(1, 20_000).selectExpr("id AS source", "20000L AS target")
+    with patch.object(graph, "_choose_names", wraps=graph._choose_names) as steps:
+        assert bag(connected_components(edges), "component") == {(1,): 20_000}
+    assert steps.call_count == 1
+
+
 def test_shortest_paths_have_no_depth_limit_and_end_in_rings(spark):
     edges = odd_edges()
     expected = Counter((*ends, depth) for ends, depth in depths(edges).items())

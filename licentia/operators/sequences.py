@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from licentia.operators.joins import skew_join
+from licentia.operators.ordering import numbered
 
 
 def latest(order: Sequence[str], values: Sequence[str]) -> Column:
@@ -16,29 +17,15 @@ def latest(order: Sequence[str], values: Sequence[str]) -> Column:
     return F.max(F.struct(*order, *values))
 
 
-def with_previous(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], block: Column
-) -> DataFrame:
+def with_previous(events: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``previous``: the ``order`` and ``values`` of the key's preceding event; null for its first.
 
-    This is ``lag`` without a window over the whole key. ``block`` cuts a key's events into stretches
-    and must never fall as ``order`` rises. Each stretch is sorted on its own, and its first event
-    takes the last one of the stretch before.
+    This is ``lag`` without a window over the whole key. All events are numbered in one distributed
+    sort, which cuts a large key wherever its events crowd, and each is joined to the number before.
     """
-    stretch = [*keys, "block"]
-    blocked = events.withColumn("block", block)
-    handed_over = (
-        blocked.groupBy(*stretch)
-        .agg(latest(order, values).alias("last"))
-        .select(*stretch, F.lag("last").over(Window.partitionBy(*keys).orderBy("block")).alias("handed_over"))
-        .where(F.col("handed_over").isNotNull())
-    )
-    within = F.lag(F.struct(*order, *values)).over(Window.partitionBy(*stretch).orderBy(*order))
-    return (
-        skew_join(blocked, handed_over, stretch, "left")
-        .withColumn("previous", F.coalesce(within, F.col("handed_over")))
-        .drop("block", "handed_over")
-    )
+    counted = numbered(events, *keys, *order)
+    offers = counted.select(*keys, (F.col("number") + 1).alias("number"), F.struct(*order, *values).alias("previous"))
+    return skew_join(counted, offers, [*keys, "number"], "left").drop("number")
 
 
 def time_slices(rows: DataFrame, moment: str, slices: int) -> list[Column]:

@@ -1,15 +1,15 @@
 """Learning wards from positions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from licentia.operators.centres import nearest_centre
 from licentia.operators.cleaning import of_distinct_rows
 from licentia.operators.counting import commonest
-from licentia.operators.joins import skew_join
+from licentia.operators.joins import skew_join, stack
 from licentia.plans.reports.places import PLACE, located
 from licentia.sources.scratch import materialize
 
-_MOST_CENTRES = 1024
 _CELL_DEGREES = (0.016, 0.004, 0.001)
 _FEWEST_VOTES = 4
 _HOLD_OUT_EVERY = 5
@@ -39,32 +39,20 @@ def impute_wards(licenses: DataFrame) -> DataFrame:
 def predict_wards(training: DataFrame, places: DataFrame) -> DataFrame:
     """Add ``predicted_ward`` to distinct places, learning from places whose ``ward`` is known.
 
-    The first guess is the ward with the nearest median position, among the largest wards. Training
-    places in the same grid cell that got the same guess then overrule it by vote, in the finest cell
-    with enough of them. So borders take their true shape wherever there is data, and a ward too
-    small to be a first guess is still predicted where it lies.
+    The first guess is the ward with the nearest median position. Training places in the same grid
+    cell that got the same guess then overrule it by vote, in the finest cell with enough of them.
+    So borders take their true shape wherever there is data.
     """
-    centres = (
-        training.groupBy("ward")
-        .agg(F.count("*").alias("size"), *(F.approx_percentile(axis, 0.5).alias(axis) for axis in PLACE))
-        .orderBy(F.desc("size"), "ward")
-        .limit(_MOST_CENTRES)
-        .agg(F.collect_list(F.struct("ward", *PLACE)))
-    )
-
-    def distance(centre: Column) -> Column:
-        return F.struct(F.hypot(*(F.col(axis) - centre[axis] for axis in PLACE)), centre["ward"].alias("ward"))
+    centres = training.groupBy("ward").agg(*(F.approx_percentile(axis, 0.5).alias(axis) for axis in PLACE))
+    nearest = nearest_centre(stack(training, places), centres, PLACE, "ward")
+    guesses = materialize(nearest.withColumnRenamed("ward", "guess"), "guesses")
 
     def in_cells(rows: DataFrame) -> DataFrame:
         cells = (
             F.struct(F.lit(size).alias("size"), *(F.floor(F.col(axis) / size).alias(axis) for axis in PLACE))
             for size in _CELL_DEGREES
         )
-        return (
-            rows.withColumn("centres", centres.scalar())
-            .withColumn("guess", F.array_min(F.transform("centres", distance))["ward"])
-            .withColumn("cell", F.explode(F.array(*cells)))
-        )
+        return rows.join(guesses, list(PLACE), "left").withColumn("cell", F.explode(F.array(*cells)))
 
     verdicts = (
         in_cells(training)

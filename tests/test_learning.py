@@ -87,6 +87,18 @@ def test_a_ward_that_surrounds_another_is_learned(spark):
     assert fmean(row.predicted_ward == wards[row[:2]] for row in predicted) > 0.9
 
 
+def test_thousands_of_small_wards_are_all_predicted(spark):
+    random = Random(2)
+    rows = [
+        (38 + ward // 50 * 0.05 + random.uniform(0, 0.01), -101 + ward % 50 * 0.05 + random.uniform(0, 0.01), ward)
+        for _ in range(5)
+        for ward in range(2000)
+    ]
+    schema = "latitude double, longitude double, ward int"
+    training, held_out = frame(spark, schema, *rows[2000:]), frame(spark, schema, *rows[:2000])
+    assert bag(predict_wards(training, held_out.drop("ward"))) == bag(held_out)
+
+
 def test_held_out_wards_influence_no_prediction(spark, awkward_dir):
     licenses = cleaned_licenses(spark, awkward_dir)
     before = impute_wards(licenses)

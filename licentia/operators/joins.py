@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from licentia.functions.columns import all_present, column
 from licentia.session import SHUFFLE_PARTITIONS
+from licentia.sources.scratch import materialize
 
 # A key is hot if it gives more joined rows than this.
 HOT_ROWS = 32_768
@@ -21,8 +22,8 @@ HOT_ROWS = 32_768
 _FEWEST_CELLS = 8
 # Cells are hashed to partitions. This many per partition load them evenly, so no key needs more.
 _CELLS_PER_PARTITION = 32
-# Bounds the broadcast. Any further key is joined in one piece, and has under 0.01% of the work.
-_MOST_HOT_KEYS = 10_000
+# Up to this many hot keys are broadcast. More are kept as a table and joined like any other.
+_BROADCAST_KEYS = 10_000
 # With more rows than this on both sides, a key's input no longer tells Spark how much work it is.
 _FEW_PARTNERS = 8
 
@@ -86,11 +87,14 @@ def coalescing_merge(
 ) -> DataFrame:
     """:func:`left_join`, where a column that both sides have is the left value unless that is null.
 
+    A shared column keeps the left side's type; a right value that doesn't fit that type fills nothing.
     The columns are the keys, the shared ones, the left side's own and the right side's own. If
     ``count_filled_as`` is given, a last column of that name counts the nulls that were filled.
     """
-    right_names = set(right.columns)
-    shared = [name for name in left.columns if name in right_names and name not in keys]
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    shared = [name for name in left.columns if name in right_types and name not in keys]
+    unlike = [name for name in shared if left_types[name] != right_types[name]]
+    right = right.withColumns({name: column(name).try_cast(left_types[name]) for name in unlike})
     own = [name for name in (*left.columns, *right.columns) if name not in shared and name not in keys]
     right = right.withColumnsRenamed({name: _RIGHT + name for name in shared})
     joined = fan_out_join(left, right, keys, "left", distinct)
@@ -128,7 +132,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> _Grids | None:
-    """The keys with the most work, each with the number of parts for either side; None if no key is hot.
+    """Every hot key, with the number of parts for either side; None if no key is hot.
 
     The parts are in proportion to the two sides' rows, which copies the fewest rows. A right side
     with one row or none is never cut.
@@ -148,13 +152,15 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> _G
             F.least(F.ceil(cells / left_parts), theirs).cast("int").alias(_RIGHT_PARTS),
         )
         .where(F.col("__work") > HOT_ROWS)
-        .orderBy(F.desc("__work"))
-        .limit(_MOST_HOT_KEYS)
+        .drop("__work")
     )
-    found = grids.toArrow()
+    found = grids.limit(_BROADCAST_KEYS + 1).toArrow()
     if not found.num_rows:
         return None
-    by_key = left.sparkSession.createDataFrame(found, grids.schema).drop("__work", "__multiplying")
+    if found.num_rows > _BROADCAST_KEYS:
+        stored = materialize(grids, "hot-keys")
+        return _Grids(stored.drop("__multiplying"), not stored.where("__multiplying").isEmpty())
+    by_key = left.sparkSession.createDataFrame(found, grids.schema).drop("__multiplying")
     return _Grids(F.broadcast(by_key), any(found["__multiplying"].to_pylist()))
 
 
@@ -187,7 +193,7 @@ def _salted(
     (own_parts, own_part), (other_parts, other_part) = own, other
     row_hash = F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind))
     return (
-        skew_join(rows, F.broadcast(grids), keys, "left")
+        skew_join(rows, grids, keys, "left")
         .fillna(1, [own_parts, other_parts])
         .withColumn(own_part, F.when(F.col(own_parts) > 1, F.pmod(row_hash, F.col(own_parts))).otherwise(0).cast("int"))
         .withColumn(other_part, F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)))

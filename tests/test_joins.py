@@ -45,11 +45,14 @@ def test_salting_changes_no_row_whichever_side_is_hot(spark, tiny_cells, how, di
 
 
 @pytest.mark.parametrize("distinct", [False, True])
-def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(spark, tiny_cells, monkeypatch, distinct):
-    monkeypatch.setattr(joins, "_MOST_HOT_KEYS", 2)
+def test_more_hot_keys_than_are_broadcast_are_all_salted(spark, tiny_cells, monkeypatch, distinct):
+    monkeypatch.setattr(joins, "_BROADCAST_KEYS", 2)
     rows = [(str(key), n) for key in range(6) for n in range(key + 3)]
     sides = frame(spark, "key string, a int", *rows), frame(spark, "key string, b int", *rows)
     assert bag(left_join(*sides, ["key"], distinct)) == nested_loops(rows, rows, "left")
+    assert joins._hot_key_grids(*sides, ["key"]).by_key.count() == 6
+    with settings(spark, NO_BROADCAST):
+        assert "Broadcast" not in plan_of(left_join(*sides, ["key"], distinct))
 
 
 @examples(max_examples=10, deadline=None)
@@ -115,6 +118,12 @@ def test_merge_fills_only_nulls_and_orders_its_columns(spark):
     )
 
 
+def test_a_shared_column_keeps_its_type_whatever_the_other_side_holds(spark):
+    left = frame(spark, "key int, ward int", (1, None), (2, None))
+    merged = coalescing_merge(left, frame(spark, "key int, ward string", (1, "n/a"), (2, "7")), ["key"])
+    assert merged.dtypes == left.dtypes and bag(merged) == Counter([(1, None), (2, 7)])
+
+
 def test_stacking_matches_columns_by_name(spark):
     stacked = stack(frame(spark, "a int, b int", (1, 2)), frame(spark, "c int, a int", (3, 4)))
     assert bag(stacked) == Counter([(1, 2, None), (4, None, 3)])

@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from licentia.operators.joins import skew_join
-from licentia.sources.scratch import materialize_all
+from licentia.operators.joins import fan_out_join, skew_join, stack
+from licentia.sources.scratch import materialize, materialize_all
 
 # A frequent-items sketch with this many slots overcounts by at most 3.5 / slots of the rows.
 _SKETCH_SLOTS = 4096
@@ -26,25 +26,36 @@ def count_union(links: DataFrame, members: DataFrame, via: str, member: str) ->
     ``links`` ties groups (its other columns) to sets (``via``), and ``members`` lists each set's
     ``member`` values. Any further column of ``members`` gets a count for each of its values. The
     result has the group's columns, those further columns, the count as ``members``, and one of the
-    members as ``example``. Both inputs may repeat rows.
+    members as ``example``. Both inputs may repeat rows; ``members`` holds no nulls.
 
-    Joining the two tables would copy a giant set for every group linked to it. Instead a group's
-    largest set is counted by its size alone, and only the other sets are searched for what they add.
+    Joining the two tables would copy a giant set for every group linked to it. Instead, members that
+    lie in one set only are counted per set and added up, and so are the shared members of the set that
+    has the most. Only the other sets' shared members are listed, in a salted join, to see what they add.
     """
     scope = [name for name in members.columns if name not in (via, member)]
     group = [*(name for name in links.columns if name != via), *scope]
     links, members = materialize_all(links=links.distinct(), members=members.distinct())
+    in_several = members.groupBy(*scope, member).count().where(F.col("count") > 1)
+    shared = materialize(skew_join(members, in_several, [*scope, member], "semi"), "shared")
 
-    sizes = members.groupBy(via, *scope).agg(F.count("*").alias("members"), F.min(member).alias("example"))
-    linked = skew_join(links, sizes, [via])
-    largest = linked.groupBy(*group).agg(F.max(F.struct("members", via, "example")).alias("largest"))
+    sizes = (
+        stack(members, shared.select(via, *scope, F.lit(True).alias("shared")))
+        .groupBy(via, *scope)
+        .agg(F.count(member).alias("size"), F.count("shared").alias("shared"), F.min(member).alias("example"))
+    )
+    linked = materialize(skew_join(links, sizes, [via]), "linked")
+    counted = linked.groupBy(*group).agg(
+        (F.sum(F.col("size") - F.col("shared")) + F.max("shared")).alias("members"),
+        F.min("example").alias("example"),
+        F.max(F.struct("shared", via))[via].alias("largest"),
+    )
 
-    smaller = skew_join(linked.select(*group, via), largest, group).where(F.col(via) != F.col("largest")[via])
-    offered = skew_join(smaller, members, [via, *scope]).select(*group, F.col("largest")[via].alias(via), member)
-    added = skew_join(offered.distinct(), members, [via, *scope, member], "anti")
+    smaller = skew_join(linked.where("shared > 0").select(*group, via), counted.select(*group, "largest"), group)
+    offered = fan_out_join(smaller.where(F.col(via) != F.col("largest")), shared, [via, *scope])
+    candidates = offered.select(*group, F.col("largest").alias(via), member)
+    added = skew_join(candidates, shared, [via, *scope, member], "anti").distinct()
     return (
-        largest.select(*group, "largest.members", "largest.example")
-        .unionByName(added.select(*group, F.lit(1).alias("members"), F.col(member).alias("example")))
+        stack(counted, added.select(*group, F.lit(1).alias("members")))
         .groupBy(*group)
         .agg(F.sum("members").alias("members"), F.min("example").alias("example"))
     )

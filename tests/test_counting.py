@@ -5,14 +5,17 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from licentia.operators import counting
 from licentia.operators.counting import count_union, describe_whole_numbers
 from licentia.operators.intervals import count_covering, spell_of_start
+from licentia.operators.joins import fan_out_join
 from licentia.operators.profiling import profile
 from licentia.operators.sequences import time_slices, with_previous
 from licentia.operators.snapshots import versions
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
 
 
 def day(number: int) -> date:
@@ -33,6 +36,17 @@ def test_a_union_counts_shared_members_once(spark):
     assert bag(counted, "group", "members") == Counter((group, len(held)) for group, held in unions.items() if held)
 
 
+@pytest.mark.parametrize("overlap", [0, 5_000])
+def test_two_giant_sets_with_many_common_groups_load_no_single_task(spark, monkeypatch, overlap):
+    products = []
+    monkeypatch.setattr(counting, "fan_out_join", lambda *sides: products.append(fan_out_join(*sides)) or products[-1])
+    members = spark.range(40_000).selectExpr("id div 20000 AS via", f"id - id div 20000 * {overlap} AS item")
+    links = spark.range(400).selectExpr("id div 2 AS group", "id % 2 AS via")
+    assert bag(count_union(links, members, "via", "item"), "members", "example") == {(40_000 - overlap, 0): 200}
+    rows_per_task = [count for _, count in products[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 200 * overlap and max(rows_per_task, default=0) <= 0.25 * sum(rows_per_task)
+
+
 def test_percentiles_are_values_at_exact_positions(spark):
     random = Random(2)
     sizes = {None: 1, "": 2, "a": 10, "b": 501}
@@ -68,10 +82,11 @@ def test_each_step_counts_the_different_values_that_cover_it(spark):
     assert bag(counted) == Counter((*place, len(values)) for place, values in covering.items())
 
 
-def test_the_previous_event_is_found_across_blocks(spark):
+def test_the_previous_event_is_found_across_partitions(spark):
     moments = sorted(Random(4).sample(range(1000), 80))
     events = frame(spark, "key int, at int, value int", *((key, at, -at) for key in (1, None) for at in moments))
-    linked = with_previous(events, ["key"], ["at"], ["value"], block=F.floor(F.col("at") / 25))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        linked = with_previous(events, ["key"], ["at"], ["value"])
     before = [None, *((at, -at) for at in moments)]
     assert bag(linked, "key", "at", "previous") == Counter(
         (key, at, previous) for key in (1, None) for at, previous in zip(moments, before, strict=False)

@@ -22,10 +22,15 @@ class Dialect:
 
     def records(self, text: Column) -> Column:
         """The text of each record, the header first. Blank lines between records are skipped."""
-        skipped = rf"(?:{self.blank_line}(?:{self.line_end}))*+(?!{self.blank_line}\z)"
-        rest_of_record = rf'(?:[^"\r\n]++|(?<=,){self._quoted}|(?!{self.line_end})["\r])*+'
-        record = rf"\G{skipped}((?:{self._quoted})?+{rest_of_record})(?:{self.line_end}|\z)"
-        return F.regexp_extract_all(text, F.lit(record), 1)
+        return F.regexp_extract_all(text, F.lit(rf"\G{self._skipped}{self._record}"), 1)
+
+    def has_data(self, text: Column) -> Column:
+        """Whether a record follows the header. Nothing after that record's first character is looked at."""
+        return text.rlike(rf"\A{self._skipped}{self._record}{self._skipped}")
+
+    def is_ragged(self, records: Column) -> Column:
+        """Whether the records differ in their number of fields."""
+        return F.size(F.array_distinct(F.transform(records, self.width))) > 1
 
     def values(self, record: Column) -> Column:
         """The text of each of a record's fields, without enclosing quotes and escapes."""
@@ -41,6 +46,15 @@ class Dialect:
     def _quoted(self) -> str:
         return f'"{self.inside_quotes}"?+'
 
+    @property
+    def _skipped(self) -> str:
+        return rf"(?:{self.blank_line}(?:{self.line_end}))*+(?!{self.blank_line}\z)"
+
+    @property
+    def _record(self) -> str:
+        rest = rf'(?:[^"\r\n]++|(?<=,){self._quoted}|(?!{self.line_end})["\r])*+'
+        return rf"((?:{self._quoted})?+{rest})(?:{self.line_end}|\z)"
+
     def _unquote(self, field: Column) -> Column:
         inside, after = (F.regexp_extract(field, f'(?s)"({self.inside_quotes})"?+(.*+)', group) for group in (1, 2))
         unquoted = F.concat(F.regexp_replace(inside, self.escaped_quote, '"'), after)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from licentia.functions.csv_text import LINE_BY_LINE, MULTILINE
 from licentia.model import EXPORT_DATE, LICENSE_COLUMNS, LICENSES, OWNER_COLUMNS, OWNERS
 from licentia.operators.inference import infer_types
-from licentia.operators.joins import stack
 from licentia.sources.csv_documents import is_finished, select_cells, select_records, split_files
 
 FILE = ("file_id", EXPORT_DATE)
@@ -45,11 +44,21 @@ def refused_license_files(files: DataFrame) -> DataFrame:
 
 
 def exports_with_records(files: DataFrame) -> DataFrame:
-    """Per dataset and day, whether the files that its reader accepts are ``not_empty``."""
-    export = ("dataset", EXPORT_DATE)
-    readable = stack(split_export(files, OWNERS), split_export(files, LICENSES).where(~F.col("malformed")))
-    found = stack(files.select(*export), readable.select(*export, F.size("records").alias("records")))
-    return found.groupBy(*export).agg((F.count_if(F.col("records") > 0) > 0).alias("not_empty"))
+    """For both datasets on every day, whether the files that its reader accepts are ``not_empty``, in one scan.
+
+    A download that is absent is empty. Only license files that have data are split, to see if they are refused.
+    """
+    content, strict = F.col("content"), DIALECTS[LICENSES]
+    accepted = {OWNERS: F.lit(True), LICENSES: ~strict.is_ragged(strict.records(content))}
+    found = files.select(
+        EXPORT_DATE,
+        *(
+            ((F.col("dataset") == name) & is_finished() & dialect.has_data(content) & accepted[name]).alias(name)
+            for name, dialect in DIALECTS.items()
+        ),
+    )
+    days = found.groupBy(EXPORT_DATE).agg(*(F.bool_or(name).alias(name) for name in DIALECTS))
+    return days.unpivot(EXPORT_DATE, list(DIALECTS), "dataset", "not_empty").select("dataset", EXPORT_DATE, "not_empty")
 
 
 def owner_column_types(files: DataFrame) -> DataFrame:

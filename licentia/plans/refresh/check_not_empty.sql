@@ -3,5 +3,6 @@ WITH filled AS (
     UNION ALL
     SELECT DISTINCT 'licenses', export_date FROM (${csv_scan_strict})
 )
-SELECT DISTINCT dataset, export_date, filled.dataset IS NOT NULL AS not_empty
-FROM export_files LEFT JOIN filled USING (dataset, export_date)
+SELECT dataset, export_date, filled.dataset IS NOT NULL AS not_empty
+FROM (SELECT DISTINCT export_date, unnest(['owners', 'licenses']) AS dataset FROM export_files)
+LEFT JOIN filled USING (dataset, export_date)

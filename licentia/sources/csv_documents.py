@@ -29,7 +29,7 @@ def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
         files.withColumn("lines", once(dialect.records(F.col("content"))))
         .withColumn("names", once(F.transform(header, normalized_name)))
         .withColumn("records", F.slice("lines", 2, F.size("lines")))
-        .withColumn("malformed", F.size(F.array_distinct(F.transform("lines", dialect.width))) > 1)
+        .withColumn("malformed", dialect.is_ragged(F.col("lines")))
         .drop("content", "lines")
     )
 

@@ -4,6 +4,7 @@ import csv
 import io
 import itertools
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from licentia.functions.csv_text import LINE_BY_LINE, MULTILINE, header_fields
 from licentia.operators.inference import infer_types
 from licentia.plans.intake import files
+from licentia.plans.refresh.queries import check_not_empty
 from licentia.sources.csv_files import read_inferred, read_permissive, read_strict
 from licentia.sources.parquet import SPARK_FAILURES
 from tests.awkward import csv_text
-from tests.support import applied, bag, frame, table
+from tests.support import applied, bag, frame, plan_of, table, write_tables
 
 RAGGED = "a,b\n1,x\n2\n3,y,z\n"
 
@@ -77,6 +79,7 @@ def test_every_short_text_splits_as_the_standard_library_splits_it(spark):
     assert parsed(spark, MULTILINE, texts) == expected
     widths = applied(spark, lambda text: F.transform(MULTILINE.records(text), MULTILINE.width), texts)
     assert widths == [[len(record) for record in records] for records in expected]
+    assert applied(spark, MULTILINE.has_data, texts) == [len(records) > 1 for records in expected]
 
 
 def test_line_by_line_ends_records_even_inside_quotes(spark):
@@ -107,6 +110,28 @@ def test_one_ragged_record_refuses_its_file_and_no_other(spark):
     assert bag(files.refused_license_files(downloads)) == Counter([(1, True, 3, 1, 1, 0, 0, 2)])
 
 
+def test_a_download_that_is_absent_refused_or_without_records_is_empty(spark, tmp_path):
+    downloads = [
+        (1, "licenses", "a.csv", "a,b\n1,2"),
+        (2, "owners", "a.csv", "\na,b\r\n  \n"),
+        (2, "licenses", "a.csv", "a,b\n1,2\n3\n"),
+        (3, "owners", "a.csv", "a,b\n \n1"),
+        (3, "owners", "b.csv", ""),
+        (3, "licenses", "a.csv.part", "a,b\n1,2\n"),
+    ]
+    records = (
+        {"export_date": date(2026, 7, day), "dataset": dataset, "file_name": name, "content": content}
+        for day, dataset, name, content in downloads
+    )
+    checked = check_not_empty(spark, write_tables(tmp_path, export_files=records))
+    assert plan_of(checked).count(") Scan parquet") == 1
+    assert {(row.export_date.day, row.dataset): row.not_empty for row in checked.collect()} == {
+        (day, dataset): (day, dataset) in [(1, "licenses"), (3, "owners")]
+        for day in (1, 2, 3)
+        for dataset in ("owners", "licenses")
+    }
+
+
 def test_a_column_gets_the_first_type_that_fits_all_of_its_values(spark):
     columns = {
         ("+7", "007", None): "int",

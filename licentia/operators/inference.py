@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from licentia.functions.columns import column
 from licentia.functions.parsing import WHOLE_NUMBER
 
 # The types that can be inferred, in order of preference, each with the Spark type that holds it.
@@ -36,6 +37,15 @@ def infer_types(cells: DataFrame, keys: Sequence[str], value: str = "value") ->
     return common.select(*keys, F.coalesce(*choices, F.lit("string")).alias("inferred_type"), "value_count")
 
 
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """A table of text columns, each cast to the type that :func:`infer_types` finds for it."""
+    columns = [column(name) for name in texts.columns]
+    cells = texts.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    kinds = {found.position: found.inferred_type for found in infer_types(cells, ["position"]).collect()}
+    casts = (text.try_cast(SPARK_TYPES[kinds.get(position, "string")]) for position, text in enumerate(columns))
+    return texts.select(*casts).toDF(*texts.columns)
+
+
 def _bits(*kinds: str) -> int:
     return sum(1 << index for index, kind in enumerate(SPARK_TYPES) if kind in kinds)
 

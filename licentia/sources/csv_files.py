@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from licentia.operators.inference import with_inferred_types
 from licentia.sources.filesystem import Location
 
 FINISHED_SUFFIX = ".csv"
@@ -15,10 +16,12 @@ _STRICT_OPTIONS = {"mode": "FAILFAST", "multiLine": True, "escape": '"', "charTo
 def read_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read one record per line, padding short lines and cutting long ones, and infer the column types.
 
+    Types follow :mod:`licentia.operators.inference`, because Spark's own rule takes ``12d`` for a number.
     Inference costs a pass over the data and changes keys: ``007`` becomes 7, and one padded number
     makes the whole column fractional. Give a ``schema`` to avoid both.
     """
-    return _reader(spark, path).csv(path, schema=schema, inferSchema=schema is None)
+    records = _reader(spark, path).csv(path, schema=schema)
+    return with_inferred_types(records) if schema is None else records
 
 
 def read_permissive(spark: SparkSession, path: str) -> DataFrame:

@@ -16,11 +16,16 @@ from licentia.operators.joins import stack
 _DAYS_PER_WORD = 64
 
 
+def export_sizes(*snapshots: DataFrame) -> dict[date, list[int]]:
+    """The dates on which all of the given tables have rows, in rising order, with each table's number of rows."""
+    dates = stack(*(rows.select(EXPORT_DATE, F.lit(index).alias("table")) for index, rows in enumerate(snapshots)))
+    counts = dates.groupBy(EXPORT_DATE).agg(*(F.count_if(F.col("table") == index) for index in range(len(snapshots))))
+    return {day: sizes for day, *sizes in sorted(counts.collect()) if all(sizes)}
+
+
 def export_dates(*snapshots: DataFrame) -> list[date]:
-    """The dates on which all of the given tables have rows, in rising order."""
-    dates = stack(*(rows.select(EXPORT_DATE, F.lit(1 << bit).alias("table")) for bit, rows in enumerate(snapshots)))
-    tables = dates.groupBy(EXPORT_DATE).agg(F.bit_count(F.bit_or("table")).alias("tables"))
-    return sorted(day for day, found_in in tables.collect() if found_in == len(snapshots))
+    """The dates of :func:`export_sizes`."""
+    return list(export_sizes(*snapshots))
 
 
 def on_days(snapshots: DataFrame, days: Iterable[date]) -> DataFrame:

@@ -1,11 +1,13 @@
 """Stored tables that take in the daily exports one date after another.
 
-Each date is a batch of a :class:`KeyedTable`, and only rows that changed are written. Dates that a
-table already has are skipped, so loading the same exports again changes nothing.
+Only rows that changed are written to a :class:`KeyedTable`. A table remembers how many rows each
+export had, so loading the same exports again changes nothing. An export that comes late, or comes
+again whole with another number of rows, takes its place, and the table is corrected from there on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,22 +17,45 @@ from licentia.errors import MissingDataset
 from licentia.functions.columns import fingerprint
 from licentia.model import ACCOUNT, EXPORT_DATE, LICENSE_COLUMNS, LICENSE_SCHEMA, MERGED_SCHEMA, OWNER_COLUMNS
 from licentia.operators.joins import fan_out_join, stack
-from licentia.operators.snapshots import export_dates, on_days, running_counts, transitions, versions
+from licentia.operators.snapshots import date_array, export_sizes, on_days, running_counts, transitions, versions
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
-from licentia.sources.batch_tables import BATCH, REMOVED, KeyedTable
+from licentia.session import report_frame
+from licentia.sources.batch_tables import BATCH, REMOVED, BatchLog, KeyedTable
+from licentia.sources.filesystem import join_path
 from licentia.sources.scratch import materialize_all
 
+_INTAKE_SCHEMA = "in_batch bigint, export_date date, sizes array<bigint>"
+
+
+class _Intake(NamedTuple):
+    """The batch in which a table took in a date, and the rows that each of its exports had."""
+
+    batch: int
+    sizes: list[int]
+
 
 class _DailyTable:
-    """A keyed table whose batch numbers are dates, written like 20260701."""
+    """A keyed table with a log of the dates it holds. An entry is written first, and counts once its batch does."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._spark = spark
         self._table = KeyedTable(spark, path, StructType.fromDDL(schema), keys)
+        self._log = BatchLog(spark, join_path(path, "dates"), StructType.fromDDL(_INTAKE_SCHEMA))
+
+    def _intakes(self) -> tuple[dict[date, _Intake], int]:
+        """The dates that the table holds, in order, and the first batch number that no entry has claimed."""
+        entries = sorted(self._log.read().collect()) if self._log.next_batch() else []
+        committed, held = set(self._table.upserts()), {}
+        for batch, day, sizes in entries:
+            if batch in committed:
+                while held and next(reversed(held)) >= day:
+                    held.popitem()
+                held[day] = _Intake(batch, sizes)
+        return held, entries[-1].in_batch + 1 if entries else 0
 
-    def last_day(self) -> date | None:
-        """The latest export date that the table has taken in."""
-        batch = self._table.last_batch()
-        return None if batch is None else date.fromisoformat(f"{batch:08d}")
+    def _announce(self, intakes: Mapping[date, _Intake]) -> None:
+        entries = ((batch, day, sizes) for day, (batch, sizes) in intakes.items())
+        self._log.append(self._log.next_batch(), report_frame(self._spark, entries, _INTAKE_SCHEMA).coalesce(1))
 
 
 class LicenseHistory(_DailyTable):
@@ -41,20 +66,30 @@ class LicenseHistory(_DailyTable):
         super().__init__(spark, path, schema, ["version", "valid_from"])
 
     def load(self, raw_licenses: DataFrame) -> list[date]:
-        """Merge in all export dates after :meth:`last_day` as one commit, and return those dates."""
-        last = self.last_day()
-        new_days = [day for day in export_dates(raw_licenses) if last is None or day > last]
-        if not new_days:
+        """Merge in all new or changed export dates as one commit, and return those dates.
+
+        No other export is needed, even around a late one: the history itself tells what those held.
+        """
+        held, batch = self._intakes()
+        new = _new_or_changed(export_sizes(raw_licenses), held)
+        if not new:
             return []
-        rows = LICENSE_SPEC.accepted(on_days(raw_licenses, new_days)).select(EXPORT_DATE, *LICENSE_COLUMNS)
-        if last is None:
-            changed = versions(rows, new_days)
-        else:
-            current = self.read().where("is_current").select(F.col("valid_from").alias(EXPORT_DATE), *LICENSE_COLUMNS)
-            changed = versions(stack(current, rows), [last, *new_days]).where(_changes_after(last))
-        identified = changed.withColumn("version", fingerprint(changed, LICENSE_COLUMNS))
-        self._table.upsert(_batch_of(new_days[-1]), identified)
-        return new_days
+        before = [day for day in held if day < min(new)][-1:]
+        redone = {day: intake.sizes for day, intake in held.items() if day >= min(new)}
+
+        rows = LICENSE_SPEC.accepted(on_days(raw_licenses, new)).select(EXPORT_DATE, *LICENSE_COLUMNS)
+        stored = self._table.read().where(_lasts_beyond(F.lit(*before)) if before else F.lit(True))
+        if held:
+            rows = stack(rows, _sightings(stored, before, [day for day in redone if day not in new]))
+        found = versions(rows, sorted({*before, *redone, *new}))
+        found = found.withColumns({"version": fingerprint(found, LICENSE_COLUMNS), REMOVED: F.lit(False)})
+        if redone:
+            found = stack(found, stored.withColumn(REMOVED, F.lit(True)))
+        elif before:
+            found = found.where(_changes_after(*before))
+        self._announce({day: _Intake(batch, sizes) for day, sizes in (redone | new).items()})
+        self._table.upsert(batch, found)
+        return list(new)
 
     def read(self) -> DataFrame:
         """All versions. ``valid_to`` is exclusive, and null where ``is_current``."""
@@ -69,41 +104,66 @@ class MergedTable(_DailyTable):
         super().__init__(spark, path, schema, ["license_row", "owner_row"])
 
     def apply(self, raw_licenses: DataFrame, raw_owners: DataFrame) -> list[date]:
-        """Apply each date after :meth:`last_day` that both exports have, in order, and return those dates.
+        """Apply the dates that both exports have, in order from the first new or changed one, and return them.
 
-        The exports of :meth:`last_day` must still be among the inputs, as changes are measured from them.
+        Changes are measured from the applied date before that one, so its exports must be among the
+        inputs. So must those of later applied dates, which a late date undoes and applies again.
         """
-        last = self.last_day()
-        days = [day for day in export_dates(raw_licenses, raw_owners) if last is None or day >= last]
-        new_days = [day for day in days if day != last]
-        if not new_days:
+        held, batch = self._intakes()
+        offered = export_sizes(raw_licenses, raw_owners)
+        if not (new := _new_or_changed(offered, held)):
             return []
-        if last is not None and last not in days:
-            raise MissingDataset(f"the exports of {last} are needed to tell what has changed since")
-        events = transitions(_merged_versions(raw_licenses, raw_owners, days, last))
-        batch = F.year(EXPORT_DATE) * 10_000 + F.month(EXPORT_DATE) * 100 + F.day(EXPORT_DATE)
-        changes = events.withColumns({BATCH: batch, REMOVED: F.col("delta") < 0})
-        self._table.upsert_each([_batch_of(day) for day in new_days], changes)
-        return new_days
+        since = max((day for day in held if day < min(new)), default=None)
+        days = sorted(day for day in {*held, *new} if since is None or day >= since)
+        if lacking := [str(day) for day in days if day not in offered]:
+            raise MissingDataset(f"the exports of {', '.join(lacking)} are needed to tell what has changed")
+
+        due = [day for day in days if day != since]
+        intakes = {day: _Intake(number, offered[day]) for number, day in enumerate(due, batch + 1)}
+        self._announce(intakes)
+        if undone := [number for number in self._table.upserts() if since is None or number > held[since].batch]:
+            changes = self._table.changes(undone)
+            net = _net_changes(changes, changes.drop(BATCH, REMOVED).columns)
+            self._table.upsert(batch, net.withColumn(REMOVED, F.col("delta") > 0))
+        events = transitions(_merged_versions(raw_licenses, raw_owners, days, since))
+        marks = {BATCH: batch + F.array_position(date_array(due), F.col(EXPORT_DATE)), REMOVED: F.col("delta") < 0}
+        self._table.upsert_each([intake.batch for intake in intakes.values()], events.withColumns(marks))
+        return due
 
     def read(self) -> DataFrame:
-        """The merged dataset of :meth:`last_day`."""
+        """The merged dataset of the latest applied date."""
         return self._table.read().drop("license_row", "owner_row")
 
     def deltas(self, columns: Sequence[str]) -> DataFrame:
         """Per date and distinct row of the given columns, the change in its number of copies, if any."""
-        day = F.to_date(F.format_string("%08d", BATCH), "yyyyMMdd")
-        return (
-            self._table.changes()
-            .groupBy(BATCH, *columns)
-            .agg(F.sum(F.when(F.col(REMOVED), -1).otherwise(1)).alias("delta"))
-            .where(F.col("delta") != 0)
-            .select(day.alias(EXPORT_DATE), *columns, "delta")
-        )
-
-
-def _batch_of(day: date) -> int:
-    return day.year * 10_000 + day.month * 100 + day.day
+        held, _ = self._intakes()
+        batches = [intake.batch for intake in held.values()]
+        index = F.array_position(F.lit(batches).cast("array<bigint>"), F.col(BATCH)).cast("int")
+        day = F.element_at(date_array(list(held)), index).alias(EXPORT_DATE)
+        return _net_changes(self._table.changes(batches), [BATCH, *columns]).select(day, *columns, "delta")
+
+
+def _new_or_changed(offered: Mapping[date, list[int]], held: Mapping[date, _Intake]) -> dict[date, list[int]]:
+    return {day: sizes for day, sizes in offered.items() if day not in held or held[day].sizes != sizes}
+
+
+def _net_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    delta = F.sum(F.when(F.col(REMOVED), -1).otherwise(1)).alias("delta")
+    return changes.groupBy(*columns).agg(delta).where(F.col("delta") != 0)
+
+
+def _lasts_beyond(day: Column) -> Column:
+    return F.col("valid_to").isNull() | (F.col("valid_to") > day)
+
+
+def _sightings(stored: DataFrame, before: Sequence[date], days: Sequence[date]) -> DataFrame:
+    """Stored versions as the rows of the exports of ``days``. On the date ``before``, a row keeps its own start."""
+
+    def valid_on(dates: Sequence[date]) -> Column:
+        return F.filter(date_array(dates), lambda day: (F.col("valid_from") <= day) & _lasts_beyond(day))
+
+    dates = F.concat(F.transform(valid_on(before), lambda _: F.col("valid_from")), valid_on(days))
+    return stored.select(F.explode(dates).alias(EXPORT_DATE), *LICENSE_COLUMNS)
 
 
 def _changes_after(day: date) -> Column:

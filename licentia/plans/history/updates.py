@@ -34,7 +34,7 @@ class LicenseTable:
     def start_from(self, licenses: DataFrame) -> None:
         """Replace the table with a cleaned export, which any update is newer than."""
         unknown = {"update_id": F.lit(None), "updated_at": F.lit(None), "is_deleted": F.lit(False)}
-        self._table.replace(self._next_batch(), licenses.withColumns(unknown))
+        self._table.replace(self._table.next_batch(), licenses.withColumns(unknown))
 
     def apply(self, raw_updates: DataFrame) -> None:
         """Merge a batch of updates in one commit. Those that are no newer than the table change nothing."""
@@ -47,14 +47,11 @@ class LicenseTable:
             .select("license_id", "winner.*")
         )
         version = F.struct(*UPDATE_ORDER)
-        updated = self._table.read().where(F.col("update_id").isNotNull())
-        compared = winners.join(updated.select("license_id", version.alias("applied")), "license_id", "left")
-        self._table.upsert(self._next_batch(), compared.where(F.coalesce(version > F.col("applied"), F.lit(True))))
+        updated = self._table.unresolved().where(F.col("update_id").isNotNull())
+        applied = updated.groupBy("license_id").agg(F.max(version).alias("applied"))
+        newer = winners.join(applied, "license_id", "left").where(F.coalesce(version > F.col("applied"), F.lit(True)))
+        self._table.upsert(self._table.next_batch(), newer)
 
     def read(self) -> DataFrame:
         """The licenses that exist now. ``update_id`` is null for rows that are still as exported."""
         return self._table.read().where(~F.col("is_deleted")).select(*LICENSE_COLUMNS, "update_id")
-
-    def _next_batch(self) -> int:
-        last = self._table.last_batch()
-        return 0 if last is None else last + 1

@@ -35,7 +35,10 @@ class DistinctCounter:
         return export_dates(self._log.read()) if self._log.batches() else []
 
     def add(self, raw_licenses: DataFrame) -> None:
-        """Sum up the cleaned rows of each export date that isn't stored yet."""
+        """Sum up the cleaned rows of each export date that isn't stored yet.
+
+        A stored date is never read again, so add a date only once its export is complete: later rows don't count.
+        """
         typed = LICENSE_SPEC.typed(raw_licenses.where(~F.col(EXPORT_DATE).isin(self.days())))
         judged = typed.withColumn("kept", all_present(LICENSE_KEYS))
         rows = of_distinct_rows(judged, [EXPORT_DATE, "kept", *self._columns])

@@ -1,11 +1,9 @@
 """Starting a Spark session, and small conveniences for working with one."""
 
 import logging
-import threading
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,7 +19,6 @@ Result = TypeVar("Result")
 
 logger = logging.getLogger(__name__)
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,9 +26,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
     # Where every partition of one side has turned out to be this small, wide rows are joined unsorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # The streams remember every key they have seen, which only a state store on disk can hold.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Days, batches and iteration steps repeat the same plans, so their compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -43,34 +37,34 @@ SESSION_SETTINGS = {
 CONCURRENT_JOBS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_settings_lock = threading.Lock()
-
 
 def start_session(name: str = "licentia", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs run best with. Master and sizing are left to the deployment."""
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's number of shuffle partitions to ``limit``, if given, for the length of a short block."""
-    with _settings_lock:
-        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
-        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, limit or usual))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def derived_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session of its own with the settings of ``spark``, and with ``defaults`` for those that it leaves unset."""
+    own = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if own.conf.isModifiable(key) or key in defaults:
+            own.conf.set(key, value)
+    return own
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one independent Spark job per item, side by side, and return their results in order.
+def in_turn(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+    """Run one independent Spark job per item, side by side, and give each result as soon as it is next in order.
 
     Every job has ended by the time a failure is raised, so a retry never races with a straggler.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        for future in [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]:
+            yield future.result()
+
+
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """All results of :func:`in_turn`."""
+    return list(in_turn(spark, job, items))
 
 
 def with_retries(job: Callable[[], Result], retries: int = 3, pause_seconds: float = 60.0) -> Result:

@@ -5,14 +5,15 @@ Readers see committed folders only, so a stopped job leaves the table as it was,
 number is never written again, so replaying a batch changes nothing. No file is ever replaced.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Collection, Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from licentia.operators.joins import skew_join
+from licentia.operators.joins import skew_join, stack
 from licentia.sources.filesystem import Location, join_path
 
 BATCH = "batch"
@@ -20,70 +21,140 @@ REMOVED = "removed"
 
 _WRITE = "write_id"
 _CHANGED_SHARE_TO_COMPACT = 0.25
+# Markers lie in folders of 100 batches within folders of 10,000, so finding one never lists them all.
+_MARKER_GROUPS = (10_000, 100)
 
 
 class BatchLog:
-    """A table that only grows."""
+    """A table that only grows. With ``partition_by``, each batch has a folder for each value of that column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
         self._spark = spark
         self._path = path
+        self._partition_by = partition_by
         self._schema = schema.toNullable()
         self._numbered_schema = StructType([*self._schema, StructField(BATCH, LongType())])
 
-    def batches(self) -> list[int]:
-        """The committed batch numbers, in rising order."""
-        return sorted(self._commits())
+    def __contains__(self, batch: int) -> bool:
+        return any(self._commits(batch, batch))
+
+    def batches(self, after: int | None = None) -> list[int]:
+        """The committed batch numbers, or those above ``after``, in rising order."""
+        return sorted(batch for batch, _ in self._commits(0 if after is None else after + 1))
+
+    def last_batch(self) -> int | None:
+        """The highest committed number; None if there is none."""
+        return next((batch for batch, _ in self._commits()), None)
+
+    def next_batch(self) -> int:
+        """The number after :meth:`last_batch`, counting from 0."""
+        return next((batch + 1 for batch, _ in self._commits()), 0)
 
     def append(self, batch: int, rows: DataFrame) -> bool:
         """Commit ``rows`` as ``batch``. Returns False, without computing them, if it is already there."""
-        if batch in self._commits():
+        if batch in self:
             return False
         write_id = uuid4().hex
-        rows.to(self._schema).write.parquet(self._folder(batch, write_id))
+        rows.to(self._schema).write.parquet(self._folder(batch, write_id), partitionBy=self._partition_by)
         self._commit(batch, write_id)
         return True
 
     def append_each(self, batches: Sequence[int], rows: DataFrame) -> None:
         """:meth:`append` several batches in order, all written by one job. ``rows`` has a ``batch`` column."""
-        new, write_id = sorted(set(batches) - set(self._commits())), uuid4().hex
+        new, write_id = sorted(batch for batch in set(batches) if batch not in self), uuid4().hex
         pending = rows.where(F.col(BATCH).isin(new)).to(self._numbered_schema)
-        pending.write.parquet(join_path(self._path, f"{_WRITE}={write_id}"), partitionBy=BATCH)
+        folders = [BATCH, self._partition_by] if self._partition_by else [BATCH]
+        pending.write.parquet(join_path(self._path, f"{_WRITE}={write_id}"), partitionBy=folders)
         for batch in new:
             Location(self._spark, self._folder(batch, write_id)).make_folder()
             self._commit(batch, write_id)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given committed batches (default: all)."""
-        return self.read_numbered(batches).drop(BATCH)
+    def read(self, batches: Sequence[int] | None = None, values: Collection | None = None) -> DataFrame:
+        """The rows of the given committed batches, from the partitions with the given values. Both default to all."""
+        return self.read_numbered(batches, values).drop(BATCH)
 
-    def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
+    def read_numbered(self, batches: Sequence[int] | None = None, values: Collection | None = None) -> DataFrame:
         """:meth:`read`, with each row's number in a ``batch`` column."""
         folders = self._folders(batches)
+        if self._partition_by and values is not None:
+            wanted = {f"{self._partition_by}={value}" for value in values}
+            held = ((folder, Location(self._spark, folder).names()) for folder in folders)
+            folders = [join_path(folder, name) for folder, names in held for name in names if name in wanted]
         reader = self._spark.read.schema(StructType([*self._numbered_schema, StructField(_WRITE, StringType())]))
         rows = reader.option("basePath", self._path).parquet(*folders) if folders else reader.parquet().limit(0)
-        return rows.drop(_WRITE)
+        return rows.to(self._numbered_schema)
 
     def size(self, batches: Sequence[int]) -> int:
         """The stored bytes of the given committed batches."""
         return sum(Location(self._spark, folder).size() for folder in self._folders(batches))
 
     def _commit(self, batch: int, write_id: str) -> None:
-        Location(self._spark, self._path, "_commits", f"{batch}-{write_id}").touch()
-
-    def _commits(self) -> dict[int, str]:
-        """The write that each committed batch came from."""
-        markers = (name.split("-") for name in Location(self._spark, self._path, "_commits").names())
-        return {int(batch): write_id for batch, write_id in markers}
+        groups = (str(batch // size) for size in _MARKER_GROUPS)
+        Location(self._spark, self._path, "_commits", *groups, f"{batch}-{write_id}").touch()
+
+    def _commits(self, first: int = 0, last: int = sys.maxsize, *groups: str) -> Iterator[tuple[int, str]]:
+        """The committed batches from ``last`` down to ``first``, each with the write that it came from."""
+        names = Location(self._spark, self._path, "_commits", *groups).names()
+        if len(groups) == len(_MARKER_GROUPS):
+            markers = ((int(batch), write_id) for batch, write_id in (name.split("-") for name in names))
+            yield from (marker for marker in sorted(markers, reverse=True) if first <= marker[0] <= last)
+            return
+        size = _MARKER_GROUPS[len(groups)]
+        for group in sorted(names, key=int, reverse=True):
+            if first // size <= int(group) <= last // size:
+                yield from self._commits(first, last, *groups, group)
 
     def _folders(self, batches: Sequence[int] | None) -> list[str]:
-        commits = self._commits()
-        return [self._folder(batch, commits[batch]) for batch in (commits if batches is None else batches)]
+        if batches is None:
+            return [self._folder(*marker) for marker in self._commits()]
+        commits = dict(self._commits(min(batches), max(batches))) if batches else {}
+        return [self._folder(batch, commits[batch]) for batch in batches]
 
     def _folder(self, batch: int, write_id: str) -> str:
         return join_path(self._path, f"{_WRITE}={write_id}", f"{BATCH}={batch}")
 
 
+class FoldedLog:
+    """A growing table in which each batch looks up earlier rows by their ``part``, a date or number.
+
+    Batches count from 0 without gaps. Every ``fan_in`` of them are folded into one run with a folder
+    per part, every ``fan_in`` runs into a larger one, and so on. A look-up therefore opens the wanted
+    parts of fewer than ``fan_in`` runs of each size, and a row is rewritten once per size.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: str, fan_in: int = 4):
+        self._spark, self._path, self._schema, self._part, self._fan_in = spark, path, schema, part, fan_in
+
+    def append(self, batch: int, rows: DataFrame) -> bool:
+        """Commit ``rows`` as ``batch``. Returns False, without computing them, if it is already there."""
+        return self._level(0).append(batch, rows)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one committed batch."""
+        return self._level(0).read([batch])
+
+    def before(self, batch: int, parts: Collection) -> DataFrame:
+        """The rows of all earlier batches that lie in the given parts."""
+        found, level, count = [], 0, batch
+        while count or not found:
+            found.append(self._runs(level, range(count - count % self._fan_in, count), parts))
+            level, count = level + 1, count // self._fan_in
+        return stack(*found).where(F.col(self._part).isin(list(parts)))
+
+    def _runs(self, level: int, numbers: range, parts: Collection | None = None) -> DataFrame:
+        """Some runs of one size, folded first from the size below if that hasn't happened yet."""
+        runs = self._level(level)
+        for number in numbers:
+            if level and number not in runs:
+                rows = self._runs(level - 1, range(number * self._fan_in, (number + 1) * self._fan_in))
+                runs.append(number, rows.hint("rebalance", self._part))
+        return runs.read(numbers, parts)
+
+    def _level(self, level: int) -> BatchLog:
+        path = join_path(self._path, f"level-{level}")
+        return BatchLog(self._spark, path, self._schema, partition_by=self._part if level else None)
+
+
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it mentions.
 
@@ -100,31 +171,38 @@ class KeyedTable:
         self._snapshots = BatchLog(spark, join_path(path, "snapshots"), schema)
         with_flag = StructType([*schema, StructField(REMOVED, BooleanType())])
         self._changes = BatchLog(spark, join_path(path, "changes"), with_flag)
+        self._backlog: tuple[int, int] | None = None
 
-    def last_batch(self) -> int | None:
-        """The number of the latest batch; None for a table that was never written."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=None)
+    def next_batch(self) -> int:
+        """The lowest number that a new batch may have."""
+        return max(self._snapshots.next_batch(), self._changes.next_batch())
+
+    def upserts(self) -> list[int]:
+        """The numbers of all committed upserts, in rising order."""
+        return self._changes.batches()
 
     def replace(self, batch: int, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Returns False if the table has already reached ``batch``."""
-        return self._is_new(batch) and self._snapshots.append(batch, rows)
+        self._backlog = None
+        return batch >= self.next_batch() and self._snapshots.append(batch, rows)
 
     def upsert(self, batch: int, rows: DataFrame) -> bool:
         """Replace the rows of every key in ``rows``. Returns False if the table has already reached ``batch``.
 
         A row whose optional ``removed`` column is true only clears its key.
         """
-        if not self._is_new(batch):
+        if batch < self.next_batch():
             return False
         self._changes.append(batch, rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)))
-        self._compact_if_due(new_batches=1)
+        self._compact_if_due([batch])
         return True
 
     def upsert_each(self, batches: Sequence[int], rows: DataFrame) -> None:
         """:meth:`upsert` several batches in order. ``rows`` has the columns ``batch`` and ``removed``."""
-        new = [batch for batch in batches if self._is_new(batch)]
+        lowest = self.next_batch()
+        new = [batch for batch in batches if batch >= lowest]
         self._changes.append_each(new, rows)
-        self._compact_if_due(len(new))
+        self._compact_if_due(new)
 
     def read(self) -> DataFrame:
         """The table as of its latest committed batch."""
@@ -138,28 +216,37 @@ class KeyedTable:
         untouched = skew_join(self._snapshots.read(snapshot), newest, self._keys, "anti")
         return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(BATCH, REMOVED))
 
-    def changes(self) -> DataFrame:
-        """Every row ever upserted, with its ``batch`` and ``removed`` flag."""
-        return self._changes.read_numbered()
+    def unresolved(self) -> DataFrame:
+        """The rows of :meth:`read` along with some that they have replaced, which takes no join."""
+        snapshot, later = self._layers()
+        written = self._changes.read(later).where(~F.col(REMOVED)).drop(REMOVED)
+        return self._snapshots.read(snapshot).unionByName(written)
+
+    def changes(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of the given upserts, with their ``batch`` and ``removed`` flag."""
+        return self._changes.read_numbered(batches)
 
     def compact(self) -> None:
         """Fold the batches since the last snapshot into a new one. Older folders stay for their readers."""
         later = self._layers()[1]
         if later:
             self._snapshots.append(later[-1], self.read())
+        self._backlog = None
 
-    def _compact_if_due(self, new_batches: int) -> None:
-        snapshot, later = self._layers()
-        if len(later) % self._compact_after >= new_batches:
+    def _compact_if_due(self, new: Sequence[int]) -> None:
+        """Add new batches to the count and bytes of those since the snapshot, which are listed only once."""
+        (count, size), unmeasured = (self._backlog, new) if self._backlog else ((0, 0), self._layers()[1])
+        count, size = self._backlog = count + len(unmeasured), size + self._changes.size(unmeasured)
+        if count % self._compact_after >= len(new):
             return
-        if self._changes.size(later) >= self._snapshots.size(snapshot) * _CHANGED_SHARE_TO_COMPACT:
+        if size >= self._snapshots.size(self._snapshot()) * _CHANGED_SHARE_TO_COMPACT:
             self.compact()
 
-    def _is_new(self, batch: int) -> bool:
-        last = self.last_batch()
-        return last is None or batch > last
+    def _snapshot(self) -> list[int]:
+        latest = self._snapshots.last_batch()
+        return [] if latest is None else [latest]
 
     def _layers(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the batches of changes that came after it."""
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self._changes.batches() if not snapshot or batch > snapshot[0]]
+        snapshot = self._snapshot()
+        return snapshot, self._changes.batches(*snapshot)

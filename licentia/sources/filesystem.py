@@ -45,20 +45,16 @@ class Location:
         """Create an empty file. Having no content, it can't be seen half-written on any store."""
         self._files.create(self._path, True).close()
 
-    def move_to(self, target: "Location") -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
-
 
 class OwnFolder(Location):
-    """A new, uniquely named folder inside ``parent``: the only kind of location that can be removed."""
+    """A uniquely named folder inside ``parent``, made on first use: the only kind of location that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, parent, f"{label}-{uuid4().hex}")
-        self.make_folder()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        self.make_folder()
         self._files.deleteOnExit(self._path)

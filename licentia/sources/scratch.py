@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
+_step_folder: ContextVar[OwnFolder | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +37,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             folder = OwnFolder(spark, shared_folder(spark), "licentia")
             folder.remove_at_exit()
             _application_folders[application] = folder
-    return join_path(_application_folders[application].path, f"{label}-{uuid4().hex}")
+    return join_path((_step_folder.get() or _application_folders[application]).path, f"{label}-{uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the scratch tables that this thread made in it. For jobs that keep running."""
+    folder = OwnFolder(spark, shared_folder(spark), "licentia-step")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from licentia.model import TABLE_SCHEMAS
-from licentia.sources.filesystem import join_path
+from licentia.sources.filesystem import Location, join_path
 
 FILES_PER_BATCH = 4096
 
@@ -19,9 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A table that is a folder, as a stream with its declared schema: its present files, then each new one."""
+    """A table as a stream with its declared schema: its present files, then each new one."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+    location = Location(spark, table_path(data_dir, name))
+    # A stream takes a plain file only through a pattern.
+    return reader.parquet(location.path if location.is_folder() else table_path(data_dir, f"{{{name}}}"))
 
 
 def spread(scan: DataFrame) -> DataFrame:

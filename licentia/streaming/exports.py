@@ -16,12 +16,13 @@ from licentia.model import (
     OWNER_COLUMNS,
 )
 from licentia.operators.joins import skew_join, stack
-from licentia.operators.snapshots import export_dates, on_days
+from licentia.operators.snapshots import export_dates
 from licentia.plans.intake.files import DIALECTS, split_export
 from licentia.plans.intake.headers import missing_mandatory
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC, attach_owners
-from licentia.sources.batch_tables import BATCH, BatchLog, KeyedTable
+from licentia.sources.batch_tables import BatchLog, FoldedLog, KeyedTable
 from licentia.sources.csv_documents import select_records
+from licentia.sources.scratch import materialize
 from licentia.streaming.job import StreamJob, commit
 from licentia.streaming.repeats import each_once
 
@@ -72,7 +73,8 @@ class DailyMerge(StreamJob):
 
     An outer join of streams would need a watermark, which drops late rows and holds back the last
     day. Instead, a license is published at once with the owners known so far, and its rows are
-    replaced when more owners of its account arrive.
+    replaced when more owners of its account arrive. A batch scans the earlier rows of its own dates
+    only, once, and keeps those of its accounts.
     """
 
     def __init__(self, licenses: DataFrame, owners: DataFrame, root: str):
@@ -84,18 +86,20 @@ class DailyMerge(StreamJob):
         )
         arrivals = each_once(both.withColumn("digest", fingerprint(both)), "digest")
         super().__init__(arrivals, root)
-        self._arrivals = BatchLog(self.spark, self.path("arrivals"), arrivals.schema)
+        self._arrivals = FoldedLog(self.spark, self.path("arrivals"), arrivals.schema, EXPORT_DATE)
         schema = StructType.fromDDL(f"export_date date, {MERGED_SCHEMA}, digest binary")
         self._merged = KeyedTable(self.spark, self.path("merged"), schema, ["digest"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         commit(self._arrivals.append, number, batch)
-        known = on_days(self._arrivals.read_numbered(), export_dates(self._arrivals.read([number])))
-        licenses, owners = known.where("is_license"), known.where(~F.col("is_license"))
-        is_new, account = F.col(BATCH) == number, [EXPORT_DATE, ACCOUNT]
-        outdated = skew_join(licenses.where(~is_new), owners.where(is_new).select(account).distinct(), account, "semi")
-        due = stack(licenses.where(is_new), outdated).select(*self._license_columns, "digest")
-        self._merged.upsert(number, attach_owners(due, owners.select(self._owner_columns), [EXPORT_DATE]))
+        new, side = self._arrivals.read_batch(number), [EXPORT_DATE, ACCOUNT, "is_license"]
+        # Every new row needs its account's owners, and a new owner also outdates the account's licenses.
+        wanted = new.withColumn("is_license", F.explode(F.array(F.lit(False), ~F.col("is_license")))).select(side)
+        earlier = skew_join(self._arrivals.before(number, export_dates(new)), wanted.distinct(), side, "semi")
+        due = stack(new, materialize(earlier, "earlier-arrivals"))
+        licenses = due.where("is_license").select(*self._license_columns, "digest")
+        owners = due.where(~F.col("is_license")).select(self._owner_columns)
+        self._merged.upsert(number, attach_owners(licenses, owners, [EXPORT_DATE]))
 
     def result(self) -> DataFrame:
         return self._merged.read().drop("digest")

@@ -12,10 +12,14 @@ from licentia.operators.sequences import latest, with_previous
 from licentia.plans.history.updates import UPDATE_ORDER, is_usable_update
 from licentia.plans.quality.values import rejection_reason
 from licentia.plans.registry.cleaning import LICENSE_SPEC, attach_owners
-from licentia.sources.batch_tables import REMOVED, BatchLog, KeyedTable
+from licentia.sources.batch_tables import REMOVED, BatchLog, FoldedLog, KeyedTable
+from licentia.sources.scratch import materialize
 from licentia.streaming.job import StreamJob, commit
 from licentia.streaming.repeats import each_once
 
+# Part of the stored layout: a job that has run can't change it.
+_STATUS_BUCKETS = 256
+
 
 class CleanUpdates(StreamJob):
     """Passes each change on once, cleaned, and keeps those without their keys, raw, in a quarantine."""
@@ -51,7 +55,8 @@ class OwnerEnrichment(StreamJob):
     """Attaches the rows of a fixed, cleaned owner table to each change that isn't a deletion.
 
     A batch is stored before it is joined. The join then runs as an adaptive batch job, which can
-    split a large account over many tasks; inside a stateful stream it couldn't.
+    split a large account over many tasks; inside a stateful stream it couldn't. The owner table is
+    scanned once per batch, and only the rows of the batch's accounts are counted and joined.
     """
 
     def __init__(self, updates: DataFrame, owners: DataFrame, root: str):
@@ -65,7 +70,9 @@ class OwnerEnrichment(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         commit(self._changes.append, number, batch)
-        self._enriched.append(number, attach_owners(self._changes.read([number]), self._owners))
+        changes = self._changes.read([number])
+        owners = materialize(skew_join(self._owners, changes.select(ACCOUNT).distinct(), [ACCOUNT], "semi"), "owners")
+        self._enriched.append(number, attach_owners(changes, owners))
 
     def result(self) -> DataFrame:
         return self._enriched.read()
@@ -130,7 +137,8 @@ class StatusChanges(StreamJob):
 
     A late update can create, alter or cancel the transitions after it. So each batch judges a
     license's updates again from its earliest new one on, working from a stored log of statuses. No
-    history is held in stream state, so it may be of any length.
+    history is held in stream state, so it may be of any length. The log is divided by license into
+    buckets, and a batch reads those that it touches.
     """
 
     def __init__(self, updates: DataFrame, root: str):
@@ -139,9 +147,10 @@ class StatusChanges(StreamJob):
             LICENSE_SPEC.typed(updates)
             .select("update_id", "license_id", "updated_at", status.alias("status"))
             .where(F.col("license_id").isNotNull() & (F.col("status") != ""))
+            .withColumn("bucket", F.pmod(F.hash("license_id"), F.lit(_STATUS_BUCKETS)))
         )
         super().__init__(each_once(statuses, "update_id"), root)
-        self._statuses = BatchLog(self.spark, self.path("statuses"), statuses.schema)
+        self._statuses = FoldedLog(self.spark, self.path("statuses"), statuses.schema, "bucket")
         schema = StructType.fromDDL(
             "update_id bigint, license_id int, updated_at timestamp_ntz, previous_update_id bigint,"
             " old_status string, new_status string"
@@ -150,7 +159,9 @@ class StatusChanges(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         commit(self._statuses.append, number, batch)
-        steps = _status_steps(_affected_statuses(self._statuses.read(), self._statuses.read([number])))
+        new = self._statuses.read_batch(number)
+        earlier = self._statuses.before(number, [bucket for (bucket,) in new.select("bucket").distinct().collect()])
+        steps = _status_steps(_affected_statuses(stack(earlier, new), new))
         self._transitions.upsert(number, steps.withColumn(REMOVED, F.col("old_status") == F.col("new_status")))
 
     def result(self) -> DataFrame:
@@ -171,10 +182,7 @@ def _affected_statuses(known: DataFrame, new: DataFrame) -> DataFrame:
 
 def _status_steps(statuses: DataFrame) -> DataFrame:
     """Each update but a license's first, with its ``new_status`` and the ``old_status`` of the update before."""
-    hour = hour_start(F.col("updated_at"))
-    # Many updates carry the stroke of midnight, so ties on the hour are cut further by id.
-    id_range = F.when(F.col("updated_at") == hour, F.shiftright("update_id", 16)).otherwise(2**62)
-    ordered = with_previous(statuses, ["license_id"], UPDATE_ORDER, ["status"], block=F.struct(hour, id_range))
+    ordered = with_previous(statuses, ["license_id"], UPDATE_ORDER, ["status"])
     return ordered.where(F.col("previous").isNotNull()).select(
         "update_id",
         "license_id",

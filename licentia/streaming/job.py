@@ -2,19 +2,29 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from licentia.session import at_most_partitions
+from licentia.session import SHUFFLE_PARTITIONS, derived_session
 from licentia.sources.filesystem import join_path
+from licentia.sources.scratch import short_lived_scratch
+
+# The jobs remember every key they have seen, which only a state store on disk can hold.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
     """Stores the micro-batches of the streaming DataFrame ``rows`` below the folder ``root``.
 
-    The first run divides the job's state for good, into the session's number of shuffle partitions.
-    Every batch has to commit each of them, so a small stream should limit them by ``state_partitions``.
+    The first run divides the job's state for good, into ``state_partitions`` or else the session's
+    number of shuffle partitions. Every batch has to commit each of them, so a small stream wants few.
     """
 
     output_mode = "append"
@@ -44,11 +54,20 @@ class StreamJob(ABC):
         """The location of one of the job's outputs."""
         return join_path(self._root, name)
 
+    def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.store(batch, number)
+
     def _start(self, state_partitions: int | None, **trigger: str | bool) -> StreamingQuery:
-        writer = self._rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**trigger)
-        # A query copies the session's settings as it starts.
-        with at_most_partitions(self.spark, state_partitions):
-            return writer.start(checkpointLocation=self.path("checkpoint"))
+        """Start the query in a session of its own, so that its settings reach no other work."""
+        session, view = derived_session(self.spark, _STATE_SETTINGS), f"stream_{uuid4().hex}"
+        if state_partitions:
+            session.conf.set(SHUFFLE_PARTITIONS, state_partitions)
+        self._rows.createGlobalTempView(view)
+        rows = session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        session.catalog.dropGlobalTempView(view)
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_and_tidy).trigger(**trigger)
+        return writer.start(checkpointLocation=self.path("checkpoint"))
 
 
 def commit(write: Callable[[int, DataFrame], bool], number: int, batch: DataFrame) -> None:

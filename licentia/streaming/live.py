@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from licentia.plans.registry.inputs import cleaned_owners
 from licentia.sources.scratch import materialize
-from licentia.sources.tables import follow_table
+from licentia.sources.tables import FILES_PER_BATCH, follow_table
 from licentia.streaming import exports, feed
 from licentia.streaming.job import StreamJob
 
@@ -20,10 +20,12 @@ LIVE_JOBS = {
 }
 
 
-def live_job(spark: SparkSession, name: str, data_dir: str, root: str) -> StreamJob:
+def live_job(
+    spark: SparkSession, name: str, data_dir: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamJob:
     """The named job, ready to be started. It resumes from whatever an earlier run left below ``root``."""
     kind, tables = LIVE_JOBS[name]
-    inputs = [follow_table(spark, data_dir, table) for table in tables]
+    inputs = [follow_table(spark, data_dir, table, files_per_batch) for table in tables]
     if kind is feed.OwnerEnrichment:
         inputs.append(materialize(cleaned_owners(spark, data_dir), "owners"))
     return kind(*inputs, root)

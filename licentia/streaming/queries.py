@@ -1,64 +1,80 @@
-"""The streaming jobs, run to the end over the archived tables of a folder.
+"""The streaming jobs, run over all files that the tables of a folder have received so far.
 
-Each table is replayed over several batches. :mod:`licentia.streaming.live` runs the same jobs on new data.
+Tables are read where they lie. With the same ``output``, a later run takes only the files that are new.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from licentia.model import EXPORT_DATE
-from licentia.plans.registry.inputs import cleaned_owners
-from licentia.session import concurrently
-from licentia.sources.scratch import materialize, scratch_path
-from licentia.streaming import exports, feed
-from licentia.streaming.replay import Backlog, Replay, play, replay_table
+from licentia.sources.scratch import scratch_path
+from licentia.sources.tables import FILES_PER_BATCH
+from licentia.streaming.live import live_job
+
+
+class Pace(NamedTuple):
+    """How many files of each table a batch takes, and how many partitions the state has (default: the session's)."""
+
+    files_per_batch: int = FILES_PER_BATCH
+    state_partitions: int | None = None
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+USUAL_PACE = Pace()
+
+
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = USUAL_PACE
+) -> DataFrame:
     """Each export date's cleaned licenses, taken from its CSV files as they land."""
-    files = replay_table(spark, data_dir, "export_files", "landed_at")
-    return play(exports.FileIngest(files.stream, scratch_path(spark, "file-ingest")), [files])
+    return _caught_up(spark, "file-ingest", data_dir, output, pace)
 
 
-def stream_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = USUAL_PACE
+) -> DataFrame:
     """Each day's licenses with that day's owners, from two independent streams."""
-    licenses, owners = concurrently(
-        spark, lambda name: replay_table(spark, data_dir, name, EXPORT_DATE), ["license_snapshots", "owner_snapshots"]
-    )
-    job = exports.DailyMerge(licenses.stream, owners.stream, scratch_path(spark, "daily-merge"))
-    return play(job, [licenses, owners]).select(
+    return _caught_up(spark, "daily-merge", data_dir, output, pace).select(
         EXPORT_DATE, "account_number", "license_id", "legal_name", "license_status", "date_issued", "title", "full_name"
     )
 
 
-def stream_clean_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_licenses(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = USUAL_PACE
+) -> DataFrame:
     """Each usable license change once, cleaned. The others go to a quarantine."""
-    updates = _updates(spark, data_dir)
-    return play(feed.CleanUpdates(updates.stream, scratch_path(spark, "clean-updates")), [updates])
+    return _caught_up(spark, "clean-updates", data_dir, output, pace)
 
 
-def stream_owner_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_owner_enrichment(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = USUAL_PACE
+) -> DataFrame:
     """Each license change with the owners of its account."""
-    updates, owners = _updates(spark, data_dir), materialize(cleaned_owners(spark, data_dir), "owners")
-    return play(feed.OwnerEnrichment(updates.stream, owners, scratch_path(spark, "owner-enrichment")), [updates])
+    return _caught_up(spark, "owner-enrichment", data_dir, output, pace)
 
 
-def stream_license_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_license_state(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = USUAL_PACE
+) -> DataFrame:
     """The current state of each changed license, although changes arrive out of order."""
-    updates = _updates(spark, data_dir)
-    return play(feed.LicenseState(updates.stream, scratch_path(spark, "license-state")), [updates])
+    return _caught_up(spark, "license-state", data_dir, output, pace)
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = USUAL_PACE
+) -> DataFrame:
     """Hourly counts of the feed's null keys, lost dates and late changes."""
-    updates = _updates(spark, data_dir)
-    return play(feed.QualityWindows(updates.stream, scratch_path(spark, "quality-windows")), [updates])
+    return _caught_up(spark, "quality-windows", data_dir, output, pace)
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = USUAL_PACE
+) -> DataFrame:
     """The log of status transitions, corrected as late changes arrive."""
-    updates = _updates(spark, data_dir)
-    return play(feed.StatusChanges(updates.stream, scratch_path(spark, "status-changes")), [updates])
+    return _caught_up(spark, "status-changes", data_dir, output, pace)
 
 
-def _updates(spark: SparkSession, data_dir: str) -> Replay | Backlog:
-    return replay_table(spark, data_dir, "license_updates", "published_at")
+def _caught_up(spark: SparkSession, name: str, data_dir: str, output: str | None, pace: Pace) -> DataFrame:
+    job = live_job(spark, name, data_dir, output or scratch_path(spark, name), pace.files_per_batch)
+    job.catch_up(pace.state_partitions)
+    return job.result()

@@ -11,6 +11,7 @@ from licentia.model import CLEAN_LICENSES, EXPORT_DATE
 from licentia.operators.snapshots import export_dates, on_days
 from licentia.plans.history.backfill import MergedByDay
 from licentia.plans.history.daily_tables import LicenseHistory, MergedTable
+from licentia.plans.history.queries import incremental_merge
 from licentia.plans.history.updates import LicenseTable
 from licentia.plans.quality.queries import license_quarantine
 from licentia.plans.registry.cleaning import merge_exports
@@ -47,6 +48,32 @@ def test_merged_table_needs_the_exports_that_it_last_took_in(spark, awkward_dir,
         table.apply(*(on_days(export, later) for export in exports))
 
 
+def test_late_exports_and_late_rows_give_the_history_of_a_fresh_load(spark, awkward_dir, tmp_path):
+    snapshots, _ = raw_snapshots(spark, awkward_dir)
+    first, *punctual, partial, last = export_dates(snapshots)
+    history = LicenseHistory(spark, str(tmp_path))
+    history.load(on_days(snapshots, [*punctual, last]))
+    history.load(on_days(snapshots, [partial]).where(F.hash("license_id") > 0))
+    with stops_before_commit(after=1), pytest.raises(InterruptedError):
+        history.load(on_days(snapshots, [first]))
+    assert history.load(on_days(snapshots, [partial])) == [partial]
+    assert history.load(snapshots) == [first]
+    assert_as_stated(history.read(), awkward_dir, "license_history")
+
+
+def test_a_late_export_gives_the_merged_table_and_changes_of_a_fresh_run(spark, awkward_dir, tmp_path):
+    exports = raw_snapshots(spark, awkward_dir)
+    first, late, *later = export_dates(*exports)
+    table = MergedTable(spark, str(tmp_path))
+    table.apply(*(on_days(export, [first, *later]) for export in exports))
+    final = bag(table.read())
+    with stops_before_commit(after=2), pytest.raises(InterruptedError):
+        table.apply(*exports)
+    assert table.apply(*exports) == [late, *later]
+    assert bag(table.read()) == final
+    assert_as_stated(incremental_merge(spark, awkward_dir, str(tmp_path)), awkward_dir, "incremental_merge")
+
+
 def test_updates_may_come_in_any_order_twice_or_after_a_stop(spark, awkward_dir, tmp_path):
     updates, table = read_table(spark, awkward_dir, "license_updates"), LicenseTable(spark, str(tmp_path))
     newer = F.col("updated_at") >= "2026-07-03"

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from licentia.operators.caching import cached
 from licentia.session import concurrently
-from licentia.sources.batch_tables import BatchLog, KeyedTable
+from licentia.sources.batch_tables import BatchLog, FoldedLog, KeyedTable
+from licentia.sources.filesystem import Location
 from licentia.sources.parquet import SPARK_FAILURES, write_dataset
-from licentia.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from licentia.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, short_lived_scratch
 from tests.support import bag, frame, stops_before_commit
 
 SCHEMA = "key string, value int"
@@ -46,6 +47,29 @@ def test_batches_that_are_written_together_are_committed_one_by_one(spark, tmp_p
     assert bag(log.read_numbered()) == Counter([("a", 1, 1), ("b", 2, 2)])
 
 
+def test_a_batch_lists_few_markers_however_many_there_are(spark, tmp_path, monkeypatch):
+    for batch in range(25_000):
+        group = tmp_path / "_commits" / str(batch // 10_000) / str(batch // 100)
+        group.mkdir(parents=True, exist_ok=True)
+        (group / f"{batch}-earlier").touch()
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(names(folder)) or listed[-1])
+    log = BatchLog(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
+    assert log.append(log.next_batch(), frame(spark, SCHEMA, ("a", 1)))
+    assert bag(log.read_numbered(log.batches(after=24_999))) == {("a", 1, 25_000): 1}
+    assert sum(map(len, listed)) < 500
+
+
+def test_the_files_of_a_look_up_stay_few_as_batches_pile_up(spark, tmp_path):
+    log, opened = FoldedLog(spark, str(tmp_path), StructType.fromDDL("part int, value int"), "part"), []
+    for batch in range(34):
+        earlier = log.before(batch, [1, 7])
+        opened.append(len(earlier.inputFiles()))
+        log.append(batch, frame(spark, "part int, value int", *((part, batch) for part in range(3))).coalesce(1))
+    assert bag(earlier) == Counter((1, batch) for batch in range(33))
+    assert max(opened) == 7 and opened[32] == 2
+
+
 @pytest.mark.parametrize("compact_after", [2, 16])
 def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], compact_after)
@@ -77,6 +101,14 @@ def test_intermediate_tables_go_to_the_shared_folder_and_have_no_lineage(spark):
     assert bag(stored) == bag(stored)
 
 
+def test_short_lived_tables_are_removed_and_no_others(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with short_lived_scratch(spark):
+        passing = Location(spark, materialize(lasting, "passing").inputFiles()[0])
+        assert passing.exists()
+    assert not passing.exists() and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, **conf: str):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import suppress
 from datetime import date
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from licentia.cli import main
 from licentia.model import EXPORT_DATE, LICENSES
 from licentia.plans.registry.inputs import cleaned_owners, raw_snapshots
-from licentia.session import SHUFFLE_PARTITIONS, concurrently
+from licentia.session import concurrently
+from licentia.sources.filesystem import Location
+from licentia.sources.scratch import scratch_path
 from licentia.sources.tables import read_table, table_path
 from licentia.streaming import exports, feed
 from licentia.streaming.live import live_job
-from licentia.streaming.queries import stream_daily_merge
+from licentia.streaming.queries import Pace, stream_daily_merge, stream_status_changes
 from licentia.streaming.repeats import without_nearby_copies
-from licentia.streaming.replay import Backlog, Replay, play, replay_table
 from tests.support import assert_as_stated, bag, run_sql, stated_rows, stops_before_commit, table
 
 JOBS = {
@@ -33,12 +35,31 @@ JOBS = {
 TWO_COMMITS = ("stream_clean_licenses", "stream_status_changes", "stream_owner_enrichment", "stream_file_ingest")
 
 
-def shuffled(rows, waves: int = 3) -> Replay:
-    """Delivers the rows in an order that has nothing to do with time, and sends copies in different waves."""
-    arrival = F.date_from_unix_date(F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(100)))
-    replay = Replay(rows.withColumn("arrival", arrival), "arrival", waves)
-    replay.stream = replay.stream.drop("arrival")
-    return replay
+class Shuffled:
+    """Delivers rows to a ``stream`` in an order that has nothing to do with time, with copies in different waves."""
+
+    def __init__(self, rows, waves: int = 3):
+        self._rows, self._inbox = rows, scratch_path(rows.sparkSession, "inbox")
+        records = rows.toArrow()
+        order = Random(0).sample(range(len(records)), len(records))
+        self._waves = [records.take(order[wave::waves]) for wave in range(waves)]
+        Location(rows.sparkSession, self._inbox).make_folder()
+        self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self._inbox)
+
+    def deliver(self) -> bool:
+        """Let the next wave arrive. Returns False if there is none left."""
+        if not self._waves:
+            return False
+        wave = self._rows.sparkSession.createDataFrame(self._waves.pop(), self._rows.schema)
+        wave.coalesce(1).write.parquet(self._inbox, mode="append")
+        return True
+
+
+def play(job, replays: list[Shuffled]):
+    """Run a job on each wave of its inputs in turn, resuming from its checkpoint each time."""
+    while sum(replay.deliver() for replay in replays):
+        job.catch_up(state_partitions=2)
+    return job.result()
 
 
 def stop_during_next_batch(job, commits: int) -> None:
@@ -49,14 +70,14 @@ def stop_during_next_batch(job, commits: int) -> None:
 @pytest.mark.parametrize(("name", "commits"), [*((name, 0) for name in JOBS), *((name, 1) for name in TWO_COMMITS)])
 def test_a_job_resumes_after_a_stop_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, name, commits):
     kind, source = JOBS[name]
-    replay = shuffled(read_table(spark, awkward_dir, source))
+    replay = Shuffled(read_table(spark, awkward_dir, source))
     fixed_side = [cleaned_owners(spark, awkward_dir)] if kind is feed.OwnerEnrichment else []
 
     def job():
         return kind(replay.stream, *fixed_side, str(tmp_path))
 
     replay.deliver()
-    job().catch_up()
+    job().catch_up(state_partitions=2)
     replay.deliver()
     stop_during_next_batch(job(), commits)
     assert_as_stated(play(job(), [replay]), awkward_dir, name)
@@ -68,7 +89,7 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_stored_again(spark,
             super().store(batch, number)
             raise InterruptedError
 
-    replay = shuffled(read_table(spark, awkward_dir, "license_updates"))
+    replay = Shuffled(read_table(spark, awkward_dir, "license_updates"))
     replay.deliver()
     with suppress(StreamingQueryException):
         StopsAfterStoring(replay.stream, str(tmp_path)).catch_up()
@@ -78,7 +99,7 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_stored_again(spark,
 
 def test_it_does_not_matter_which_export_arrives_first(spark, awkward_dir, tmp_path):
     def merged(ahead: int) -> None:
-        replays = [shuffled(export, waves=2) for export in raw_snapshots(spark, awkward_dir)]
+        replays = [Shuffled(export, waves=2) for export in raw_snapshots(spark, awkward_dir)]
         job = exports.DailyMerge(*(replay.stream for replay in replays), str(tmp_path / str(ahead)))
         play(job, [replays[ahead]])
         assert_as_stated(play(job, replays), awkward_dir, "snapshot_backfill")
@@ -87,7 +108,7 @@ def test_it_does_not_matter_which_export_arrives_first(spark, awkward_dir, tmp_p
 
 
 def test_daily_merge_resumes_between_its_two_commits(spark, awkward_dir, tmp_path):
-    replays = [shuffled(export, waves=2) for export in raw_snapshots(spark, awkward_dir)]
+    replays = [Shuffled(export, waves=2) for export in raw_snapshots(spark, awkward_dir)]
     job = exports.DailyMerge(*(replay.stream for replay in replays), str(tmp_path))
     assert all(replay.deliver() for replay in replays)
     stop_during_next_batch(job, commits=1)
@@ -95,7 +116,7 @@ def test_daily_merge_resumes_between_its_two_commits(spark, awkward_dir, tmp_pat
 
 
 def test_each_update_is_either_accepted_or_quarantined_raw(spark, awkward_dir, tmp_path):
-    replay = shuffled(read_table(spark, awkward_dir, "license_updates"), waves=2)
+    replay = Shuffled(read_table(spark, awkward_dir, "license_updates"), waves=2)
     job = feed.CleanUpdates(replay.stream, str(tmp_path))
     play(job, [replay])
     accepted = {row["update_id"] for row in stated_rows(awkward_dir, "stream_clean_licenses")}
@@ -110,7 +131,7 @@ def test_a_running_job_records_refused_files_with_their_reason(spark, tmp_path):
     contents.append("LICENSE ID,ACCOUNT NUMBER\n")
     common = {"dataset": LICENSES, "export_date": date(2026, 7, 1), "file_name": "a.csv"}
     files = table(spark, "export_files", (common | {"file_id": n, "content": text} for n, text in enumerate(contents)))
-    replay = Replay(files, "export_date")
+    replay = Shuffled(files, waves=1)
     job = exports.FileIngest(replay.stream, str(tmp_path))
     running = job.start(every="100 milliseconds")
     replay.deliver()
@@ -129,16 +150,26 @@ def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark):
 
 def test_tables_of_many_files_are_streamed_where_they_lie(spark, awkward_dir, tmp_path):
     for name in ("license_snapshots", "owner_snapshots"):
-        read_table(spark, awkward_dir, name).write.parquet(table_path(tmp_path, name), partitionBy=EXPORT_DATE)
-        assert isinstance(replay_table(spark, str(tmp_path), name, EXPORT_DATE), Backlog)
-    assert_as_stated(stream_daily_merge(spark, str(tmp_path)), awkward_dir, "stream_daily_merge")
+        pieces = read_table(spark, awkward_dir, name).repartition(4)
+        pieces.write.parquet(table_path(tmp_path, name), partitionBy=EXPORT_DATE)
+    pace = Pace(files_per_batch=3, state_partitions=1)
+    merged = stream_daily_merge(spark, str(tmp_path), str(tmp_path / "job"), pace)
+    assert_as_stated(merged, awkward_dir, "stream_daily_merge")
+    assert (tmp_path / "job" / "arrivals" / "level-1").exists()
+
+
+def test_status_changes_are_right_once_their_log_has_been_folded(spark, awkward_dir, tmp_path):
+    pieces = read_table(spark, awkward_dir, "license_updates").repartition(6)
+    pieces.write.parquet(table_path(tmp_path, "license_updates"))
+    changes = stream_status_changes(spark, str(tmp_path), pace=Pace(files_per_batch=1, state_partitions=1))
+    assert_as_stated(changes, awkward_dir, "stream_status_changes")
 
 
 def test_command_line_catches_up_on_the_files_that_came_since_its_last_run(spark, awkward_dir, tmp_path):
     updates, root = pq.read_table(table_path(awkward_dir, "license_updates")), tmp_path / "job"
     pq.write_table(pq.read_table(table_path(awkward_dir, "owner_export")), table_path(tmp_path, "owner_export"))
     command = ["stream", "owner-enrichment", "--data", str(tmp_path), "--output", str(root), "--state-partitions", "3"]
-    usual_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+    usual_settings = spark.conf.getAll
     for delivery in (updates[:200], updates[100:]):
         pq.write_to_dataset(delivery, table_path(tmp_path, "license_updates"))
         assert main(command, spark) == 0
@@ -146,4 +177,5 @@ def test_command_line_catches_up_on_the_files_that_came_since_its_last_run(spark
     stored = live_job(spark, "owner-enrichment", str(tmp_path), str(root)).result()
     assert_as_stated(stored, awkward_dir, "stream_owner_enrichment")
     assert len(list(root.glob("checkpoint/state/0/[0-9]*"))) == 3
-    assert spark.conf.get(SHUFFLE_PARTITIONS) == usual_partitions
+    assert any(root.glob("checkpoint/state/0/0/*.changelog")), "the state should be kept by RocksDB"
+    assert spark.conf.getAll == usual_settings

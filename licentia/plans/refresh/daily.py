@@ -4,7 +4,9 @@ Headers, damage and key types are examined for all days at once. Each day that p
 by a job of its own, because each has its own columns; the jobs run side by side.
 """
 
+import logging
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -20,12 +22,14 @@ from licentia.operators.snapshots import export_dates, on_days
 from licentia.plans.intake.files import DIALECTS, split_export
 from licentia.plans.intake.headers import header_names, required_column_check
 from licentia.plans.refresh.datasets import audit_datasets, write_datasets
-from licentia.session import concurrently, report_frame
+from licentia.session import concurrently, in_turn, report_frame
 from licentia.sources.csv_documents import select_records
 from licentia.sources.filesystem import join_path
 from licentia.sources.scratch import materialize
 
-OK = "ok"
+logger = logging.getLogger(__name__)
+
+OK, FAILED = "ok", "failed"
 RUN_SCHEMA = (
     "export_date date, outcome string, owner_rows bigint, license_rows bigint, merged_rows bigint,"
     " unmatched_rows bigint, merged_columns int"
@@ -35,7 +39,8 @@ RUN_SCHEMA = (
 class DayRun(NamedTuple):
     """How one day's refresh ended. The counts are given if it got as far as writing its datasets.
 
-    The outcome is 'missing_input', 'bad_header', 'malformed_csv', 'empty_dataset' or 'ok'.
+    The outcome is 'missing_input', 'bad_header', 'malformed_csv', 'empty_dataset' or 'ok'. It is
+    'failed' if the job itself broke off, for example on a write; such a day is worth running again.
     """
 
     export_date: date
@@ -63,8 +68,11 @@ def day_root(output_root: str, day: date) -> str:
     return join_path(output_root, day.isoformat())
 
 
-def refresh_days(files: DataFrame, output_root: str) -> list[DayRun]:
-    """Build and validate each export date's datasets from its finished files. A bad day stops no other."""
+def refresh_days(files: DataFrame, output_root: str) -> Iterator[DayRun]:
+    """Build and validate each export date's datasets from its finished files, and give the runs in date order.
+
+    A day whose data is bad, or whose job breaks off, stops no other.
+    """
     exports = _examine(files)
 
     def refresh(day: date) -> DayRun:
@@ -76,13 +84,17 @@ def refresh_days(files: DataFrame, output_root: str) -> list[DayRun]:
         if licenses.malformed:
             return DayRun(day, "malformed_csv")
         of_day = on_days(files, [day])
-        loaded = _load(of_day, OWNERS, owners), _load(of_day, LICENSES, licenses)
-        return _judge(files.sparkSession, day, write_datasets(*loaded, day_root(output_root, day)))
+        try:
+            loaded = _load(of_day, OWNERS, owners), _load(of_day, LICENSES, licenses)
+            return _judge(files.sparkSession, day, write_datasets(*loaded, day_root(output_root, day)))
+        except Exception:
+            logger.exception("the refresh of %s broke off", day)
+            return DayRun(day, FAILED)
 
-    return concurrently(files.sparkSession, refresh, export_dates(files))
+    return in_turn(files.sparkSession, refresh, export_dates(files))
 
 
-def run_report(spark: SparkSession, runs: list[DayRun]) -> DataFrame:
+def run_report(spark: SparkSession, runs: Iterable[DayRun]) -> DataFrame:
     """One row per run."""
     return report_frame(spark, runs, RUN_SCHEMA)
 

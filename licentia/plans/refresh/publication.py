@@ -1,5 +1,6 @@
 """Publishing a day's datasets only once they have passed validation."""
 
+from contextlib import closing
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from licentia.model import EXPORT_DATE
-from licentia.plans.refresh.daily import OK, RUN_SCHEMA, DayRun, day_root, refresh_days, run_report
+from licentia.operators.snapshots import on_days
+from licentia.plans.refresh.daily import FAILED, OK, RUN_SCHEMA, DayRun, day_root, refresh_days, run_report
 from licentia.plans.refresh.datasets import Manifest, default_manifest
 from licentia.sources.batch_tables import BATCH, BatchLog
+from licentia.sources.csv_documents import is_finished
 from licentia.sources.filesystem import join_path
 
 
@@ -25,29 +28,34 @@ class Release(NamedTuple):
 class Publication:
     """A root whose readers always get the five datasets of the latest good day.
 
-    Every attempt writes to a folder of its own, which never changes afterwards. Committing its
-    outcomes to the run log is what publishes it, so a failed or stopped run is never seen, and a
+    Every attempt writes to a folder of its own, which never changes afterwards. Committing a
+    day's outcome to the run log publishes it, so a failed or stopped run is never seen, and a
     reader who has resolved a release keeps a consistent set.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._log = BatchLog(spark, join_path(root, "run_log"), StructType.fromDDL(f"{RUN_SCHEMA}, attempt string"))
+        schema = StructType.fromDDL(f"{RUN_SCHEMA}, attempt string, files_digest bigint")
+        self._log = BatchLog(spark, join_path(root, "run_log"), schema)
 
     def refresh(self, files: DataFrame) -> list[DayRun]:
-        """Run the days of ``files`` that come after the published one, and record how each ended."""
-        published = self.current()
-        pending = files.where(F.col(EXPORT_DATE) > published.export_date) if published else files
-        attempt = uuid4().hex
-        runs = refresh_days(pending, self._attempt_root(attempt))
-        outcomes = run_report(self._spark, runs).withColumn("attempt", F.lit(attempt))
-        self._log.append(len(self._log.batches()), outcomes.coalesce(1))
+        """Run the days from the published one on that haven't been judged on just these files yet.
+
+        So a file that lands late runs its day again. If the day then fails, its earlier release stays.
+        Each outcome is committed on its own, in date order, as soon as it is known.
+        """
+        digests, attempt, runs = self._pending(files), uuid4().hex, []
+        with closing(refresh_days(on_days(files, digests), self._attempt_root(attempt))) as outcomes:
+            for run in outcomes:
+                marks = {"attempt": F.lit(attempt), "files_digest": F.lit(digests[run.export_date])}
+                self._log.append(self._log.next_batch(), run_report(self._spark, [run]).withColumns(marks))
+                runs.append(run)
         return runs
 
     def current(self) -> Release | None:
         """The release that readers should use; None until a run has passed."""
-        if not self._log.batches():
+        if self._log.last_batch() is None:
             return None
         good = self.runs().where(F.col("outcome") == OK).orderBy(F.desc(EXPORT_DATE), F.desc(BATCH)).first()
         if good is None:
@@ -58,5 +66,14 @@ class Publication:
         """The outcome of every recorded run."""
         return self._log.read_numbered()
 
+    def _pending(self, files: DataFrame) -> dict[date, int]:
+        """The days to run, each with a digest of the ids of its finished files."""
+        if published := self.current():
+            files = files.where(F.col(EXPORT_DATE) >= published.export_date)
+        digest = F.bit_xor(F.when(is_finished(), F.xxhash64("file_id")).otherwise(0)).alias("files_digest")
+        judged = self.runs().where(F.col("outcome") != FAILED)
+        days = files.groupBy(EXPORT_DATE).agg(digest)
+        return dict(days.join(judged, days.columns, "anti").collect())
+
     def _attempt_root(self, attempt: str) -> str:
         return join_path(self._root, "attempts", attempt)

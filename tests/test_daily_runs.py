@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from licentia.cli import main
-from licentia.model import DATASETS, EXPORT_DATE, LICENSES, MERGED, OWNERS
-from licentia.plans.refresh import jobs, queries
+from licentia.model import CLEAN_OWNERS, DATASETS, EXPORT_DATE, LICENSES, MERGED, OWNERS
+from licentia.plans.intake.queries import csv_infer_types
+from licentia.plans.refresh import daily, jobs, queries
 from licentia.plans.refresh.daily import day_root
-from licentia.plans.refresh.datasets import default_manifest, validate_datasets
+from licentia.plans.refresh.datasets import default_manifest, validate_datasets, write_datasets
 from licentia.plans.refresh.publication import Publication
+from licentia.plans.registry.cleaning import OWNER_SPEC
 from licentia.sources.tables import read_table
 from tests.support import assert_as_stated, bag, stops_before_commit, write_tables
 
@@ -45,6 +47,19 @@ def july(day: int) -> date:
     return date(2026, 7, day)
 
 
+def write_downloads(folder: Path, *contents: tuple[int, str, str]) -> str:
+    """A data folder with one finished file for each day of July, dataset and text."""
+    files = (
+        {"file_id": number, "dataset": dataset, EXPORT_DATE: july(day), "file_name": "a.csv", "content": content}
+        for number, (day, dataset, content) in enumerate(contents)
+    )
+    return write_tables(folder, export_files=files)
+
+
+def good_days(*days: int) -> list[tuple[int, str, str]]:
+    return [(day, *export) for day in days for export in ((OWNERS, GOOD_OWNERS), (LICENSES, GOOD_LICENSES))]
+
+
 @pytest.fixture(scope="module")
 def downloads_dir(spark, tmp_path_factory) -> str:
     files = [
@@ -73,22 +88,60 @@ def test_readers_get_the_latest_good_day_with_nulls_for_the_columns_it_lacks(spa
 
 
 def test_columns_with_empty_or_punctuated_headers_pass_through(spark, tmp_path):
-    contents = {OWNERS: GOOD_OWNERS, LICENSES: "LICENSE ID,ACCOUNT NUMBER,No. (old),`x`,\n1,7,a,b,c\n1,7,a,b,d\n"}
-    files = (
-        {"file_id": number, "dataset": dataset, EXPORT_DATE: july(1), "file_name": "a.csv", "content": content}
-        for number, (dataset, content) in enumerate(contents.items())
-    )
-    runs = queries.daily_refresh_runs(spark, write_tables(tmp_path, export_files=files))
-    assert bag(runs) == {(july(1), "ok", 3, 2, 4, 0, 9): 1}
+    licenses = "LICENSE ID,ACCOUNT NUMBER,No. (old),`x`,\n1,7,a,b,c\n1,7,a,b,d\n"
+    data_dir = write_downloads(tmp_path, (1, OWNERS, GOOD_OWNERS), (1, LICENSES, licenses))
+    assert bag(queries.daily_refresh_runs(spark, data_dir)) == {(july(1), "ok", 3, 2, 4, 0, 9): 1}
+
+
+def test_an_added_owner_column_that_licenses_have_as_a_number_fails_no_day(spark, tmp_path):
+    owners, licenses = "Ward," + OWNER_HEADER + "n/a,7,ANN,,VO\n", "WARD," + LICENSE_HEADER + ",1,7\n"
+    data_dir = write_downloads(tmp_path, (1, OWNERS, owners), (1, LICENSES, licenses), *good_days(2))
+    publication = Publication(spark, str(tmp_path / "published"))
+    runs = publication.refresh(read_table(spark, data_dir, "export_files"))
+    assert runs == [(july(1), "ok", 1, 1, 1, 0, 7), (july(2), "ok", 3, 2, 3, 1, 6)]
+    assert publication.current().export_date == july(2)
+
+
+def test_a_write_that_fails_on_one_day_blocks_no_other_and_is_tried_again(spark, tmp_path, monkeypatch):
+    def write_or_fail(owners, licenses, root: str) -> dict[str, str]:
+        if not root.endswith(str(july(2))):
+            raise OSError("no space left")
+        return write_datasets(owners, licenses, root)
+
+    files = read_table(spark, write_downloads(tmp_path, *good_days(1, 2, 3)), "export_files")
+    publication = Publication(spark, str(tmp_path / "published"))
+    with monkeypatch.context() as patched:
+        patched.setattr(daily, "write_datasets", write_or_fail)
+        assert [run.outcome for run in publication.refresh(files)] == ["failed", "ok", "failed"]
+    assert publication.current().export_date == july(2)
+    assert [run[:2] for run in publication.refresh(files)] == [(july(3), "ok")]
+
+
+def test_a_file_that_lands_late_publishes_its_day_again(spark, tmp_path):
+    store, late = str(tmp_path / "published"), (1, LICENSES, LICENSE_HEADER + "3,8\n")
+    assert queries.last_good_publish(spark, write_downloads(tmp_path, *good_days(1)), store).count() == 3
+    assert queries.last_good_publish(spark, write_downloads(tmp_path, *good_days(1), late), store).count() == 4
+
+
+def test_jobs_on_files_and_daily_runs_give_the_owner_key_the_same_type(spark, tmp_path):
+    keys = {"8": ("int", "7"), "12d": ("string", "007"), "5F": ("string", "007"), "1e3": ("double", "7.0")}
+    keys[" 8 "] = ("double", "7.0")
+    owners = {day: f"{OWNER_HEADER}007,ANN,,VO\n{key},BO,,VO\n" for day, key in enumerate(keys, 1)}
+    files = [(day, *export) for day in owners for export in ((OWNERS, owners[day]), (LICENSES, GOOD_LICENSES))]
+    data_dir = write_downloads(tmp_path, *files)
+    queries.daily_refresh_runs(spark, data_dir, str(tmp_path))
+    key_types = csv_infer_types(spark, data_dir).where("column_name = 'account_number'")
+    types = {row.export_date: row.inferred_type for row in key_types.collect()}
+    for day, (kind, first_key) in enumerate(keys.values(), 1):
+        (tmp_path / f"{day}.csv").write_text(owners[day])
+        from_file = OWNER_SPEC.cleaned(jobs.read_exports(spark, *[str(tmp_path / f"{day}.csv")] * 2)[0])
+        manifest = default_manifest(day_root(str(tmp_path), july(day)))
+        assert bag(from_file) == bag(spark.read.parquet(manifest[CLEAN_OWNERS]))
+        assert types[july(day)] == kind and (first_key,) in bag(from_file, "account_number")
 
 
 def test_command_line_reports_the_runs_and_the_release(spark, tmp_path, capsys):
-    contents = [(1, OWNERS, GOOD_OWNERS), (1, LICENSES, GOOD_LICENSES), (2, OWNERS, GOOD_OWNERS)]
-    files = (
-        {"file_id": number, "dataset": dataset, EXPORT_DATE: july(day), "file_name": "a.csv", "content": content}
-        for number, (day, dataset, content) in enumerate(contents)
-    )
-    data_dir = write_tables(tmp_path, export_files=files)
+    data_dir = write_downloads(tmp_path, *good_days(1), (2, OWNERS, GOOD_OWNERS))
     assert main(["publish", "--data", data_dir, "--output", str(tmp_path / "published")], spark) == 0
     summary = json.loads(capsys.readouterr().out)
     assert [run["outcome"] for run in summary["runs"]] == ["ok", "missing_input"]

@@ -13,10 +13,12 @@ from licentia.errors import DataError
 from licentia.model import LICENSES, OWNERS
 from licentia.plans.intake.api import build_from_endpoints
 from licentia.plans.refresh import datasets, jobs
+from licentia.plans.refresh.daily import FAILED
 from licentia.plans.refresh.publication import Publication
 from licentia.session import start_session, with_retries
 from licentia.sources.endpoint import http_fetcher
 from licentia.sources.filesystem import join_path
+from licentia.sources.landing import Landing
 from licentia.sources.tables import read_table
 from licentia.streaming.live import LIVE_JOBS, live_job
 
@@ -25,6 +27,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     spark = spark or start_session(f"licentia {options.command}")
+    if options.command in ("refresh", "standalone"):
+        options.landing = Landing(spark)
     try:
         summary = with_retries(lambda: options.run(spark, options), options.retries, options.retry_pause)
     except DataError as error:
@@ -36,8 +40,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Build the five datasets from the two CSV exports, validate them, and retire the downloads."""
-    run = jobs.validated_refresh(spark, options.owners, options.licenses, options.output, options.text_keys)
-    return {"manifest": run.manifest, **run.audit.summary(), "removed": run.removed}
+    exports = options.owners, options.licenses
+    run = jobs.validated_refresh(spark, *exports, options.output, options.text_keys, options.landing)
+    retirement = {"inputs_retired": run.inputs_retired, "removed": run.removed}
+    return {"manifest": run.manifest, **run.audit.summary(), **retirement}
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -47,8 +53,9 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _standalone(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Count the two CSV exports, then build the five datasets with strict full names."""
-    exports = options.owners, options.licenses
-    manifest, records = jobs.standalone_build(spark, *exports, options.output, options.text_keys)
+    manifest, records = jobs.standalone_build(
+        spark, options.owners, options.licenses, options.output, options.text_keys, options.landing, options.cache
+    )
     return {"manifest": manifest, "records": records}
 
 
@@ -66,9 +73,11 @@ def _pull(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> dict:
-    """Refresh from each archived day that is newer than the published one, and publish the latest good day."""
+    """Refresh from each archived day that has new files, from the published one on, and publish the latest good day."""
     publication = Publication(spark, options.output)
     runs = publication.refresh(read_table(spark, options.data, "export_files"))
+    if broken := [str(run.export_date) for run in runs if run.outcome == FAILED]:
+        raise RuntimeError(f"the runs of {', '.join(broken)} broke off; all other days are recorded")
     release = publication.current()
     return {"runs": [run._asdict() for run in runs], "published": release and release._asdict()}
 
@@ -112,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--licenses", required=True, metavar="CSV")
         job.add_argument("--output", required=True, metavar="ROOT")
         job.add_argument("--text-keys", action="store_true", help="keep the leading zeros of owner account numbers")
+        if run is _standalone:
+            job.add_argument("--cache", action="store_true", help="keep the counted exports in memory for the writes")
 
     target = command("validate", _validate).add_mutually_exclusive_group(required=True)
     target.add_argument("--output", metavar="ROOT", help="a root that holds the five datasets")

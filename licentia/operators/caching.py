@@ -5,6 +5,14 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
+from licentia.session import concurrently
+
+
+def counted(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The row count of each table, taken side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, lambda rows: rows.count(), tables.values()), strict=True))
+
 
 @contextmanager
 def cached(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, int]]:
@@ -16,4 +24,4 @@ def cached(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, int]]:
     with ExitStack() as cleanup:
         for rows in tables.values():
             cleanup.callback(rows.persist().unpersist)
-        yield {name: rows.count() for name, rows in tables.items()}
+        yield counted(tables)

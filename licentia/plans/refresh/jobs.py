@@ -1,11 +1,12 @@
 """The jobs that start from the two CSV exports."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from licentia.model import LICENSE_ARCHIVE, LICENSES, OWNER_ARCHIVE, OWNERS
-from licentia.operators.caching import cached
+from licentia.operators.caching import cached, counted
 from licentia.operators.checks import Audit
 from licentia.plans.refresh.datasets import Manifest, audit_datasets, default_manifest, write_datasets
 from licentia.plans.registry.cleaning import STRICT_NAME_OWNER_SPEC
@@ -17,7 +18,11 @@ from licentia.sources.parquet import write_dataset
 
 @dataclass(frozen=True)
 class Refresh:
-    """How a validated refresh ended. ``removed`` lists the folders of landed files that it retired."""
+    """How a validated refresh ended.
+
+    ``removed`` lists the folders of landed files that it retired. ``inputs_retired`` is true only if
+    both exports are gone, which they never are if the caller named files of their own.
+    """
 
     manifest: Manifest
     audit: Audit
@@ -76,19 +81,20 @@ def validated_refresh(
 ) -> Refresh:
     """The daily job: build the five datasets, validate them as stored, and only then retire the landed files.
 
-    An export given as a web address is downloaded into the run's landing folder; pass ``landing`` if
-    the run has already put files there. After a failure they stay, for diagnosis. A failed
-    validation is raised unless ``enforce`` is off. The datasets are replaced before they are
-    validated; see :mod:`licentia.plans.refresh.publication` for readers who must never see a bad run.
+    An export given as a web address is downloaded into the run's landing folder, outside the root.
+    After a failure the files stay there, for diagnosis. Give every attempt of a run the same
+    ``landing``, and the one that passes retires what the others left. A failed validation is raised
+    unless ``enforce`` is off. The datasets are replaced before they are validated; see
+    :mod:`licentia.plans.refresh.publication` for readers who must never see a bad run.
     """
-    landing = landing or Landing(spark, output_root)
+    landing = landing or Landing(spark)
     exports = landing.readable({OWNERS: owners_csv, LICENSES: licenses_csv})
     manifest = build_datasets(spark, *exports, output_root, text_keys)
     audit = audit_datasets(spark, manifest)
     if enforce:
         audit.enforce()
     removed = landing.retire() if audit.passed else []
-    return Refresh(manifest, audit, landing.retired, removed)
+    return Refresh(manifest, audit, all(map(landing.has_retired, exports)), removed)
 
 
 def standalone_build(
@@ -98,16 +104,18 @@ def standalone_build(
     output_root: str,
     text_keys: bool = False,
     landing: Landing | None = None,
+    cache: bool = False,
 ) -> tuple[dict[str, str], dict[str, int]]:
     """A one-off build with strict full names and no validation. Returns the manifest and the input counts.
 
     Both exports are parsed in full and counted before anything is written, and the landed files are
-    retired after the writes.
+    retired after the writes. With ``cache``, the executors keep the parsed exports for the writes,
+    which saves parsing them again and is worth it only if they fit in memory.
     """
-    landing = landing or Landing(spark, output_root)
-    exports = landing.readable({OWNERS: owners_csv, LICENSES: licenses_csv})
-    owners, licenses = read_exports(spark, *exports, text_keys)
-    with cached({OWNERS: owners, LICENSES: licenses}) as records:
-        manifest = write_datasets(owners, licenses, output_root, STRICT_NAME_OWNER_SPEC)
+    landing = landing or Landing(spark)
+    locations = landing.readable({OWNERS: owners_csv, LICENSES: licenses_csv})
+    exports = dict(zip((OWNERS, LICENSES), read_exports(spark, *locations, text_keys), strict=True))
+    with cached(exports) if cache else nullcontext(counted(exports)) as records:
+        manifest = write_datasets(*exports.values(), output_root, STRICT_NAME_OWNER_SPEC)
     landing.retire()
     return manifest, records

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from licentia.functions import text
 from licentia.model import ACCOUNT, LICENSE_ARCHIVE, LICENSE_KEYS, LICENSE_TYPES, NAME_PARTS
 from licentia.operators import cleaning, joins
-from licentia.operators.caching import cached
-from licentia.plans.registry.cleaning import STRICT_NAME_OWNER_SPEC
+from licentia.operators.caching import cached, counted
+from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC, STRICT_NAME_OWNER_SPEC
 from licentia.plans.registry.inputs import accepted_licenses, tidied_owners
 from licentia.session import report_frame
 from licentia.sources.parquet import write_dataset
@@ -74,9 +74,13 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cached_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows of each export, taken while it is loaded into the cluster's cache."""
-    with cached({name: read_table(spark, data_dir, name) for name in ("owner_export", "license_export")}) as counts:
-        return report_frame(spark, counts.items(), "dataset string, row_count bigint")
+    """Each export's rows, counted as it enters the cluster's cache, and its cleaned rows, counted from there."""
+    specs = {"owner_export": OWNER_SPEC, "license_export": LICENSE_SPEC}
+    exports = {name: read_table(spark, data_dir, name) for name in specs}
+    with cached(exports) as raw:
+        cleaned = counted({name: spec.cleaned(exports[name]) for name, spec in specs.items()})
+    counts = ((name, raw[name], cleaned[name]) for name in specs)
+    return report_frame(spark, counts, "dataset string, row_count bigint, cleaned_rows bigint")
 
 
 def parquet_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """A run's private copies of the exports, kept until the run has succeeded."""
 
+import logging
 import shutil
 import time
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,9 @@ from pyspark.sql import Row, SparkSession
 from licentia.session import concurrently
 from licentia.sources.csv_files import FINISHED_SUFFIX
 from licentia.sources.filesystem import Location, OwnFolder, join_path
+from licentia.sources.scratch import shared_folder
+
+logger = logging.getLogger(__name__)
 
 WEB_SCHEMES = ("http://", "https://")
 UNFINISHED_SUFFIX = ".part"
@@ -20,14 +24,15 @@ TIMEOUT_SECONDS = 600
 
 
 class Landing:
-    """A fresh folder inside ``parent`` that one run fills with CSV files and retires when it is done.
+    """A fresh folder that one run fills with CSV files, over all its attempts, and retires when it is done.
 
+    It lies in ``parent``, by default the cluster's shared folder, and exists only once a file has landed.
     Retiring removes that folder and nothing else, so exports that lie elsewhere are never touched.
     """
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._folder = OwnFolder(spark, parent, "_landing")
+        self._folder = OwnFolder(spark, parent or shared_folder(spark), "landing")
 
     def path(self, export: str) -> str:
         """The folder for the files of one export."""
@@ -50,6 +55,7 @@ class Landing:
         """
         folder = Location(self._spark, self.path(export))
         folder.make_folder()
+        logger.info("landing %s in %s, where it stays unless the run succeeds", export, folder.path)
         folder_uri = folder.uri().replace("s3a://", "s3://", 1)
 
         def transfer(number: int) -> None:
@@ -79,6 +85,6 @@ class Landing:
         self._folder.remove()
         return exports
 
-    @property
-    def retired(self) -> bool:
-        return not self._folder.exists()
+    def has_retired(self, location: str) -> bool:
+        """Whether a location lay in this folder and is gone with it."""
+        return location.startswith(self.path("")) and not self._folder.exists()

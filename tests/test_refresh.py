@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import DEFAULT, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -144,13 +145,15 @@ def test_a_failed_validation_is_raised_and_keeps_the_landed_files(spark, root):
 
 def test_exports_that_a_refresh_did_not_land_are_left_alone(spark, exports, root):
     run = jobs.validated_refresh(spark, *exports, root)
-    assert run.audit.passed and run.removed == []
+    assert run.audit.passed and run.removed == [] and not run.inputs_retired
     assert all(Path(export).exists() for export in exports)
 
 
-def test_standalone_build_counts_its_inputs_and_builds_strict_names(spark, exports, root):
-    manifest, records = jobs.standalone_build(spark, *exports, root)
-    assert records == {OWNERS: 7, LICENSES: 8}
+@pytest.mark.parametrize("cache", [False, True])
+def test_standalone_build_counts_its_inputs_and_builds_strict_names(spark, exports, root, cache):
+    with patch.object(jobs, "cached", wraps=jobs.cached) as caching:
+        manifest, records = jobs.standalone_build(spark, *exports, root, cache=cache)
+    assert records == {OWNERS: 7, LICENSES: 8} and caching.called == cache
     assert bag(spark.read.parquet(manifest[MERGED]), "full_name") == {("O'brien,Jane Q",): 1, (None,): 5}
 
 
@@ -200,6 +203,18 @@ def test_a_refresh_downloads_addresses_and_retires_only_its_copies(spark, export
     assert all(Path(export).exists() for export in exports)
 
 
+def test_a_passing_retry_retires_what_the_failed_attempt_landed(spark, exports, root, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("licentia.sources.landing.WEB_SCHEMES", ("file://",))
+    monkeypatch.setattr("licentia.sources.landing.shared_folder", lambda _: str(tmp_path / "shared"))
+    owners, licenses = (Path(export).as_uri() for export in exports)
+    command = ["refresh", "--owners", owners, "--licenses", licenses, "--output", root]
+    with patch.object(jobs, "build_datasets", wraps=jobs.build_datasets, side_effect=[OSError("stopped"), DEFAULT]):
+        assert main([*command, "--retries", "1", "--retry-pause", "0"], spark) == 0
+    assert json.loads(capsys.readouterr().out)["inputs_retired"]
+    assert sorted(path.name for path in Path(root).iterdir()) == sorted(DATASETS)
+    assert not any((tmp_path / "shared").iterdir())
+
+
 @pytest.mark.parametrize("command", ["refresh", "build", "standalone"])
 def test_command_line_builds_and_then_validates(spark, exports, root, capsys, command):
     assert main([command, "--owners", exports[0], "--licenses", exports[1], "--output", root], spark) == 0

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licentia.model import LICENSES, MERGED, OWNER_COLUMNS, OWNERS
+from licentia.model import LICENSE_COLUMNS, LICENSES, MERGED, OWNER_COLUMNS, OWNERS
+from licentia.operators.joins import stack
 from licentia.plans.intake import api, arrivals, files, headers
 from licentia.plans.registry.inputs import accepted_licenses
 from licentia.sources.pages import Pulls
@@ -65,6 +66,12 @@ def update_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.feed_delays(read_table(spark, data_dir, "license_updates"))
 
 
+def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncleaned records of both endpoints' complete pulls, with nulls for the other endpoint's fields."""
+    pulls, fields = _pulls(spark, data_dir), {LICENSES: LICENSE_COLUMNS, OWNERS: OWNER_COLUMNS}
+    return stack(*(pulls.records(fields[name], name).select(F.lit(name).alias("endpoint"), "*") for name in fields))
+
+
 def paged_owner_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the uncleaned owner records of all complete pulls, and return them."""
     records = _pulls(spark, data_dir, OWNERS).records(OWNER_COLUMNS)

@@ -2,7 +2,8 @@
 
 An answer is a row of ``response_id``, ``endpoint``, ``pull_id``, ``page_offset``, ``http_status`` and
 ``body``. A pull runs from offset 0 to its first short page, and counts whole or not at all. Pages are
-judged where they lie and only their sizes are shuffled, so a pull may be of any length.
+judged where they lie and a walk needs only their sizes, so a pull may be of any length. Bodies are
+shuffled, once and by their id, only if the list of wanted pages is too large for Spark to broadcast.
 """
 
 from collections.abc import Sequence

@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from licentia.llm.ordering import numbered
 from licentia.llm.words import whole_text
 from licentia.operators.joins import fan_out_join, skew_join
+from licentia.operators.ordering import numbered
 from licentia.sources.scratch import materialize
 
 SYSTEM = "system"
@@ -46,7 +46,8 @@ def rotate_perspectives(
     """
     turn, name = F.col("turn"), F.col(speaker).cast("string").alias("speaker")
     order = F.struct(turn.isNull().alias("unnumbered"), turn, name, F.md5(whole_text()).alias("digest"))
-    messages = turns.select("conv_id", F.struct(order.alias("order"), name, whole_text().alias("text")).alias("message"))
+    content = F.struct(order.alias("order"), name, whole_text().alias("text"))
+    messages = turns.select("conv_id", content.alias("message"))
 
     lengths = messages.groupBy("conv_id").count()
     long_ids = materialize(lengths.where(F.col("count") > turns_per_part).select("conv_id"), "long-conversations")
@@ -90,7 +91,7 @@ def _views_in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _rendered(message: Column, template: ChatTemplate) -> Column:
-    """A message's ``text`` as the row's participant sees it, the length of its ``header``, and whether it is ``own``."""
+    """A message's ``text`` as the row's participant sees it, its ``header`` length, and whether it is their ``own``."""
     name, own = message["speaker"], message["speaker"].eqNullSafe(F.col("participant"))
     named = F.concat(F.lit(template.naming), F.regexp_replace(name, r"\s", "_"))
     role = F.when(own, "assistant").when(name == SYSTEM, SYSTEM).otherwise(F.concat_ws("", F.lit("user"), named))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from licentia.llm.html_blocks import FEATURES, page_blocks
-from licentia.llm.ordering import bounded_sample
+from licentia.llm.sampling import bounded_sample
 from licentia.llm.trees import Forest, fit_decision_tree
 from licentia.llm.words import whole_text
 from licentia.sources.scratch import materialize

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from licentia.llm.ordering import numbered
 from licentia.llm.words import WORD, occurrences, whole_text
 from licentia.operators.joins import skew_join
+from licentia.operators.ordering import numbered
 from licentia.sources.scratch import materialize
 
 # The end of a partial pass is narrowed down by the top 12 bits of the draws, then by 24, then by all.
@@ -88,7 +88,7 @@ def _draw(seed: int) -> Column:
 
 
 def _filled(sources: DataFrame, scale: float, max_epochs: float) -> Column:
-    """Each source's target. Every round sums up the sources into one row, and raises the words per unit of weight."""
+    """Each source's target. Every step sums up the sources into one row, and raises the words per unit of weight."""
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
     level = 0.0
     while True:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from licentia.llm.ordering import bounded_sample
+from licentia.llm.sampling import bounded_sample
 from licentia.llm.trees import Forest, fit_boosted_trees, logistic
 from licentia.llm.words import whole_text
 from licentia.sources.scratch import materialize

@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from licentia.llm.ordering import in_order
 from licentia.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from licentia.llm.tokenizing import TextEncoder
 from licentia.llm.words import whole_text
+from licentia.operators.ordering import in_order
 from licentia.sources.filesystem import Location, join_path
 
 _MAGIC = b"PFORIDS1"

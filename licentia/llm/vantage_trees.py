@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from licentia.llm.ordering import bounded_sample
+from licentia.llm.sampling import bounded_sample
 from licentia.session import SHUFFLE_PARTITIONS
 
 _FEWEST_SHARDS = 8

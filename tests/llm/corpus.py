@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from licentia.llm.words import term_line
 from licentia.statements import statements
 from tests.support import frame
 
@@ -34,7 +35,8 @@ def prose(seed: int, words: int = 80) -> str:
     random = Random(seed)
     syllables = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zü".split()
     endings = [" "] * 16 + [", ", ". ", ". ", ".\n"]
-    text = "".join("".join(random.choices(syllables, k=random.randint(1, 4))) + random.choice(endings) for _ in range(words))
+    spellings = ("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    text = "".join(word + random.choice(endings) for word in spellings)
     return text.strip().capitalize()
 
 
@@ -77,7 +79,14 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
+
+
+def term_lines(data_dir: str) -> list[tuple[int, str]]:
+    """Each stored document's id, and its terms with a space on either side of each."""
+    texts = stored_rows(data_dir, "documents", "doc_id", "text")
+    return [(doc_id, f" {term_line(text or '')} ") for doc_id, text in texts]
 
 
 def stated(data_dir: str, name: str) -> pa.Table:

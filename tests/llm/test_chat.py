@@ -21,7 +21,7 @@ def test_each_participant_is_the_assistant_once(spark):
         "bo": "[system]Chat.$|[user al]Hello$|[assistant]Hi 😀$|[user cy]$$|[user al]$|",
         "cy": "[system]Chat.$|[user al]Hello$|[user bo]Hi 😀$|[assistant]$$|[user al]$|",
     }
-    assert {name: trained(view) for name, view in views.items()} == {"al": ["Hello$", "$"], "bo": ["Hi 😀$"], "cy": ["$$"]}
+    assert [trained(views[name]) for name in ("al", "bo", "cy")] == [["Hello$", "$"], ["Hi 😀$"], ["$$"]]
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from licentia.llm.decontamination import benchmark_matches, drop_contaminated, nearest_end
 from licentia.llm.queries import benchmark_contamination
 from licentia.llm.words import term_line
-from tests.llm.corpus import SCHEMAS, documents, odd_documents, prose, stored_rows, with_clashing_columns
+from tests.llm.corpus import SCHEMAS, documents, odd_documents, prose, stored_rows, term_lines, with_clashing_columns
 from tests.support import bag, frame, plan_of
 
 
@@ -36,7 +36,8 @@ def test_exactly_the_pairs_within_the_budget_are_found(spark):
         for _ in range(random.randint(0, len(copy) // 3)):
             place = random.randrange(len(copy))
             copy[place : place + random.randint(0, 1)] = random.choices("abcdef", k=random.randint(0, 1))
-        texts.append([*random.choices("abcde", k=random.randint(0, 20)), *copy, *random.choices("abcde", k=random.randint(0, 20))])
+        before, after = (random.choices("abcde", k=random.randint(0, 20)) for _ in range(2))
+        texts.append([*before, *copy, *after])
     distances = {(d, i): by_table(item, text)[0] for d, text in enumerate(texts) for i, item in enumerate(items)}
     expected = {pair: distance for pair, distance in distances.items() if distance <= len(items[pair[1]]) // 5}
 
@@ -69,9 +70,10 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 def test_query_flags_the_documents_that_quote_an_item_in_one_pass(spark, corpus_dir):
     items = [f" {line} " for (text,) in stored_rows(corpus_dir, "benchmark", "text") if (line := term_line(text or ""))]
-    lines = [(doc_id, f" {term_line(text or '')} ") for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text")]
+    lines = term_lines(corpus_dir)
     report = benchmark_contamination(spark, corpus_dir)
     assert plan_of(report).count("search(") == 1 and "Exchange" not in plan_of(report)
     rows = report.collect()
     assert len(rows) == len(lines) and all(row.contaminated == (row.distance is not None) for row in rows)
-    assert {row.doc_id for row in rows if row.distance == 0} == {key for key, line in lines if any(item in line for item in items)}
+    quoting = {doc_id for doc_id, line in lines if any(item in line for item in items)}
+    assert {row.doc_id for row in rows if row.distance == 0} == quoting

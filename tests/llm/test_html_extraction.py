@@ -16,7 +16,8 @@ from tests.support import frame
 
 FIRST, SECOND, REMARK, BLURB = (" ".join(prose(seed, words).split()) for seed, words in enumerate([70, 45, 60, 25]))
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "Local news", "About us")) + "</ul>"
-STORY = f"<h1>A title</h1><p>{FIRST}<h2>Next</h2><p>See <a href=/x>this</a> too.<ul><li>One<li>Two</ul><p>{SECOND}<p>End."
+STORY = f"""<h1>A title</h1><p>{FIRST}<h2>Next</h2><p>See <a href=/x>this</a> too.
+    <ul><li>One<li>Two</ul><p>{SECOND}<p>End."""
 MAIN_TEXT = "\n".join(["A title", FIRST, "Next", "See this too.", "One", "Two", SECOND, "End."])
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>
@@ -25,10 +26,12 @@ LAYOUTS = {
     "classes": f"""<body class="has-sidebar"><div class="cookie-notice"><p>{BLURB}</div><div id=topMenu>{LINKS}</div>
         <div class="entry-content">{STORY}<div class="advert">{BLURB}</div></div>
         <div class="comment-list"><div class="content"><p>{REMARK}<p>{REMARK}<p>{REMARK}</div></div>""",
-    "unnamed": f"""<div class=a1>{LINKS}</div><div class=a2><div class=a3>{STORY}</div><div class=a4><p>{BLURB}{LINKS}</div>
+    "unnamed": f"""<div class=a1>{LINKS}</div><div class=a2><div class=a3>{STORY}</div>
+        <div class=a4><p>{BLURB}{LINKS}</div>
         </div><div class=a5>Made by us, 2020</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/a>Imprint</a> | <a href=/b>Contact</a></table>",
-    "wrapped": f"""<form><div class="with-sidebar"><nav>{LINKS}</nav><article>{STORY}<form><label>Your mail<input></label>
+    "wrapped": f"""<form><div class="with-sidebar"><nav>{LINKS}</nav><article>{STORY}
+        <form><label>Your mail<input></label>
         <button>Send</button></form></article><div>{BLURB}</div></div></form>""",
     "bare": STORY,
 }
@@ -71,7 +74,8 @@ def test_long_broken_markup_is_read(fragment):
 
 
 def test_hand_written_layouts(spark, tree):
-    pages = with_clashing_columns(frame(spark, "name string, html string", *LAYOUTS.items())).withColumn("text", F.lit(1))
+    pages = frame(spark, "name string, html string", *LAYOUTS.items())
+    pages = with_clashing_columns(pages).withColumn("text", F.lit(1))
     extracted = extract_main_text(pages, tree)
     assert extracted.columns == pages.columns
     assert dict(extracted.select("name", "text").collect()) == dict.fromkeys(LAYOUTS, MAIN_TEXT)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from licentia.llm.license_notices import NOTICES
 from licentia.llm.license_scan import band_settings, scan_licenses
 from licentia.llm.queries import license_findings
 from licentia.llm.words import term_line
-from tests.llm.corpus import documents, odd_documents, prose, stored_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_documents, prose, term_lines, with_clashing_columns
 from tests.support import bag, plan_of
 
 SAMPLE_NOTICES = {
@@ -30,7 +31,8 @@ def shingles(text: str) -> list[tuple]:
 def best_containment(template: str, text: str) -> float:
     wanted, offered = shingles(template), shingles(text)
     reach = math.ceil(len(wanted) / 0.8)
-    return max(len(set(wanted) & set(offered[first : first + reach])) for first in range(len(offered))) / len(set(wanted))
+    most = max(len(set(wanted) & set(offered[first : first + reach])) for first in range(len(offered)))
+    return most / len(set(wanted))
 
 
 @pytest.mark.parametrize("similarity", [1 / 8, 3 / 8, 4 / 9, 0.8])
@@ -48,7 +50,8 @@ def test_edited_copies_match_exactly_if_enough_of_the_template_is_left(spark):
         for _ in range(random.randint(0, len(copy) // 8)):
             place = random.randrange(len(copy))
             copy[place : place + random.randint(0, 1)] = ["edit"] * random.randint(0, 1)
-        texts.append(" ".join([prose(number, random.randint(0, 30)), *copy, prose(-number - 500, random.randint(0, 9))]))
+        before, after = prose(number, random.randint(0, 30)), prose(number + 500, random.randint(0, 9))
+        texts.append(" ".join([before, *copy, after]))
     shares = {(d, name): best_containment(wording, text) for d, text in enumerate(texts) for name, wording in templates}
     found = scan_licenses(documents(spark, enumerate(texts)), templates).where("license IS NOT NULL").collect()
     assert {(row.doc_id, row.license): row.containment for row in found} == {
@@ -57,7 +60,7 @@ def test_edited_copies_match_exactly_if_enough_of_the_template_is_left(spark):
 
 
 def test_each_notice_is_told_from_its_relatives_and_located(spark):
-    texts = [f"{prose(number, number % 11)} 😀\n{wording.upper()}\n{prose(number)}" for number, (_, wording) in enumerate(NOTICES)]
+    texts = [f"{prose(n, n % 11)} 😀\n{wording.upper()}\n{prose(n)}" for n, (_, wording) in enumerate(NOTICES)]
     rows = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     found = [(row.license, term_line(texts[row.doc_id][row.start : row.end])) for row in rows]
     assert found == [(name, term_line(wording)) for name, wording in NOTICES]
@@ -76,8 +79,8 @@ def test_a_template_must_have_a_shingle(spark):
 
 
 def test_query_finds_the_notices_of_the_tables_in_one_pass(spark, corpus_dir):
-    lines = [(doc_id, f" {term_line(text or '')} ") for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text")]
-    expected = {(doc_id, name) for doc_id, line in lines for notice, name in SAMPLE_NOTICES.items() if f" {notice} " in line}
+    pairs = product(term_lines(corpus_dir), SAMPLE_NOTICES.items())
+    expected = {(doc_id, name) for (doc_id, line), (notice, name) in pairs if f" {notice} " in line}
     findings = license_findings(spark, corpus_dir)
     assert plan_of(findings).count("scan(") == 1 and "Exchange" not in plan_of(findings)
     assert {(row.doc_id, row.license) for row in findings.collect() if row.containment == 1} == expected

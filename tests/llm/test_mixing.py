@@ -31,7 +31,8 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, scale, t
     counts = {"a": 10, "b": 50, None: 200, "unweighted": 40}
     sources = [source for source, count in counts.items() for _ in range(count)]
     sizes = document_sizes(documents(spark, ((number, "word", source) for number, source in enumerate(sources))))
-    weights = frame(spark, "source string, weight int", ("a", 2), ("b", 1), ("b", 1), (None, 2), ("absent", 5), ("a", None))
+    given = [("a", 2), ("b", 1), ("b", 1), (None, 2), ("absent", 5), ("a", None)]
+    weights = frame(spark, "source string, weight int", *given)
     taken = with_copies(sizes, plan_mix(sizes, weights, scale, 2)).groupBy("source", "target").sum("copies").collect()
     assert {source: (round(target, 6), copies) for source, target, copies in taken} == {
         source: (target, target) for source, target in zip(counts, targets, strict=True)

@@ -5,9 +5,9 @@ import zlib
 import numpy as np
 import pytest
 
-from licentia.llm.ordering import bounded_sample
 from licentia.llm.quality_classifier import UNINFORMED_SCORE, fit_quality_model, quality_score
 from licentia.llm.queries import quality_scores
+from licentia.llm.sampling import bounded_sample
 from licentia.llm.trees import Forest, fit_boosted_trees, fit_decision_tree
 from tests.llm.corpus import SCHEMAS, documents, odd_documents, prose, stored_rows, with_clashing_columns, write_corpus
 from tests.support import bag, frame
@@ -30,7 +30,8 @@ def is_held_out(doc_id: int | None) -> bool:
 def test_trees_learn_an_interaction_and_flat_arrays_walk_like_trees():
     rows = np.random.default_rng(1).normal(size=(4_000, 4))
     labels = ((rows[:, 0] > 0.5) != (rows[:, 2] > -0.5)).astype(float)
-    boosted, single = fit_boosted_trees(rows[:3_000], labels[:3_000], 0.5), fit_decision_tree(rows[:3_000], labels[:3_000])
+    training = rows[:3_000], labels[:3_000]
+    boosted, single = fit_boosted_trees(*training, 0.5), fit_decision_tree(*training)
     for forest, boundary in ((boosted, 0.0), (single, 0.5)):
         assert np.mean((forest.predict(rows[3_000:]) > boundary) == labels[3_000:]) > 0.98
         assert forest.predict(rows[:50]) == pytest.approx([walked(forest, row) for row in rows[:50]])
@@ -50,7 +51,8 @@ def test_neither_held_out_labels_nor_sources_change_a_score(spark, tmp_path_fact
     for tampered in (False, True):
         docs = [(number, text, f"s{number % 3}" if tampered else "s") for number, text in enumerate(texts)]
         labels = [(number, int(bool(number % 3) != (tampered and is_held_out(number)))) for number in range(200)]
-        results.append(quality_scores(spark, write_corpus(tmp_path_factory.mktemp("labels"), documents=docs, labels=labels)))
+        folder = write_corpus(tmp_path_factory.mktemp("labels"), documents=docs, labels=labels)
+        results.append(quality_scores(spark, folder))
     assert bag(results[0]) == bag(results[1])
     assert all(row.predicted == bool(row.doc_id % 3) for row in results[0].collect())
 
@@ -65,7 +67,8 @@ def test_every_row_gets_a_score(spark, corpus_dir):
 def test_without_labels_nothing_is_held_against_a_text(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     model = fit_quality_model(docs, frame(spark, SCHEMAS["labels"], (1, None), (1_000, 0)))
-    assert [score for (score,) in docs.select(quality_score(model)).distinct().collect()] == pytest.approx([UNINFORMED_SCORE])
+    ((score,),) = docs.select(quality_score(model)).distinct().collect()
+    assert score == pytest.approx(UNINFORMED_SCORE)
 
 
 def test_the_sample_is_bounded_and_the_same_under_any_partitioning(spark):

@@ -33,7 +33,8 @@ def test_measurements(spark, tmp_path):
 
 
 def test_policies_are_applied_to_the_stored_bits(spark, tmp_path):
-    texts = [prose(1), prose(2).upper(), "Too short.", prose(3) + "\nhome" * 6, " ".join(map(str, range(10**4, 10**4 + 200)))]
+    numbers = " ".join(map(str, range(10_000, 10_200)))
+    texts = [prose(1), prose(2).upper(), "Too short.", prose(3) + "\nhome" * 6, numbers]
     ledger = write_ledger(documents(spark, enumerate(texts)), str(tmp_path / "ledger")).orderBy("doc_id")
     failures = [[], ["shouting"], ["too_short"], ["repeated_lines"], ["many_digits", "few_sentences"]]
     assert [row.failure_bits for row in ledger.collect()] == list(map(rule_mask, failures))

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from licentia.llm.ordering import in_order
 from licentia.llm.queries import ring_shards
 from licentia.llm.sharding import assign_shards, ring
+from licentia.operators.ordering import in_order
 from tests.llm.corpus import documents, odd_documents, stored_rows, with_clashing_columns
 from tests.support import bag, settings
 

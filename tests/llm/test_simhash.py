@@ -42,7 +42,8 @@ def tangled_fingerprints() -> set[int]:
     for _ in range(500):
         point = random.getrandbits(64)
         for _ in range(4):
-            points.add(point := point ^ sum(1 << bit for bit in random.sample(range(64), random.choice([1, 3, 4, 4, 5]))))
+            point ^= sum(1 << bit for bit in random.sample(range(64), random.choice([1, 3, 4, 4, 5])))
+            points.add(point)
     return points | {0xABCDEF << 20 ^ random.getrandbits(18) for _ in range(700)}
 
 
@@ -50,7 +51,8 @@ def tangled_fingerprints() -> set[int]:
 def test_links_connect_what_all_close_pairs_connect(spark, trees, max_distance, shard_size):
     points = tangled_fingerprints()
     table = frame(spark, "fingerprint long", *(((point + 2**63) % 2**64 - 2**63,) for point in points))
-    links = [(one % 2**64, other % 2**64) for one, other in hamming_links(table, max_distance, trees, shard_size).collect()]
+    edges = hamming_links(table, max_distance, trees, shard_size).collect()
+    links = [(one % 2**64, other % 2**64) for one, other in edges]
     assert groups(points, links) == groups(points, close_pairs(points, max_distance))
 
 
@@ -73,7 +75,8 @@ def test_query_gives_the_groups_of_all_close_pairs(spark, corpus_dir):
 def test_one_row_of_each_group_stays(spark):
     long_text = prose(20, 4_000)
     copies = [(21, long_text + " the end"), (20, long_text.swapcase().lower()), (None, long_text)]
-    docs = with_clashing_columns(documents(spark, [*odd_documents(), *copies, *((100 + copy, "one") for copy in range(500))]))
+    copies += [(100 + copy, "one") for copy in range(500)]
+    docs = with_clashing_columns(documents(spark, [*odd_documents(), *copies]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and not bag(kept) - bag(docs)
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in (1, 4, 5, 6, 7, 8, 9, 9, None, -12, 13, 20))

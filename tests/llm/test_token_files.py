@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -20,7 +20,7 @@ from licentia.llm.tokenizing import TextEncoder
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing_columns
 from tests.support import settings
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　", "  ", "a", "é", "漢", "😀", "7", ".", "'s", "'", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　", "  ", "\n\n", "a", "é", "漢", "😀", "7", ".", "'s", "'", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> Path:
@@ -35,11 +35,14 @@ def encoders(request) -> tuple[TextEncoder, Tokenizer]:
 
 @examples(deadline=None)
 @given(
-    st.lists(st.tuples(st.integers(0, 32), st.integers(1, 300)), max_size=6), st.sampled_from([0, 50, 90, 100]), st.randoms()
+    st.lists(st.tuples(st.integers(0, 32), st.integers(1, 300)), max_size=6),
+    st.sampled_from([0, 50, 90, 100]),
+    st.randoms(),
 )
 def test_blocks_come_back_exactly(runs, percentile, random):
     generator = np.random.default_rng(random.getrandbits(32))
-    values = np.concatenate([[], *(generator.integers(1 << bits, size=count) for bits, count in runs)]).astype(np.uint32)
+    stretches = (generator.integers(1 << bits, size=count) for bits, count in runs)
+    values = np.concatenate([[], *stretches]).astype(np.uint32)
     data, sizes = encode_blocks(values, percentile)
     assert np.array_equal(decode_blocks(data, np.cumsum(sizes) - sizes)[: len(values)], values)
 
@@ -51,7 +54,8 @@ def test_an_outlier_is_patched_and_does_not_widen_its_block():
     assert data.tobytes() == (1000).to_bytes(4, "little") + bytes([2, 1, 2, *[0b11100100] * 64, 4, 0x34, 0x12])
 
 
-@examples(deadline=None, max_examples=300)
+@examples(deadline=None, max_examples=1000)
+@example(["\n\n", "a", "a\n\n<|endoftext|>"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5))
 def test_cutting_texts_changes_no_id(encoders, texts):
     encoder, tokenizer = encoders

@@ -20,8 +20,8 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The location with its scheme and authority spelled out."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The location with its scheme and authority spelled out, as PyArrow knows them."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

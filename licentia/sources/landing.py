@@ -56,7 +56,7 @@ class Landing:
         folder = Location(self._spark, self.path(export))
         folder.make_folder()
         logger.info("landing %s in %s, where it stays unless the run succeeds", export, folder.path)
-        folder_uri = folder.uri().replace("s3a://", "s3://", 1)
+        folder_uri = folder.uri()
 
         def transfer(number: int) -> None:
             files, root = FileSystem.from_uri(folder_uri)

@@ -11,7 +11,6 @@ from licentia.llm import queries
 from licentia.llm.decontamination import drop_contaminated
 from licentia.llm.mixing import document_sizes, mix
 from licentia.llm.quality_classifier import quality_score
-from licentia.llm.sharding import assign_shards
 from licentia.llm.simhash import drop_near_duplicates
 from licentia.sources.scratch import materialize
 from licentia.sources.tables import read_table
@@ -38,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their ``shard`` and ``slot``. Each copy has a slot of its own."""
-    return assign_shards(docs, queries.SHARDS)
+    """The documents with their size, checksum, ``shard`` and ``slot``. Each copy has a slot of its own."""
+    return queries.production_shards(queries.as_records(docs))
 
 
 STAGES = [

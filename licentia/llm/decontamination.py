@@ -7,7 +7,7 @@ bit-parallel algorithm measures the distance around each hit. No match is missed
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -40,22 +40,32 @@ def benchmark_matches(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
     context = benchmark.sparkSession.sparkContext
     blocks: list[Broadcast] = [context.broadcast(block) for block in _blocks(items.toLocalIterator(), block_chars)]
 
     @F.arrow_udf(_MATCHES)
     def search(texts: pa.Array) -> pa.Array:
-        found = [[] for _ in range(len(texts))]
+        found = [set() for _ in range(len(texts))]
         for block in blocks:
             index = _PieceIndex(block.value, error_rate)
             for matches, document in zip(found, texts, strict=True):
-                matches.extend(index.matches(document.as_py()))
-        return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS])))
+                matches.update(index.matches(document.as_py()))
+        return pa.array(list(map(list, found)), pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS])))
 
     return F.sort_array(search(whole_text(text)))
 
 
+def find_contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
+    """One row of ``doc_id``, ``item_id``, ``distance``, ``start`` and ``end`` for each item that a document holds.
+
+    A clean document gives no row. Rows are searched one by one, so repeated ones are reported
+    repeatedly and null ids as null. See :func:`benchmark_matches`.
+    """
+    found = docs.select("doc_id", F.inline(benchmark_matches(benchmark, error_rate=error_rate)))
+    return found.select("doc_id", "item_id", "distance", "start", "end")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
     """The rows, unchanged, whose text holds no item of the benchmark. See :func:`benchmark_matches`."""
     return docs.where(F.size(benchmark_matches(benchmark, error_rate=error_rate)) == 0)
@@ -86,16 +96,16 @@ def nearest_end(pattern: Sequence[str], terms: Iterable[str]) -> tuple[int, int]
     return best
 
 
-def _blocks(items: Iterable[tuple[int, str]], block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items that have terms, as ids and term lines, in lists that end on reaching ``block_chars``."""
-    block, chars = [], 0
+def _blocks(items: Iterable[tuple[int, str]], block_chars: int) -> Iterator[dict[str, set[int]]]:
+    """The term lines of the items that have any, each with its ids, in blocks that end on reaching ``block_chars``."""
+    block, chars = {}, 0
     for item_id, text in items:
         if line := term_line(text):
-            block.append((item_id, line))
+            block.setdefault(line, set()).add(item_id)
             chars += len(line)
             if chars >= block_chars:
                 yield block
-                block, chars = [], 0
+                block, chars = {}, 0
     if block:
         yield block
 
@@ -103,13 +113,13 @@ def _blocks(items: Iterable[tuple[int, str]], block_chars: int) -> Iterator[list
 class _PieceIndex:
     """The pieces of some items, each with the items that have it and its place in them."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], error_rate: float):
+    def __init__(self, items: Mapping[str, set[int]], error_rate: float):
         self._items = []
         owners = defaultdict(list)
-        for number, (item_id, line) in enumerate(items):
+        for number, (line, item_ids) in enumerate(items.items()):
             terms = line.split(" ")
             budget = int(error_rate * len(terms) + 1e-9)
-            self._items.append((item_id, terms, budget))
+            self._items.append((item_ids, terms, budget))
             for first, last in pairwise(len(terms) * cut // (budget + 1) for cut in range(budget + 2)):
                 owners[f" {' '.join(terms[first:last])} "].append((number, last))
         self._automaton = Automaton()
@@ -122,7 +132,7 @@ class _PieceIndex:
         line = f" {term_line(text)} "
         terms, spans = None, None
         for number, starts in self._likely_starts(line).items():
-            item_id, pattern, budget = self._items[number]
+            item_ids, pattern, budget = self._items[number]
             terms = terms or line.split()
             nearest = []
             for first, last in _surroundings(starts, budget, len(pattern) + budget):
@@ -132,7 +142,7 @@ class _PieceIndex:
             if distance <= budget:
                 _, length = nearest_end(pattern[::-1], reversed(terms[first:end]))
                 spans = spans or term_spans(text)
-                yield distance, item_id, spans[end - length][0], spans[end - 1][1]
+                yield from ((distance, item_id, spans[end - length][0], spans[end - 1][1]) for item_id in item_ids)
 
     def _likely_starts(self, line: str) -> dict[int, set[int]]:
         """Per item with a piece in the line, the terms at which the item would start if it were unedited."""

@@ -7,18 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licentia.llm.chat import rotate_perspectives
-from licentia.llm.decontamination import benchmark_matches
+from licentia.llm.decontamination import find_contamination
 from licentia.llm.html_extraction import extract_main_text, fit_block_tree, labelled_blocks
 from licentia.llm.html_layouts import labelled_layouts
 from licentia.llm.license_scan import scan_licenses
 from licentia.llm.mixing import MixPlan, cycled_weights, document_sizes, plan_mix, with_copies
 from licentia.llm.quality_classifier import fit_quality_model, quality_score
-from licentia.llm.quality_rules import BASE_POLICY, PROSE_POLICY, apply_policy, write_ledger
+from licentia.llm.quality_rules import BASE_POLICY, PROSE_POLICY, ablations, apply_policy, write_ledger
 from licentia.llm.sharding import assign_shards
 from licentia.llm.simhash import near_duplicate_groups
 from licentia.llm.token_files import read_token_files, write_token_files
 from licentia.llm.trees import Forest
 from licentia.llm.words import whole_text
+from licentia.sources.filesystem import join_path
 from licentia.sources.scratch import scratch_path
 from licentia.sources.tables import read_table
 
@@ -37,21 +38,19 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards whose numbers of rows are at most one apart."""
-    records = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-    )
-    return assign_shards(records, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    records = as_records(read_table(spark, data_dir, "documents"))
+    return production_shards(records.select("doc_id", "size", "text_crc32"))
 
 
-def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_token_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Store all documents as packed token ids, and return each one's place and checksum as read back.
 
-    The tokenizer is taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
+    ``tokenizer_dir`` defaults to the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    root, tokenizer = scratch_path(spark, "tokens"), Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    root = output or scratch_path(spark, "tokens")
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(read_table(spark, data_dir, "documents"), root, str(tokenizer), END_ID)
     return read_token_files(spark, root).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -64,24 +63,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= PASSING_SCORE).cast("int"))
 
 
-def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each document's measurements and failed rules, and return them with the current policy's verdict."""
-    ledger = write_ledger(read_table(spark, data_dir, "documents"), scratch_path(spark, "ledger"))
+def quality_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the ``ledger`` of all documents and the current policy's ``ablations``; return it with the verdicts."""
+    root = output or scratch_path(spark, "quality-rules")
+    ledger = write_ledger(read_table(spark, data_dir, "documents"), join_path(root, "ledger"))
+    ablations(ledger, PROSE_POLICY).write.parquet(join_path(root, "ablations"))
     judged = apply_policy(ledger.withColumn("base_failed", ~BASE_POLICY.keeps(F.col("failure_bits"))), PROSE_POLICY)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, even edited ones, and where it holds the nearest."""
-    matches = benchmark_matches(read_table(spark, data_dir, "benchmark"))
-    searched = read_table(spark, data_dir, "documents").select("doc_id", matches.alias("matches"))
-    return searched.select(
-        "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
-        F.size("matches").alias("n_items"),
-        F.inline_outer(F.slice("matches", 1, 1)),
-    )
+    """The benchmark items that each document holds, even edited ones, with their distance and place."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +113,17 @@ def production_mix(sizes: DataFrame) -> MixPlan:
     return plan_mix(sizes, cycled_weights(sizes, SOURCE_WEIGHTS), MIX_SCALE, MAX_EPOCHS)
 
 
+def as_records(docs: DataFrame) -> DataFrame:
+    """Documents with the ``size`` in bytes that each takes in a shard, and its ``text_crc32``."""
+    size = F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD_BYTES
+    return docs.withColumns({"size": size, "text_crc32": F.crc32(whole_text())})
+
+
+def production_shards(records: DataFrame) -> DataFrame:
+    """Records in 24 shards under the ``law`` of equal rows. No key alone decides, so none has a ``grown_shard``."""
+    placed = assign_shards(records.withColumn("law", F.lit("rows")), SHARDS)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

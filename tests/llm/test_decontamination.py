@@ -74,6 +74,10 @@ def test_query_flags_the_documents_that_quote_an_item_in_one_pass(spark, corpus_
     report = benchmark_contamination(spark, corpus_dir)
     assert plan_of(report).count("search(") == 1 and "Exchange" not in plan_of(report)
     rows = report.collect()
-    assert len(rows) == len(lines) and all(row.contaminated == (row.distance is not None) for row in rows)
+    texts = stored_rows(corpus_dir, "documents", "doc_id", "text")
+    wordings = dict(stored_rows(corpus_dir, "benchmark", "item_id", "text"))
+    for row in rows:
+        passages = (term_line(text[row.start : row.end]).split() for doc_id, text in texts if doc_id == row.doc_id)
+        assert min(by_table(term_line(wordings[row.item_id]).split(), terms)[0] for terms in passages) == row.distance
     quoting = {doc_id for doc_id, line in lines if any(item in line for item in items)}
     assert {row.doc_id for row in rows if row.distance == 0} == quoting

@@ -32,7 +32,7 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     assert ids[3] == ids[4] and set(ids[3].values()) == {1, 2}
     words = {doc_id: len(text.split()) for doc_id, text in clean.items()}
     assert 1.45 < sum(words[doc_id] for doc_id in ids[3].elements()) / sum(words.values()) < 1.55
-    assert docs.columns == [*columns, "shard", "slot"] and set(bag(docs, "shard", "slot").values()) == {1}
+    assert docs.columns[: len(columns)] == columns and set(bag(docs, "shard", "slot").values()) == {1}
 
 
 def test_odd_and_empty_tables_pass_through(spark, odd_corpus, empty_corpus):

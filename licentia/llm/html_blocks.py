@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -21,6 +22,7 @@ FEATURES = (
     "in_core",
     "core_rank",
     "in_densest",
+    "title_side",
 )
 
 # Elements by what they do to the flow of text.
@@ -48,6 +50,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-sidebar or tag-social say nothing about the element itself.
+_SIDE_REMARK = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+# Python refuses to read very long numbers. Eight digits are already beyond all characters.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
@@ -55,19 +61,21 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
 
     Densities are shares of a block's visible characters. The core is the best-ranked markup for main
     text (article, then main, then a telling class) that holds a quarter of the page's plain text,
-    and the densest container is the one that directly holds the most of it.
+    and the densest container is the one that directly holds the most of it. ``title_side`` is 1 within
+    the smallest element around the title that holds such a quarter, -1 outside it, and 0 if that
+    element is the whole page.
     """
     page = _Page(html)
     if not page.blocks:
         return [], np.empty((0, len(FEATURES)))
-    core_rank = page.weigh()
+    core_rank = _weigh(page)
     own, context = [], []
     for text, runs in page.blocks:
         size, home = sum(run.size for run in runs), runs[0].element
         own.append((text.count(" ") + 1, sum(run.size for run in runs if run.element.linked) / size))
         furniture = sum(run.size for run in runs if run.element.furniture) / size
         kinds = (home.block_tag == "h1", home.block_tag == "p")
-        context.append((furniture, *kinds, home.rank >= core_rank, core_rank, home.in_densest))
+        context.append((furniture, *kinds, home.rank >= core_rank, core_rank, home.in_densest, home.title_side))
     padded = np.array([(0, 0), *own, (0, 0)], float)
     return [text for text, _ in page.blocks], np.hstack([padded[1:-1], padded[:-2], padded[2:], context])
 
@@ -79,15 +87,15 @@ class _Element:
     tag: str = ""
     number: int = 0
     parent: int = 0
-    container: int = 0
     block_tag: str = ""
     rank: int = 0
     linked: bool = False
     unseen: bool = False
     furniture: bool = False
-    holds_main: bool = False
+    # Known only once the whole page has been read.
+    container: int = 0
     in_densest: bool = False
-    unlinked_size: int = 0
+    title_side: int = 0
 
 
 class _Run(NamedTuple):
@@ -118,29 +126,14 @@ class _Page:
         self._add_text(html[position:])
         self._end_block()
 
-    def weigh(self) -> int:
-        """Settle which elements lie in furniture and in the densest container. Returns the rank of the core."""
-        runs = [run for _, runs in self.blocks for run in runs if not run.element.linked]
-        for size, element in runs:
-            element.unlinked_size += size
-        root, *inner = self.elements
-        for element in reversed(inner):
-            self.elements[element.parent].unlinked_size += element.unlinked_size
-            self.elements[element.parent].holds_main |= element.holds_main
-        for element in inner:
-            wraps_page = element.holds_main and 2 * element.unlinked_size > root.unlinked_size
-            element.furniture = element.furniture and not wraps_page or self.elements[element.parent].furniture
-
-        by_container, by_rank = Counter({0: 0}), Counter()
-        for size, element in runs:
-            if not element.furniture:
-                by_container[element.container] += size
-                by_rank[element.rank] += size
-        self.elements[max(by_container, key=by_container.get)].in_densest = True
-        for element in inner:
-            element.in_densest |= self.elements[element.parent].in_densest
-        at_least = {rank: sum(size for other, size in by_rank.items() if other >= rank) for rank in by_rank}
-        return max((rank for rank, size in at_least.items() if 4 * size >= by_rank.total()), default=0)
+    def totals(self, amounts: Iterable[tuple[int, _Element]]) -> list[int]:
+        """For each element, the sum of the amounts that lie anywhere within it."""
+        sums = [0] * len(self.elements)
+        for amount, element in amounts:
+            sums[element.number] += amount
+        for element in reversed(self.elements[1:]):
+            sums[element.parent] += sums[element.number]
+        return sums
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BREAKING:
@@ -153,7 +146,7 @@ class _Page:
             self._close(tag)
 
         given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        labels = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
+        labels = _SIDE_REMARK.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")))
         names = {tag, *map(str.lower, _NAME_PART.findall(labels))} if tag not in ("html", "body") else set()
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         parent, number = self._open[-1], len(self.elements)
@@ -161,13 +154,11 @@ class _Page:
             tag,
             number,
             parent.number,
-            container=number if tag in _CONTAINERS else parent.container,
             block_tag=tag if tag in _BREAKING else parent.block_tag,
             rank=max(parent.rank, _RANKS.get(tag, bool(names & _CONTENT))),
             linked=parent.linked or tag == "a" and "href" in given,
             unseen=parent.unseen or tag in _UNSEEN or hidden,
             furniture=bool(names & _FURNITURE),
-            holds_main=tag in ("h1", "main"),
         )
         self.elements.append(element)
         self._open.append(element)
@@ -185,7 +176,7 @@ class _Page:
 
     def _add_text(self, source: str) -> None:
         if source and not self._open[-1].unseen:
-            self._texts.append(text := unescape(source))
+            self._texts.append(text := unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source)))
             if size := len(text.strip()):
                 self._runs.append(_Run(size, self._open[-1]))
 
@@ -193,3 +184,51 @@ class _Page:
         if self._runs:
             self.blocks.append((" ".join("".join(self._texts).split()), self._runs))
         self._texts, self._runs = [], []
+
+
+def _weigh(page: _Page) -> int:
+    """Settle what depends on the whole page for each of its elements. Returns the rank of the core."""
+    unlinked = [run for _, runs in page.blocks for run in runs if not run.element.linked]
+    _spread_furniture(page, unlinked)
+    plain = [run for run in unlinked if not run.element.furniture]
+    if not plain:
+        return 0
+    blocks = page.totals((1, runs[0].element) for _, runs in page.blocks)
+    _mark_densest(page, plain, blocks)
+    _mark_title_side(page, plain, blocks)
+    at_least = [sum(size for size, element in plain if element.rank >= rank) for rank in range(4)]
+    return max(rank for rank, size in enumerate(at_least) if 4 * size >= at_least[0])
+
+
+def _spread_furniture(page: _Page, unlinked: list[_Run]) -> None:
+    """What lies in furniture is furniture. An element that wraps the title and most text is none, whatever its name."""
+    sizes = page.totals(unlinked)
+    titles = page.totals((1, element) for element in page.elements if element.tag in ("h1", "main"))
+    for element in page.elements[1:]:
+        wraps_page = titles[element.number] and 2 * sizes[element.number] > sizes[0]
+        element.furniture = element.furniture and not wraps_page or page.elements[element.parent].furniture
+
+
+def _mark_densest(page: _Page, plain: list[_Run], blocks: list[int]) -> None:
+    """An element around a single block is just a paragraph, so its text counts for the container around it."""
+    for element in page.elements[1:]:
+        contains = element.tag in _CONTAINERS and blocks[element.number] > 1
+        element.container = element.number if contains else page.elements[element.parent].container
+    sizes = Counter()
+    for size, element in plain:
+        sizes[element.container] += size
+    page.elements[max(sizes, key=sizes.get)].in_densest = True
+    for element in page.elements[1:]:
+        element.in_densest |= page.elements[element.parent].in_densest
+
+
+def _mark_title_side(page: _Page, plain: list[_Run], blocks: list[int]) -> None:
+    """The title is the last first-level heading that doesn't come after the longest run of text."""
+    longest, sizes = max(plain, key=lambda run: run.size).element, page.totals(plain)
+    around = max((element.number for element in page.elements[: longest.number + 1] if element.tag == "h1"), default=0)
+    while 4 * sizes[around] < sizes[0] or around and (blocks[around] == 1 or page.elements[around].tag == "h1"):
+        around = page.elements[around].parent
+    if blocks[around] < blocks[0]:
+        page.elements[0].title_side = -1
+        for element in page.elements[1:]:
+            element.title_side = 1 if element.number == around else page.elements[element.parent].title_side

@@ -37,18 +37,28 @@ class _Site:
         self._random, self._filler = random, (f"w{number}" for number in count())
 
     def page(self) -> tuple[str, str]:
+        """A page and its main text. One page in eight has no containers, so only lengths and links tell."""
+        if self._chance(1 / 8):
+            body, texts = self._article(long=True, paragraph="p")
+            lines = [_element("div", self._words(1, 9)) for _ in range(3)]
+            parts = [self._maybe(lines[0]), self._links(), *body, self._maybe(lines[1]), self._links(), lines[2]]
+            return "".join(parts), "\n".join(texts)
+
         menu, masthead, advert, sidebar, comments, footer, article = self._random.choice(_STYLES)
-        title = self._words(1, 14)
-        heading = _element("h1", title)
-        blocks = [self._article_block() for _ in range(self._random.choice([1, 2, 4, 7, 12]))]
-        if article == "div" or comments == "div" or sidebar == "div":
-            blocks.insert(self._random.randint(0, len(blocks)), self._article_block(self._words(150, 300)))
-        body = [markup for markup, _ in blocks]
+        unnamed = "div" in (article, comments, sidebar)
+        body, texts = self._article(long=unnamed, paragraph="div" if self._chance(0.15) else "p")
+        # An article that has neither a name nor a title can be told only by its length.
+        marked = article != "div" or "<h1>" in body[0]
         if advert != "div":
             body.insert(self._random.randint(0, len(body)), self._maybe(_element(advert, self._words(3, 60))))
-        body = [self._random.choice([heading, heading, _element("header", heading)]), *body, self._maybe(self._links())]
+        if marked and self._chance(0.3):
+            body[1:] = [_element("section", *body[first : first + 3]) for first in range(1, len(body), 3)]
+        body.append(self._maybe(self._maybe(_element("h3", self._words(1, 3))) + self._links()))
 
-        remarks = (_element("div", self._paragraph(1, 3), self._paragraph(3, 90)) for _ in range(3))
+        remarks = [
+            _element("div", self._maybe(self._paragraph(1, 3)), self._paragraph(3, 400 if marked else 60))
+            for _ in range(3)
+        ]
         before = [
             self._maybe(_element(advert, self._paragraph(5, 40))),
             self._maybe(_element(masthead, _element(self._random.choice(["h1", "div", "p"]), self._words(1, 4)))),
@@ -57,18 +67,29 @@ class _Site:
         ]
         after = [
             self._maybe(_element(comments, _element("h3", self._words(1, 3)), *remarks)),
-            self._maybe(_element(sidebar, _element("h3", self._words(1, 3)), self._paragraph(5, 70), self._links())),
+            self._maybe(_element(sidebar, self._maybe(self._paragraph(2, 70)), self._links())),
             self._maybe(_element("form", self._paragraph(3, 15), _element("label", self._words(1, 3)))),
             _element(footer, self._maybe(self._links()), self._random.choice([self._words, self._paragraph])(3, 30)),
         ]
-        return "".join([*before, _element(article, *body), *after]), "\n".join([title, *(text for _, text in blocks)])
-
-    def _article_block(self, text: str = "") -> tuple[str, str]:
-        tag = self._random.choice(["p"] * 6 + ["h2", "li", "blockquote"])
-        text = text or self._words(1, self._random.choice([3, 12, 40, 200]))
-        words = text.split()
-        linked = self._random.choice([0, 0, 0, 2, 5]) if tag == "p" or len(words) > 10 else 0
-        return _element(tag, _element("a href=/", " ".join(words[:linked])), " ", " ".join(words[linked:])), text
+        before, after = (parts if self._chance(0.9) else [] for parts in (before, after))
+        return "".join([*before, _element(article, *body), *after]), "\n".join(texts)
+
+    def _article(self, long: bool, paragraph: str) -> tuple[list[str], list[str]]:
+        """The markup and the text of each block of an article. It mostly has a title, and ends on a paragraph."""
+        tags = self._random.choices([paragraph, "h2", "li", "blockquote"], [6, 1, 1, 1], k=self._random.randrange(11))
+        blocks = [self._block(tag, 1, self._random.choice([3, 12, 40, 200])) for tag in (*tags, paragraph)]
+        if long:
+            blocks.insert(self._random.randint(0, len(blocks)), self._block(paragraph, 200, 300))
+        if self._chance(0.85):
+            heading, title = self._block("h1", 1, 14)
+            blocks.insert(0, (_element("header", heading) if self._chance(0.3) else heading, title))
+        return [markup for markup, _ in blocks], [text for _, text in blocks]
+
+    def _block(self, tag: str, fewest: int, most: int) -> tuple[str, str]:
+        words = self._words(fewest, most).split()
+        linked = self._random.choice([0, 0, 0, 2, 5]) if tag in ("p", "h1") or len(words) > 10 else 0
+        markup = _element(tag, _element("a href=/", " ".join(words[:linked])), " ", " ".join(words[linked:]))
+        return markup, " ".join(words)
 
     def _links(self) -> str:
         links = [_element("a href=/", self._words(1, self._random.choice([2, 8]))) for _ in range(3)]
@@ -82,4 +103,7 @@ class _Site:
         return " ".join(islice(self._filler, self._random.randint(fewest, most)))
 
     def _maybe(self, markup: str) -> str:
-        return markup if self._random.random() < 0.5 else ""
+        return markup if self._chance(0.5) else ""
+
+    def _chance(self, share: float) -> bool:
+        return self._random.random() < share

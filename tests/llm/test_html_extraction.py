@@ -33,6 +33,9 @@ LAYOUTS = {
     "wrapped": f"""<form><div class="with-sidebar"><nav>{LINKS}</nav><article>{STORY}
         <form><label>Your mail<input></label>
         <button>Send</button></form></article><div>{BLURB}</div></div></form>""",
+    "sections": f"""<div>{LINKS}</div><div class="no-sidebar"><div><h1>A title</h1></div><div><div>{FIRST}</div></div>
+        <div><h2>Next</h2><div>See <a href=/x>this</a> too.</div><ul><li>One<li>Two</ul><div>{SECOND}</div>
+        <p>End.</div></div><div><div>{REMARK}</div><div>{REMARK}</div></div>""",
     "bare": STORY,
 }
 
@@ -50,6 +53,7 @@ def tree(spark):
         ("<p title='a>b' data-x=\"<\">1 < 2<span hidden>no</span><svg/> > 0", ["1 < 2 > 0"]),
         ("</div>one<div style='display: none'><p>no</div>two<a href='cut", ["one", "two"]),
         ("<script>never closed<p>no", []),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"], id="very long references"),
     ],
 )
 def test_blocks(html, blocks):

@@ -19,18 +19,19 @@ FEATURES = (
     "furniture_density",
     "is_title",
     "is_paragraph",
-    "in_core",
-    "core_rank",
-    "in_densest",
-    "title_side",
+    "in_body",
+    "page_is_flat",
 )
+# A block of this many words is running text, and more words tell nothing further.
+_LONG_BLOCK = 40
 
 # Elements by what they do to the flow of text.
 _RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}
 _UNSEEN = {"template", "svg", "select", "button", "object", "canvas", "audio", "video"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _CONTAINERS = set("body div section article main nav aside header footer form dialog td".split())
-_SIBLINGS = {"li", "dt", "dd", "tr", "td", "th"}
+# Items and cells, each with the open elements that its start ends, from the inside out.
+_SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 _BREAKING = {*_CONTAINERS, *_SIBLINGS, *"html p h1 h2 h3 h4 h5 h6 br hr ul ol dl menu table caption pre".split()}
 _BREAKING |= {"blockquote", "figure", "figcaption", "address", "details", "summary", "fieldset", "legend", "center"}
 # Words by which tag names, roles, classes and ids mark page furniture, and by which they mark main text.
@@ -59,23 +60,23 @@ _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """A page's non-empty blocks in order, and their rows of ``FEATURES``. Any text is accepted as a page.
 
-    Densities are shares of a block's visible characters. The core is the best-ranked markup for main
-    text (article, then main, then a telling class) that holds a quarter of the page's plain text,
-    and the densest container is the one that directly holds the most of it. ``title_side`` is 1 within
-    the smallest element around the title that holds such a quarter, -1 outside it, and 0 if that
-    element is the whole page.
+    Densities are shares of a block's visible characters. The body is the part of the page that its
+    structure points to as the article, and a page is flat if that part is all of it.
     """
     page = _Page(html)
     if not page.blocks:
         return [], np.empty((0, len(FEATURES)))
-    core_rank = _weigh(page)
+    unlinked = [run for _, runs in page.blocks for run in runs if not run.element.linked]
+    _spread_furniture(page, unlinked)
+    in_body = _body(page, [run for run in unlinked if not run.element.furniture])
+    flat = all(in_body[runs[0].element.number] for _, runs in page.blocks)
+
     own, context = [], []
     for text, runs in page.blocks:
         size, home = sum(run.size for run in runs), runs[0].element
-        own.append((text.count(" ") + 1, sum(run.size for run in runs if run.element.linked) / size))
+        own.append((min(text.count(" ") + 1, _LONG_BLOCK), sum(run.size for run in runs if run.element.linked) / size))
         furniture = sum(run.size for run in runs if run.element.furniture) / size
-        kinds = (home.block_tag == "h1", home.block_tag == "p")
-        context.append((furniture, *kinds, home.rank >= core_rank, core_rank, home.in_densest, home.title_side))
+        context.append((furniture, home.block_tag == "h1", home.block_tag == "p", in_body[home.number], flat))
     padded = np.array([(0, 0), *own, (0, 0)], float)
     return [text for text, _ in page.blocks], np.hstack([padded[1:-1], padded[:-2], padded[2:], context])
 
@@ -92,10 +93,6 @@ class _Element:
     linked: bool = False
     unseen: bool = False
     furniture: bool = False
-    # Known only once the whole page has been read.
-    container: int = 0
-    in_densest: bool = False
-    title_side: int = 0
 
 
 class _Run(NamedTuple):
@@ -135,6 +132,13 @@ class _Page:
             sums[element.parent] += sums[element.number]
         return sums
 
+    def within(self, number: int) -> list[bool]:
+        """For each element, whether it is the given one or lies inside it."""
+        inside = [number == 0]
+        for element in self.elements[1:]:
+            inside.append(element.number == number or inside[element.parent])
+        return inside
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BREAKING:
             self._end_block()
@@ -142,8 +146,9 @@ class _Page:
             return
         if tag in _BREAKING or tag == "a":
             self._close("a" if tag == "a" else "p")
-        if tag in _SIBLINGS and tag == self._open[-1].block_tag:
-            self._close(tag)
+        for sibling in _SIBLINGS.get(tag, "").split():
+            if sibling == self._open[-1].block_tag:
+                self._close(sibling)
 
         given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         labels = _SIDE_REMARK.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")))
@@ -186,20 +191,6 @@ class _Page:
         self._texts, self._runs = [], []
 
 
-def _weigh(page: _Page) -> int:
-    """Settle what depends on the whole page for each of its elements. Returns the rank of the core."""
-    unlinked = [run for _, runs in page.blocks for run in runs if not run.element.linked]
-    _spread_furniture(page, unlinked)
-    plain = [run for run in unlinked if not run.element.furniture]
-    if not plain:
-        return 0
-    blocks = page.totals((1, runs[0].element) for _, runs in page.blocks)
-    _mark_densest(page, plain, blocks)
-    _mark_title_side(page, plain, blocks)
-    at_least = [sum(size for size, element in plain if element.rank >= rank) for rank in range(4)]
-    return max(rank for rank, size in enumerate(at_least) if 4 * size >= at_least[0])
-
-
 def _spread_furniture(page: _Page, unlinked: list[_Run]) -> None:
     """What lies in furniture is furniture. An element that wraps the title and most text is none, whatever its name."""
     sizes = page.totals(unlinked)
@@ -209,26 +200,38 @@ def _spread_furniture(page: _Page, unlinked: list[_Run]) -> None:
         element.furniture = element.furniture and not wraps_page or page.elements[element.parent].furniture
 
 
-def _mark_densest(page: _Page, plain: list[_Run], blocks: list[int]) -> None:
-    """An element around a single block is just a paragraph, so its text counts for the container around it."""
-    for element in page.elements[1:]:
-        contains = element.tag in _CONTAINERS and blocks[element.number] > 1
-        element.container = element.number if contains else page.elements[element.parent].container
-    sizes = Counter()
-    for size, element in plain:
-        sizes[element.container] += size
-    page.elements[max(sizes, key=sizes.get)].in_densest = True
-    for element in page.elements[1:]:
-        element.in_densest |= page.elements[element.parent].in_densest
+def _body(page: _Page, plain: list[_Run]) -> list[bool]:
+    """For each element, whether it lies in the body, given the text that is neither link nor furniture.
+
+    The body is the best markup for main text (article, then main, then a telling class) that holds a
+    quarter of that text, or an eighth and a title. Failing that it is what surrounds the title, and
+    else the densest container.
+    """
+    at_least = [sum(size for size, element in plain if element.rank >= rank) for rank in range(4)]
+    titled = max((element.rank for element in page.elements if element.tag == "h1"), default=0)
+    best = max(rank for rank, size in enumerate(at_least) if size * (8 if rank <= titled else 4) >= at_least[0])
+    if best:
+        return [element.rank >= best for element in page.elements]
+    blocks = page.totals((1, runs[0].element) for _, runs in page.blocks)
+    around = _around_title(page, plain, blocks)
+    return page.within(around if blocks[around] < blocks[0] else _densest(page, plain, blocks))
 
 
-def _mark_title_side(page: _Page, plain: list[_Run], blocks: list[int]) -> None:
-    """The title is the last first-level heading that doesn't come after the longest run of text."""
+def _around_title(page: _Page, plain: list[_Run], blocks: list[int]) -> int:
+    """The smallest element with an eighth of the text around the last first-level heading before the longest run."""
     longest, sizes = max(plain, key=lambda run: run.size).element, page.totals(plain)
     around = max((element.number for element in page.elements[: longest.number + 1] if element.tag == "h1"), default=0)
-    while 4 * sizes[around] < sizes[0] or around and (blocks[around] == 1 or page.elements[around].tag == "h1"):
+    while around and (8 * sizes[around] < sizes[0] or blocks[around] == 1 or page.elements[around].tag == "h1"):
         around = page.elements[around].parent
-    if blocks[around] < blocks[0]:
-        page.elements[0].title_side = -1
-        for element in page.elements[1:]:
-            element.title_side = 1 if element.number == around else page.elements[element.parent].title_side
+    return around
+
+
+def _densest(page: _Page, plain: list[_Run], blocks: list[int]) -> int:
+    """The container that directly holds the most text. One around a single block is just a paragraph."""
+    containers, sizes = [0], Counter()
+    for element in page.elements[1:]:
+        contains = element.tag in _CONTAINERS and blocks[element.number] > 1
+        containers.append(element.number if contains else containers[element.parent])
+    for size, element in plain:
+        sizes[containers[element.number]] += size
+    return max(sizes, key=sizes.get)

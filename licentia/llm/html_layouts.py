@@ -40,9 +40,9 @@ class _Site:
         """A page and its main text. One page in eight has no containers, so only lengths and links tell."""
         if self._chance(1 / 8):
             body, texts = self._article(long=True, paragraph="p")
-            lines = [_element("div", self._words(1, 9)) for _ in range(3)]
-            parts = [self._maybe(lines[0]), self._links(), *body, self._maybe(lines[1]), self._links(), lines[2]]
-            return "".join(parts), "\n".join(texts)
+            slogan, label, imprint = (self._maybe(_element("div", self._words(1, 9))) for _ in range(3))
+            top, bottom = self._maybe(slogan + self._links()), self._maybe(label + self._links() + imprint)
+            return "".join([top, *body, bottom]), "\n".join(texts)
 
         menu, masthead, advert, sidebar, comments, footer, article = self._random.choice(_STYLES)
         unnamed = "div" in (article, comments, sidebar)
@@ -94,7 +94,8 @@ class _Site:
     def _links(self) -> str:
         links = [_element("a href=/", self._words(1, self._random.choice([2, 8]))) for _ in range(3)]
         as_list = _element("ul", *(_element("li", link) for link in links))
-        return self._random.choice([as_list, as_list, _element("div", " | ".join(links))])
+        as_line = _element("div", self._maybe(self._words(1, 1)), " ", " | ".join(links))
+        return self._random.choice([as_list, as_line])
 
     def _paragraph(self, fewest: int, most: int) -> str:
         return _element("p", self._words(fewest, most))

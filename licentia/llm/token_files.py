@@ -5,6 +5,7 @@ a table of its documents, and a footer with the two counts. A Parquet ``manifest
 lists them with the number of ids before each. It is written last, so only whole corpora can be read.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -32,8 +33,13 @@ _OFFSET = np.dtype("<i8")
 _STEP = 1 << 20
 
 
-def write_token_files(docs: DataFrame, root: str, tokenizer_file: str, end_id: int, percentile: float = 90) -> None:
-    """Encode every whole text, append ``end_id``, and write one file per sorted partition into the new folder ``root``.
+def write_token_files(
+    docs: DataFrame, root: str, tokenizer_file: str, end_id: int, percentile: float = 90, text_per_file: int = 128 << 20
+) -> None:
+    """Encode every whole text, append ``end_id``, and write the ids in ``doc_id`` order into the new folder ``root``.
+
+    A task writes one file, from ``text_per_file`` bytes of text on average at most; every core gets
+    the same number of files. Long tasks pay, because each encodes a word only once.
 
     A null or empty text gives the end id alone. Null ids come first, and rows with the same id
     follow the checksum of their text; repeated rows are all written. Other columns are ignored, and
@@ -60,7 +66,9 @@ def write_token_files(docs: DataFrame, root: str, tokenizer_file: str, end_id: i
         yield pa.record_batch({"part": [part], "file": [name], "n_tokens": [n_tokens]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    ordered = in_order(texts, "doc_id", F.crc32("text"))
+    size, cores = texts.agg(F.sum(F.octet_length("text"))).first()[0], docs.sparkSession.sparkContext.defaultParallelism
+    files_per_core = math.ceil((size or 1) / text_per_file / cores)
+    ordered = in_order(texts, "doc_id", F.crc32("text"), partitions=files_per_core * cores)
     written = ordered.mapInArrow(write_partition, "part long, file string, n_tokens long")
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     written.withColumn("start", start).write.parquet(join_path(root, "manifest"))
@@ -96,7 +104,8 @@ class TokenFile:
             raise ValueError("not a complete token file")
         table = end - footer["documents"] * _DOCUMENT.itemsize
         self._documents = self._read(table, _DOCUMENT, footer["documents"])
-        self._block_starts = self._read(table - (footer["blocks"] + 1) * _OFFSET.itemsize, _OFFSET, footer["blocks"] + 1)
+        offsets = footer["blocks"] + 1
+        self._block_starts = self._read(table - offsets * _OFFSET.itemsize, _OFFSET, offsets)
         self._bounds = np.concatenate([[0], np.cumsum(self._documents["n_tokens"])])
 
     def ids(self, start: int, stop: int) -> np.ndarray:

@@ -1,15 +1,19 @@
 """Encoding Arrow arrays of texts with the ``tokenizers`` library, inside a task."""
 
 import os
+import string
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-_IDS = pa.large_list(pa.uint32())
-# An encoder forgets the pieces it has seen once they take more memory than this.
-_MEMORY_BYTES = 32 << 20
+# An encoder remembers no further pieces once they take this much memory, counting what Python adds to each.
+_MEMORY_BYTES, _OVERHEAD_BYTES = 96 << 20, 140
+# The library is given this many pieces in one call.
+_PIECES_AT_ONCE = 256
+_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 
 
 class TextEncoder:
@@ -26,56 +30,81 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_piece = _keeps_words_apart(self._tokenizer)
-        self._forget()
+        self._known, self._known_bytes = {}, 0
+
+        added = {number: token.content for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        marks = set(string.punctuation).difference(*added.values())
+        self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(content.encode()) for content in added.values()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of them null, in one array; and where each text's ids end."""
         if not self._by_piece:
-            ids = self._library_ids(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
-        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
-        pieces, text_ends = _cut(texts)
-        known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._pieces = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._library_ids(self._pieces[known:])])
-        ids = self._ids.take(coded.indices[known:])
+            ids = [self._library_ids([text]) for text in texts.to_pylist()]
+            return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum(list(map(len, ids)))
+        pieces, text_ends = self._cut(texts.cast(pa.large_string()))
+        coded = pc.dictionary_encode(pieces)
+        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        offsets = np.cumsum([0, *map(len, packed)]) // 4
+        ids = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.uint32)).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[text_ends]
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+        """The texts as pieces, and the number of pieces up to each text's end.
+
+        Only ASCII characters decide. A piece ends with a visible character before white space, and
+        with a letter or digit before punctuation. A word takes the space before it, but not a line feed.
+        """
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        codes = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+        visible, line_feed, in_word = (codes > 0x20) & (codes < 0x7F), codes == 0x0A, _ALPHANUMERIC[codes]
+        blank = line_feed | (codes == 0x20)
+        edges = np.zeros(len(codes) + 1, bool)
+        edges[bounds - bounds[0]] = True
+        edges[:-2] |= blank[:-1] & in_word[1:] & ~edges[1:-1]
+        edges[1:-1] |= visible[:-1] & blank[1:] | in_word[:-1] & self._is_mark[codes[1:]] | line_feed[:-1] & in_word[1:]
+        cuts = np.flatnonzero(edges) + bounds[0]
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        return pieces, np.searchsorted(cuts, bounds[1:])
 
-    def _library_ids(self, texts: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _IDS)
+    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as bytes. New pieces are encoded together, and told apart by their lengths."""
+        packed = list(map(self._known.get, pieces))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        new = [pieces[place] for place in places]
+        groups = (new[first : first + _PIECES_AT_ONCE] for first in range(0, len(new), _PIECES_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(map(self._library_ids, groups)), np.uint32)
+        sizes = [len(piece.encode()) for piece in new]
+        ends = 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes), side="right")
+        data = ids.tobytes()
+        for place, (start, end) in zip(places, pairwise([0, *ends.tolist()]), strict=True):
+            packed[place] = data[start:end]
+        if self._known_bytes < _MEMORY_BYTES:
+            self._known.update(zip(new, map(packed.__getitem__, places), strict=True))
+            self._known_bytes += sum(sizes) + len(data) + _OVERHEAD_BYTES * len(new)
+        return packed
+
+    def _library_ids(self, pieces: list[str]) -> list[int]:
+        """The ids of some texts, each encoded on its own, one after another."""
+        return self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0].ids
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a word gets the same ids alone, with the space before it, as within a text."""
-    splitter = tokenizer.pre_tokenizer
+    """Whether tokens spell out every byte of a text, and a word gets the same ones alone as within a text."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.split() == [token.content] and not token.content[0].isalnum() for token in added)
     )
-
-
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts as pieces, and the number of pieces up to each text's end.
-
-    A piece starts at white space that follows a visible ASCII character, or at a space that precedes one.
-    """
-    _, offsets, data = (texts := texts.cast(pa.large_string())).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    codes = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    visible, space = (codes > 0x20) & (codes < 0x7F), codes == 0x20
-    edges = np.zeros(len(codes) + 1, bool)
-    edges[1:-1] = visible[:-1] & (space | (codes == 0x0A))[1:]
-    edges[:-2] |= space[:-1] & visible[1:]
-    edges[bounds - bounds[0]] = True
-    cuts = np.flatnonzero(edges) + bounds[0]
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds[1:])

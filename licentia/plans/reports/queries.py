@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from licentia.plans.registry.inputs import accepted_licenses, tidied_owners
-from licentia.plans.reports import issuance, places, sketches, terms
-from licentia.sources.scratch import scratch_path
+from licentia.plans.reports import businesses, issuance, places, sketches, terms
+from licentia.sources.parquet import write_dataset
+from licentia.sources.scratch import materialize, scratch_path
 from licentia.sources.tables import read_table
 
 
@@ -48,6 +49,24 @@ def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.competitor_distances(accepted_licenses(spark, data_dir))
 
 
+def business_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one master record per business, with its names and address settled, and return them."""
+    records = businesses.directory(accepted_licenses(spark, data_dir), tidied_owners(spark, data_dir))
+    return write_dataset(records, output or scratch_path(spark, "directory"))
+
+
+def premises_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which business followed which at each address, and how long the premises stood vacant in between."""
+    return businesses.tenancies(accepted_licenses(spark, data_dir))
+
+
+def ward_activity_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each license's business activities one by one, and show which concentrate in which wards."""
+    listed = materialize(businesses.activities(accepted_licenses(spark, data_dir)), "activities")
+    write_dataset(listed.drop("ward").distinct(), output or scratch_path(spark, "license-activities"))
+    return businesses.activity_mix(listed)
+
+
 def approx_daily_distinct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each new export, and estimate its distinct values and those of all exports so far."""
     counter = sketches.DistinctCounter(spark, output or scratch_path(spark, "daily-sketches"))

@@ -7,6 +7,7 @@ import pytest
 
 from licentia.catalog import QUERIES
 from licentia.model import TERM_END, TERM_START
+from licentia.plans.reports.queries import business_directory, premises_turnover, ward_activity_mix
 from tests.support import bag, write_tables
 
 LICENSE_FIELDS = ("license_id", "account_number", "license_number", "ward", TERM_START, TERM_END, "license_status")
@@ -79,3 +80,59 @@ def registry_dir(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", EXPECTED)
 def test_report_gives_the_rows_worked_out_by_hand(spark, registry_dir, name):
     assert bag(QUERIES[name](spark, registry_dir)) == Counter(EXPECTED[name])
+
+
+def records(fields: str, *rows: tuple) -> list[dict]:
+    return [dict(zip(fields.split(), row, strict=True)) for row in rows]
+
+
+def test_the_directory_settles_each_field_on_its_own(spark, tmp_path):
+    licenses = records(
+        "license_id account_number date_issued legal_name address site_number",
+        ("9", "A", None, "Undated", "9 Elm", "1"),
+        ("1", "A", "01/01/2020", "Old", "1 Oak", "2"),
+        ("2", "A", "01/01/2021", "Lower id", " ", "2"),
+        ("3", "A", "01/01/2021", "New", None, None),
+        ("4", "B", "01/01/2021", " ", None, None),
+    )
+    owners = records("account_number legal_name", ("A", "Alias"), ("B", "b"), ("B", "B"), ("C", " "), (" ", "Nobody"))
+    data_dir = write_tables(tmp_path, license_export=licenses, owner_export=owners)
+    assert set(bag(business_directory(spark, data_dir))) == {
+        ("A", "New", "license", ("Alias", "Lower id", "Old", "Undated"), None, "1 Oak", 2, 4),
+        ("B", "B", "owner", ("b",), None, None, 0, 1),
+        ("C", None, None, (), None, None, 0, 0),
+    }
+
+
+def test_tenants_follow_overlap_and_leave_gaps(spark, tmp_path):
+    days = {"A": (1, 10), "B": (1, 10), "C": (11, 12), "D": (16, 25), "E": (20, 21)}
+    licenses = records(
+        f"license_id account_number address {TERM_START} {TERM_END}",
+        *(("1", name, "1  oak" if name < "C" else "1 Oak", *map("01/{:02d}/2020".format, days[name])) for name in days),
+    )
+    turnover = premises_turnover(spark, write_tables(tmp_path, license_export=licenses))
+    assert set(bag(turnover.drop("moved_in", "moved_out"))) == {
+        ("1 OAK", "A", None, 1, None),
+        ("1 OAK", "B", None, 1, None),
+        ("1 OAK", "C", "A", 0, 0),
+        ("1 OAK", "D", "C", 0, 3),
+        ("1 OAK", "E", "C", 1, 0),
+    }
+
+
+def test_activities_count_once_per_account_and_are_all_stored(spark, tmp_path):
+    licenses = records(
+        "license_id account_number ward business_activity",
+        ("1", "A", "1", "food | FOOD||Bar"),
+        ("2", "A", "1", "Food"),
+        ("3", "B", "2", "Food"),
+        ("4", "C", "2", "Food"),
+        ("5", "D", None, "Taxi"),
+    )
+    stored = str(tmp_path / "activities")
+    assert set(bag(ward_activity_mix(spark, write_tables(tmp_path, license_export=licenses), stored))) == {
+        (1, "FOOD", 1, 0.5, 0.75, 0.5 / 0.75),
+        (1, "BAR", 1, 0.5, 0.25, 2.0),
+        (2, "FOOD", 2, 1.0, 0.75, 1 / 0.75),
+    }
+    assert bag(spark.read.parquet(stored), "activity") == {("FOOD",): 4, ("BAR",): 1, ("TAXI",): 1}

@@ -25,7 +25,13 @@ from licentia.statements import statements
 
 
 def local_session() -> SparkSession:
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # The tests run thousands of tiny plans, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
     session = start_session("licentia-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

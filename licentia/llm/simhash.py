@@ -32,27 +32,28 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     return fingerprints(text.cast("binary"))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, trees: int = 3) -> DataFrame:
     """Each row's ``doc_id`` and ``fingerprint``, and as ``component_id`` the smallest id that links lead to.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Texts are read once and never
-    shuffled, and equal fingerprints are made one before any are compared.
+    shuffled, and equal fingerprints are made one before any are compared. The number of ``trees``
+    (see :mod:`licentia.llm.vantage_trees`) changes the cost and never the result.
 
     Null and empty texts have the fingerprint 0 and link like any other. Every row gives one row,
     repeated ones too, and sharing an id is no link. A null id names a group only if it has no other.
     Other columns are ignored, and an empty table gives no rows.
     """
     fingerprinted = _fingerprinted(docs, shingle_words)
-    grouped = skew_join(fingerprinted, _leaders(fingerprinted, max_distance).drop("identity"), ["fingerprint"])
+    grouped = skew_join(fingerprinted, _leaders(fingerprinted, max_distance, trees).drop("identity"), ["fingerprint"])
     return grouped.select("identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, trees: int = 3) -> DataFrame:
     """Exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`.
 
     It is the one with the smallest id, null last; then the one whose text hashes lowest; then any.
     """
-    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance)
+    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance, trees)
     staying = leaders.where(F.col("identity") == F.col("leader")).select("identity")
     rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(staying, "identity", "semi").select("row.*")
@@ -81,10 +82,10 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(docs.select(_identity(), fingerprint), "fingerprints")
 
 
-def _leaders(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
+def _leaders(fingerprinted: DataFrame, max_distance: int, trees: int) -> DataFrame:
     """Each distinct ``fingerprint`` with the ``identity`` of its first document and that of its group's ``leader``."""
     firsts = materialize(fingerprinted.groupBy("fingerprint").agg(F.min("identity").alias("identity")), "distinct")
-    components = connected_components(hamming_links(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
+    components = connected_components(hamming_links(firsts, max_distance, trees)).toDF("fingerprint", "component")
     members = materialize(firsts.join(components, "fingerprint", "left"), "members")
     linked, alone = (members.where(F.col("component").isNull() == unlinked) for unlinked in (False, True))
     leaders = linked.groupBy("component").agg(F.min("identity").alias("leader"))

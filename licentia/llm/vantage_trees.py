@@ -7,7 +7,8 @@ shuffles by. Each shard's task grows the rest of the tree on the fingerprints th
 
 Over all 64 bits, two thirds of random fingerprints lie within 4 bits of any even boundary, and
 little is pruned. So there are several trees, each measuring on its own slice of the bits: a pair
-within 4 bits is within 1 bit on one of three slices, which halves the share near a boundary.
+within 4 bits is within 1 bit on one of three slices, which halves the share near a boundary. With
+five trees it agrees on a whole slice, and shards overlap only where a slice can't split them further.
 """
 
 import math

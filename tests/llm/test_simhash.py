@@ -47,7 +47,9 @@ def tangled_fingerprints() -> set[int]:
     return points | {0xABCDEF << 20 ^ random.getrandbits(18) for _ in range(700)}
 
 
-@pytest.mark.parametrize("trees, max_distance, shard_size", [(3, 4, 250_000), (3, 4, 100), (1, 4, 300), (2, 3, 300)])
+@pytest.mark.parametrize(
+    "trees, max_distance, shard_size", [(3, 4, 250_000), (3, 4, 100), (1, 4, 300), (2, 3, 300), (5, 4, 300)]
+)
 def test_links_connect_what_all_close_pairs_connect(spark, trees, max_distance, shard_size):
     points = tangled_fingerprints()
     table = frame(spark, "fingerprint long", *(((point + 2**63) % 2**64 - 2**63,) for point in points))
@@ -56,6 +58,13 @@ def test_links_connect_what_all_close_pairs_connect(spark, trees, max_distance,
     assert groups(points, links) == groups(points, close_pairs(points, max_distance))
 
 
+def test_a_dense_cluster_is_linked_without_listing_its_pairs(spark):
+    cube = range(1 << 11)
+    links = hamming_links(spark.range(len(cube)).toDF("fingerprint"), 4).collect()
+    assert set(groups(cube, links).values()) == {frozenset(cube)}
+    assert len(links) < sum(1 for _ in close_pairs(cube, 4)) / 10
+
+
 def test_triangle_bounds_prune_most_comparisons():
     points = np.random.default_rng(0).integers(2**64, size=30_000, dtype=np.uint64)
     walks = [descend(grow(points, rulers, 32), points, points[:0]) for rulers in slice_rulers(3, 4)]

@@ -1,11 +1,15 @@
 """The registry's input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from licentia.model import TABLE_SCHEMAS
 from licentia.sources.filesystem import Location, join_path
 
 FILES_PER_BATCH = 4096
+# The usual size of a Parquet row group.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +31,11 @@ def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores ahead of costly parsing. A scan with enough splits is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    """Deal a small scan of few files out over all cores ahead of costly parsing. Any other is left alone.
+
+    Spark splits a file only between row groups, and a small file has a single one.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    crowded = len(files) * 2 < cores and sum(Location(spark, unquote(file)).size() for file in files) < _ROW_GROUP_BYTES
+    return scan.repartition(cores) if crowded else scan

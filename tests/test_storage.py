@@ -14,7 +14,8 @@ from licentia.sources.batch_tables import BatchLog, FoldedLog, KeyedTable
 from licentia.sources.filesystem import Location
 from licentia.sources.parquet import SPARK_FAILURES, write_dataset
 from licentia.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, short_lived_scratch
-from tests.support import bag, frame, stops_before_commit
+from licentia.sources.tables import spread
+from tests.support import bag, frame, plan_of, stops_before_commit
 
 SCHEMA = "key string, value int"
 
@@ -25,6 +26,13 @@ def test_a_second_write_replaces_the_first(spark, tmp_path):
     assert bag(write_dataset(spark.range(1), path)) == bag(spark.read.parquet(path)) == {(0,): 1}
 
 
+def test_only_a_scan_of_few_files_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores):
+        scan = write_dataset(spark.range(0, 100, 1, files), str(tmp_path / f"{files} files, 100%"))
+        assert ("Exchange" in plan_of(spread(scan))) == (2 * files < cores) and spread(scan).count() == 100
+
+
 def test_a_log_shows_committed_batches_only_and_takes_each_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
     assert log.read().collect() == []

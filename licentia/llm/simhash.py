@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from licentia.llm.vantage_trees import hamming_links
 from licentia.llm.words import whole_text
 from licentia.operators.graph import connected_components
-from licentia.operators.joins import skew_join
+from licentia.operators.joins import skew_join, stack
 from licentia.sources.scratch import materialize
 
 _SEED = 42
@@ -54,9 +54,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     It is the one with the smallest id, null last; then the one whose text hashes lowest; then any.
     """
     leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance, trees)
-    staying = leaders.where(F.col("identity") == F.col("leader")).select("identity")
-    rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(staying, "identity", "semi").select("row.*")
+    staying = leaders.where(F.col("identity") == F.col("leader")).select("identity", F.lit(True).alias("stays"))
+    # One grouping both removes repeated rows and meets the verdicts, so the texts are shuffled once.
+    met = stack(docs.select(_identity(), F.struct("*").alias("row")), staying).groupBy("identity")
+    judged = met.agg(F.first("row", ignorenulls=True).alias("row"), F.bool_or("stays").alias("stays"))
+    return judged.where("stays").select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

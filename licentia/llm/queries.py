@@ -20,7 +20,7 @@ from licentia.llm.token_files import read_token_files, write_token_files
 from licentia.llm.trees import Forest
 from licentia.llm.words import whole_text
 from licentia.sources.filesystem import join_path
-from licentia.sources.scratch import scratch_path
+from licentia.sources.scratch import materialize, scratch_path
 from licentia.sources.tables import read_table
 
 SHARDS = 24
@@ -39,7 +39,8 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards whose numbers of rows are at most one apart."""
     records = as_records(read_table(spark, data_dir, "documents"))
-    return production_shards(records.select("doc_id", "size", "text_crc32"))
+    # A range sort reads its input twice, so it is given the stored records and not the texts.
+    return production_shards(materialize(records.select("doc_id", "size", "text_crc32"), "records"))
 
 
 def packed_token_ids(

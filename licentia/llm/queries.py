@@ -21,7 +21,7 @@ from licentia.llm.trees import Forest
 from licentia.llm.words import whole_text
 from licentia.sources.filesystem import join_path
 from licentia.sources.scratch import materialize, scratch_path
-from licentia.sources.tables import read_table
+from licentia.sources.tables import read_table, spread
 
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
@@ -58,7 +58,7 @@ def packed_token_ids(
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality as learned from three quarters of the labels; the others are held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     score = quality_score(production_quality_model(docs, data_dir))
     scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PASSING_SCORE).cast("int"))
@@ -67,7 +67,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ``ledger`` of all documents and the current policy's ``ablations``; return it with the verdicts."""
     root = output or scratch_path(spark, "quality-rules")
-    ledger = write_ledger(read_table(spark, data_dir, "documents"), join_path(root, "ledger"))
+    ledger = write_ledger(_documents(spark, data_dir), join_path(root, "ledger"))
     ablations(ledger, PROSE_POLICY).write.parquet(join_path(root, "ablations"))
     judged = apply_policy(ledger.withColumn("base_failed", ~BASE_POLICY.keeps(F.col("failure_bits"))), PROSE_POLICY)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
@@ -76,32 +76,32 @@ def quality_ledger(spark: SparkSession, data_dir: str, output: str | None = None
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document holds, even edited ones, with their distance and place."""
-    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     tree = fit_block_tree(labelled_blocks(labelled_layouts(spark)))
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"), tree)
+    extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")), tree)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = near_duplicate_groups(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of all sources takes."""
-    sizes = document_sizes(read_table(spark, data_dir, "documents"))
+    sizes = document_sizes(_documents(spark, data_dir))
     mixed = with_copies(sizes, production_mix(sizes)).withColumn("taken", F.col("size") * F.col("copies"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in each document."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(_documents(spark, data_dir))
 
 
 def production_quality_model(docs: DataFrame, data_dir: str) -> Forest:
@@ -126,5 +126,9 @@ def production_shards(records: DataFrame) -> DataFrame:
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -5,9 +5,10 @@ from random import Random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from licentia.llm.decontamination import benchmark_matches, drop_contaminated, nearest_end
+from licentia.llm.decontamination import benchmark_matches, drop_contaminated, find_contamination, nearest_end
 from licentia.llm.queries import benchmark_contamination
 from licentia.llm.words import term_line
+from licentia.sources.tables import read_table
 from tests.llm.corpus import SCHEMAS, documents, odd_documents, prose, stored_rows, term_lines, with_clashing_columns
 from tests.support import bag, frame, plan_of
 
@@ -72,7 +73,8 @@ def test_query_flags_the_documents_that_quote_an_item_in_one_pass(spark, corpus_
     items = [f" {line} " for (text,) in stored_rows(corpus_dir, "benchmark", "text") if (line := term_line(text or ""))]
     lines = term_lines(corpus_dir)
     report = benchmark_contamination(spark, corpus_dir)
-    assert plan_of(report).count("search(") == 1 and "Exchange" not in plan_of(report)
+    tables = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    assert plan_of(report).count("search(") == 1 and "Exchange" not in plan_of(find_contamination(*tables))
     rows = report.collect()
     texts = stored_rows(corpus_dir, "documents", "doc_id", "text")
     wordings = dict(stored_rows(corpus_dir, "benchmark", "item_id", "text"))

@@ -1,6 +1,7 @@
 """Main-text extraction on hand-written pages, which are made up for the tests, and by held-out accuracy."""
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -12,7 +13,7 @@ from licentia.llm.html_extraction import extract_main_text, fit_block_tree, labe
 from licentia.llm.html_layouts import labelled_layouts
 from licentia.llm.queries import page_texts
 from tests.llm.corpus import prose, stored_rows, with_clashing_columns
-from tests.support import frame
+from tests.support import bag, frame
 
 FIRST, SECOND, REMARK, BLURB = (" ".join(prose(seed, words).split()) for seed, words in enumerate([70, 45, 60, 25]))
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "Local news", "About us")) + "</ul>"
@@ -101,4 +102,4 @@ def test_query_gives_the_article_of_every_page(spark, corpus_dir):
         article = (html or "").partition("<article>")[2].partition("</article>")[0]
         text = "\n".join(filter(None, (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))))
         expected.append((page_id, url, text, len(text)))
-    assert list(map(tuple, page_texts(spark, corpus_dir).collect())) == expected
+    assert bag(page_texts(spark, corpus_dir)) == Counter(expected)

@@ -36,6 +36,7 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
 
 
 def test_odd_and_empty_tables_pass_through(spark, odd_corpus, empty_corpus):
-    kept = corpus_pipeline.run(spark, odd_corpus)
-    assert set() < set(bag(kept.drop("shard", "slot"))) <= set(bag(read_table(spark, odd_corpus, "documents")))
+    docs, kept = read_table(spark, odd_corpus, "documents"), corpus_pipeline.run(spark, odd_corpus)
+    assert kept.columns == [*docs.columns, "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
+    assert set() < set(bag(kept, *docs.columns)) <= set(bag(docs))
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

@@ -1,10 +1,12 @@
 """Removing repeated rows from a stream."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from licentia.functions.columns import column
 
 
 def each_once(stream: DataFrame, key: str) -> DataFrame:
@@ -16,11 +18,12 @@ def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` in each of a task's Arrow batches, without a shuffle.
 
     A stream's ``dropDuplicates`` has no partial step, so on its own it would send all copies of a row
-    to one task, even if they are most of the input.
+    to one task, even if they are most of the input. Only the key leaves the JVM.
     """
 
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
 
-    return rows.mapInArrow(first_rows, rows.schema)
+    # The answer depends on a row's neighbours, so the optimizer must neither move nor repeat the filter.
+    return rows.where(is_first.asNondeterministic()(column(key)))

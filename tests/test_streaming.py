@@ -21,7 +21,7 @@ from licentia.streaming import exports, feed
 from licentia.streaming.live import live_job
 from licentia.streaming.queries import Pace, stream_daily_merge, stream_status_changes
 from licentia.streaming.repeats import without_nearby_copies
-from tests.support import assert_as_stated, bag, run_sql, stated_rows, stops_before_commit, table
+from tests.support import assert_as_stated, bag, plan_of, run_sql, stated_rows, stops_before_commit, table
 
 JOBS = {
     "stream_clean_licenses": (feed.CleanUpdates, "license_updates"),
@@ -148,6 +148,14 @@ def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark):
     assert thinned == Counter((number,) for number in range(30_000) if number % 3)
 
 
+def test_thinning_hands_only_the_key_to_python(spark, tmp_path):
+    rows = spark.range(0, 6, 1, 1).select("id", (F.col("id") % 2).alias("key"), F.lit("wide").alias("payload"))
+    rows.write.parquet(table_path(tmp_path, "rows"))
+    thinned = without_nearby_copies(read_table(spark, tmp_path, "rows"), "key")
+    assert bag(thinned) == Counter([(0, 0, "wide"), (1, 1, "wide")])
+    assert plan_of(thinned).count("is_first(key#") == 1 and "MapInArrow" not in plan_of(thinned)
+
+
 def test_tables_of_many_files_are_streamed_where_they_lie(spark, awkward_dir, tmp_path):
     for name in ("license_snapshots", "owner_snapshots"):
         pieces = read_table(spark, awkward_dir, name).repartition(4)

@@ -3,7 +3,9 @@
 Texts are compared term by term (see :mod:`licentia.llm.words`), so case, punctuation and layout cost
 nothing. An item that is allowed k edits is cut into k + 1 pieces, and any passage within k edits of
 it holds one piece unchanged. An automaton finds all pieces in one pass over a document, and Myers'
-bit-parallel algorithm measures the distance around each hit. No match is missed and none is false.
+bit-parallel algorithm measures the distance around each hit, unless more than k of the item's terms
+are absent there, as they are around a stock phrase that many items share. No match is missed and
+none is false.
 """
 
 from collections import defaultdict
@@ -47,11 +49,13 @@ def benchmark_matches(
     @F.arrow_udf(_MATCHES)
     def search(texts: pa.Array) -> pa.Array:
         found = [set() for _ in range(len(texts))]
+        lines = [f" {term_line(document.as_py())} " for document in texts]
         for block in blocks:
             index = _PieceIndex(block.value, error_rate)
-            for matches, document in zip(found, texts, strict=True):
-                matches.update(index.matches(document.as_py()))
-        return pa.array(list(map(list, found)), pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS])))
+            for matches, line in zip(found, lines, strict=True):
+                matches.update(index.matches(line))
+        located = [_located(matches, document) for matches, document in zip(found, texts, strict=True)]
+        return pa.array(located, pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS])))
 
     return F.sort_array(search(whole_text(text)))
 
@@ -119,7 +123,7 @@ class _PieceIndex:
         for number, (line, item_ids) in enumerate(items.items()):
             terms = line.split(" ")
             budget = int(error_rate * len(terms) + 1e-9)
-            self._items.append((item_ids, terms, budget))
+            self._items.append((item_ids, terms, frozenset(terms), budget))
             for first, last in pairwise(len(terms) * cut // (budget + 1) for cut in range(budget + 2)):
                 owners[f" {' '.join(terms[first:last])} "].append((number, last))
         self._automaton = Automaton()
@@ -127,22 +131,21 @@ class _PieceIndex:
             self._automaton.add_word(piece, places)
         self._automaton.make_automaton()
 
-    def matches(self, text: str) -> Iterator[tuple[int, ...]]:
-        """The distance, id, start and end of each item that the text holds."""
-        line = f" {term_line(text)} "
-        terms, spans = None, None
+    def matches(self, line: str) -> Iterator[tuple[int, ...]]:
+        """The distance, id, first term and last term of each item in a term line that has a space at both ends."""
+        terms = None
         for number, starts in self._likely_starts(line).items():
-            item_ids, pattern, budget = self._items[number]
+            item_ids, pattern, distinct, budget = self._items[number]
             terms = terms or line.split()
             nearest = []
             for first, last in _surroundings(starts, budget, len(pattern) + budget):
-                distance, end = nearest_end(pattern, terms[first:last])
-                nearest.append((distance, first + end, first))
-            distance, end, first = min(nearest)
+                if len(distinct.intersection(passage := terms[first:last])) >= len(distinct) - budget:
+                    distance, end = nearest_end(pattern, passage)
+                    nearest.append((distance, first + end, first))
+            distance, end, first = min(nearest, default=(budget + 1, 0, 0))
             if distance <= budget:
                 _, length = nearest_end(pattern[::-1], reversed(terms[first:end]))
-                spans = spans or term_spans(text)
-                yield from ((distance, item_id, spans[end - length][0], spans[end - 1][1]) for item_id in item_ids)
+                yield from ((distance, item_id, end - length, end - 1) for item_id in item_ids)
 
     def _likely_starts(self, line: str) -> dict[int, set[int]]:
         """Per item with a piece in the line, the terms at which the item would start if it were unedited."""
@@ -155,6 +158,12 @@ class _PieceIndex:
         return starts
 
 
+def _located(matches: set[tuple[int, ...]], text: pa.Scalar) -> list[tuple[int, ...]]:
+    """Matches with their first and last term turned into a span of the original text."""
+    spans = term_spans(text.as_py()) if matches else []
+    return [(distance, item_id, spans[first][0], spans[last][1]) for distance, item_id, first, last in matches]
+
+
 def _surroundings(starts: Iterable[int], before: int, after: int) -> list[list[int]]:
     """The ranges around ``starts``, joined where they overlap, so that no term is verified twice."""
     ranges = []

@@ -49,6 +49,16 @@ def test_exactly_the_pairs_within_the_budget_are_found(spark):
         assert {(doc_id, match.item_id): match.distance for doc_id, found in rows for match in found} == expected
 
 
+def test_a_phrase_that_many_items_share_hides_no_match_and_makes_none(spark):
+    # The questions are made up for the test. Each has 20 terms, and so a budget of four edits.
+    stem = "which of the following is".split()
+    items = [[*stem, *(f"t{number}x{place}" for place in range(15))] for number in range(3_000)]
+    at_budget, over_budget = ([*stem, *["other"] * edits, *items[7][len(stem) + edits :]] for edits in (4, 5))
+    docs = documents(spark, enumerate(map(" ".join, [stem * 50, at_budget, over_budget, [*stem, *items[9]]])))
+    found = find_contamination(docs, frame(spark, SCHEMAS["benchmark"], *enumerate(map(" ".join, items))))
+    assert sorted(map(tuple, found.select("doc_id", "item_id", "distance").collect())) == [(1, 7, 4), (3, 9, 0)]
+
+
 def test_a_match_ignores_case_and_layout_and_is_located_in_the_original_text(spark):
     item = "Which river flows through the große old town, and where does it end?"
     passage = "WHICH river\nflows (through) the GROSSE town -- and just where does it end"

@@ -3,7 +3,7 @@
 Every group and window here holds at most one row per export date, whatever the size of an export.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,16 +16,18 @@ from licentia.operators.joins import stack
 _DAYS_PER_WORD = 64
 
 
-def export_sizes(*snapshots: DataFrame) -> dict[date, list[int]]:
-    """The dates on which all of the given tables have rows, in rising order, with each table's number of rows."""
-    dates = stack(*(rows.select(EXPORT_DATE, F.lit(index).alias("table")) for index, rows in enumerate(snapshots)))
-    counts = dates.groupBy(EXPORT_DATE).agg(*(F.count_if(F.col("table") == index) for index in range(len(snapshots))))
-    return {day: sizes for day, *sizes in sorted(counts.collect()) if all(sizes)}
+def export_dates(*snapshots: DataFrame) -> list[date]:
+    """The dates on which all of the given tables have rows, in rising order."""
+    return list(_daily_sums(snapshots, lambda _: F.lit(1)))
 
 
-def export_dates(*snapshots: DataFrame) -> list[date]:
-    """The dates of :func:`export_sizes`."""
-    return list(export_sizes(*snapshots))
+def export_checksums(*snapshots: DataFrame) -> dict[date, list[int]]:
+    """The :func:`export_dates`, each with a 63-bit checksum per table. It takes a scan, and no row is shuffled.
+
+    Every value and every repeat of a row counts. The order of rows and columns doesn't, nor does a column of nulls.
+    """
+    sums = _daily_sums(snapshots, lambda rows: _row_hash(rows).cast("decimal(38, 0)"))
+    return {day: [int(total) % (1 << 63) for total in totals] for day, totals in sums.items()}
 
 
 def on_days(snapshots: DataFrame, days: Iterable[date]) -> DataFrame:
@@ -99,3 +101,17 @@ def _index_set(index: Column, size: int) -> Column:
         return F.getbit(F.get(words, (value / _DAYS_PER_WORD).cast("int")), value % _DAYS_PER_WORD) == 1
 
     return F.filter(F.sequence(F.lit(0), F.lit(size)), is_set)
+
+
+def _daily_sums(snapshots: Sequence[DataFrame], amount: Callable[[DataFrame], Column]) -> dict[date, list]:
+    """For each date that all tables have, in rising order, each table's sum of an amount per row."""
+    names = [f"table_{index}" for index in range(len(snapshots))]
+    amounts = (rows.select(EXPORT_DATE, amount(rows).alias(name)) for name, rows in zip(names, snapshots, strict=True))
+    sums = stack(*amounts).groupBy(EXPORT_DATE).sum(*names)
+    return {day: totals for day, *totals in sorted(sums.collect()) if None not in totals}
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Hashing skips nulls, so each value that is present is hashed along with its column's name."""
+    cells = ((name, column(name)) for name in sorted(rows.columns))
+    return F.xxhash64(*(F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)) for name, value in cells))

@@ -1,8 +1,8 @@
 """Stored tables that take in the daily exports one date after another.
 
-Only rows that changed are written to a :class:`KeyedTable`. A table remembers how many rows each
-export had, so loading the same exports again changes nothing. An export that comes late, or comes
-again whole with another number of rows, takes its place, and the table is corrected from there on.
+Only rows that changed are written to a :class:`KeyedTable`. A table remembers a checksum of each
+export, so loading the same exports again costs a scan and changes nothing. An export that comes late,
+or comes again whole with other contents, takes its place, and the table is corrected from there on.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,21 +17,21 @@ from licentia.errors import MissingDataset
 from licentia.functions.columns import fingerprint
 from licentia.model import ACCOUNT, EXPORT_DATE, LICENSE_COLUMNS, LICENSE_SCHEMA, MERGED_SCHEMA, OWNER_COLUMNS
 from licentia.operators.joins import fan_out_join, stack
-from licentia.operators.snapshots import date_array, export_sizes, on_days, running_counts, transitions, versions
+from licentia.operators.snapshots import date_array, export_checksums, on_days, running_counts, transitions, versions
 from licentia.plans.registry.cleaning import LICENSE_SPEC, OWNER_SPEC
 from licentia.session import report_frame
 from licentia.sources.batch_tables import BATCH, REMOVED, BatchLog, KeyedTable
 from licentia.sources.filesystem import join_path
 from licentia.sources.scratch import materialize_all
 
-_INTAKE_SCHEMA = "in_batch bigint, export_date date, sizes array<bigint>"
+_INTAKE_SCHEMA = "in_batch bigint, export_date date, checksums array<bigint>"
 
 
 class _Intake(NamedTuple):
-    """The batch in which a table took in a date, and the rows that each of its exports had."""
+    """The batch in which a table took in a date, and the checksum of each of its exports."""
 
     batch: int
-    sizes: list[int]
+    checksums: list[int]
 
 
 class _DailyTable:
@@ -46,15 +46,15 @@ class _DailyTable:
         """The dates that the table holds, in order, and the first batch number that no entry has claimed."""
         entries = sorted(self._log.read().collect()) if self._log.next_batch() else []
         committed, held = set(self._table.upserts()), {}
-        for batch, day, sizes in entries:
+        for batch, day, checksums in entries:
             if batch in committed:
                 while held and next(reversed(held)) >= day:
                     held.popitem()
-                held[day] = _Intake(batch, sizes)
+                held[day] = _Intake(batch, checksums)
         return held, entries[-1].in_batch + 1 if entries else 0
 
     def _announce(self, intakes: Mapping[date, _Intake]) -> None:
-        entries = ((batch, day, sizes) for day, (batch, sizes) in intakes.items())
+        entries = ((batch, day, checksums) for day, (batch, checksums) in intakes.items())
         self._log.append(self._log.next_batch(), report_frame(self._spark, entries, _INTAKE_SCHEMA).coalesce(1))
 
 
@@ -71,11 +71,11 @@ class LicenseHistory(_DailyTable):
         No other export is needed, even around a late one: the history itself tells what those held.
         """
         held, batch = self._intakes()
-        new = _new_or_changed(export_sizes(raw_licenses), held)
+        new = _new_or_changed(export_checksums(raw_licenses), held)
         if not new:
             return []
         before = [day for day in held if day < min(new)][-1:]
-        redone = {day: intake.sizes for day, intake in held.items() if day >= min(new)}
+        redone = {day: intake.checksums for day, intake in held.items() if day >= min(new)}
 
         rows = LICENSE_SPEC.accepted(on_days(raw_licenses, new)).select(EXPORT_DATE, *LICENSE_COLUMNS)
         stored = self._table.read().where(_lasts_beyond(F.lit(*before)) if before else F.lit(True))
@@ -87,7 +87,7 @@ class LicenseHistory(_DailyTable):
             found = stack(found, stored.withColumn(REMOVED, F.lit(True)))
         elif before:
             found = found.where(_changes_after(*before))
-        self._announce({day: _Intake(batch, sizes) for day, sizes in (redone | new).items()})
+        self._announce({day: _Intake(batch, checksums) for day, checksums in (redone | new).items()})
         self._table.upsert(batch, found)
         return list(new)
 
@@ -110,7 +110,7 @@ class MergedTable(_DailyTable):
         inputs. So must those of later applied dates, which a late date undoes and applies again.
         """
         held, batch = self._intakes()
-        offered = export_sizes(raw_licenses, raw_owners)
+        offered = export_checksums(raw_licenses, raw_owners)
         if not (new := _new_or_changed(offered, held)):
             return []
         since = max((day for day in held if day < min(new)), default=None)
@@ -144,7 +144,7 @@ class MergedTable(_DailyTable):
 
 
 def _new_or_changed(offered: Mapping[date, list[int]], held: Mapping[date, _Intake]) -> dict[date, list[int]]:
-    return {day: sizes for day, sizes in offered.items() if day not in held or held[day].sizes != sizes}
+    return {day: checksums for day, checksums in offered.items() if day not in held or held[day].checksums != checksums}
 
 
 def _net_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:

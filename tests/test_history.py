@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from licentia.errors import MissingDataset
 from licentia.model import CLEAN_LICENSES, EXPORT_DATE
-from licentia.operators.snapshots import export_dates, on_days
+from licentia.operators.snapshots import export_checksums, export_dates, on_days
 from licentia.plans.history.backfill import MergedByDay
 from licentia.plans.history.daily_tables import LicenseHistory, MergedTable
 from licentia.plans.history.queries import incremental_merge
@@ -17,7 +17,7 @@ from licentia.plans.quality.queries import license_quarantine
 from licentia.plans.registry.cleaning import merge_exports
 from licentia.plans.registry.inputs import cleaned_licenses, raw_snapshots
 from licentia.sources.tables import read_table
-from tests.support import assert_as_stated, bag, stops_before_commit
+from tests.support import assert_as_stated, bag, frame, stops_before_commit
 
 
 def test_history_loaded_day_by_day_equals_one_loaded_at_once(spark, awkward_dir, tmp_path):
@@ -74,6 +74,36 @@ def test_a_late_export_gives_the_merged_table_and_changes_of_a_fresh_run(spark,
     assert_as_stated(incremental_merge(spark, awkward_dir, str(tmp_path)), awkward_dir, "incremental_merge")
 
 
+def test_checksums_follow_the_contents_of_an_export_and_not_its_layout(spark):
+    day = date(2026, 7, 1)
+
+    def export(*rows):
+        return frame(spark, f"{EXPORT_DATE} date, a string, b string", *((day, *row) for row in rows))
+
+    rows = [("x", None), ("y", "z")]
+    rearranged = export(*reversed(rows)).select("b", F.lit(None).cast("string").alias("added"), "a", EXPORT_DATE)
+    others = (export((None, "x"), rows[1]), export(*rows, rows[0], rows[0]), export(("x", ""), rows[1]))
+    first, same, *different = export_checksums(export(*rows), rearranged, *others)[day]
+    assert first == same and len({first, *different}) == 4
+    assert export_checksums(export(*rows), export()) == {}
+
+
+def test_a_corrected_export_with_as_many_rows_takes_its_place(spark, awkward_dir, tmp_path):
+    licenses, owners = raw_snapshots(spark, awkward_dir)
+    last = export_dates(licenses, owners)[-1]
+
+    def spoilt(export, name):
+        return export.withColumn(name, F.when(F.col(EXPORT_DATE) != last, F.col(name)))
+
+    history, table = LicenseHistory(spark, str(tmp_path / "history")), MergedTable(spark, str(tmp_path / "merged"))
+    history.load(spoilt(licenses, "legal_name"))
+    assert history.load(licenses) == [last]
+    assert_as_stated(history.read(), awkward_dir, "license_history")
+    table.apply(licenses, spoilt(owners, "owner_last_name"))
+    assert table.apply(licenses, owners) == [last]
+    assert_as_stated(incremental_merge(spark, awkward_dir, str(tmp_path / "merged")), awkward_dir, "incremental_merge")
+
+
 def test_updates_may_come_in_any_order_twice_or_after_a_stop(spark, awkward_dir, tmp_path):
     updates, table = read_table(spark, awkward_dir, "license_updates"), LicenseTable(spark, str(tmp_path))
     newer = F.col("updated_at") >= "2026-07-03"

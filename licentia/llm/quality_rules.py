@@ -95,22 +95,23 @@ def ablations(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _measurements(docs: DataFrame) -> DataFrame:
-    text, lines, windows = whole_text(), F.col("lines"), F.col("windows")
+    text, lines = whole_text(), F.col("lines")
     cut = docs.select(
         "doc_id",
         "text",
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
-    windowed = cut.withColumn("windows", _sliding(F.col("words"), WINDOW_WORDS, lambda *run: F.concat_ws(" ", *run)))
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    return windowed.withColumn("sorted", F.when(_surplus(windows) > 0, F.sort_array(placed))).select(
+    # Equal windows hash alike, so they are spelled out and compared only in a text where a hash repeats.
+    hashed = cut.withColumn("hashes", _sliding("words", WINDOW_WORDS, lambda _, *run: F.xxhash64(*run)))
+    windows = F.when(_surplus(F.col("hashes")) > 0, _sliding("words", WINDOW_WORDS, _placed_window))
+    return hashed.withColumn("sorted", F.sort_array(windows)).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         occurrences(text, "[#*$%&|<>]").alias("n_symbols"),
         _surplus(lines).cast("long").alias("n_dup_lines"),
-        F.coalesce(_repeat_words(F.col("sorted")), F.lit(0)).cast("long").alias("n_repeat_words"),
+        F.coalesce(_repeat_words("sorted"), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size(lines).cast("long").alias("n_lines"),
         occurrences(text, r"\p{Lu}").alias("n_capitals"),
         occurrences(text, "[0-9]").alias("n_digits"),
@@ -123,18 +124,24 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` applied to every run of ``width`` successive items."""
-    runs = F.greatest(F.size(items) - width + 1, F.lit(0))
-    names = [f"item_{shift}" for shift in range(width)]
-    shifted = F.arrays_zip(*(F.slice(items, shift + 1, runs).alias(name) for shift, name in enumerate(names)))
-    return F.transform(shifted, lambda run: combine(*(run[name] for name in names)))
+def _sliding(array: str, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` applied to the start and the items of every run of ``width`` successive items.
+
+    The array is given by its column's name, as an expression would be computed again for every run.
+    """
+    items = F.col(array)
+    ends = F.slice(items, width, F.size(items))
+    return F.transform(ends, lambda end, start: combine(start, *(items[start + at] for at in range(width - 1)), end))
+
+
+def _placed_window(start: Column, *run: Column) -> Column:
+    return F.struct(F.concat_ws(" ", *run).alias("window"), start.alias("start"))
 
 
-def _repeat_words(sorted_windows: Column) -> Column:
+def _repeat_words(sorted_windows: str) -> Column:
     """How many words lie in a window that occurs twice or more. Sorting has made equal windows neighbours."""
 
-    def both_starts(one: Column, other: Column) -> Column:
+    def both_starts(_: Column, one: Column, other: Column) -> Column:
         return F.when(one["window"] == other["window"], F.array(one["start"], other["start"]))
 
     def cover(so_far: Column, start: Column) -> Column:
